@@ -18,6 +18,25 @@ def random_position(key: Column, size: Column | str) -> Column:
     return F.pmod(key, size) + 1
 
 
+def random_positions(key: Column, size: Column, count: int) -> Column:
+    """An array of ``count`` independent, uniform positions from 1 to ``size``."""
+    return F.array(*(random_position(F.xxhash64(key, F.lit(draw)), size) for draw in range(count)))
+
+
+def distinct_positions(key: Column, size: Column, count: int) -> Column:
+    """A uniform choice of ``count`` different positions from 1 to ``size``, or all if there are fewer.
+
+    Floyd's algorithm, which takes ``count`` steps however large ``size`` is.
+    """
+
+    def choose(chosen: Column, highest: Column) -> Column:
+        position = random_position(F.xxhash64(key, highest), highest)
+        return F.array_append(chosen, F.when(F.array_contains(chosen, position), highest).otherwise(position))
+
+    steps = F.sequence(F.greatest(size - count + 1, F.lit(1)), size)
+    return F.aggregate(steps, F.array().cast("array<bigint>"), choose)
+
+
 def shuffled(values: Column, key: Column) -> Column:
     """An array in the uniformly random order that a random key stands for."""
     keyed = F.transform(values, lambda value, index: F.struct(F.xxhash64(key, index), value.alias("value")))

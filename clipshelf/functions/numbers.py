@@ -11,8 +11,8 @@ def digits(text: Column | str) -> Column:
 
     Null when there is no digit, or more than the 18 that always fit 64 bits.
     """
-    only_digits = F.regexp_replace(text, "[^0-9]+", "")
-    return F.regexp_substr(only_digits, F.lit("^.{1,18}$")).cast("bigint")
+    only_digits = F.regexp_replace(text, "(?s)^(?=.{19})(?:[^0-9]*+[0-9]){19}.*|[^0-9]+", "")
+    return F.nullif(only_digits, F.lit("")).cast("bigint")
 
 
 def first_decimal(text: Column | str) -> Column:

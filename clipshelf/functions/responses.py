@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from clipshelf.schemas import OFFER
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON, but for the NaN and Infinity that Python's writers emit for unknown numbers.
+_DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "fault"}
 
 
-def is_json(body: Column | str) -> Column:
-    """Whether a text is exactly one valid JSON value.
+def _response_type(element_type: str) -> str:
+    return f"struct<data struct<list array<{element_type}>>>"
 
-    Spark stops reading after the first value and forgives what follows. So the text is skimmed as a
-    member of an object, whose next member must be reached, and as the only element of an array.
-    """
-    as_member = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"next":1}')), "next int", _STRICT)
-    as_elements = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
-    return as_member.eqNullSafe(F.struct(F.lit(1).alias("next"))) & as_elements.eqNullSafe(1)
 
+def _is_json(body: Column | str) -> Column:
+    """Whether a text is exactly one valid JSON value.
 
-def _data_list(body: Column | str, element_type: str) -> Column:
-    return F.from_json(body, f"data struct<list array<{element_type}>>", _STRICT)["data"]["list"]
+    Spark stops reading after the first value and forgives what follows. So the text is skimmed as the
+    member of an object and as the content of an array, which only a single value can both be, and the
+    marker behind them must be reached.
+    """
+    wrapped = F.concat(F.lit('{"member":'), body, F.lit(',"elements":['), body, F.lit('],"marker":1}'))
+    return F.from_json(wrapped, "marker int", _DIALECT)["marker"].isNotNull()
 
 
 def offer_list(body: Column | str, fields: str = OFFER) -> Column:
@@ -29,10 +30,32 @@ def offer_list(body: Column | str, fields: str = OFFER) -> Column:
     One element that is no object voids Spark's typed reading of the whole list. Only such lists are
     read again, element by element, so that the other offers survive.
     """
-    one_by_one = F.transform(_data_list(body, "string"), lambda offer: F.from_json(offer, fields))
-    return F.coalesce(_data_list(body, f"struct<{fields}>"), one_by_one)
+    typed, texts = (
+        F.from_json(body, _response_type(element), _DIALECT)["data"]["list"]
+        for element in (f"struct<{fields}>", "string")
+    )
+    return F.coalesce(typed, F.transform(texts, lambda offer: F.from_json(offer, fields)))
+
 
+def skim_body(body: Column | str) -> Column:
+    """A struct of ``is_json`` and ``offers``, the length of a valid body's ``data.list`` or else null.
 
-def offer_count(body: Column | str) -> Column:
-    """The length of ``data.list`` in a valid body, without decoding the offers; null without one."""
-    return F.array_size(offer_list(body, "item_id bigint"))
+    One pass settles every body that is a single value of the expected shape, and decodes next to
+    nothing of its offers. The others take a closer look.
+    """
+    fields = "item_id bigint"
+    wrapped = F.concat(F.lit('{"elements":['), body, F.lit('],"marker":1}'))
+    schema = f"elements array<{_response_type(f'struct<{fields}>')}>, marker int, fault string"
+
+    def verdict(is_json: bool, offers: Column) -> Column:
+        return F.struct(F.lit(is_json).alias("is_json"), F.array_size(offers).alias("offers"))
+
+    def judge(parsed: Column) -> Column:
+        is_clean = parsed["fault"].isNull() & parsed["marker"].isNotNull() & (F.size(parsed["elements"]) == 1)
+        return (
+            F.when(is_clean, verdict(True, parsed["elements"][0]["data"]["list"]))
+            .when(_is_json(body), verdict(True, offer_list(body, fields)))
+            .otherwise(verdict(False, F.lit(None).cast("array<int>")))
+        )
+
+    return F.transform(F.array(F.from_json(wrapped, schema, _DIALECT)), judge)[0]

@@ -44,6 +44,13 @@ def product_tail(link: Column | str) -> Column:
     return F.nullif(tail, F.array().cast("array<string>"))
 
 
+def product_ids(link: Column | str) -> Column:
+    """``product_tail`` as the numbers that the marketplace's calls take; null unless both are ids."""
+    numbers = F.filter(product_tail(link), lambda piece: piece.rlike(r"^[0-9]+\z"))
+    ids = F.array_compact(numbers.try_cast("array<bigint>"))
+    return F.nullif(F.slice(ids, -2, 2), F.array().cast("array<bigint>"))
+
+
 def path_shop_id(link: Column | str) -> Column:
     """The number after the second slash of the undecoded path: 12 in ``/product/12/34``."""
     number = F.regexp_extract(link, _SCHEME_AND_HOST + r"[^/?#]*/[^/?#]*/([0-9]+)(?:[/?#]|\z)", 1)

@@ -5,7 +5,7 @@ trial run in a scratch folder. A job that was stopped at any point can simply be
 """
 
 from clipshelf.jobs.collect import collect_end_to_end, collect_products, collect_videos
-from clipshelf.jobs.exchange import catalog_csv_round_trip, import_csv
+from clipshelf.jobs.exchange import adopt_account_files, catalog_csv_round_trip, import_csv
 from clipshelf.jobs.ingest import ingest_offer_pages, offer_history, rejection_reasons
 from clipshelf.jobs.maintain import (
     attach_related_links,
@@ -16,9 +16,16 @@ from clipshelf.jobs.maintain import (
     compact_video_list,
     reset_uploaded,
 )
-from clipshelf.jobs.publish import manual_publish_plan, media_fetch_plan, publish_plan, publish_settle
+from clipshelf.jobs.publish import (
+    favorite_call_plan,
+    manual_publish_plan,
+    media_fetch_plan,
+    publish_plan,
+    publish_settle,
+)
 
 __all__ = [
+    "adopt_account_files",
     "attach_related_links",
     "catalog_csv_round_trip",
     "catalog_rebuild",
@@ -29,6 +36,7 @@ __all__ = [
     "collect_videos",
     "compact_table",
     "compact_video_list",
+    "favorite_call_plan",
     "import_csv",
     "ingest_offer_pages",
     "manual_publish_plan",

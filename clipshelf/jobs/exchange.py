@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clipshelf.operators.lineage import cached, written
 from clipshelf.schemas import PRODUCT_DETAILS, PRODUCTS, VIDEOS, Table
 from clipshelf.sources import files
-from clipshelf.sources.csv_files import read_csv, write_csv
+from clipshelf.sources.csv_files import read_account_files, read_csv, write_csv
 from clipshelf.sources.workspace import Workspace
 
 
@@ -58,3 +58,18 @@ def import_csv(spark: SparkSession, inputs: str, store: str | None = None, *, fo
         data.save(f"unknown_{table.name}", edited.join(unexported, identity, "anti"))
         stored.upsert(edited.join(unexported, identity))
     return data.read("products")
+
+
+def adopt_account_files(
+    spark: SparkSession, inputs: str, store: str | None = None, *, products: str, videos: str | None = None
+) -> DataFrame:
+    """Start a store from the CSV files that accounts have kept so far, and return the catalogs.
+
+    ``products`` and ``videos`` are patterns such as ``lists/products_{account}.csv``. The files replace
+    the stored tables, with their rows in order; malformed records are set aside.
+    """
+    data = Workspace(spark, inputs, store)
+    for table, pattern in ((PRODUCTS, products), (VIDEOS, videos)):
+        if pattern is not None:
+            data.table(table).replace(_sound_records(data, table, read_account_files(spark, table, pattern)))
+    return data.read("products")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.lineage import written
-from clipshelf.plans import bundles, manual, media, outcomes
+from clipshelf.plans import bundles, favorites, manual, media, outcomes
 from clipshelf.plans.outcomes import VIDEO_KEY
 from clipshelf.schemas import (
     DROPPED_DRAWS,
@@ -21,6 +21,17 @@ from clipshelf.sources.media_folder import list_media_folder
 from clipshelf.sources.workspace import Workspace
 
 
+def _draw_new_runs(data: Workspace, seed: int) -> DataFrame:
+    """Plan the runs that have no stored draws yet, and give all stored draws."""
+    runs, videos, products, media_files = data.read_all("publish_runs", "videos", "products", "media_files")
+    plans = data.table(PUBLISH_DRAWS)
+    new_runs = runs.join(plans.read().where("draw_no = 1"), "publish_id", "anti")
+    new_runs = new_runs.join(data.table(PLAN_TOTALS).read(), "publish_id", "anti")
+    draws = bundles.draw_videos(new_runs, videos, seed, data.settings.posts)
+    plans.upsert(bundles.plan_posts(draws, products, media_files, seed, data.settings))
+    return plans.read()
+
+
 def _plan_totals(runs: DataFrame, draws: DataFrame) -> DataFrame:
     states = {"planned": "planned", "repeated": "repeat", "dropped": "dropped"}
     counts = draws.groupBy("publish_id").agg(
@@ -35,7 +46,6 @@ def publish_plan(
     store: str | None = None,
     *,
     seed: int = 0,
-    when_short: bundles.WhenShort = "all",
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Draw each publish run's videos, bundle products with them and write captions; return all draws.
@@ -45,15 +55,9 @@ def publish_plan(
     run as finished.
     """
     data = Workspace(spark, inputs, store, settings)
-    runs, videos, products, media_files = data.read_all("publish_runs", "videos", "products", "media_files")
-    plans, totals = data.table(PUBLISH_DRAWS), data.table(PLAN_TOTALS)
-
-    unfinished = runs.join(totals.read(), "publish_id", "anti")
-    undrawn = unfinished.join(plans.read().where("draw_no = 1"), "publish_id", "anti")
-    drawn = bundles.draw_videos(undrawn, videos, seed, when_short)
-    plans.upsert(bundles.plan_posts(drawn, products, media_files, seed, settings))
-
-    all_draws = plans.read()
+    all_draws = _draw_new_runs(data, seed)
+    totals = data.table(PLAN_TOTALS)
+    unfinished = data.read("publish_runs").join(totals.read(), "publish_id", "anti")
     draws = lookup(all_draws, unfinished, ["publish_id"], "semi")
     data.table(PLANNED_POSTS).upsert(draws.where("state = 'planned'"))
     data.table(DROPPED_DRAWS).upsert(draws.where("state = 'dropped'"))
@@ -61,6 +65,22 @@ def publish_plan(
     return all_draws.drop("links", "reason")
 
 
+def favorite_call_plan(
+    spark: SparkSession,
+    inputs: str,
+    store: str | None = None,
+    *,
+    seed: int = 0,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Return the products that each planned post must mark as favorites, in order, and its video's album.
+
+    Runs that were not drawn yet are drawn first, just as ``publish_plan`` would.
+    """
+    draws = _draw_new_runs(Workspace(spark, inputs, store, settings), seed)
+    return favorites.calls_to_make(draws.where("state = 'planned'"))
+
+
 def publish_settle(
     spark: SparkSession, inputs: str, store: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

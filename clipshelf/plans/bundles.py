@@ -5,13 +5,12 @@ video therefore meets only the products drawn for it, never its whole shop.
 """
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipshelf.functions import captions
-from clipshelf.functions.chance import random_key, random_position
+from clipshelf.functions.chance import distinct_positions, random_key, random_position, random_positions
 from clipshelf.operators.expand import repeat_rows
 from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.lineage import written
@@ -21,8 +20,6 @@ from clipshelf.plans.media import clip_file, held_files
 from clipshelf.plans.videos import SHOP_KEY, with_shop
 from clipshelf.settings import DEFAULT_VIDEO_COUNT, DEFAULTS, PostFormat, Settings
 
-WhenShort = Literal["all", "waiting"]
-
 _DRAW_KEY = ["publish_id", "draw_no"]
 _POST_KEY = ["publish_id", "video_url"]
 
@@ -42,15 +39,13 @@ def _pool_sizes(products: DataFrame) -> DataFrame:
 
 
 def draw_videos(
-    publish_runs: DataFrame, videos: DataFrame, seed: int = 0, when_short: WhenShort = "all"
+    publish_runs: DataFrame, videos: DataFrame, seed: int = 0, posts: PostFormat = PostFormat()
 ) -> DataFrame:
     """Draw each run's ``video_count`` videos, with replacement, from its account's waiting ones.
 
-    A run that asks for more than are waiting gets a ``whole_list`` instead, once and in order: of
-    ``all`` the account's videos, uploaded ones too, or of the ``waiting`` ones only.
+    A run that asks for more than are waiting gets the ``whole_list`` instead, once and in order.
     """
-    if when_short not in ("all", "waiting"):
-        raise ValueError(f"when_short is 'all' or 'waiting', not {when_short!r}")
+    when_short = "all" if posts.repost_when_short else "waiting"
     listed = videos.selectExpr(
         "account", "video_row", "video_url", "link", "1 as all", "int(is_uploaded <=> false) as waiting"
     )
@@ -79,11 +74,13 @@ def draw_videos(
     return lookup(draws, positions, ["account", "list", "position"]).drop("list", "position")
 
 
-def _draw_products(takers: DataFrame, pool: DataFrame, identity: Sequence[str], count: int, seed: int) -> DataFrame:
-    """``count`` rows per taker, by ``pick_no``, each with a product drawn from its shop's ``pool_size``."""
-    picks = takers.withColumn("pick_no", F.expr(f"explode(sequence(1, {count}))")).withColumn(
-        "position", random_position(random_key(seed, "products", *identity, "pick_no"), "pool_size")
-    )
+def _draw_products(
+    takers: DataFrame, pool: DataFrame, identity: Sequence[str], seed: int, posts: PostFormat
+) -> DataFrame:
+    """One row per taker and product drawn from the ``pool_size`` of its shop, with ``pick`` from 0."""
+    choose = distinct_positions if posts.distinct_products else random_positions
+    positions = choose(random_key(seed, "products", *identity), F.col("pool_size"), posts.bundle_size)
+    picks = takers.select("*", F.posexplode(positions).alias("pick", "position"))
     numbered = number_rows(pool.where("shop_id is not null"), SHOP_KEY, "product_row", "position")
     return lookup(picks, numbered, [*SHOP_KEY, "position"]).drop("position")
 
@@ -91,11 +88,11 @@ def _draw_products(takers: DataFrame, pool: DataFrame, identity: Sequence[str],
 def draw_bundles(
     videos: DataFrame, products: DataFrame, seed: int = 0, posts: PostFormat = PostFormat()
 ) -> DataFrame:
-    """A full bundle for every waiting video whose shop has products, drawn with replacement."""
+    """A random bundle for every waiting video whose shop has products."""
     takers = lookup(_waiting(videos), _pool_sizes(products), SHOP_KEY, "inner")
     pool = products.select(*SHOP_KEY, "product_row", "link")
-    return _draw_products(takers, pool, ["video_row"], posts.bundle_size, seed).selectExpr(
-        "video_row", "pick_no as draw_no", *SHOP_KEY, "pool_size", "product_row", "link"
+    return _draw_products(takers, pool, ["video_row"], seed, posts).selectExpr(
+        "video_row", "pick + 1 as draw_no", *SHOP_KEY, "pool_size", "product_row", "link"
     )
 
 
@@ -153,7 +150,9 @@ def _assemble_posts(
     posts = settings.posts
     pool = products.select(*SHOP_KEY, "product_row", "link", "est_commission", "title", "hashtags")
     takers = draws.select(*_POST_KEY, "draw_no", *SHOP_KEY, "pool_size")
-    picks = _draw_products(takers, pool, _DRAW_KEY, posts.bundle_size, seed)
+    picks = _draw_products(takers, pool, _DRAW_KEY, seed, posts)
+    if posts.distinct_products:
+        picks = picks.dropDuplicates([*_POST_KEY, "product_row"])
     bundles = (
         top_per_key(picks, _POST_KEY, _best_first(), posts.bundle_size, "place")
         .groupBy(*_POST_KEY)

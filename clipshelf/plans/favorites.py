@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipshelf.functions.dates import microseconds, time_slot
+from clipshelf.functions.urls import album, product_ids
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.ordered import as_of
 from clipshelf.operators.picks import last_per_key
@@ -20,6 +21,31 @@ ATTEMPT_SPAN = timedelta(minutes=30)
 _CALL_KINDS = ("marked", "unmarked", "failed")
 
 
+def calls_to_make(posts: DataFrame) -> DataFrame:
+    """One row per planned post and link in its bundle, with the ids that the call to mark it must send.
+
+    A link that the bundle repeats is marked once, at its first place. Ids are null where a link does not
+    end in them; such a call would fail, and with it the post.
+    """
+    calls = posts.select(
+        "publish_id",
+        "draw_no",
+        *VIDEO_KEY,
+        album("file").alias("album"),
+        F.posexplode(F.array_distinct("links")).alias("position", "link"),
+    )
+    return calls.withColumn("ids", product_ids("link")).selectExpr(
+        "publish_id",
+        "draw_no",
+        "position + 1 as call_no",
+        *VIDEO_KEY,
+        "album",
+        "link",
+        "ids[0] as shop_id",
+        "ids[1] as item_id",
+    )
+
+
 def marking_outcomes(attempts: DataFrame, actions: DataFrame) -> DataFrame:
     """Each attempt with its marking calls: how many, whether all succeeded, and the links marked in order."""
     marks = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clipshelf.functions.dates import utc_day
 from clipshelf.operators.ordered import versions
 from clipshelf.operators.picks import last_per_key
-from clipshelf.plans.offers import SIGHTING_ORDER
+from clipshelf.plans.offers import SIGHTING_ORDER, unnest_offers
 
 
 def price_versions(parsed: DataFrame) -> DataFrame:
@@ -18,12 +18,13 @@ def price_versions(parsed: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales(parsed: DataFrame) -> DataFrame:
+def daily_sales(offers: DataFrame) -> DataFrame:
     """The growth of each item's sales counter between the UTC days on which it was seen.
 
     Sightings are first reduced to one per day, so the calendar bounds even the most seen item's window.
     """
-    counters = parsed.where("item_id is not null and historical_sold >= 0").select(
+    counters = unnest_offers(offers).where("item_id is not null and historical_sold >= 0")
+    counters = counters.select(
         "item_id", utc_day("fetched_at").alias("day"), F.col("historical_sold").alias("sold"), *SIGHTING_ORDER
     )
     previous = F.lag(F.struct("day", "sold")).over(Window.partitionBy("item_id").orderBy("day"))

@@ -11,7 +11,7 @@ from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.lineage import written
 from clipshelf.operators.picks import first_per_key
 from clipshelf.plans.catalog import CATALOG_KEY
-from clipshelf.plans.offers import is_eligible
+from clipshelf.plans.offers import is_eligible, unnest_offers
 from clipshelf.settings import Eligibility
 
 
@@ -92,7 +92,7 @@ def greedy_cover(parsed: DataFrame, rules: Eligibility = Eligibility(), count: i
     )
 
 
-def weekly_reach(parsed: DataFrame, precision_bits: int = 13) -> DataFrame:
+def weekly_reach(offers: DataFrame, precision_bits: int = 13) -> DataFrame:
     """Estimated distinct links and shops per keyword and UTC week, and over all weeks with ``week`` null.
 
     The overall figures merge the weekly HyperLogLog sketches, so the offers are read once. The standard
@@ -100,12 +100,11 @@ def weekly_reach(parsed: DataFrame, precision_bits: int = 13) -> DataFrame:
     """
     measures = {"links": "product_link", "shops": "shopid"}
     # Values are hashed first because a sketch passes over the empty string.
-    weekly = parsed.groupBy("keyword", utc_week("fetched_at").alias("week")).agg(
-        *(
-            F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), precision_bits).alias(name)
-            for name, column in measures.items()
-        )
-    )
+    sketches = [
+        F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), precision_bits).alias(name)
+        for name, column in measures.items()
+    ]
+    weekly = unnest_offers(offers).groupBy("keyword", utc_week("fetched_at").alias("week")).agg(*sketches)
     return (
         weekly.selectExpr("keyword", "explode(array(week, null)) as week", *measures)
         .groupBy("keyword", "week")
@@ -128,13 +127,14 @@ def commission_quantiles(parsed: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
 
 
-def frequent_title_words(parsed: DataFrame, min_share: float = 0.01) -> DataFrame:
+def frequent_title_words(offers: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The words in at least ``min_share`` of all offers' titles, and whether each is a keyword already.
 
     Titles recur, so they are counted first and each distinct title is split once. That makes exact
     counts about as cheap as a sketch.
     """
-    titles = written(parsed.select("offer_id", "name").distinct().groupBy("name").agg(F.count("*").alias("offers")))
+    named = unnest_offers(offers).select("offer_id", "name").distinct()
+    titles = written(named.groupBy("name").agg(F.count("*").alias("offers")))
     all_offers = titles.selectExpr("sum(offers)").scalar()
     words = (
         titles.select(F.explode(F.array_distinct(title_words(clean_title("name")))).alias("word"), "offers")
@@ -142,13 +142,14 @@ def frequent_title_words(parsed: DataFrame, min_share: float = 0.01) -> DataFram
         .agg(F.sum("offers").alias("offers"))
         .where(F.col("offers") / all_offers >= min_share)
     )
-    return flag_matches(words, parsed.selectExpr("lower(keyword) as word"), ["word"], "is_keyword")
+    return flag_matches(words, offers.selectExpr("lower(keyword) as word"), ["word"], "is_keyword")
 
 
-def title_labels(parsed: DataFrame, word_count: int = 3) -> DataFrame:
+def title_labels(offers: DataFrame, word_count: int = 3) -> DataFrame:
     """Offers, items and shops per short label, the first words of the raw title."""
     return (
-        parsed.select("offer_id", lead_words("name", word_count).alias("lead_words"), "item_id", "shopid")
+        unnest_offers(offers)
+        .select("offer_id", lead_words("name", word_count).alias("lead_words"), "item_id", "shopid")
         .distinct()
         .groupBy("lead_words")
         .agg(

@@ -10,6 +10,7 @@ from clipshelf.functions.numbers import megabytes
 from clipshelf.functions.urls import album, file_name, media_id, product_tail
 from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.picks import first_per_key, last_per_key
+from clipshelf.operators.projection import with_columns_once
 from clipshelf.plans.outcomes import VIDEO_KEY, uploads
 from clipshelf.schemas import ITEM_CARD
 from clipshelf.settings import MediaLayout
@@ -52,8 +53,9 @@ def inventory(media_files: DataFrame, layout: MediaLayout = MediaLayout()) -> Da
 
 def clips_to_fetch(videos: DataFrame, media_files: DataFrame, layout: MediaLayout = MediaLayout()) -> DataFrame:
     """Each waiting video once over all accounts, with its file's ``state``: held, empty or missing."""
-    waiting = videos.where("not is_uploaded").select(media_id("video_url").alias("media_id"), "video_row", "video_url")
-    wanted = first_per_key(waiting.where("media_id is not null"), ["media_id"], ["video_row"], waiting_rows=F.count("*"))
+    waiting = videos.where("not is_uploaded").select("video_row", "video_url")
+    waiting = with_columns_once(waiting, {"media_id": media_id("video_url")}).where("media_id is not null")
+    wanted = first_per_key(waiting, ["media_id"], ["video_row"], waiting_rows=F.count("*"))
     return _with_holding(wanted.withColumn("file", _clip_path("media_id", layout)), media_files).selectExpr(
         "media_id",
         "file",

@@ -15,6 +15,7 @@ from clipshelf.functions import text
 from clipshelf.functions.numbers import commission, digits, first_decimal, unit_price
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.ordered import number_rows, totals_before
+from clipshelf.operators.projection import with_columns_once
 from clipshelf.schemas import ITEM_CARD, PRODUCT_DETAILS
 from clipshelf.settings import DEFAULT_OFFER_LIMIT, PRICE_SCALE, Eligibility
 
@@ -24,31 +25,29 @@ SIGHTING_ORDER = ("fetched_at", "offer_id")
 _SEARCH = ("run_id", "keyword")
 
 
+def unnest_offers(offers: DataFrame) -> DataFrame:
+    """Lift the fields of each offer's item card to the top level."""
+    return offers.select("*", f"{ITEM_CARD}.*").drop(ITEM_CARD)
+
+
 def parse_offers(offers: DataFrame) -> DataFrame:
-    """Flatten offers and read their numbers.
+    """Unnest offers and read their numbers.
 
     Adds ``seller_rate``, ``default_rate``, ``total_rate``, ``raw_price`` and ``est_commission``, and
-    turns ``price`` into currency units. Spark computes only those that a query goes on to use.
+    turns ``price`` into currency units.
     """
+    numbers = {
+        "seller_rate": digits("seller_commission_rate"),
+        "default_rate": digits("default_commission_rate"),
+        "raw_price": digits("price"),
+    }
     price = unit_price(F.col("raw_price"))
-    return (
-        offers.select("*", f"{ITEM_CARD}.*")
-        .drop(ITEM_CARD)
-        .withColumns(
-            {
-                "seller_rate": digits("seller_commission_rate"),
-                "default_rate": digits("default_commission_rate"),
-                "raw_price": digits("price"),
-            }
-        )
-        .withColumns(
-            {
-                "total_rate": F.expr("seller_rate + default_rate"),
-                "price": price,
-                "est_commission": commission(F.col("seller_rate"), price),
-            }
-        )
-    )
+    derived = {
+        "total_rate": F.expr("seller_rate + default_rate"),
+        "price": price,
+        "est_commission": commission(F.col("seller_rate"), price),
+    }
+    return with_columns_once(unnest_offers(offers), numbers).withColumns(derived)
 
 
 def _conditions(rules: Eligibility) -> dict[str, str]:

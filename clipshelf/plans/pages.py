@@ -8,10 +8,12 @@ have shifted. The pages before the stop are *accepted*.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipshelf.functions.responses import is_json, offer_count, offer_list
+from clipshelf.functions.responses import offer_list, skim_body
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import checkpointed
-from clipshelf.schemas import ITEM_CARD, PAGE_KEY
+from clipshelf.operators.projection import with_columns_once
+from clipshelf.plans.offers import unnest_offers
+from clipshelf.schemas import PAGE_KEY
 
 SEARCH_KEY = ("run_id", "keyword_pos")
 OFFER_POSITION = (*PAGE_KEY, "list_pos")
@@ -22,12 +24,8 @@ def summarize_pages(offer_pages: DataFrame) -> DataFrame:
 
     Bodies are read where they are scanned and never shuffled.
     """
-    return (
-        offer_pages.withColumn("is_json", is_json("body"))
-        .select(*PAGE_KEY, "keyword", "is_json", F.when(F.col("is_json"), offer_count("body")).alias("offers"))
-        .groupBy(*PAGE_KEY, "keyword")
-        .agg(F.max("is_json").alias("is_json"), F.max("offers").alias("offers"))
-    )
+    skimmed = with_columns_once(offer_pages, {"skimmed": skim_body("body")})
+    return skimmed.select(*PAGE_KEY, "keyword", "skimmed.*").distinct()
 
 
 def search_stops(summaries: DataFrame) -> DataFrame:
@@ -135,8 +133,4 @@ def listed_offers(decoded: DataFrame) -> DataFrame:
 
 def flat_offers(listed: DataFrame) -> DataFrame:
     """Listed offers without nesting, their values otherwise as they came."""
-    return (
-        listed.select("*", f"{ITEM_CARD}.*")
-        .withColumn("shop_videos", F.array_size("video_info_list"))
-        .drop(ITEM_CARD, "video_info_list")
-    )
+    return unnest_offers(listed).withColumn("shop_videos", F.array_size("video_info_list")).drop("video_info_list")

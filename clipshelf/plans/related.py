@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipshelf.functions.urls import product_link
+from clipshelf.functions.urls import product_ids, product_link
 from clipshelf.operators import graph
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.picks import last_per_key
+from clipshelf.operators.projection import with_columns_once
 from clipshelf.settings import Sites
 
 # Why a response cannot be used; null for a sound one.
@@ -39,6 +40,27 @@ def with_related(products: DataFrame, related_pages: DataFrame, sites: Sites = S
     return lookup(products.drop("related", "related_count"), latest, item, "inner")
 
 
+def open_lookups(products: DataFrame, related_pages: DataFrame) -> DataFrame:
+    """The items in any catalog whose related items are still to be asked for, each once.
+
+    A request names the shop and item that the product's link ends in. ``reason`` is ``not_asked``, or
+    what was wrong with the latest answer.
+    """
+    item = ["shop_id", "item_id"]
+    wanted = (
+        with_columns_once(products, {"ids": product_ids("link")})
+        .where("ids is not null")
+        .groupBy(F.expr("ids[0] as shop_id"), F.expr("ids[1] as item_id"))
+        .agg(F.count("*").alias("products"))
+    )
+    latest = last_per_key(related_pages.selectExpr(*item, "lookup_id", f"{_FAULT} as fault"), item, ["lookup_id"])
+    return (
+        wanted.join(latest, item, "left")
+        .selectExpr(*item, "products", "if(lookup_id is null, 'not_asked', fault) as reason")
+        .where("reason is not null")
+    )
+
+
 def item_edges(related_pages: DataFrame) -> DataFrame:
     """The distinct edges from each item to the other items that any answer relates it to."""
     pairs = related_pages.selectExpr("item_id as source", "explode(data.items.itemid) as target")

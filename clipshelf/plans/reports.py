@@ -100,7 +100,8 @@ def threshold_sweep(spark: SparkSession, inputs: str, **options: Unpack[Options]
 
 def sales_velocity(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
     """How fast each item sells between the days on which it was seen."""
-    return history.daily_sales(_parsed_offers(Workspace(spark, inputs, **options)))
+    data = Workspace(spark, inputs, **options)
+    return history.daily_sales(data.read("offers"))
 
 
 def keyword_funnel(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
@@ -125,7 +126,8 @@ def keyword_cover(
 
 def approx_keyword_reach(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
     """The estimated products and shops that each keyword reaches, per week and overall."""
-    return keywords.weekly_reach(_parsed_offers(Workspace(spark, inputs, **options)))
+    data = Workspace(spark, inputs, **options)
+    return keywords.weekly_reach(data.read("offers"))
 
 
 def approx_commission_quantiles(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
@@ -137,12 +139,14 @@ def approx_frequent_title_words(
     spark: SparkSession, inputs: str, *, min_share: float = 0.01, **options: Unpack[Options]
 ) -> DataFrame:
     """The words most common in titles, as candidates for keywords and hashtags."""
-    return keywords.frequent_title_words(_parsed_offers(Workspace(spark, inputs, **options)), min_share)
+    data = Workspace(spark, inputs, **options)
+    return keywords.frequent_title_words(data.read("offers"), min_share)
 
 
 def title_lead_words(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
     """Offers, items and shops by the first three words of the title."""
-    return keywords.title_labels(_parsed_offers(Workspace(spark, inputs, **options)))
+    data = Workspace(spark, inputs, **options)
+    return keywords.title_labels(data.read("offers"))
 
 
 def catalog_upsert_metrics(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
@@ -206,6 +210,12 @@ def select_product_groups(
     return groups.list_members(chosen, "shop_id")
 
 
+def related_requests(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
+    """The catalog items whose related items were never asked for, or whose latest answer failed."""
+    data = Workspace(spark, inputs, **options)
+    return related.open_lookups(*data.read_all("products", "related_pages"))
+
+
 def related_families(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
     """Families of items that related-item lists connect, as wider pools for bundles."""
     data = Workspace(spark, inputs, **options)
@@ -230,6 +240,15 @@ def search_requests(spark: SparkSession, inputs: str, **options: Unpack[Options]
     return search.search_urls(data.read("products"), data.settings.sites)
 
 
+def pending_video_searches(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
+    """The video searches that each collect run still has to make, or make again, for the products it kept."""
+    data = Workspace(spark, inputs, **options)
+    listed = pages.listed_offers(pages.decode_pages(data.read("offer_pages")))
+    run_offers = catalog.offers_of_runs(listed, data.read("collect_runs"))
+    kept = catalog.kept_products(run_offers, data.settings.eligibility)
+    return search.unanswered_searches(kept, _search_results(data), data.settings.sites)
+
+
 def search_page_links(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
     """The video links on saved search pages, in document order."""
     return search.result_links(_search_results(Workspace(spark, inputs, **options)))

@@ -13,6 +13,7 @@ from clipshelf.operators.graph import connected_components
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import written
 from clipshelf.operators.picks import first_per_key, last_per_key
+from clipshelf.operators.projection import with_columns_once
 from clipshelf.settings import Sites
 
 PHRASE_KEY = ("account", "search_phrase")
@@ -21,19 +22,20 @@ RUN_PHRASE_KEY = ("run_id", *PHRASE_KEY)
 _OUTCOMES = ("captcha", "no_panel", "no_links", "with_links")
 
 
-def search_urls(products: DataFrame, sites: Sites = Sites()) -> DataFrame:
-    """One search address per distinct phrase, with the number of products that wait for it."""
+def _with_search_url(phrases: DataFrame, sites: Sites) -> DataFrame:
+    """Add the ``query_text`` that is sent for each phrase, and the ``search_url`` that sends it."""
     query = F.col("search_phrase")
     for word, stand_in in sites.word_swaps:
         query = swap_word(query, word, stand_in)
     url = F.concat(F.lit(sites.search_url_prefix), percent_encode("query_text"))
-    return (
-        products.where("search_phrase is not null")
-        .groupBy("search_phrase")
-        .agg(F.count("*").alias("products"))
-        .withColumn("query_text", query)
-        .select("search_phrase", "query_text", url.alias("search_url"), "products")
-    )
+    return phrases.withColumn("query_text", query).withColumn("search_url", url)
+
+
+def search_urls(products: DataFrame, sites: Sites = Sites()) -> DataFrame:
+    """One search address per distinct phrase, with the number of products that wait for it."""
+    phrased = products.where("search_phrase is not null")
+    phrases = phrased.groupBy("search_phrase").agg(F.count("*").alias("products"))
+    return _with_search_url(phrases, sites).select("search_phrase", "query_text", "search_url", "products")
 
 
 def read_results(search_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
@@ -43,8 +45,17 @@ def read_results(search_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
     one with a ``captcha``, or with ``no_panel``. Pages are read before copies are removed, so that no
     HTML is shuffled.
     """
-    inside = markup.tags_inside_div(F.col("tags"), F.col("panel"))
-    hrefs = F.transform(F.array_remove(markup.attribute_values(inside, "a", "href"), ""), markup.decode_entities)
+    landmarks = {
+        "has_captcha": F.array_contains("div_ids", sites.captcha_id),
+        "panel": F.array_position("div_ids", sites.results_panel_id).cast("int"),
+    }
+    tagged = (
+        search_pages.withColumn("tags", markup.div_and_anchor_tags("html"))
+        .withColumn("div_ids", markup.attribute_values("tags", "div", "id"))
+        .withColumns(landmarks)
+    )
+    hrefs = markup.attribute_values(markup.tags_inside_div(F.col("tags"), F.col("panel")), "a", "href")
+    hrefs = F.transform(F.array_remove(hrefs, ""), markup.decode_entities)
     links = F.filter(hrefs, lambda href: href.startswith(sites.video_url_prefix))
     outcome = """case
         when has_captcha then 'captcha'
@@ -53,19 +64,8 @@ def read_results(search_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
         else 'with_links'
     end"""
     return (
-        search_pages.withColumn("tags", markup.div_and_anchor_tags("html"))
-        .withColumn("div_ids", markup.attribute_values("tags", "div", "id"))
-        .withColumns(
-            {
-                "has_captcha": F.array_contains("div_ids", sites.captcha_id),
-                "panel": F.array_position("div_ids", sites.results_panel_id).cast("int"),
-            }
-        )
-        .withColumn("links", F.when(F.expr("panel > 0 and not has_captcha"), links))
-        # Spark does not copy a generator's input into later filters, so each page is read only once.
-        .selectExpr(
-            "request_id", *RUN_PHRASE_KEY, "fetched_at", f"inline(array(struct({outcome} as outcome, links)))"
-        )
+        with_columns_once(tagged, {"links": F.when(F.expr("panel > 0 and not has_captcha"), links)})
+        .selectExpr("request_id", *RUN_PHRASE_KEY, "fetched_at", f"{outcome} as outcome", "links")
         .dropDuplicates(["request_id"])
     )
 
@@ -85,6 +85,23 @@ def daily_health(results: DataFrame) -> DataFrame:
     )
 
 
+def unanswered_searches(kept: DataFrame, results: DataFrame, sites: Sites = Sites()) -> DataFrame:
+    """The phrases of each run's kept products for which the run has no usable result yet.
+
+    ``tries`` counts the searches made so far. ``reason`` is the outcome of the last, or ``not_searched``.
+    """
+    phrases = kept.groupBy(*RUN_PHRASE_KEY).agg(F.count("*").alias("products"))
+    searches = results.groupBy(*RUN_PHRASE_KEY).agg(
+        F.count("*").alias("tries"), F.count("links").alias("usable"), F.max_by("outcome", "request_id").alias("reason")
+    )
+    unanswered = (
+        phrases.join(searches, list(RUN_PHRASE_KEY), "left")
+        .fillna({"tries": 0, "usable": 0, "reason": "not_searched"})
+        .where("usable = 0")
+    )
+    return _with_search_url(unanswered, sites).select(*RUN_PHRASE_KEY, "search_url", "products", "tries", "reason")
+
+
 def phrase_owners(
     products: DataFrame, keys: Sequence[str] = PHRASE_KEY, order: Sequence[str] = ("product_row",)
 ) -> DataFrame:

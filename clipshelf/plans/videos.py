@@ -7,6 +7,7 @@ from clipshelf.functions.numbers import is_finite
 from clipshelf.functions.urls import media_id, path_shop_id, segments
 from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.picks import first_per_key, top_per_key
+from clipshelf.operators.projection import with_columns_once
 from clipshelf.plans.media import clip_file, held_files
 from clipshelf.plans.outcomes import VIDEO_KEY, uploads
 from clipshelf.settings import MediaLayout
@@ -17,7 +18,7 @@ SHOP_KEY = ("account", "shop_id")
 
 def with_shop(videos: DataFrame) -> DataFrame:
     """Add the ``shop_id`` that each video's product link names, null if it names none."""
-    return videos.withColumn("shop_id", path_shop_id("link"))
+    return with_columns_once(videos, {"shop_id": path_shop_id("link")})
 
 
 def orphans(videos: DataFrame, products: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def orphans(videos: DataFrame, products: DataFrame) -> DataFrame:
 
 def with_media_id(videos: DataFrame) -> DataFrame:
     """Add the ``media_id`` that each video's URL ends in, null if it has no path."""
-    return videos.withColumn("media_id", media_id("video_url"))
+    return with_columns_once(videos, {"media_id": media_id("video_url")})
 
 
 def compact(identified: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def compact(identified: DataFrame) -> DataFrame:
 def top_creators(videos: DataFrame, count: int = 10) -> DataFrame:
     """The creators with the most distinct videos in each account's list. Profile links do not count."""
     clips = (
-        videos.select("account", "is_uploaded", F.explode(F.array(segments("video_url"))).alias("parts"))
+        with_columns_once(videos, {"parts": segments("video_url")})
         .where("size(parts) = 3 and startswith(get(parts, 0), '@') and get(parts, 1) = 'video'")
         .groupBy("account", F.expr("substr(parts[0], 2) as creator"), F.expr("parts[2] as media_id"))
         .agg(F.bool_or("is_uploaded").alias("is_uploaded"))

@@ -22,14 +22,22 @@ SESSION_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, starting tasks and processes costs more than the work that they would share.
+LOCAL_CONFIG = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with ``SESSION_CONFIG``, overridden by ``config``.
 
-    Without ``master``, the choice is left to ``spark-submit``. The jobs give the same results in
-    any other session.
+    A local ``master`` adds ``LOCAL_CONFIG``; without one, the choice is left to ``spark-submit``. The jobs
+    give the same results in any other session.
     """
-    builder = SparkSession.builder.appName("clipshelf").config(map={**SESSION_CONFIG, **(config or {})})
+    builder = SparkSession.builder.appName("clipshelf").config(map=SESSION_CONFIG)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_CONFIG if master.startswith("local") else {})
+    return builder.config(map=dict(config or {})).getOrCreate()

@@ -56,9 +56,17 @@ class MediaLayout:
 
 @dataclass(frozen=True)
 class PostFormat:
-    """How many products a post carries and how its caption is put together."""
+    """How posts are drawn, how many products they carry and how their captions are put together.
+
+    Products are drawn with replacement, so a bundle is always full but may hold one twice. With
+    ``distinct_products`` none repeats, and a small shop gives a smaller bundle. A run that asks for more
+    videos than are waiting takes its account's whole list, or without ``repost_when_short`` only the
+    waiting ones.
+    """
 
     bundle_size: int = 6
+    distinct_products: bool = False
+    repost_when_short: bool = True
     caption_limit: int = 150
     campaign_tags: tuple[str, ...] = (
         "#MarketFinds",

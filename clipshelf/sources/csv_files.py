@@ -4,9 +4,13 @@ Files are UTF-8 with a header and RFC 4180 quoting. An empty field is null; no o
 shop called ``NA`` keeps its name.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import re
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from clipshelf.functions.urls import percent_decode
 from clipshelf.schemas import INPUTS, Table
 from clipshelf.sources import files
 from clipshelf.sources.accounts import per_account_writer, restore_account
@@ -38,3 +42,34 @@ def read_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:
         return empty_table(spark, schema)
     rows = spark.read.csv(folder, schema, multiLine=True, columnNameOfCorruptRecord="malformed", **_DIALECT)
     return restore_account(rows)
+
+
+def _typed(field: StructField) -> Column:
+    """A text column in its declared type. Data frame tools write 12 as ``12.0`` in a column with gaps."""
+    text = F.regexp_replace(field.name, r"\.0+\z", "") if field.dataType == LongType() else F.col(field.name)
+    return text.try_cast(field.dataType)
+
+
+def read_account_files(spark: SparkSession, table: Table, pattern: str) -> DataFrame:
+    """Read one plain CSV file per account, found by a pattern such as ``lists/videos_{account}.csv``.
+
+    Such files have neither row ids nor an account column. Their other columns are taken by position,
+    whatever the header calls them, and trailing ones may be absent. Rows get ids in file order, which can
+    differ between actions, so cache the result. ``malformed`` is as for ``read_csv``.
+    """
+    folder, _, name = pattern.rpartition("/")
+    before, placeholder, after = name.partition("{account}")
+    if not placeholder:
+        raise ValueError(f"the file name in {pattern!r} must contain {{account}}")
+    row_id, _, *fields = StructType.fromDDL(INPUTS[table.name])
+    texts = ", ".join(f"{field.name} string" for field in fields)
+    records = spark.read.csv(f"{folder or '.'}/{before}*{after}", texts, multiLine=True, **_DIALECT)
+
+    account = f"/{re.escape(before)}([^/]*){re.escape(after)}$"
+    misfits = F.array(*(F.isnotnull(field.name) & _typed(field).isNull() for field in fields))
+    return records.select(
+        F.monotonically_increasing_id().alias(row_id.name),
+        F.regexp_extract(percent_decode("_metadata.file_path"), account, 1).alias("account"),
+        *(_typed(field).alias(field.name) for field in fields),
+        F.when(F.array_contains(misfits, True), F.to_csv(F.struct(*records.columns))).alias("malformed"),
+    )

@@ -1,7 +1,7 @@
 -- Each offer page once, with its list of offers if it has one and whether it is accepted.
 SELECT
     *,
-    page_no >= 0 AND page_no + 1 = count(offers) FILTER (page_no >= 0)
+    page_no >= 0 AND page_no + 1::BIGINT = count(offers) FILTER (page_no >= 0)
         OVER (PARTITION BY run_id, keyword_pos ORDER BY page_no) AS accepted
 FROM (
     SELECT
