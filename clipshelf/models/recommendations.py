@@ -72,7 +72,11 @@ def suggest_shops(held: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
         votes.unionByName(_popular_shops(held, sizes, count), allowMissingColumns=True)
         .unionByName(held.withColumn("is_held", F.lit(True)), allowMissingColumns=True)
         .groupBy(*SHOP_KEY)
-        .agg(F.expr("double(zeroifnull(sum(score))) as score"), F.max("holders").alias("holders"), F.max("is_held").alias("is_held"))
+        .agg(
+            F.expr("double(zeroifnull(sum(score))) as score"),
+            F.max("holders").alias("holders"),
+            F.max("is_held").alias("is_held"),
+        )
         .where("is_held is null and shop_id is not null")
     )
     best = top_per_key(candidates, ["account"], [F.desc("score"), F.desc("holders"), "shop_id"], count, "suggestion_no")

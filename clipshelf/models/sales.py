@@ -34,7 +34,8 @@ def sales_examples(parsed: DataFrame) -> DataFrame:
     return (
         last_per_key(listings, ["item_id"], SIGHTING_ORDER)
         .where("historical_sold >= 0")
-        .selectExpr("item_id", "item_id % 5 = 0 as held_out", "log1p(historical_sold) as label", "keyword", *_LISTING_FEATURES)
+        .selectExpr("*", "item_id % 5 = 0 as held_out", "log1p(historical_sold) as label")
+        .drop("historical_sold", *SIGHTING_ORDER)
     )
 
 

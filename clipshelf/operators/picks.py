@@ -23,7 +23,7 @@ def _one_per_key(
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **totals: Column
 ) -> DataFrame:
     """The lowest row of each key, with any ``totals`` aggregated over all of the key's rows.
 
@@ -33,7 +33,7 @@ def first_per_key(
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **totals: Column
 ) -> DataFrame:
     """The highest row of each key; otherwise like ``first_per_key``."""
     return _one_per_key(rows, keys, order, F.max_by, totals)

@@ -7,9 +7,11 @@ are in the top-level ``sql`` folder.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 
+@cache
 def _sql_files(package: str) -> dict[str, str]:
     folder = files(package) / "sql"
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in folder.iterdir()}
@@ -24,12 +26,14 @@ def _views_used(statement: str, views: dict[str, str]) -> dict[str, str]:
     return used
 
 
+def with_views(statement: str) -> str:
+    """A statement with the shared views that it reads put in front of it."""
+    views = _views_used(statement, _sql_files("clipshelf"))
+    prelude = ",\n".join(f"{name} AS (\n{view})" for name, view in views.items())
+    return f"WITH {prelude}\nSELECT * FROM (\n{statement})" if views else statement
+
+
 def duckdb_statements() -> dict[str, str]:
     """One self-contained statement per entry point, by the entry point's name."""
-    views = _sql_files("clipshelf")
-    statements = {}
-    for package in ("clipshelf.plans", "clipshelf.jobs", "clipshelf.streaming"):
-        for name, statement in _sql_files(package).items():
-            prelude = ",\n".join(f"{view} AS (\n{sql})" for view, sql in _views_used(statement, views).items())
-            statements[name] = f"WITH {prelude}\nSELECT * FROM (\n{statement})" if prelude else statement
-    return dict(sorted(statements.items()))
+    statements = _sql_files("clipshelf.plans") | _sql_files("clipshelf.jobs") | _sql_files("clipshelf.streaming")
+    return {name: with_views(statements[name]) for name in sorted(statements)}

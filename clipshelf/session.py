@@ -24,6 +24,7 @@ SESSION_CONFIG = {
 
 # On one machine, starting tasks and processes costs more than the work that they would share.
 LOCAL_CONFIG = {
+    "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

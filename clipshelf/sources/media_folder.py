@@ -13,7 +13,7 @@ from clipshelf.sources.inputs import empty_table
 def _listed_files(scan: DataFrame) -> DataFrame:
     """The URIs in a scan's file index as the column ``value``, without passing them through Python."""
     spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
 

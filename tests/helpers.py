@@ -2,19 +2,22 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clipshelf.plain_sql import duckdb_statements
 from clipshelf.schemas import INPUTS
+from clipshelf.sources.store import StoredTable
 
 STATEMENTS = duckdb_statements()
 
@@ -62,6 +65,30 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+) -> list:
+    """A column function's result for each value, in order."""
+    table = frame(spark, f"value {kind}", [(value,) for value in values])
+    return table.select(function(table["value"]).alias("result")).toArrow()["result"].to_pylist()
+
+
+@contextmanager
+def stopped_at(table: str, *, after_writing: bool = False) -> Iterator[None]:
+    """Expect the job inside to be stopped as it writes a table, or right after it has."""
+    write = StoredTable._write
+
+    def stop(stored: StoredTable, rows: DataFrame, folder: str) -> None:
+        if stored.table.name != table or after_writing:
+            write(stored, rows, folder)
+        if stored.table.name == table:
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(StoredTable, "_write", stop)
+        yield
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan; after an action on these very rows, as it was adapted while running."""
     return rows._jdf.queryExecution().executedPlan().toString()
