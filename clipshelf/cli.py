@@ -32,6 +32,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
     command.add_argument("inputs", help="folder with the input tables")
     command.add_argument("--store", required=needs_store, help="folder with the tables that jobs write")
     command.add_argument("--output", help="new folder for the result as Parquet; by default it is previewed")
+    command.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
     if parameters.keys() & {"settings", "options"}:
         command.add_argument(
             "--settings", type=Settings.from_toml, default=Settings(), help="TOML file with other rules"
@@ -66,7 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, output = entry_points()[options.pop("command")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("clipshelf").setLevel(logging.INFO)
-    result = function(build_session(), **options)
+    spark = build_session(options.pop("master"))
+    result = function(spark, **options)
     if output:
         result.write.parquet(output)
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.lineage import cached
-from clipshelf.operators.merge import merge_counts, merge_keep_first
+from clipshelf.operators.merge import merge_counts, merge_keep_first, without_repeats
 from clipshelf.operators.ordered import with_rising_id
 from clipshelf.plans import catalog, offers, pages, search
 from clipshelf.plans.catalog import CATALOG_KEY
@@ -25,20 +25,22 @@ def _merge_into(
 ) -> DataFrame:
     """Add the first arriving row of each unknown key to a table, and give the table with ``is_new``.
 
-    New rows get ids above all stored ones, in order of arrival. Only they are written, unless the
-    table holds a key twice and must be rewritten to lose the repeats.
+    New rows get ids above all stored ones, in order of arrival. Only the table's keys are read and only
+    the new rows written, unless it holds a key twice and must be rewritten to lose the repeats.
     """
     stored = data.table(table)
     (row_id,) = table.key
+    before = stored.read()
     arriving = arriving.withColumn("is_uploaded", F.lit(False))
-    with cached(merge_keep_first(stored.read(), arriving, keys, row_id, arrival)) as merged:
+    with cached(merge_keep_first(before.select(*keys, row_id), arriving, keys, row_id, arrival)) as merged:
         last_id, added, repeats = merged.selectExpr(
             "zeroifnull(max(last_row_id))", "count_if(is_new)", "count_if(stored_rows > 1)"
         ).first()
         new_rows = with_rising_id(merged.where("is_new"), arrival, row_id, above=last_id)
         data.save(f"{table.name}_merge_counts", merge_counts(merged, "account"))
         if repeats or not stored.exists():
-            stored.replace(merged.where("not is_new").unionByName(new_rows))
+            kept = without_repeats(before, merged, keys, row_id)
+            stored.replace(kept.unionByName(new_rows, allowMissingColumns=True))
         elif added:
             stored.upsert(new_rows)
     log.info("%s: added %d rows, cleaned up %d repeated keys", table.name, added, repeats)

@@ -3,29 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipshelf.operators.lineage import cached, scratch_folder
+from clipshelf.operators.lineage import cached
 from clipshelf.plans import history, offers, pages
 from clipshelf.schemas import INGESTED_OFFERS, PAGE_KEY, REJECTED_OFFERS
 from clipshelf.settings import DEFAULTS, Settings
-from clipshelf.sources.landing import land_pages, read_landing
+from clipshelf.sources.landing import read_landing
 from clipshelf.sources.workspace import Workspace
 
 
-def ingest_offer_pages(
-    spark: SparkSession, inputs: str, store: str | None = None, *, landing: str | None = None
-) -> DataFrame:
-    """Load the JSON responses in a ``landing`` folder into the flat table ``ingested_offers``.
+def ingest_offer_pages(spark: SparkSession, inputs: str, store: str | None = None) -> DataFrame:
+    """Load a landing folder of JSON responses, here the ``inputs``, into the flat table ``ingested_offers``.
 
     Pages that were loaded before are skipped, while a page that waited behind a gap is loaded once the
-    gap has closed. What is not accepted goes to ``quarantined_pages``. Without a landing folder, the
-    archived ``offer_pages`` of the inputs are delivered to a new one, as for a backfill.
+    gap has closed. What is not accepted goes to ``quarantined_pages``. Returns the whole table.
     """
     data = Workspace(spark, inputs, store)
-    if landing is None:
-        landing = scratch_folder(spark)
-        land_pages(data.read("offer_pages"), landing)
-    landed, unreadable = read_landing(spark, landing)
-
+    landed, unreadable = read_landing(spark, inputs)
     table = data.table(INGESTED_OFFERS)
     loaded = table.read().where("list_pos = 0").select(*PAGE_KEY)
     with cached(pages.decode_pages(landed)) as decoded:

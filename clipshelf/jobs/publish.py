@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.lineage import written
+from clipshelf.operators.pruning import among_values
 from clipshelf.plans import bundles, favorites, manual, media, outcomes
 from clipshelf.plans.outcomes import VIDEO_KEY
 from clipshelf.schemas import (
@@ -27,8 +28,9 @@ def _draw_new_runs(data: Workspace, seed: int) -> DataFrame:
     plans = data.table(PUBLISH_DRAWS)
     new_runs = runs.join(plans.read().where("draw_no = 1"), "publish_id", "anti")
     new_runs = new_runs.join(data.table(PLAN_TOTALS).read(), "publish_id", "anti")
-    draws = bundles.draw_videos(new_runs, videos, seed, data.settings.posts)
-    plans.upsert(bundles.plan_posts(draws, products, media_files, seed, data.settings))
+    is_publishing = among_values(new_runs, "account")
+    draws = bundles.draw_videos(new_runs, videos.where(is_publishing), seed, data.settings.posts)
+    plans.upsert(bundles.plan_posts(draws, products.where(is_publishing), media_files, seed, data.settings))
     return plans.read()
 
 

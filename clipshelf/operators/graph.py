@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import cached, written
 
-_EDGES_PER_SHARD = 100_000
+_EDGES_PER_SHARD = 10_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Keep-first merges: a key that a table holds already is never taken over by an arriving row."""
+"""Merging rows into a table: adding those with new keys, or updating those with known ones."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipshelf.operators.joins import lookup
 from clipshelf.operators.picks import first_per_key
 
 
@@ -37,3 +38,18 @@ def merge_counts(merged: DataFrame, *by: str) -> DataFrame:
         F.expr("sum(stored_rows + arriving_rows) as merged_rows"),
         F.expr("count(*) as distinct_rows"),
     )
+
+
+def without_repeats(stored: DataFrame, merged: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The stored rows that a merge kept. Only the few keys that were held twice need looking up."""
+    repeated = merged.where("stored_rows > 1").selectExpr(*keys, f"{row_id} as _kept_id")
+    judged = lookup(stored, repeated, keys, nulls_match=True)
+    return judged.where(f"_kept_id is null or {row_id} = _kept_id").drop("_kept_id")
+
+
+def updated_rows(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that their key's update really changes, with the new values in place."""
+    columns = [name for name in updates.columns if name not in keys]
+    matched = lookup(rows, updates.select(*keys, F.struct(*columns).alias("_update")), keys, "inner")
+    changed = matched.where(F.struct(*columns) != F.col("_update"))
+    return changed.drop(*columns).select("*", "_update.*").drop("_update")

@@ -41,6 +41,8 @@ def _fold_earlier(
     fold: _Fold,
 ) -> DataFrame:
     """Add ``<value>_before``, the fold over all earlier rows of the key. ``blocks`` go coarse to fine."""
+    # Spark would infer this filter for one side of the join only, and then compute the rows once per side.
+    rows = rows.where(" and ".join(f"{name} is not null" for name in (*keys, *blocks)))
     earlier = Window.partitionBy(*keys, *blocks).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inside = rows.withColumns({f"{name}_before": fold.of_rows(name).over(earlier) for name in values})
     if not blocks:
@@ -59,7 +61,7 @@ def _fold_earlier(
 def totals_before(rows: DataFrame, keys: Sequence[str], by: str, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_before``: the sum over the key's rows with a lower id, 0 for the first.
 
-    ``by`` is a bigint id that is unique within a key. Neither it nor the keys may be null.
+    ``by`` is a bigint id that is unique within a key. Rows without an id or a key are left out.
     """
     blocks = {f"_block_{bits}": F.shiftright(by, bits) for bits in _ID_BLOCK_BITS}
     return _fold_earlier(rows.withColumns(blocks), keys, list(blocks), [by], amounts, _SUM).drop(*blocks)
@@ -88,11 +90,12 @@ def number_sorted(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], moment: str, tie: str) -> DataFrame:
     """Give each probe, as the struct ``fact``, its key's latest fact up to and at its own moment.
 
-    Both sides have the keys and the timestamp ``moment``, none of them null. Of facts at the same
-    moment, the one highest in ``tie`` wins. No probe is ever paired with more than one fact.
+    Both sides have the keys and the timestamp ``moment``; rows that lack one are left out. Of facts at
+    the same moment, the one highest in ``tie`` wins. No probe is ever paired with more than one fact.
     """
     details = [name for name in facts.columns if name not in (*keys, moment, tie)]
-    packed = facts.select(*keys, moment, F.struct(moment, tie, *details).alias("_fact"))
+    winners = facts.groupBy(*keys, moment).agg(*(F.max_by(name, tie).alias(name) for name in (tie, *details)))
+    packed = winners.select(*keys, moment, F.struct(moment, tie, *details).alias("_fact"))
     timeline = probes.unionByName(packed, allowMissingColumns=True)
     timeline = timeline.withColumn("_block", time_slot(moment, _TIME_BLOCK))
     is_probe = F.isnull("_fact")

@@ -81,7 +81,7 @@ def _draw_products(
     choose = distinct_positions if posts.distinct_products else random_positions
     positions = choose(random_key(seed, "products", *identity), F.col("pool_size"), posts.bundle_size)
     picks = takers.select("*", F.posexplode(positions).alias("pick", "position"))
-    numbered = number_rows(pool.where("shop_id is not null"), SHOP_KEY, "product_row", "position")
+    numbered = number_rows(pool, SHOP_KEY, "product_row", "position")
     return lookup(picks, numbered, [*SHOP_KEY, "position"]).drop("position")
 
 

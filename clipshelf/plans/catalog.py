@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import checkpointed
+from clipshelf.operators.merge import updated_rows
 from clipshelf.operators.ordered import totals_before
 from clipshelf.operators.picks import first_per_key, last_per_key
 from clipshelf.plans.offers import SIGHTING_ORDER, as_products, eligible_products, is_eligible, parse_offers
@@ -79,11 +80,11 @@ def merge_history(parsed: DataFrame, products: DataFrame, rules: Eligibility = E
 
 
 def refreshed(products: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The products whose link has a readable offer, with the terms of the latest such offer of any account."""
+    """The stored products that their link's latest readable offer, of any account, brings up to date."""
     usable = parsed.where("stock is not null and total_rate is not null and raw_price is not null")
     quotes = usable.selectExpr("product_link as link", *SIGHTING_ORDER, *TERMS)
     latest = last_per_key(quotes, ["link"], SIGHTING_ORDER).selectExpr("link", *TERMS, "offer_id as source_offer_id")
-    return lookup(products.drop(*TERMS, "source_offer_id"), latest, ["link"], "inner")
+    return updated_rows(products, latest, ["link"])
 
 
 def stale(

@@ -114,25 +114,31 @@ def value_posts(attempts: DataFrame, actions: DataFrame, parsed: DataFrame) -> D
 
 
 def posting_events(attempts: DataFrame, actions: DataFrame) -> DataFrame:
-    """Attempts and calls as one series of events. ``kind`` is attempt, marked, unmarked or failed."""
-    starts = attempts.selectExpr("'attempt' as kind", "attempt_id as event_id", *VIDEO_KEY, "started_at as happened_at")
+    """Attempts and calls as one series of events, whose ``kind`` is attempt, marked, unmarked or failed.
+
+    Each has its time in ``micros``, and the ``slot`` of ``ATTEMPT_SPAN`` that this falls into.
+    """
     kind = "case when not error <=> 0 then 'failed' when is_like then 'marked' else 'unmarked' end"
-    return starts.union(actions.where("video_url is not null").selectExpr(kind, "action_id", *VIDEO_KEY, "acted_at"))
+    starts = attempts.selectExpr("'attempt' as kind", "attempt_id as event_id", *VIDEO_KEY, "started_at as moment")
+    calls = actions.where("video_url is not null").selectExpr(kind, "action_id", *VIDEO_KEY, "acted_at")
+    timing = {"micros": F.unix_micros("moment"), "slot": time_slot("moment", ATTEMPT_SPAN)}
+    return starts.union(calls).withColumns(timing).drop("moment")
 
 
 def calls_per_attempt(events: DataFrame) -> DataFrame:
     """For each attempt among distinct ``posting_events``, its video's calls within ``ATTEMPT_SPAN`` by kind.
 
-    Time is cut into slots as long as the span, so an attempt covers the rest of its own slot and the
-    same stretch of the next. It reads its counts off running totals at three points: before its start,
-    at the end of its slot, and at its end. Attempts and calls are never paired.
+    An attempt covers the rest of its own slot and the beginning of the next. It reads its counts off
+    running totals at three points: before its start, at the end of its slot, and at its own end. So
+    attempts and calls are never paired.
     """
     span = microseconds(ATTEMPT_SPAN)
-    timed = events.withColumns({"micros": F.unix_micros("happened_at"), "slot": time_slot("happened_at", ATTEMPT_SPAN)})
-    calls = timed.where("kind != 'attempt'").groupBy(*VIDEO_KEY, "slot", "micros").agg(
-        *(F.expr(f"count_if(kind = '{kind}') as {kind}") for kind in _CALL_KINDS)
+    calls = (
+        events.where("kind != 'attempt'")
+        .groupBy(*VIDEO_KEY, "slot", "micros")
+        .agg(*(F.expr(f"count_if(kind = '{kind}') as {kind}") for kind in _CALL_KINDS))
     )
-    readings = timed.where("kind = 'attempt'").selectExpr(
+    readings = events.where("kind = 'attempt'").selectExpr(
         *VIDEO_KEY,
         "event_id as attempt_id",
         f"""stack(3,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clipshelf.functions.urls import product_ids, product_link
 from clipshelf.operators import graph
-from clipshelf.operators.joins import lookup
+from clipshelf.operators.merge import updated_rows
 from clipshelf.operators.picks import last_per_key
 from clipshelf.operators.projection import with_columns_once
 from clipshelf.settings import Sites
@@ -25,9 +25,9 @@ def failed_lookups(related_pages: DataFrame) -> DataFrame:
 
 
 def with_related(products: DataFrame, related_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
-    """The products that were looked up, with the latest answer as a comma list of links.
+    """The stored products whose ``related`` links and ``related_count`` the latest answer changes.
 
-    Adds ``related`` and ``related_count``. A failed answer counts, and gives no links.
+    The links are a comma list. A failed answer counts, and gives none.
     """
     item = ["shop_id", "product_id"]
     answers = related_pages.selectExpr(
@@ -37,7 +37,7 @@ def with_related(products: DataFrame, related_pages: DataFrame, sites: Sites = S
     latest = last_per_key(answers, item, ["lookup_id"]).select(
         *item, F.array_join(links, ",").alias("related"), F.size("items").alias("related_count")
     )
-    return lookup(products.drop("related", "related_count"), latest, item, "inner")
+    return updated_rows(products, latest, item)
 
 
 def open_lookups(products: DataFrame, related_pages: DataFrame) -> DataFrame:

@@ -319,7 +319,7 @@ def media_cleanup_plan(spark: SparkSession, inputs: str, **options: Unpack[Optio
 def video_draws(spark: SparkSession, inputs: str, *, seed: int = 0, **options: Unpack[Options]) -> DataFrame:
     """The videos that each publish run draws from its account's waiting ones."""
     data = Workspace(spark, inputs, **options)
-    return bundles.draw_videos(*data.read_all("publish_runs", "videos"), seed).drop("link")
+    return bundles.draw_videos(*data.read_all("publish_runs", "videos"), seed, data.settings.posts).drop("link")
 
 
 def bundle_draws(spark: SparkSession, inputs: str, *, seed: int = 0, **options: Unpack[Options]) -> DataFrame:

@@ -192,9 +192,10 @@ SEARCH_PROGRESS = Table(
     key=("run_id", "keyword_pos"),
 )
 
+# Times are microseconds since 1970: Parquet keeps no statistics of Spark's default timestamps to skip by.
 POSTING_EVENTS = Table(
     "posting_events",
-    "kind string, event_id bigint, account string, video_url string, happened_at timestamp",
+    "kind string, event_id bigint, account string, video_url string, micros bigint, slot bigint",
     key=("kind", "event_id"),
 )
 

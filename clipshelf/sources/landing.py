@@ -7,11 +7,6 @@ from clipshelf.schemas import INPUTS, PAGE_KEY
 _HAS_PAGE_KEY = " and ".join(f"{name} is not null" for name in PAGE_KEY)
 
 
-def land_pages(pages: DataFrame, landing: str) -> None:
-    """Add archived offer pages to a landing folder, in the form in which the fetcher delivers them."""
-    pages.write.mode("append").json(landing, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-
-
 def read_landing(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
     """The landed offer pages, and the lines that do not even say which page they are.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clipshelf.operators.joins import lookup
+from clipshelf.operators.lineage import cached
 from clipshelf.schemas import Table
 from clipshelf.sources import files
 from clipshelf.sources.accounts import per_account_writer, restore_account
@@ -71,7 +72,7 @@ class StoredTable:
         """Put these rows in the place of all rows with the same key. Doing so twice changes nothing."""
         versions = self._live_versions()
         if not versions:
-            self.replace(self._over_initial(rows))
+            self._create(rows)
             return
         latest = versions[-1]
         self._write(rows, files.next_numbered(self.spark, f"{latest.snapshot_folder}/change=", latest.change))
@@ -97,12 +98,14 @@ class StoredTable:
         with_changes = files.size_in_bytes(self.spark, snapshot.snapshot_folder)
         return with_changes >= 2 * files.size_in_bytes(self.spark, snapshot.folder)
 
-    def _over_initial(self, rows: DataFrame) -> DataFrame:
+    def _create(self, changed: DataFrame) -> None:
+        """Write the first snapshot: the initial rows, if any, with the first changes applied."""
         if self._initial is None:
-            return rows
-        keys = rows.select(*self.table.key).distinct()
-        untouched = lookup(self._initial, keys, self.table.key, "anti", nulls_match=True)
-        return untouched.unionByName(self._conform(rows))
+            self.replace(changed)
+            return
+        with cached(self._conform(changed)) as changed:
+            untouched = self._initial.join(changed, list(self.table.key), "anti")
+            self.replace(untouched.unionByName(changed))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns; missing ones are null."""

@@ -9,6 +9,7 @@ from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import cached
 from clipshelf.operators.ordered import with_rising_id
 from clipshelf.operators.picks import first_per_key
+from clipshelf.operators.pruning import among_values
 from clipshelf.plans import offers, search
 from clipshelf.plans.catalog import CATALOG_KEY
 from clipshelf.plans.outcomes import VIDEO_KEY
@@ -27,16 +28,17 @@ def _merge_batch(table: StoredTable, arriving: DataFrame, keys: Sequence[str], s
     """
     (row_id,) = table.table.key
     stored = table.read()
+    (last_id,) = stored.selectExpr(f"zeroifnull(max({row_id}))").first()
     kept = [name for name in stored.columns if name not in arriving.columns]
-    firsts = first_per_key(arriving, keys, [source])
-    held = lookup(stored, firsts.select(*keys), keys, "semi", nulls_match=True)
-    held = first_per_key(held.selectExpr(*keys, *kept, f"{source} as held_source"), keys, [row_id])
-    changes = lookup(firsts, held, keys, nulls_match=True).where(f"{row_id} is null or {source} < held_source")
-    with cached(changes):
-        (last_id,) = stored.selectExpr(f"zeroifnull(max({row_id}))").first()
-        added = with_rising_id(changes.where(f"{row_id} is null"), [source, *keys], row_id, above=last_id)
-        corrected = changes.where(f"{row_id} is not null")
-        table.upsert(corrected.unionByName(added.withColumn("is_uploaded", F.lit(False))))
+    with cached(first_per_key(arriving, keys, [source])) as firsts:
+        held = lookup(stored.where(among_values(firsts, "account")), firsts, keys, "semi", nulls_match=True)
+        held = first_per_key(held.selectExpr(*keys, *kept, f"{source} as held_source"), keys, [row_id])
+        changes = lookup(firsts, held, keys, nulls_match=True).where(f"{row_id} is null or {source} < held_source")
+        placed = {
+            row_id: F.coalesce(row_id, "new_id"),
+            "is_uploaded": F.expr(f"if({row_id} is null, false, is_uploaded)"),
+        }
+        table.upsert(with_rising_id(changes, [source, *keys], "new_id", above=last_id).withColumns(placed))
 
 
 def stream_collect_products(
@@ -71,7 +73,7 @@ def stream_collect_videos(
     lists, skipped = data.table(VIDEOS), data.table(SKIPPED_SEARCHES)
 
     def absorb(batch: DataFrame) -> None:
-        owners = search.phrase_owners(data.read("products"))
+        owners = search.phrase_owners(data.read("products").where(among_values(batch, "account")))
         with cached(search.match_results(search.read_results(batch, settings.sites), owners)) as matched:
             skipped.upsert(matched.where("reason is not null"))
             _merge_batch(lists, search.found_videos(matched), VIDEO_KEY, "request_id")

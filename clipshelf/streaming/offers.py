@@ -7,6 +7,7 @@ from clipshelf.functions.dates import utc_day
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import cached
 from clipshelf.operators.picks import last_per_key
+from clipshelf.operators.pruning import within_range
 from clipshelf.plans import pages
 from clipshelf.plans.offers import SIGHTING_ORDER, failed_rules, is_eligible, parse_offers
 from clipshelf.schemas import DAILY_REJECTIONS, LATEST_OFFERS, SEARCH_PROGRESS, SEEN_PAGES
@@ -75,7 +76,8 @@ def stream_page_acceptance(
         with cached(pages.summarize_pages(batch)) as summaries:
             seen.upsert(summaries)
             touched = summaries.select(*pages.SEARCH_KEY).distinct()
-            progress.upsert(pages.search_progress(lookup(seen.read(), touched, pages.SEARCH_KEY, "semi")))
+            known = seen.read().where(within_range(summaries, "run_id"))
+            progress.upsert(pages.search_progress(lookup(known, touched, pages.SEARCH_KEY, "semi")))
 
     run_stream(data, "page_acceptance", read_log(data, "offer_pages"), absorb)
     return progress.read()

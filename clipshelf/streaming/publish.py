@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clipshelf.functions.dates import microseconds, time_slot
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import cached
+from clipshelf.operators.pruning import among_values, within_range
 from clipshelf.plans import favorites, outcomes
 from clipshelf.plans.outcomes import VIDEO_KEY
 from clipshelf.schemas import (
@@ -37,7 +38,8 @@ def stream_mark_uploaded(
     lists, unmatched = data.table(VIDEOS), data.table(UNMATCHED_UPLOADS)
 
     def absorb(batch: DataFrame) -> None:
-        with cached(outcomes.uploaded_rows(lists.read(), batch)) as uploaded:
+        videos = lists.read().where(among_values(batch, "account"))
+        with cached(outcomes.uploaded_rows(videos, batch)) as uploaded:
             unmatched.upsert(outcomes.unmatched_uploads(batch, uploaded))
             lists.upsert(outcomes.flag_updates(uploaded))
 
@@ -52,15 +54,15 @@ def _events_near(events: DataFrame, arrived: DataFrame) -> DataFrame:
     one before, and its calls in those and the one after.
     """
     place = [*VIDEO_KEY, "slot"]
-    slot = time_slot("happened_at", favorites.ATTEMPT_SPAN)
     nearby = (
-        arrived.withColumn("own_slot", slot)
+        arrived.withColumnRenamed("slot", "own_slot")
         .withColumn("slot", F.expr("explode(sequence(own_slot - 1, own_slot + 1))"))
         .groupBy(*place)
         .agg(F.expr("bool_or(slot <= own_slot) as is_affected"))
     )
-    near = lookup(events.withColumn("slot", slot), nearby, place, "inner", nulls_match=True)
-    return near.where("is_affected or kind != 'attempt'").select(*events.columns)
+    recent = events.where(within_range(arrived, "micros", margin=2 * microseconds(favorites.ATTEMPT_SPAN)))
+    near = lookup(recent, nearby, place, "inner", nulls_match=True)
+    return near.where("is_affected or kind != 'attempt'").drop("is_affected")
 
 
 def stream_attempt_favorites(

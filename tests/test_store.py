@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from clipshelf import Workspace
+from clipshelf.operators import pruning
 from clipshelf.schemas import Table
 from clipshelf.sources import store as store_module
 from clipshelf.sources.store import StoredTable
@@ -76,6 +77,19 @@ def test_changes_are_folded_once_they_outweigh_the_snapshot(spark, notes, monkey
     assert tuples(notes.read()) == [(0, "ann", "2"), (1, "ann", "3")]
 
 
+def test_a_batch_reads_only_the_folders_of_its_accounts(spark, notes, monkeypatch):
+    notes.replace(rows(spark, (1, "é", "a"), (2, "", "b"), (3, "bob", "c")))
+    notes.upsert(rows(spark, (1, "é", "d")))
+    batch = rows(spark, (7, "é", None), (8, "", None))
+    is_listed = pruning.among_values(batch, "account")
+    monkeypatch.setattr(pruning, "_MAX_LISTED_VALUES", 1)
+    assert notes.read().where(pruning.among_values(batch, "account")).count() == 3
+
+    (unneeded,) = Path(notes.location).glob("*/*/account=bob/*.parquet")
+    unneeded.write_text("damaged by the test, so that reading it would fail")
+    assert tuples(notes.read().where(is_listed)) == [(1, "é", "d"), (2, "", "b")]
+
+
 def test_only_the_tables_of_a_new_deployment_may_be_missing(spark, tmp_path, store):
     data = Workspace(spark, str(tmp_path), store)
     assert [table.count() for table in data.read_all("products", "videos", "media_files")] == [0, 0, 0]
