@@ -7,15 +7,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers and matches that may run to the end keep every pattern linear on broken pages.
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
-_ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
+_SPACE = r" \t\n\f\r"
+_NAME_ENDS = f"(?=[{_SPACE}/>])"
+_VALUE = f"""(?:"[^"]*+"?+|'[^']*+'?+|[^{_SPACE}>]*+)"""
+_ATTRIBUTES = f"(?:[^>=]++|=[{_SPACE}]*+{_VALUE})*+"
 
 # Comments, scripts, styles and other tags are matched only to be stepped over; group 2 is kept.
 _MARKUP = (
     r"(?is)<(?:!--.*?(?:-->|\z)"
-    r"|(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])|\z)"
-    rf"|((?:a|/?div)(?=[\s/>]){_ATTRIBUTES}>)"
-    rf"|/?[a-z]{_ATTRIBUTES})"
+    rf"|(script|style){_NAME_ENDS}.*?(?:</\1{_NAME_ENDS}|\z)"
+    f"|((?:a|/?div){_NAME_ENDS}{_ATTRIBUTES}>)"
+    f"|/?[a-z]{_ATTRIBUTES})"
 )
 
 # The character names of HTML 4, and the newer names of ASCII characters, such as &sol; and &apos;.
@@ -31,12 +33,18 @@ def div_and_anchor_tags(html: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 2), "")
 
 
-def attribute_values(tags: Column | str, element: str, name: str) -> Column:
-    """For each tag, the raw value of an attribute; empty for other elements and tags without it."""
-    other_attribute = rf"[\s/]*+(?!{name}[\s/>=])[^\s/>=]++(?:\s*+=\s*+{_VALUE})?+"
-    value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    pattern = rf"(?i)^{element}(?:{other_attribute})*+[\s/]*+{name}\s*+=\s*+{value}"
-    return F.transform(tags, lambda tag: F.regexp_extract(tag, pattern, 1))
+def _attribute(tag: Column, element: str, name: str) -> Column:
+    """The raw value of a tag's attribute; empty for another element and for a tag without it."""
+    gap, equals = f"[{_SPACE}/]*+", f"[{_SPACE}]*+=[{_SPACE}]*+"
+    other_attribute = f"{gap}(?!{name}[{_SPACE}/>=])[^{_SPACE}/>=]++(?:{equals}{_VALUE})?+"
+    value = f"""["']?+((?<=")[^"]*|(?<=')[^']*|[^{_SPACE}>]*)"""
+    return F.regexp_extract(tag, f"(?i)^{element}(?:{other_attribute})*+{gap}{name}{equals}{value}", 1)
+
+
+def div_position(tags: Column | str, div_id: str) -> Column:
+    """The position, from 1, of the first ``div`` with an id; 0 if there is none."""
+    matches = F.transform(tags, lambda tag: tag.contains(div_id) & (_attribute(tag, "div", "id") == div_id))
+    return F.array_position(matches, True).cast("int")
 
 
 def tags_inside_div(tags: Column, position: Column) -> Column:
@@ -60,7 +68,7 @@ def _numbered_character(entity: Column) -> Column:
     return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
 
 
-def decode_entities(text: Column) -> Column:
+def _decode_entities(text: Column) -> Column:
     """Replace ``&amp;``, ``&#38;``, ``&#x26;`` and their like once; unknown entities stay."""
     named = F.from_json(F.lit(json.dumps(_NAMED_CHARACTERS)), "map<string, string>")
     pieces = F.regexp_extract_all(text, F.lit(r"&#?\w+;|&|[^&]+"), 0)
@@ -68,3 +76,9 @@ def decode_entities(text: Column) -> Column:
         pieces, lambda piece: F.coalesce(F.try_element_at(named, piece), _numbered_character(piece), piece)
     )
     return F.when(text.contains("&"), F.array_join(decoded, "")).otherwise(text)
+
+
+def hrefs(tags: Column) -> Column:
+    """The decoded target of each anchor among the tags; empty for an anchor without one."""
+    anchors = F.filter(tags, lambda tag: tag.startswith("a") | tag.startswith("A"))
+    return F.transform(F.transform(anchors, lambda tag: _attribute(tag, "a", "href")), _decode_entities)

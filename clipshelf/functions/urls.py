@@ -7,7 +7,7 @@ rejects those; everything here reads what it can and never fails.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCHEME_AND_HOST = r"^(?:\s*[A-Za-z][A-Za-z0-9+.-]*:)?+(?://[^/?#]*)?+"
+_SCHEME_AND_HOST = r"^(?:\s*+\p{Alpha}[\p{Alnum}+.-]*+:)?+(?://[^/?#]*)?+"
 
 # Where the form encoding of ``url_encode`` differs from the encoding of a URL path.
 _FORM_TO_PATH_ENCODING = {"+": "%20", "*": "%2A", "%2F": "/", "%7E": "~"}
@@ -15,7 +15,7 @@ _FORM_TO_PATH_ENCODING = {"+": "%20", "*": "%2A", "%2F": "/", "%7E": "~"}
 
 def percent_decode(text: Column | str) -> Column:
     """Decode ``%XX`` escapes as UTF-8, leaving plus signs and malformed escapes as they are."""
-    lone_percents_escaped = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
+    lone_percents_escaped = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
     return F.url_decode(F.replace(lone_percents_escaped, F.lit("+"), F.lit("%2B")))
 
 
@@ -30,7 +30,8 @@ def percent_encode(text: Column | str) -> Column:
 def segments(url: Column | str) -> Column:
     """The pieces of a URL's decoded path, without empty and ``.`` pieces."""
     path = F.regexp_extract(url, _SCHEME_AND_HOST + "([^?#]*)", 1)
-    return F.array_remove(F.array_remove(F.split(percent_decode(path), "/"), ""), ".")
+    decoded = F.when(F.contains(url, F.lit("%")), percent_decode(path)).otherwise(path)
+    return F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
 
 
 def media_id(url: Column | str) -> Column:

@@ -50,8 +50,8 @@ def _merge_into(
 def _keep_products(data: Workspace) -> DataFrame:
     """Decode the landed pages once, set aside what cannot be used, and give the products that runs keep."""
     rules = data.settings.eligibility
-    with cached(pages.decode_pages(data.read("offer_pages"))) as decoded:
-        run_offers = catalog.offers_of_runs(pages.listed_offers(decoded), data.read("collect_runs"))
+    with cached(catalog.pages_of_runs(*data.read_all("offer_pages", "collect_runs"))) as decoded:
+        run_offers = catalog.offers_of_runs(decoded)
         data.save("quarantined_pages", pages.unaccepted_pages(decoded))
         data.save("rejected_listings", offers.rejected(run_offers, rules, pages.OFFER_POSITION))
         return data.save("kept_listings", catalog.kept_products(run_offers, rules)).read()
@@ -65,7 +65,7 @@ def _add_videos(data: Workspace, owners: DataFrame) -> DataFrame:
     results = search.read_results(data.read("search_pages"), data.settings.sites)
     with cached(search.match_results(results, owners)) as matched:
         data.table(SKIPPED_SEARCHES).replace(matched.where("reason is not null"))
-        arriving = search.found_videos(search.last_answers(matched))
+        arriving = search.found_videos(search.last_answers(matched)).drop("request_id")
         return _merge_into(data, VIDEOS, arriving, VIDEO_KEY, ["first_request", "link_pos"])
 
 

@@ -21,7 +21,7 @@ def ingest_offer_pages(spark: SparkSession, inputs: str, store: str | None = Non
     landed, unreadable = read_landing(spark, inputs)
     table = data.table(INGESTED_OFFERS)
     loaded = table.read().where("list_pos = 0").select(*PAGE_KEY)
-    with cached(pages.decode_pages(landed)) as decoded:
+    with cached(pages.decode_pages(landed, pages.page_statuses(landed))) as decoded:
         unreadable = unreadable.withColumn("reason", F.lit("unreadable_line"))
         data.save("quarantined_pages", pages.unaccepted_pages(decoded).unionByName(unreadable))
         table.upsert(pages.flat_offers(pages.listed_offers(decoded.join(loaded, list(PAGE_KEY), "anti"))))
@@ -37,7 +37,7 @@ def rejection_reasons(
     """
     data = Workspace(spark, inputs, store, settings)
     table = data.table(REJECTED_OFFERS)
-    table.replace(offers.rejected(offers.parse_offers(data.read("offers")), settings.eligibility))
+    table.replace(offers.rejected(offers.parse_offers(data.read("offers")), settings.eligibility).distinct())
     rejections = table.read()
     data.save("rejection_counts", offers.count_reasons(rejections))
     return rejections

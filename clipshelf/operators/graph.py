@@ -16,8 +16,23 @@ from clipshelf.operators.lineage import cached, written
 _EDGES_PER_SHARD = 10_000
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, source, target, target, source) as (node, neighbour)")
+def _neighbour_ranges(down: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``lowest`` and ``highest`` neighbour."""
+    adjacent = down.selectExpr("stack(2, source, target, target, source) as (node, neighbour)")
+    return adjacent.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest"))
+
+
+def _large_star(down: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Move each edge's lower end on to that end's lowest neighbour, if it is lower still."""
+    ends = lookup(down.withColumnRenamed("target", "node"), ranges, ["node"])
+    return ends.selectExpr("source", "least(node, lowest) as target")
+
+
+def _small_star(down: DataFrame) -> DataFrame:
+    """Tie each node and all its lower neighbours to the lowest of them."""
+    parents = down.groupBy("source").agg(F.min("target").alias("parent"))
+    tied = lookup(down, parents, ["source"])
+    return tied.selectExpr("if(target = parent, source, target) as source", "parent as target").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,21 +46,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = written(edges.distinct())
     down = edges.where("source != target")
     while True:
-        adjacent = _both_ways(down)
-        extremes = adjacent.groupBy("node").agg(
-            F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")
-        )
-        # In a star, every node but the centre has that centre as its only neighbour.
-        if extremes.where("lowest < node and lowest != highest").isEmpty():
-            break
-        down = lookup(adjacent.where("neighbour > node"), extremes, ["node"]).selectExpr(
-            "neighbour as source", "least(node, lowest) as target"
-        )
-        parents = down.groupBy("source").agg(F.min("target").alias("parent"))
-        down = lookup(down, parents, ["source"]).selectExpr(
-            "if(target = parent, source, target) as source", "parent as target"
-        )
-        down = written(down.distinct())
+        with cached(_neighbour_ranges(down)) as ranges:
+            # In a star, every node but the centre has that centre as its only neighbour.
+            if ranges.where("lowest < node and lowest != highest").isEmpty():
+                break
+            down = written(_small_star(_large_star(down, ranges)))
 
     nodes = edges.selectExpr("explode(array(source, target)) as node").selectExpr("node", "node as component")
     members = nodes.union(down).groupBy("node").agg(F.min("component").alias("component"))

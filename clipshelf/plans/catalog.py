@@ -9,7 +9,7 @@ from clipshelf.operators.merge import updated_rows
 from clipshelf.operators.ordered import totals_before
 from clipshelf.operators.picks import first_per_key, last_per_key
 from clipshelf.plans.offers import SIGHTING_ORDER, as_products, eligible_products, is_eligible, parse_offers
-from clipshelf.plans.pages import OFFER_POSITION, SEARCH_KEY
+from clipshelf.plans.pages import OFFER_POSITION, SEARCH_KEY, decode_pages, listed_offers, page_statuses
 from clipshelf.settings import Eligibility
 
 CATALOG_KEY = ("account", "link")
@@ -18,10 +18,15 @@ CATALOG_KEY = ("account", "link")
 TERMS = ("stock", "seller_rate", "default_rate", "total_rate", "price", "est_commission")
 
 
-def offers_of_runs(listed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Parse the offers of raw pages and add their run's arguments. Offers of unknown runs are left out."""
+def pages_of_runs(offer_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Decoded pages with the ``account``, ``hashtags`` and ``headed`` of their run, null if it is unknown."""
     arguments = runs.selectExpr("run_id", "account", "hashtags", "headed is true as headed")
-    return parse_offers(lookup(listed, arguments, ["run_id"], "inner"))
+    return decode_pages(offer_pages, lookup(page_statuses(offer_pages), arguments, ["run_id"]))
+
+
+def offers_of_runs(run_pages: DataFrame) -> DataFrame:
+    """The parsed offers on the accepted pages of known runs."""
+    return parse_offers(listed_offers(run_pages.where("account is not null")))
 
 
 def kept_products(run_offers: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:

@@ -82,7 +82,8 @@ def legacy_files(videos: DataFrame, media_files: DataFrame, layout: MediaLayout
     folder = F.array_join(product_tail("link"), "/")
     path = F.concat(F.lit(layout.root), folder, F.lit("/"), media_id("video_url"))
     sizes = media_files.select("path", megabytes(F.col("length")).alias("size_mb"))
-    return lookup(videos.select("video_row", "account", path.alias("path")), sizes, ["path"], "inner")
+    candidates = with_columns_once(videos, {"path": path}).select("video_row", "account", "path")
+    return lookup(candidates, sizes, ["path"], "inner")
 
 
 def dispensable_clips(

@@ -92,13 +92,10 @@ def eligible(parsed: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame
 def rejected(
     parsed: DataFrame, rules: Eligibility = Eligibility(), identity: Sequence[str] = ("offer_id",)
 ) -> DataFrame:
-    """Each offer that breaks a rule, once per ``identity``, with all its ``reasons``."""
+    """Each offer that breaks a rule, under its ``identity`` columns, with all its ``reasons``. Copies stay."""
     reasons = F.array(*(F.when(applies, reason) for reason, applies in failed_rules(rules).items()))
-    return (
-        parsed.where(~is_eligible(rules).eqNullSafe(True))
-        .select(*identity, "account", "keyword", "name", F.array_compact(reasons).alias("reasons"))
-        .distinct()
-    )
+    failed = parsed.where(~is_eligible(rules).eqNullSafe(True))
+    return failed.select(*identity, "account", "keyword", "name", F.array_compact(reasons).alias("reasons"))
 
 
 def count_reasons(rejections: DataFrame) -> DataFrame:

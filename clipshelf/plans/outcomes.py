@@ -7,6 +7,7 @@ from clipshelf.functions.urls import media_id
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.ordered import number_rows
 from clipshelf.operators.picks import first_per_key
+from clipshelf.operators.projection import with_columns_once
 
 VIDEO_KEY = ("account", "video_url")
 
@@ -98,7 +99,7 @@ def repeated_uploads(attempts: DataFrame) -> DataFrame:
     """Videos that were posted more than once, under any address and by any account."""
     posts = uploads(attempts).select("attempt_id", *VIDEO_KEY, "started_at").distinct()
     return (
-        posts.withColumn("media_id", media_id("video_url"))
+        with_columns_once(posts, {"media_id": media_id("video_url")})
         .where("media_id is not null")
         .groupBy("media_id")
         .agg(

@@ -109,26 +109,28 @@ def count_offers(statuses: DataFrame) -> DataFrame:
     )
 
 
-def decode_pages(offer_pages: DataFrame) -> DataFrame:
-    """Each page once with its ``status``, and either its decoded ``offers`` or, if unaccepted, its ``body``."""
-    statuses = page_statuses(offer_pages).select(*PAGE_KEY, "status")
+def decode_pages(offer_pages: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Add to ``page_statuses`` the decoded ``offers`` of accepted pages and the ``body`` of the others.
+
+    This is the only shuffle of the bodies, so whatever else a page needs is best joined to its status.
+    """
+    bodies = offer_pages.drop("keyword").dropDuplicates(list(PAGE_KEY))
     accepted = F.expr("status = 'accepted'")
-    return (
-        offer_pages.dropDuplicates(list(PAGE_KEY))
-        .join(statuses, list(PAGE_KEY), "left")
-        .withColumns({"offers": F.when(accepted, offer_list("body")), "body": F.when(~accepted, F.col("body"))})
-    )
+    contents = {"offers": F.when(accepted, offer_list("body")), "body": F.when(~accepted, F.col("body"))}
+    # Bodies compress so well that their size on disk could tempt Spark to broadcast them.
+    return bodies.join(statuses.hint("merge"), list(PAGE_KEY)).withColumns(contents)
 
 
 def unaccepted_pages(decoded: DataFrame) -> DataFrame:
     """The pages to quarantine, with their body and the ``reason``."""
-    return decoded.where("status != 'accepted'").drop("offers").withColumnRenamed("status", "reason")
+    unaccepted = decoded.where("status != 'accepted'")
+    return unaccepted.selectExpr(*PAGE_KEY, "keyword", "fetched_at", "body", "status as reason")
 
 
 def listed_offers(decoded: DataFrame) -> DataFrame:
-    """One row per offer on an accepted page, with its place and the page's keyword."""
-    exploded = decoded.selectExpr(*PAGE_KEY, "keyword", "posexplode(offers) as (list_pos, offer)")
-    return exploded.select(*OFFER_POSITION, "keyword", "offer.*")
+    """One row per offer on an accepted page, with its ``list_pos`` and what is known of the page."""
+    exploded = decoded.selectExpr("*", "posexplode_outer(offers) as (list_pos, offer)")
+    return exploded.where("list_pos is not null").select("*", "offer.*").drop("status", "body", "offers", "offer")
 
 
 def flat_offers(listed: DataFrame) -> DataFrame:

@@ -243,9 +243,8 @@ def search_requests(spark: SparkSession, inputs: str, **options: Unpack[Options]
 def pending_video_searches(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
     """The video searches that each collect run still has to make, or make again, for the products it kept."""
     data = Workspace(spark, inputs, **options)
-    listed = pages.listed_offers(pages.decode_pages(data.read("offer_pages")))
-    run_offers = catalog.offers_of_runs(listed, data.read("collect_runs"))
-    kept = catalog.kept_products(run_offers, data.settings.eligibility)
+    run_pages = catalog.pages_of_runs(*data.read_all("offer_pages", "collect_runs"))
+    kept = catalog.kept_products(catalog.offers_of_runs(run_pages), data.settings.eligibility)
     return search.unanswered_searches(kept, _search_results(data), data.settings.sites)
 
 

@@ -46,16 +46,11 @@ def read_results(search_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
     HTML is shuffled.
     """
     landmarks = {
-        "has_captcha": F.array_contains("div_ids", sites.captcha_id),
-        "panel": F.array_position("div_ids", sites.results_panel_id).cast("int"),
+        "has_captcha": markup.div_position("tags", sites.captcha_id) > 0,
+        "panel": markup.div_position("tags", sites.results_panel_id),
     }
-    tagged = (
-        search_pages.withColumn("tags", markup.div_and_anchor_tags("html"))
-        .withColumn("div_ids", markup.attribute_values("tags", "div", "id"))
-        .withColumns(landmarks)
-    )
-    hrefs = markup.attribute_values(markup.tags_inside_div(F.col("tags"), F.col("panel")), "a", "href")
-    hrefs = F.transform(F.array_remove(hrefs, ""), markup.decode_entities)
+    tagged = search_pages.withColumn("tags", markup.div_and_anchor_tags("html")).withColumns(landmarks)
+    hrefs = markup.hrefs(markup.tags_inside_div(F.col("tags"), F.col("panel")))
     links = F.filter(hrefs, lambda href: href.startswith(sites.video_url_prefix))
     outcome = """case
         when has_captcha then 'captcha'

@@ -96,7 +96,8 @@ PRODUCTS = Table(
     per_account=True,
 )
 
-# The stored video list also records the search that found a video and the attempt that posted it.
+# The stored video list also records the run that found a video, the search too if it was streamed in,
+# and the attempt that posted it.
 VIDEOS = Table(
     "videos",
     f"""{INPUTS["videos"]}, run_id bigint, request_id bigint, attempt_id bigint, uploaded_at timestamp""",

@@ -10,8 +10,7 @@ older ``snapshot=`` folders are history, to be removed by whoever owns the store
 writer at a time.
 """
 
-import re
-from typing import NamedTuple
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +23,14 @@ from clipshelf.sources import files
 from clipshelf.sources.accounts import per_account_writer, restore_account
 from clipshelf.sources.inputs import empty_table
 
-# From this many changes on, they are folded into a new snapshot once they outweigh the old one.
-_CHANGES_BEFORE_COMPACTION = 16
+# Changes are folded into a new snapshot once there are several and they outweigh the old one, which
+# keeps the total cost of rewriting linear, or once there are so many that listing them slows reads.
+_SEVERAL_CHANGES = 16
+_TOO_MANY_CHANGES = 500
 
 
-class _Version(NamedTuple):
-    snapshot_folder: str
-    folder: str
-    snapshot: int
-    change: int
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 class StoredTable:
@@ -63,10 +61,9 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        versions = self._live_versions()
-        latest = versions[0].snapshot if versions else 0
-        snapshot_folder = files.next_numbered(self.spark, f"{self.location}/snapshot=", latest)
-        self._write(rows, f"{snapshot_folder}/change={0:09d}")
+        latest = next(files.matches_descending(self.spark, f"{self.location}/snapshot=*"), None)
+        snapshot = files.next_numbered(self.spark, f"{self.location}/snapshot=", _number(latest) if latest else 0)
+        self._write(rows, files.next_numbered(self.spark, f"{snapshot}/change=", after=-1))
 
     def upsert(self, rows: DataFrame) -> None:
         """Put these rows in the place of all rows with the same key. Doing so twice changes nothing."""
@@ -75,8 +72,8 @@ class StoredTable:
             self._create(rows)
             return
         latest = versions[-1]
-        self._write(rows, files.next_numbered(self.spark, f"{latest.snapshot_folder}/change=", latest.change))
-        if len(versions) >= _CHANGES_BEFORE_COMPACTION and self._has_doubled(versions[0]):
+        self._write(rows, files.next_numbered(self.spark, f"{dirname(latest)}/change=", _number(latest)))
+        if len(versions) >= _TOO_MANY_CHANGES or (len(versions) >= _SEVERAL_CHANGES and self._has_doubled(versions)):
             self.compact()
 
     def compact(self) -> None:
@@ -84,19 +81,16 @@ class StoredTable:
         if len(self._live_versions()) > 1:
             self.replace(self.read())
 
-    def _live_versions(self) -> list[_Version]:
-        """The latest complete snapshot and its complete changes, oldest first."""
-        versions = []
-        for marker in files.matches_descending(self.spark, f"{self.location}/snapshot=*/change=*/_SUCCESS"):
-            parts = re.fullmatch(r"((.*/snapshot=(\d+))/change=(\d+))/_SUCCESS", marker)
-            versions.insert(0, _Version(parts[2], parts[1], int(parts[3]), int(parts[4])))
-            if versions[0].change == 0:
-                break
-        return versions
+    def _live_versions(self) -> list[str]:
+        """The folders of the latest complete snapshot and of its complete changes, oldest first."""
+        for snapshot in files.matches_descending(self.spark, f"{self.location}/snapshot=*"):
+            if markers := sorted(files.matches_descending(self.spark, f"{snapshot}/change=*/_SUCCESS")):
+                return [dirname(marker) for marker in markers]
+        return []
 
-    def _has_doubled(self, snapshot: _Version) -> bool:
-        with_changes = files.size_in_bytes(self.spark, snapshot.snapshot_folder)
-        return with_changes >= 2 * files.size_in_bytes(self.spark, snapshot.folder)
+    def _has_doubled(self, versions: list[str]) -> bool:
+        snapshot = versions[0]
+        return files.size_in_bytes(self.spark, dirname(snapshot)) >= 2 * files.size_in_bytes(self.spark, snapshot)
 
     def _create(self, changed: DataFrame) -> None:
         """Write the first snapshot: the initial rows, if any, with the first changes applied."""
@@ -111,11 +105,11 @@ class StoredTable:
         """Exactly the declared columns; missing ones are null."""
         return rows.to(StructType.fromDDL(self.table.schema)) if self.table.schema else rows
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        reader = self.spark.read.option("basePath", versions[0].snapshot_folder)
+    def _scan(self, versions: list[str]) -> DataFrame:
+        reader = self.spark.read.option("basePath", dirname(versions[0]))
         if self.table.schema:
             reader = reader.schema(f"{self.table.schema}, change int")
-        rows = reader.parquet(*(version.folder for version in versions))
+        rows = reader.parquet(*versions)
         return restore_account(rows) if self.table.per_account else rows
 
     def _write(self, rows: DataFrame, folder: str) -> None:

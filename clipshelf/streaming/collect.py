@@ -53,7 +53,7 @@ def stream_collect_products(
 
     def absorb(batch: DataFrame) -> None:
         parsed = offers.parse_offers(batch)
-        rejections.upsert(offers.rejected(parsed, settings.eligibility))
+        rejections.upsert(offers.rejected(parsed, settings.eligibility).distinct())
         products = offers.eligible_products(parsed, data.read("collect_runs"), settings.eligibility)
         _merge_batch(catalog, products, CATALOG_KEY, "offer_id")
 

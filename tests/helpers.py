@@ -47,10 +47,11 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
 
 
 def deliver(folder: Path, name: str, rows: Iterable[Mapping | tuple]) -> None:
-    """Add one more file to a log that is a folder."""
+    """Add one more file to a log that is a folder; a stream never sees it half written."""
     log = folder / f"{name}.parquet"
     log.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(name, rows), log / f"part-{len(list(log.iterdir()))}.parquet")
+    pq.write_table(_arrow_table(name, rows), log / ".landing")
+    (log / ".landing").rename(log / f"part-{len(list(log.iterdir()))}.parquet")
 
 
 def records(rows: DataFrame) -> list[dict]:

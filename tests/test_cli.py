@@ -8,6 +8,12 @@ from tests.helpers import tuples, write_inputs
 from tests.rows import offer, product
 
 
+@pytest.fixture(autouse=True)
+def restore_time_zone(configure):
+    """A command sets the shared session to UTC, which other tests must not inherit."""
+    configure({"spark.sql.session.timeZone": "UTC"})
+
+
 def test_every_entry_point_is_a_described_command():
     usage = build_parser().format_help()
     assert all(name in usage and function.__doc__ for name, function in entry_points().items())

@@ -70,7 +70,7 @@ def test_files_without_a_success_marker_are_never_read(spark, notes, version):
 
 
 def test_changes_are_folded_once_they_outweigh_the_snapshot(spark, notes, monkeypatch):
-    monkeypatch.setattr(store_module, "_CHANGES_BEFORE_COMPACTION", 3)
+    monkeypatch.setattr(store_module, "_SEVERAL_CHANGES", 3)
     for number in range(4):
         notes.upsert(rows(spark, (number % 2, "ann", str(number))))
     assert len(notes.read().inputFiles()) == 1

@@ -1,5 +1,8 @@
 """Streams that are stopped in the middle of a batch, resumed, and fed late rows."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clipshelf import Settings, StreamPace, Workspace, streaming
@@ -44,6 +47,24 @@ def test_an_archive_is_replayed_in_several_batches_and_only_once(spark, tmp_path
         assert len(list(tmp_path.glob("store/checkpoints/latest_offers/commits/[0-9]"))) == 3
 
 
+def test_with_an_interval_a_stream_keeps_watching_until_it_is_stopped(spark, tmp_path, store):
+    deliver(tmp_path, "offers", [offer(1)])
+    settings = Settings(streams=StreamPace(interval="200 milliseconds"))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streaming.stream_latest_offers, spark, str(tmp_path), store, settings=settings)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path, "offers", [offer(2)])
+            time.sleep(0.5)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result(), "offer_id") == [(2,)]
+
+
 def test_a_late_attempt_joins_two_sessions(spark, tmp_path, store):
     def sessions(*minutes: int) -> list[tuple]:
         attempts = [attempt(minute, clip(1), started_at=at(minutes=minute)) for minute in minutes]
