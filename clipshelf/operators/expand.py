@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROWS_PER_CHUNK = 10_000
 
-
-def repeat_rows(rows: DataFrame, times: str, counter: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, counter: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, with a bigint ``counter`` from 0.
 
-    Counts are typed by people and may be huge, so they are cut into chunks that spread over the
-    cluster before they are expanded.
+    A count may be huge, so it is cut into chunks that spread over the cluster before they are expanded.
     """
-    starts = F.expr(f"explode(sequence(0L, {times} - 1L, {_ROWS_PER_CHUNK}L))")
-    counts = F.expr(f"explode(sequence(_start, least(_start + {_ROWS_PER_CHUNK}, {times}) - 1))")
+    starts = F.expr(f"explode(sequence(0L, {times} - 1L, {chunk}L))")
+    counts = F.expr(f"explode(sequence(_start, least(_start + {chunk}, {times}) - 1))")
     return (
         rows.where(f"{times} > 0")
         .withColumn("_start", starts)

@@ -14,6 +14,7 @@ from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import cached, written
 
 _EDGES_PER_SHARD = 10_000
+_LEVELS_PER_REWRITE = 4
 
 
 def _neighbour_ranges(down: DataFrame) -> DataFrame:
@@ -101,14 +102,18 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` reachable from the ``node`` column of ``origins``, the origins themselves excepted.
 
     ``hops`` is the length of the shortest path, and ``origin`` the lowest origin at that distance.
-    A breadth-first search in which edges into reached nodes are dropped, so every level reads less.
+    A breadth-first search that every few levels writes out the edges still open, so that it reads less and less.
     """
-    frontier = origins.select("node").distinct().selectExpr("node", "0 as hops", "node as origin")
-    levels = [frontier.limit(0)]
+    frontier = reached = origins.select("node").distinct().selectExpr("node", "0 as hops", "node as origin")
+    nothing = frontier.limit(0)
+    levels = [nothing]
     for hops in count(1):
-        edges = written(lookup(edges, frontier.selectExpr("node as target"), ["target"], "anti"))
+        open_edges = lookup(edges, reached.selectExpr("node as target"), ["target"], "anti")
+        if hops % _LEVELS_PER_REWRITE == 1:
+            edges = open_edges = written(open_edges)
+            reached = nothing
         frontier = written(
-            lookup(edges, frontier.selectExpr("node as source", "origin"), ["source"], "inner")
+            lookup(open_edges, frontier.selectExpr("node as source", "origin"), ["source"], "inner")
             .groupBy("target")
             .agg(F.min("origin").alias("origin"))
             .selectExpr("target as node", f"{hops} as hops", "origin")
@@ -116,4 +121,5 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             break
         levels.append(frontier)
+        reached = reached.union(frontier)
     return reduce(DataFrame.union, levels)

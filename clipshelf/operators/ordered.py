@@ -1,25 +1,21 @@
 """Row numbers, running totals and as-of matches over groups of any size.
 
 A plain window sorts a whole group in one task. Here a group is cut into consecutive blocks, a window
-runs inside each block, and every block learns from the blocks' totals what came before it.
+runs inside each block, and every block learns from the blocks' totals what came before it. Where
+the order is an id, its high bits name the block. Any other order is cut by a range shuffle.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipshelf.functions.dates import time_slot
-from clipshelf.operators.lineage import checkpointed
+from clipshelf.operators.lineage import written
 
 # Unique 64-bit ids are cut twice, so that no window holds over 2**24 rows however they are spaced.
 _ID_BLOCK_BITS = (40, 16)
 
-# Time is cut once: the calendar bounds the number of blocks.
-_TIME_BLOCK = timedelta(hours=1)
-
 
 class _Fold(NamedTuple):
     """An associative aggregate, over many rows and over two values that may be null."""
@@ -48,8 +44,10 @@ def _fold_earlier(
     if not blocks:
         return inside
     totals = rows.groupBy(*keys, *blocks).agg(*(fold.of_rows(name).alias(name) for name in values))
-    carried = _fold_earlier(totals, keys, blocks[:-1], blocks[-1:], values, fold).selectExpr(
-        *keys, *blocks, *(f"{name}_before as {name}_carried" for name in values)
+    carried = (
+        _fold_earlier(totals, keys, blocks[:-1], blocks[-1:], values, fold)
+        .where(" or ".join(f"{name}_before is not null" for name in values))
+        .selectExpr(*keys, *blocks, *(f"{name}_before as {name}_carried" for name in values))
     )
     return (
         inside.join(carried, [*keys, *blocks], "left")
@@ -58,6 +56,14 @@ def _fold_earlier(
     )
 
 
+def _cut_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_block``, the number of each row's range in an order; a key has at most one block per partition.
+
+    Spark picks even ranges from a sample. They are written so that every later step sees the same ones.
+    """
+    return written(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+
+
 def totals_before(rows: DataFrame, keys: Sequence[str], by: str, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_before``: the sum over the key's rows with a lower id, 0 for the first.
 
@@ -69,8 +75,15 @@ def totals_before(rows: DataFrame, keys: Sequence[str], by: str, amounts: Sequen
 
 def number_rows(rows: DataFrame, keys: Sequence[str], by: str, name: str) -> DataFrame:
     """Number each key's rows from 1, without gaps, by an id as for ``totals_before``."""
-    counted = totals_before(rows.withColumn("_one", F.lit(1)), keys, by, ["_one"])
-    return counted.withColumn(name, F.expr("_one_before + 1")).drop("_one", "_one_before")
+    counted = totals_before(rows.withColumn(name, F.lit(1)), keys, by, [name])
+    return counted.withColumn(name, F.expr(f"{name}_before + 1")).drop(f"{name}_before")
+
+
+def number_sorted(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """``number_rows`` for a total order that is no id, at the price of one more shuffle and a write."""
+    blocked = _cut_by_range(rows, [*keys, *order]).withColumn(name, F.lit(1))
+    counted = _fold_earlier(blocked, keys, ["_block"], order, [name], _SUM)
+    return counted.withColumn(name, F.expr(f"{name}_before + 1")).drop(f"{name}_before", "_block")
 
 
 def with_rising_id(rows: DataFrame, order: Sequence[Column | str], name: str, above: int = 0) -> DataFrame:
@@ -81,12 +94,6 @@ def with_rising_id(rows: DataFrame, order: Sequence[Column | str], name: str, ab
     return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + (above + 1))
 
 
-def number_sorted(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """``number_rows`` for an order that is no id, at the price of a sort and a checkpoint."""
-    with_id = checkpointed(with_rising_id(rows, [*keys, *order], "_sort_id"))
-    return number_rows(with_id, keys, "_sort_id", name).drop("_sort_id")
-
-
 def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], moment: str, tie: str) -> DataFrame:
     """Give each probe, as the struct ``fact``, its key's latest fact up to and at its own moment.
 
@@ -96,9 +103,9 @@ def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], moment: str,
     details = [name for name in facts.columns if name not in (*keys, moment, tie)]
     winners = facts.groupBy(*keys, moment).agg(*(F.max_by(name, tie).alias(name) for name in (tie, *details)))
     packed = winners.select(*keys, moment, F.struct(moment, tie, *details).alias("_fact"))
-    timeline = probes.unionByName(packed, allowMissingColumns=True)
-    timeline = timeline.withColumn("_block", time_slot(moment, _TIME_BLOCK))
     is_probe = F.isnull("_fact")
+    timeline = probes.unionByName(packed, allowMissingColumns=True)
+    timeline = _cut_by_range(timeline, [*keys, moment, is_probe, F.xxhash64(*probes.columns)])
     matched = _fold_earlier(timeline, keys, ["_block"], [moment, is_probe], ["_fact"], _MAX)
     return matched.where(is_probe).drop("_fact", "_block").withColumnRenamed("_fact_before", "fact")
 
@@ -109,32 +116,30 @@ def versions(rows: DataFrame, key: str, moment: str, tie: str, tracked: Sequence
     Rows are ordered by the timestamp ``moment``, then ``tie``. Gives the key, ``version`` (from 1), the
     tracked columns, ``valid_from``, ``valid_to`` (null for the last version) and ``rows``.
     """
-    in_block = Window.partitionBy(key, "block").orderBy(moment, tie)
-    stretches = (
-        rows.select(key, moment, tie, F.struct(*tracked).alias("state"))
-        .withColumn("block", time_slot(moment, _TIME_BLOCK))
+    in_block = Window.partitionBy(key, "_block").orderBy(moment, tie)
+    stretches = written(
+        _cut_by_range(rows.select(key, moment, tie, F.struct(*tracked).alias("state")), [key, moment, tie])
         .withColumn("differs", F.col("state") != F.lag("state").over(in_block))
         .withColumn("changes", F.count_if("differs").over(in_block))
-        .groupBy(key, "block", "changes", "state")
+        .groupBy(key, "_block", "changes", "state")
         .agg(F.min(moment).alias("since"), F.count("*").alias("rows"))
     )
-    stretches = checkpointed(stretches)
 
-    over_blocks = Window.partitionBy(key).orderBy("block")
+    over_blocks = Window.partitionBy(key).orderBy("_block")
     continues = F.col("opening").eqNullSafe(F.lag("closing").over(over_blocks))
     first_versions = (
-        stretches.groupBy(key, "block")
+        stretches.groupBy(key, "_block")
         .agg(
             F.min_by("state", "changes").alias("opening"),
             F.max_by("state", "changes").alias("closing"),
             F.max("changes").alias("changes"),
         )
         .withColumn("started", F.col("changes") + (~continues).cast("int"))
-        .select(key, "block", (F.sum("started").over(over_blocks) - F.col("changes")).alias("first_version"))
+        .select(key, "_block", (F.sum("started").over(over_blocks) - F.col("changes")).alias("first_version"))
     )
 
     # A stretch reports its start to its own version and to the one before, which ends at the earliest.
-    reports = stretches.join(first_versions, [key, "block"]).selectExpr(
+    reports = stretches.join(first_versions, [key, "_block"]).selectExpr(
         key,
         """stack(2,
             first_version + changes, state, since, null, rows,

@@ -100,6 +100,7 @@ def value_posts(attempts: DataFrame, actions: DataFrame, parsed: DataFrame) -> D
     quotes = parsed.where("product_link is not null and est_commission is not null").selectExpr(
         "product_link as link", "fetched_at as moment", "offer_id", "est_commission"
     )
+    quotes = lookup(quotes, marked.select("link").distinct(), ["link"], "semi")
     values = (
         as_of(attached, quotes, ["link"], "moment", "offer_id")
         .groupBy("attempt_id")

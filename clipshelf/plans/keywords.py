@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clipshelf.functions.dates import utc_week
 from clipshelf.functions.text import clean_title, lead_words, title_words
+from clipshelf.operators.expand import repeat_rows
 from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.lineage import written
 from clipshelf.operators.picks import first_per_key
@@ -43,8 +44,8 @@ def overlaps(offers: DataFrame) -> DataFrame:
     """Each pair of keywords that return a common item, with the Jaccard similarity of their items.
 
     Items found by the same set of keywords are counted together first, so pairs are listed once per
-    distinct set, not per item or offer, and each is a row of the result. The lists are spread over the
-    cluster by their first keyword, so an item that every keyword returns does not burden one task.
+    distinct set, not per item or offer, and each is a row of the result. A large set is worked off in
+    chunks, so an item that every keyword returns does not burden one task.
     """
     finds = offers.where("item_id is not null and keyword != ''").selectExpr("item_id", "lower(keyword) as keyword")
     keyword_sets = written(
@@ -54,13 +55,15 @@ def overlaps(offers: DataFrame) -> DataFrame:
         .groupBy("keywords")
         .agg(F.count("*").alias("items"))
     )
-    members = keyword_sets.selectExpr("*", "posexplode(keywords) as (position, keyword_a)")
+    members = keyword_sets.selectExpr("explode(keywords) as keyword_a", "items")
     sizes = members.groupBy("keyword_a").agg(F.sum("items").alias("items_a"))
     pairs = (
-        members.selectExpr("keyword_a", "slice(keywords, position + 2, size(keywords)) as later", "items")
-        .groupBy("keyword_a", "later")
-        .agg(F.sum("items").alias("items"))
-        .selectExpr("keyword_a", "explode(later) as keyword_b", "items")
+        repeat_rows(keyword_sets.selectExpr("*", "size(keywords) - 1 as leaders"), "leaders", "place", chunk=32)
+        .selectExpr(
+            "keywords[int(place)] as keyword_a",
+            "explode(slice(keywords, int(place) + 2, leaders)) as keyword_b",
+            "items",
+        )
         .groupBy("keyword_a", "keyword_b")
         .agg(F.sum("items").alias("shared"))
     )

@@ -19,14 +19,14 @@ TITLES = [
     "Acme mug",
     " ACME  Mug ",
     "3-in-1 Kéy_ring ✨ of a very long name indeed",
-    "日本 ½ cup\n",
+    "日本 ½\u00a0cup\n",
     "long " * 30,
     "  ",
     "NA",
     "",
     None,
 ]
-SHOP_NAMES = ["Acme Store", " acme x", 'Q "q", \\z\\', "a\r\nb\rc\n", " #x ", "null", "", None]
+SHOP_NAMES = ["Acme Store", " acme\u00a0x", 'Q "q", \\z\\', "a\r\nb\rc\n", " #x ", "null", "", None]
 PHRASES = ["Acme mug", "acme mug", "sexy SEXY,sexy_ ésexy 𝐀sexy", "a/b~c*d(e)+%", "Q NA", "x", "", None]
 HASHTAGS = ["#a #b", "#😀" * 38, "#x" * 42, "#y" * 200, "", None]
 RATES = ["7%", "7%", "12%", "10%", "3%", "2.5%", "4,5%", "0.0", "-5%", "1 0", "n/a", "9" * 18, "0" * 19, "٣", None]

@@ -13,7 +13,7 @@ from clipshelf.sources.csv_files import read_csv, write_csv
 from tests.helpers import frame, tuples, write_inputs
 from tests.rows import clip, product, video
 
-AWKWARD = [*',"\\\r\n\t #\x00﻿ 😀', "\r\n", '""', "NA", "null"]
+AWKWARD = [*',"\\\r\n\t #\x00\ufeff\u2028😀', "\r\n", '""', "NA", "null"]
 
 
 @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), min_size=40))

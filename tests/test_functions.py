@@ -80,7 +80,7 @@ def test_calendar_is_utc(spark):
 def test_search_phrase_names_the_brand_once(spark):
     cases = [
         ("Acme Store", "acme  red mug", "acme red mug"),
-        (" Acme Store", "1 2 3 4 5 6 7 8 9", "Acme 1 2 3 4 5 6 7"),
+        ("\u00a0Acme Store", "1 2 3 4 5 6 7 8 9", "Acme 1 2 3 4 5 6 7"),
         (None, "mug", " mug"),
         ("Acme", None, "Acme "),
         ("", "", ""),

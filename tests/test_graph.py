@@ -49,3 +49,9 @@ def test_nearest_origins_prefer_the_short_way_then_the_low_origin(spark):
     origins = frame(spark, "node bigint", [(1,), (2,), (2,), (3,), (4,)])
     reached = graph.nearest_origins(frame(spark, SCHEMA, links), origins)
     assert tuples(reached) == [(10, 1, 1), (11, 2, 1), (12, 1, 3), (13, 2, 3)]
+
+
+def test_nearest_origins_follow_a_long_path_without_turning_back(spark):
+    path = [step for node in range(11) for step in ((node, node + 1), (node + 1, node), (node + 1, node // 2))]
+    reached = graph.nearest_origins(frame(spark, SCHEMA, set(path)), frame(spark, "node bigint", [(0,)]))
+    assert tuples(reached) == [(node, node, 0) for node in range(1, 12)]

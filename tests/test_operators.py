@@ -17,6 +17,12 @@ from tests.helpers import at, frame, records, tuples
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@pytest.fixture
+def many_partitions(configure):
+    """Left to itself, Spark would merge the partitions of such small tables and leave no borders to cross."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def largest_task_share(rows) -> float:
     tasks = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"].value_counts()
     counts = tasks.field("counts").to_pylist()
@@ -46,9 +52,8 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
     assert largest_task_share(lookup(rows, totals, ["key"])) < 1 / 5
 
 
-def test_numbering_spreads_a_single_group_over_tasks(spark, configure):
-    # Left to itself, Spark would merge partitions as small as these into a few tasks.
-    configure(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_numbering_spreads_a_single_group_over_tasks(spark, configure, many_partitions):
+    configure(NO_BROADCASTS)
     rows = lineage.checkpointed(spark.range(100_000).selectExpr("'hot' as key", "id * 50 as id"))
     numbered = ordered.number_rows(rows, ["key"], "id", "number")
     assert numbered.where("number != id / 50 + 1").isEmpty()
@@ -77,7 +82,7 @@ def test_running_totals_cross_block_borders(spark):
     assert tuples(ordered.totals_before(table, ["key"], "id", ["amount"])) == sorted(expected)
 
 
-def test_any_order_can_be_numbered(spark):
+def test_any_order_can_be_numbered(spark, many_partitions):
     table = frame(spark, "key int, word string", [(1, "b"), (2, "x"), (1, "é"), (1, "B")])
     numbered = ordered.number_sorted(table, ["key"], [F.desc("word")], "number")
     assert tuples(numbered) == [(1, "B", 3), (1, "b", 2), (1, "é", 1), (2, "x", 1)]
@@ -89,7 +94,7 @@ def timeline(seed: int, count: int) -> list[tuple]:
     return [(pick("aab"), pick(moments), tie, pick([1, 1, 1, 2, None])) for tie in range(count)]
 
 
-def test_as_of_finds_the_latest_fact_up_to_each_probe(spark):
+def test_as_of_finds_the_latest_fact_up_to_each_probe(spark, many_partitions):
     schema = "key string, moment timestamp, tie int, value int"
     facts, probes = timeline(1, 25), [*timeline(2, 60), ("unknown", at(), 60, None)]
     asked = frame(spark, schema, probes).selectExpr("key", "moment", "tie as probe")
@@ -101,7 +106,15 @@ def test_as_of_finds_the_latest_fact_up_to_each_probe(spark):
     assert tuples(matched, "probe", "fact.tie", "fact.value") == expected
 
 
-def test_versions_are_the_runs_of_equal_values(spark):
+def test_as_of_spreads_probes_that_share_key_and_moment(spark, many_partitions):
+    probes = spark.range(40_000).selectExpr("'hot' as key", "timestamp_seconds(5) as moment", "id")
+    facts = spark.range(10).selectExpr("'hot' as key", "timestamp_seconds(id) as moment", "id as tie")
+    matched = ordered.as_of(probes, facts, ["key"], "moment", "tie")
+    assert tuples(matched.groupBy("fact.tie").count()) == [(5, 40_000)]
+    assert largest_task_share(matched) < 1 / 2
+
+
+def test_versions_are_the_runs_of_equal_values(spark, many_partitions):
     rows, expected = timeline(3, 80), []
     for key, history in groupby(sorted(rows), lambda row: row[0]):
         runs = [list(run) for _, run in groupby(history, lambda row: row[3])]
