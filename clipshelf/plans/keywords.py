@@ -45,7 +45,8 @@ def overlaps(offers: DataFrame) -> DataFrame:
 
     Items found by the same set of keywords are counted together first, so pairs are listed once per
     distinct set, not per item or offer, and each is a row of the result. A large set is worked off in
-    chunks, so an item that every keyword returns does not burden one task.
+    chunks, so an item that every keyword returns does not burden one task. A set is never longer than
+    the list of distinct keywords.
     """
     finds = offers.where("item_id is not null and keyword != ''").selectExpr("item_id", "lower(keyword) as keyword")
     keyword_sets = written(

@@ -129,6 +129,7 @@ def unaccepted_pages(decoded: DataFrame) -> DataFrame:
 
 def listed_offers(decoded: DataFrame) -> DataFrame:
     """One row per offer on an accepted page, with its ``list_pos`` and what is known of the page."""
+    # For a plain explode Spark adds a filter on the list's size, which would decode each body again.
     exploded = decoded.selectExpr("*", "posexplode_outer(offers) as (list_pos, offer)")
     return exploded.where("list_pos is not null").select("*", "offer.*").drop("status", "body", "offers", "offer")
 

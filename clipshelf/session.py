@@ -7,9 +7,11 @@ from pyspark.sql import SparkSession
 SESSION_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Hot join keys are split at run time, even where the split costs one more shuffle.
+    # Hot join keys are split at run time, even where the split costs one more shuffle. Their rows are
+    # alike and compress well, hence the low threshold.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Spark drops the checkpoints that no plan refers to any longer.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -1,6 +1,7 @@
 """Collecting as the logs grow. The stored tables are the only state."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import cached
 from clipshelf.operators.ordered import with_rising_id
 from clipshelf.operators.picks import first_per_key
-from clipshelf.operators.pruning import among_values
+from clipshelf.operators.pruning import among_values, within_range
 from clipshelf.plans import offers, search
 from clipshelf.plans.catalog import CATALOG_KEY
 from clipshelf.plans.outcomes import VIDEO_KEY
@@ -20,25 +21,43 @@ from clipshelf.sources.workspace import Workspace
 from clipshelf.streaming.runner import read_log, run_stream
 
 
-def _merge_batch(table: StoredTable, arriving: DataFrame, keys: Sequence[str], source: str) -> None:
-    """Keep, for each key, the row with the lowest id in ``source``, whenever that row arrives.
+@dataclass
+class _FirstArrivals:
+    """Merges batches into a table so that each key has the row with the lowest id in ``source``.
 
-    A late row corrects the one that this stream added earlier, which keeps its place and its flag.
-    Rows without a source id came from elsewhere and never change.
+    A late row corrects the one that was added earlier, which keeps its place and its flag. Rows without
+    a source id came from elsewhere and never change.
     """
-    (row_id,) = table.table.key
-    stored = table.read()
-    (last_id,) = stored.selectExpr(f"zeroifnull(max({row_id}))").first()
-    kept = [name for name in stored.columns if name not in arriving.columns]
-    with cached(first_per_key(arriving, keys, [source])) as firsts:
-        held = lookup(stored.where(among_values(firsts, "account")), firsts, keys, "semi", nulls_match=True)
-        held = first_per_key(held.selectExpr(*keys, *kept, f"{source} as held_source"), keys, [row_id])
-        changes = lookup(firsts, held, keys, nulls_match=True).where(f"{row_id} is null or {source} < held_source")
-        placed = {
-            row_id: F.coalesce(row_id, "new_id"),
-            "is_uploaded": F.expr(f"if({row_id} is null, false, is_uploaded)"),
-        }
-        table.upsert(with_rising_id(changes, [source, *keys], "new_id", above=last_id).withColumns(placed))
+
+    target: StoredTable
+    keys: Sequence[str]
+    source: str
+    last_row_id: int = 0
+
+    def merge(self, arriving: DataFrame) -> None:
+        """Write the rows of a batch that are new or that correct a stored one."""
+        (row_id,) = self.target.table.key
+        stored = self.target.read()
+        # After the first batch, Parquet's statistics rule out all but the rows added last.
+        newest = stored.where(F.col(row_id) > self.last_row_id).agg(F.max(row_id)).first()[0]
+        self.last_row_id = newest or self.last_row_id
+
+        with cached(first_per_key(arriving, self.keys, [self.source])) as firsts:
+            compared = lookup(firsts, self._held(stored, firsts), self.keys, nulls_match=True)
+            changes = compared.where(f"{row_id} is null or {self.source} < held_source")
+            numbered = with_rising_id(changes, [self.source, *self.keys], "new_id", above=self.last_row_id)
+            placed = {
+                row_id: F.coalesce(row_id, "new_id"),
+                "is_uploaded": F.expr(f"if({row_id} is null, false, is_uploaded)"),
+            }
+            self.target.upsert(numbered.withColumns(placed))
+
+    def _held(self, stored: DataFrame, firsts: DataFrame) -> DataFrame:
+        """The first stored row of each arriving key: its ``held_source`` and the columns that do not arrive."""
+        own_columns = [name for name in stored.columns if name not in firsts.columns]
+        held = lookup(stored.where(among_values(firsts, "account")), firsts, self.keys, "semi", nulls_match=True)
+        held = held.selectExpr(*self.keys, *own_columns, f"{self.source} as held_source")
+        return first_per_key(held, self.keys, self.target.table.key)
 
 
 def stream_collect_products(
@@ -50,12 +69,13 @@ def stream_collect_products(
     """
     data = Workspace(spark, inputs, store, settings)
     catalog, rejections = data.table(PRODUCTS), data.table(REJECTED_OFFERS)
+    arrivals = _FirstArrivals(catalog, CATALOG_KEY, "offer_id")
 
     def absorb(batch: DataFrame) -> None:
         parsed = offers.parse_offers(batch)
         rejections.upsert(offers.rejected(parsed, settings.eligibility).distinct())
-        products = offers.eligible_products(parsed, data.read("collect_runs"), settings.eligibility)
-        _merge_batch(catalog, products, CATALOG_KEY, "offer_id")
+        runs = data.read("collect_runs").where(within_range(batch, "run_id"))
+        arrivals.merge(offers.eligible_products(parsed, runs, settings.eligibility))
 
     run_stream(data, "collect_products", read_log(data, "offers"), absorb)
     return catalog.read().where("offer_id is not null").select(*CATALOG_KEY, "offer_id", *PRODUCT_DETAILS)
@@ -71,12 +91,13 @@ def stream_collect_videos(
     """
     data = Workspace(spark, inputs, store, settings)
     lists, skipped = data.table(VIDEOS), data.table(SKIPPED_SEARCHES)
+    arrivals = _FirstArrivals(lists, VIDEO_KEY, "request_id")
 
     def absorb(batch: DataFrame) -> None:
         owners = search.phrase_owners(data.read("products").where(among_values(batch, "account")))
         with cached(search.match_results(search.read_results(batch, settings.sites), owners)) as matched:
             skipped.upsert(matched.where("reason is not null"))
-            _merge_batch(lists, search.found_videos(matched), VIDEO_KEY, "request_id")
+            arrivals.merge(search.found_videos(matched))
 
     run_stream(data, "collect_videos", read_log(data, "search_pages"), absorb)
     return lists.read().where("request_id is not null").select(*VIDEO_KEY, "request_id", "search_phrase", "link")
