@@ -21,10 +21,11 @@ def ingest_offer_pages(spark: SparkSession, inputs: str, store: str | None = Non
     landed, unreadable = read_landing(spark, inputs)
     table = data.table(INGESTED_OFFERS)
     loaded = table.read().where("list_pos = 0").select(*PAGE_KEY)
-    with cached(pages.decode_pages(landed, pages.page_statuses(landed))) as decoded:
+    unloaded = pages.page_statuses(landed).join(loaded, list(PAGE_KEY), "anti")
+    with cached(pages.decode_pages(landed, unloaded)) as decoded:
         unreadable = unreadable.withColumn("reason", F.lit("unreadable_line"))
         data.save("quarantined_pages", pages.unaccepted_pages(decoded).unionByName(unreadable))
-        table.upsert(pages.flat_offers(pages.listed_offers(decoded.join(loaded, list(PAGE_KEY), "anti"))))
+        table.upsert(pages.flat_offers(pages.listed_offers(decoded)))
     return table.read()
 
 

@@ -7,7 +7,7 @@ from clipshelf.operators.joins import flag_matches
 from clipshelf.operators.lineage import cached, written
 from clipshelf.plans import audits, catalog, related, videos
 from clipshelf.plans.catalog import CATALOG_KEY
-from clipshelf.plans.offers import parse_offers
+from clipshelf.plans.offers import TERMS, parse_offers
 from clipshelf.schemas import PRODUCT_DETAILS, PRODUCTS, STORED, UNIDENTIFIED_VIDEOS, VIDEOS
 from clipshelf.settings import DEFAULTS, Settings
 from clipshelf.sources.workspace import Workspace
@@ -35,7 +35,7 @@ def catalog_refresh(spark: SparkSession, inputs: str, store: str | None = None)
     data = Workspace(spark, inputs, store)
     table = data.table(PRODUCTS)
     table.upsert(catalog.refreshed(table.read(), parse_offers(data.read("offers"))))
-    return table.read().select("product_row", *CATALOG_KEY, *catalog.TERMS, "source_offer_id")
+    return table.read().select("product_row", *CATALOG_KEY, *TERMS, "source_offer_id")
 
 
 def attach_related_links(

@@ -8,15 +8,12 @@ from clipshelf.operators.lineage import checkpointed
 from clipshelf.operators.merge import updated_rows
 from clipshelf.operators.ordered import totals_before
 from clipshelf.operators.picks import first_per_key, last_per_key
-from clipshelf.plans.offers import SIGHTING_ORDER, as_products, eligible_products, is_eligible, parse_offers
+from clipshelf.plans.offers import SIGHTING_ORDER, TERMS, as_products, first_products, is_eligible, parse_offers
 from clipshelf.plans.pages import OFFER_POSITION, SEARCH_KEY, decode_pages, listed_offers, page_statuses
 from clipshelf.settings import Eligibility
 
 CATALOG_KEY = ("account", "link")
 
-# What changes about a product from one sighting to the next.
-TERMS = ("stock", "seller_rate", "default_rate", "total_rate", "price", "est_commission")
-
 
 def pages_of_runs(offer_pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Decoded pages with the ``account``, ``hashtags`` and ``headed`` of their run, null if it is unknown."""
@@ -42,8 +39,7 @@ def kept_products(run_offers: DataFrame, rules: Eligibility = Eligibility()) ->
 
 def rebuild(parsed: DataFrame, runs: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:
     """The catalogs that the whole offer history gives: each link's first eligible offer, and its ``sightings``."""
-    products = eligible_products(parsed, runs, rules)
-    return first_per_key(products, CATALOG_KEY, ["offer_id"], sightings=F.count_distinct("offer_id"))
+    return first_products(parsed, runs, rules, sightings=F.count_distinct("offer_id"))
 
 
 def merge_history(parsed: DataFrame, products: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:

@@ -90,9 +90,10 @@ def dispensable_clips(
     media_files: DataFrame, videos: DataFrame, attempts: DataFrame, layout: MediaLayout = MediaLayout()
 ) -> DataFrame:
     """Downloaded clips that are ``empty``, ``unreferenced``, or ``uploaded`` by every account that lists them."""
+    listed = flag_matches(videos, uploads(attempts), VIDEO_KEY, "was_posted")
     references = (
-        flag_matches(videos, uploads(attempts), VIDEO_KEY, "was_posted")
-        .groupBy(clip_file("video_url", layout).alias("path"))
+        with_columns_once(listed, {"path": clip_file("video_url", layout)})
+        .groupBy("path")
         .agg(F.count("*").alias("rows"), F.expr("bool_and(was_posted or is_uploaded is true) as all_done"))
     )
     return (

@@ -1,7 +1,7 @@
 """Which offers are worth promoting, why the others are not, and the catalog rows that the good ones make.
 
 Functions that take ``parsed`` expect the result of ``parse_offers``. Copies of an offer are removed
-only where they would show, and only after the rows were filtered and narrowed.
+only where they would show, after the rows were filtered and narrowed.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from clipshelf.functions import text
 from clipshelf.functions.numbers import commission, digits, first_decimal, unit_price
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.ordered import number_rows, totals_before
+from clipshelf.operators.picks import first_per_key
 from clipshelf.operators.projection import with_columns_once
 from clipshelf.schemas import ITEM_CARD, PRODUCT_DETAILS
 from clipshelf.settings import DEFAULT_OFFER_LIMIT, PRICE_SCALE, Eligibility
@@ -22,6 +23,9 @@ from clipshelf.settings import DEFAULT_OFFER_LIMIT, PRICE_SCALE, Eligibility
 # The order in which sightings of an item happened.
 SIGHTING_ORDER = ("fetched_at", "offer_id")
 
+# What changes about a product from one sighting to the next.
+TERMS = ("stock", "seller_rate", "default_rate", "total_rate", "price", "est_commission")
+
 _SEARCH = ("run_id", "keyword")
 
 
@@ -104,8 +108,8 @@ def count_reasons(rejections: DataFrame) -> DataFrame:
     return exploded.groupBy("keyword", "reason").agg(F.count("*").alias("offers"))
 
 
-def as_products(parsed: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The catalog columns of offers that carry their run's ``account`` and typed ``hashtags``."""
+def as_products(parsed: DataFrame, extras: Sequence[str]) -> DataFrame:
+    """The ``extras`` and the catalog columns of offers that carry their run's ``account`` and typed ``hashtags``."""
     title = text.clean_title(text.or_empty("name"))
     derived = {
         "hashtags": text.hashtags("hashtags"),
@@ -114,13 +118,31 @@ def as_products(parsed: DataFrame, identity: Sequence[str]) -> DataFrame:
     }
     renamed = {"product_link": "link", "shop_rating": "rating", "shopid": "shop_id", "item_id": "product_id"}
     products = parsed.withColumns(derived).withColumnsRenamed(renamed)
-    return products.select(*identity, "account", "link", *PRODUCT_DETAILS)
+    return products.select(*extras, "account", "link", *PRODUCT_DETAILS)
+
+
+def _eligible_listings(parsed: DataFrame, rules: Eligibility) -> DataFrame:
+    """Eligible offers with just what a catalog row is made from, to be thinned out before texts are derived."""
+    return parsed.where(is_eligible(rules)).select(
+        "offer_id", *_SEARCH, "account", "product_link", "item_id", "name", "shopid", "shop_name", "shop_rating", *TERMS
+    )
+
+
+def _with_hashtags(listings: DataFrame, runs: DataFrame) -> DataFrame:
+    return lookup(listings, runs.select("run_id", "hashtags"), ["run_id"])
 
 
 def eligible_products(parsed: DataFrame, runs: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:
-    """A catalog row with its ``offer_id`` for every eligible offer. Copies stay."""
-    tagged = lookup(parsed.where(is_eligible(rules)), runs.select("run_id", "hashtags"), ["run_id"])
-    return as_products(tagged, ["offer_id"])
+    """A catalog row, with its ``offer_id``, for each eligible offer."""
+    return as_products(_with_hashtags(_eligible_listings(parsed, rules).distinct(), runs), ["offer_id"])
+
+
+def first_products(
+    parsed: DataFrame, runs: DataFrame, rules: Eligibility = Eligibility(), **totals: Column
+) -> DataFrame:
+    """A catalog row for the first eligible offer of each account and link, with ``totals`` over all of them."""
+    firsts = first_per_key(_eligible_listings(parsed, rules), ["account", "product_link"], ["offer_id"], **totals)
+    return as_products(_with_hashtags(firsts, runs), ["offer_id", *totals])
 
 
 def first_eligible(parsed: DataFrame, rules: Eligibility = Eligibility(), count: int = 1) -> DataFrame:

@@ -71,7 +71,8 @@ def upload_lines(attempts: DataFrame, videos: DataFrame) -> DataFrame:
         *VIDEO_KEY, "video_row", f"place + {_HEADER_LINES} as line_no", "is_uploaded as was_uploaded"
     )
     posts = uploads(attempts).select("attempt_id", *VIDEO_KEY).distinct()
-    return lookup(posts, first_per_key(lines, VIDEO_KEY, ["video_row"]), VIDEO_KEY)
+    posted_lines = lookup(lines, posts.select(*VIDEO_KEY).distinct(), VIDEO_KEY, "semi")
+    return lookup(posts, first_per_key(posted_lines, VIDEO_KEY, ["video_row"]), VIDEO_KEY)
 
 
 def failure_streaks(attempts: DataFrame, min_failures: int = 2) -> DataFrame:

@@ -69,7 +69,7 @@ def product_rows(spark: SparkSession, inputs: str, **options: Unpack[Options]) -
     """The catalog row that each eligible offer would make."""
     data = Workspace(spark, inputs, **options)
     runs = data.read("collect_runs")
-    return offers.eligible_products(_parsed_offers(data), runs, data.settings.eligibility).distinct()
+    return offers.eligible_products(_parsed_offers(data), runs, data.settings.eligibility)
 
 
 def first_eligible_offers(

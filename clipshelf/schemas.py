@@ -77,12 +77,15 @@ OPTIONAL_INPUTS = frozenset({"products", "videos", "media_files"})
 
 @dataclass(frozen=True)
 class Table:
-    """A table in the store. An upsert replaces all rows that share its ``key`` values."""
+    """A table in the store. An upsert replaces all rows that share its ``key`` values.
+
+    With an ``account_order`` it has a folder per account, in which the rows are sorted by these columns.
+    """
 
     name: str
     schema: str | None = None
     key: tuple[str, ...] = ()
-    per_account: bool = False
+    account_order: tuple[str, ...] = ()
 
 
 # The stored catalog also records what put a product there (a run's raw pages or a parsed offer), how
@@ -93,7 +96,7 @@ PRODUCTS = Table(
     run_id bigint, offer_id bigint, sightings bigint, source_offer_id bigint, related string,
     related_count int""",
     key=("product_row",),
-    per_account=True,
+    account_order=("product_row",),
 )
 
 # The stored video list also records the run that found a video, the search too if it was streamed in,
@@ -102,7 +105,7 @@ VIDEOS = Table(
     "videos",
     f"""{INPUTS["videos"]}, run_id bigint, request_id bigint, attempt_id bigint, uploaded_at timestamp""",
     key=("video_row",),
-    per_account=True,
+    account_order=("video_row",),
 )
 
 UNIDENTIFIED_VIDEOS = Table("unidentified_videos", VIDEOS.schema, key=VIDEOS.key)
@@ -141,7 +144,7 @@ PLANNED_POSTS = Table(
     """publish_id bigint, draw_no bigint, account string, video_url string, bundle array<bigint>,
     links array<string>, caption string, file string, is_held boolean""",
     key=("publish_id",),
-    per_account=True,
+    account_order=("publish_id", "draw_no"),
 )
 
 DROPPED_DRAWS = Table(
@@ -161,7 +164,7 @@ WORK_ORDERS = Table(
     """post_id bigint, account string, links array<string>, file string, album string, state string,
     caption string""",
     key=("post_id",),
-    per_account=True,
+    account_order=("post_id",),
 )
 
 UNMATCHED_UPLOADS = Table(

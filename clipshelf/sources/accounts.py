@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 
-def per_account_writer(rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer of ``account=<name>`` folders whose files are sorted by ``order``.
+def per_account_writer(rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
+    """A writer of ``account=<name>`` folders whose rows, from the first file to the last, follow ``order``.
 
-    Rebalancing gives a small account one file and spreads a large one over many tasks. Names are
+    Even ranges keep a small account together and spread a large one over many tasks. Names are
     URL-encoded, since not every file system takes every character.
     """
     return (
         rows.withColumn("account", F.url_encode("account"))
-        .hint("rebalance", "account")
+        .repartitionByRange("account", *order)
         .sortWithinPartitions("account", *order)
         .write.partitionBy("account")
     )

@@ -110,9 +110,9 @@ class StoredTable:
         if self.table.schema:
             reader = reader.schema(f"{self.table.schema}, change int")
         rows = reader.parquet(*versions)
-        return restore_account(rows) if self.table.per_account else rows
+        return restore_account(rows) if self.table.account_order else rows
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = self._conform(rows)
-        writer = per_account_writer(rows, self.table.key) if self.table.per_account else rows.write
+        rows, order = self._conform(rows), self.table.account_order
+        writer = per_account_writer(rows, order) if order else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)

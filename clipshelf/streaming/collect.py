@@ -34,15 +34,15 @@ class _FirstArrivals:
     source: str
     last_row_id: int = 0
 
-    def merge(self, arriving: DataFrame) -> None:
-        """Write the rows of a batch that are new or that correct a stored one."""
+    def merge(self, firsts: DataFrame) -> None:
+        """Of each key's first row in a batch, write those that are new or that correct a stored one."""
         (row_id,) = self.target.table.key
         stored = self.target.read()
         # After the first batch, Parquet's statistics rule out all but the rows added last.
         newest = stored.where(F.col(row_id) > self.last_row_id).agg(F.max(row_id)).first()[0]
         self.last_row_id = newest or self.last_row_id
 
-        with cached(first_per_key(arriving, self.keys, [self.source])) as firsts:
+        with cached(firsts):
             compared = lookup(firsts, self._held(stored, firsts), self.keys, nulls_match=True)
             changes = compared.where(f"{row_id} is null or {self.source} < held_source")
             numbered = with_rising_id(changes, [self.source, *self.keys], "new_id", above=self.last_row_id)
@@ -75,7 +75,7 @@ def stream_collect_products(
         parsed = offers.parse_offers(batch)
         rejections.upsert(offers.rejected(parsed, settings.eligibility).distinct())
         runs = data.read("collect_runs").where(within_range(batch, "run_id"))
-        arrivals.merge(offers.eligible_products(parsed, runs, settings.eligibility))
+        arrivals.merge(offers.first_products(parsed, runs, settings.eligibility))
 
     run_stream(data, "collect_products", read_log(data, "offers"), absorb)
     return catalog.read().where("offer_id is not null").select(*CATALOG_KEY, "offer_id", *PRODUCT_DETAILS)
@@ -97,7 +97,7 @@ def stream_collect_videos(
         owners = search.phrase_owners(data.read("products").where(among_values(batch, "account")))
         with cached(search.match_results(search.read_results(batch, settings.sites), owners)) as matched:
             skipped.upsert(matched.where("reason is not null"))
-            arrivals.merge(search.found_videos(matched))
+            arrivals.merge(first_per_key(search.found_videos(matched), VIDEO_KEY, ["request_id"]))
 
     run_stream(data, "collect_videos", read_log(data, "search_pages"), absorb)
     return lists.read().where("request_id is not null").select(*VIDEO_KEY, "request_id", "search_phrase", "link")

@@ -86,15 +86,17 @@ def test_the_classifier_ignores_case_spacing_and_held_out_keywords(spark, tmp_pa
     ]
 
 
-def test_segments_are_compact_and_hold_their_nearest_shops(spark, large_inputs, store):
-    shops = models.shop_segments(spark, large_inputs, store).toArrow()
+@pytest.mark.parametrize("size", ["sample", "large"])
+def test_segments_are_compact_and_hold_their_nearest_shops(spark, request, store, size):
+    inputs = request.getfixturevalue(f"{size}_inputs")
+    shops = models.shop_segments(spark, inputs, store).toArrow()
     points = np.column_stack([shops[name].to_numpy() for name in ("log_price", "seller_rate", "rating")])
     points, segment = (points - points.mean(0)) / points.std(0), shops["segment"].to_numpy()
     assert set(segment) == {0, 1, 2, 3}
     centers = np.array([points[segment == number].mean(0) for number in range(4)])
     assert (((points[:, None] - centers) ** 2).sum(2).argmin(1) == segment).mean() >= 0.98
     assert ((points - centers[segment]) ** 2).sum() <= 0.55 * (points**2).sum()
-    sizes = tuples(Workspace(spark, large_inputs, store).read("segment_centers"), "segment", "shops")
+    sizes = tuples(Workspace(spark, inputs, store).read("segment_centers"), "segment", "shops")
     assert dict(sizes) == Counter(segment)
 
 

@@ -13,7 +13,7 @@ from clipshelf.sources import store as store_module
 from clipshelf.sources.store import StoredTable
 from tests.helpers import frame, tuples
 
-NOTES = Table("notes", "id bigint, account string, note string", key=("id",), per_account=True)
+NOTES = Table("notes", "id bigint, account string, note string", key=("id",), account_order=("id",))
 
 
 @pytest.fixture
@@ -48,6 +48,14 @@ def test_any_account_name_gets_a_folder_with_rows_in_order(spark, notes):
         assert ids == sorted(ids)
 
 
+def test_a_large_account_is_written_by_many_tasks_and_stays_in_order(spark, notes):
+    notes.replace(spark.range(200_000).selectExpr("xxhash64(id) as id", "'ann' as account"))
+    parts = [pq.ParquetFile(path).read()["id"].to_pylist() for path in sorted(Path(notes.location).rglob("*.parquet"))]
+    ids = [row_id for part in parts for row_id in part]
+    assert len(ids) == 200_000 and ids == sorted(ids)
+    assert max(map(len, parts)) < len(ids) / 2
+
+
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.upsert])
 def test_a_stopped_write_leaves_the_old_table_and_can_be_repeated(spark, notes, write):
     notes.replace(rows(spark, (1, "ann", "old")))
