@@ -26,6 +26,13 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _settings_file(path: str) -> Settings:
+    try:
+        return Settings.from_toml(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataFrame]) -> None:
     parameters = inspect.signature(function).parameters
     needs_store = "store" in parameters and parameters["store"].default is inspect.Parameter.empty
@@ -34,9 +41,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
     command.add_argument("--output", help="new folder for the result as Parquet; by default it is previewed")
     command.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
     if parameters.keys() & {"settings", "options"}:
-        command.add_argument(
-            "--settings", type=Settings.from_toml, default=Settings(), help="TOML file with other rules"
-        )
+        command.add_argument("--settings", type=_settings_file, default=Settings(), help="TOML file with other rules")
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY and name != "settings":
             kind = parameter.annotation
@@ -57,7 +62,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, function in entry_points().items():
         description = inspect.getdoc(function).replace("``", "")
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), function)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_options(command, function)
     return parser
 
 

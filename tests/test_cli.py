@@ -44,3 +44,9 @@ def test_a_settings_file_overrides_only_what_it_names_and_rejects_typos(tmp_path
         file.write_text(typo)
         with pytest.raises((ValueError, TypeError), match="eligibilty|min_ratng"):
             Settings.from_toml(str(file))
+
+
+def test_an_unreadable_settings_file_is_a_usage_error(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["eligible_offers", str(tmp_path), "--settings", str(tmp_path / "absent.toml")])
+    assert "No such file" in capsys.readouterr().err

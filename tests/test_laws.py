@@ -1,10 +1,12 @@
 """Laws that hold for any input."""
 
+from itertools import combinations
+
 from hypothesis import example, given
 from hypothesis import strategies as st
 
 from clipshelf.operators.merge import merge_keep_first, updated_rows
-from clipshelf.plans import offers, requests
+from clipshelf.plans import keywords, offers, requests
 from tests import odd_tables
 from tests.helpers import frame, tuples
 from tests.rows import collect_run, offer
@@ -61,3 +63,10 @@ def test_an_update_gives_only_the_rows_that_it_changes(spark):
     rows = frame(spark, "key int, value double", [(1, 1.0), (2, None), (3, nan), (4, None), (5, 1.0), (6, 1.0)])
     updates = frame(spark, "key int, value double", [(1, 1.0), (2, None), (3, nan), (4, 2.0), (5, None)])
     assert tuples(updated_rows(rows, updates, ["key"])) == [(4, 2.0), (5, None)]
+
+
+def test_an_item_that_every_keyword_returns_is_shared_once_by_each_pair(spark):
+    names = [f"keyword {number:03d}" for number in range(100)]
+    sightings = frame(spark, "offers", [offer(number, keyword=name) for number, name in enumerate(names)])
+    overlaps = tuples(keywords.overlaps(sightings), "keyword_a", "keyword_b", "shared")
+    assert overlaps == [(*pair, 1) for pair in combinations(names, 2)]
