@@ -7,7 +7,7 @@ iteration is written to the shared folder: a lost executor costs one iteration a
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clipshelf.operators.joins import lookup
@@ -17,23 +17,24 @@ _EDGES_PER_SHARD = 10_000
 _LEVELS_PER_REWRITE = 4
 
 
-def _neighbour_ranges(down: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``lowest`` and ``highest`` neighbour."""
-    adjacent = down.selectExpr("stack(2, source, target, target, source) as (node, neighbour)")
-    return adjacent.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest"))
+def _parents(down: DataFrame, name: str) -> DataFrame:
+    """Each node that has lower neighbours, under the given name, with the lowest as its ``parent``."""
+    return down.groupBy(F.col("source").alias(name)).agg(F.min("target").alias("parent"))
 
 
-def _large_star(down: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Move each edge's lower end on to that end's lowest neighbour, if it is lower still."""
-    ends = lookup(down.withColumnRenamed("target", "node"), ranges, ["node"])
-    return ends.selectExpr("source", "least(node, lowest) as target")
+def _large_star(down: DataFrame) -> DataFrame:
+    """Move each edge's lower end on to that end's parent, if it has one."""
+    ends = lookup(down, _parents(down, "target"), ["target"])
+    return ends.selectExpr("source", "coalesce(parent, target) as target", "parent is not null as moved")
 
 
 def _small_star(down: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    parents = down.groupBy("source").agg(F.min("target").alias("parent"))
-    tied = lookup(down, parents, ["source"])
-    return tied.selectExpr("if(target = parent, source, target) as source", "parent as target").distinct()
+    return (
+        lookup(down, _parents(down, "source"), ["source"])
+        .groupBy(F.expr("if(target = parent, source, target) as source"), F.expr("parent as target"))
+        .agg(F.expr("any(moved or target != parent) as moved"))
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,17 +42,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Direction is ignored, and a loop only makes its node known. Alternates the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which
-    halve long chains each time and never add to the number of edges.
+    halve long chains each time and never add to the number of edges, until no edge moves.
     """
     edges = edges.selectExpr("greatest(source, target) as source", "least(source, target) as target")
     edges = written(edges.distinct())
-    down = edges.where("source != target")
-    while True:
-        with cached(_neighbour_ranges(down)) as ranges:
-            # In a star, every node but the centre has that centre as its only neighbour.
-            if ranges.where("lowest < node and lowest != highest").isEmpty():
-                break
-            down = written(_small_star(_large_star(down, ranges)))
+    down, moving = edges.where("source != target"), True
+    while moving:
+        step = Observation()
+        down = written(_small_star(_large_star(down)).observe(step, F.count_if("moved").alias("moved")).drop("moved"))
+        moving = step.get["moved"] > 0
 
     nodes = edges.selectExpr("explode(array(source, target)) as node").selectExpr("node", "node as component")
     members = nodes.union(down).groupBy("node").agg(F.min("component").alias("component"))

@@ -38,7 +38,7 @@ def _fold_earlier(
 ) -> DataFrame:
     """Add ``<value>_before``, the fold over all earlier rows of the key. ``blocks`` go coarse to fine."""
     # Spark would infer this filter for one side of the join only, and then compute the rows once per side.
-    rows = rows.where(" and ".join(f"{name} is not null" for name in (*keys, *blocks)))
+    rows = rows.where(" and ".join(f"{name} is not null" for name in (*keys, *blocks)) or "true")
     earlier = Window.partitionBy(*keys, *blocks).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inside = rows.withColumns({f"{name}_before": fold.of_rows(name).over(earlier) for name in values})
     if not blocks:
@@ -79,11 +79,18 @@ def number_rows(rows: DataFrame, keys: Sequence[str], by: str, name: str) -> Dat
     return counted.withColumn(name, F.expr(f"{name}_before + 1")).drop(f"{name}_before")
 
 
+def totals_sorted(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    """``totals_before`` for a total order that is no id, at the price of one more shuffle and a write."""
+    blocked = _cut_by_range(rows, [*keys, *order])
+    return _fold_earlier(blocked, keys, ["_block"], order, amounts, _SUM).drop("_block")
+
+
 def number_sorted(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """``number_rows`` for a total order that is no id, at the price of one more shuffle and a write."""
-    blocked = _cut_by_range(rows, [*keys, *order]).withColumn(name, F.lit(1))
-    counted = _fold_earlier(blocked, keys, ["_block"], order, [name], _SUM)
-    return counted.withColumn(name, F.expr(f"{name}_before + 1")).drop(f"{name}_before", "_block")
+    """``number_rows`` for an order as in ``totals_sorted``. Without keys, all rows are numbered together."""
+    counted = totals_sorted(rows.withColumn(name, F.lit(1)), keys, order, [name])
+    return counted.withColumn(name, F.expr(f"{name}_before + 1")).drop(f"{name}_before")
 
 
 def with_rising_id(rows: DataFrame, order: Sequence[Column | str], name: str, above: int = 0) -> DataFrame:
