@@ -4,8 +4,9 @@ A document is toxic if any of its sentences is. Each sentence gets a logistic sc
 in it, and the document's score is one minus the chance that all are harmless. Training sees only document labels,
 but can explain them only by raising the scores of some sentences, which are then the offending ones.
 
-The weights are sparse and never negative, so harmless text adds next to nothing however long it is, and cannot
-outweigh an offence. A leak, the chance of a toxic label without any cause in the text, absorbs label noise.
+The weights are sparse and never negative, and a sentence without any of them scores 0. So harmless text adds
+nothing however long it is, and cannot outweigh an offence. A leak, the chance of a toxic label without any cause
+in the text, absorbs label noise.
 """
 
 from typing import NamedTuple
@@ -31,9 +32,11 @@ from clipshelf.llm.arrays import (
 from clipshelf.llm.frames import use_small_batches
 from clipshelf.llm.training import Adam, Model, fit_on_sample, sigmoid
 
-_STEM_BYTES = (4, 5)
-_MIN_EVIDENCE = 4.0
-_SPARSITY = 0.25
+_STEM_BYTES = (4, 5, 6, 7)
+_MIN_EVIDENCE = 5.0
+_BIAS = -6.0
+_SPARSITY = 0.15
+_DROPOUT = 0.4
 _STEPS = 300
 _IS_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
@@ -106,11 +109,16 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 
 
 def _logits(model: Model, sentence: np.ndarray, key: np.ndarray, count: int) -> np.ndarray:
-    return model["bias"] + np.bincount(sentence, model["weights"][key], count)
+    return _BIAS + np.bincount(sentence, model["weights"][key], count)
+
+
+def _hazards(logits: np.ndarray) -> np.ndarray:
+    """Minus the log of each sentence's chance to be harmless, relative to an empty one. Noisy-or adds these up."""
+    return np.logaddexp(0, logits) - np.logaddexp(0, _BIAS)
 
 
 def _fit(texts: pa.Array, toxic: np.ndarray) -> Model:
-    """Maximise the likelihood of the labels. A hazard is minus the log of a chance to be harmless, so hazards add."""
+    """Maximise the likelihood of the document labels, less a price on the weights."""
     keys = _telling_features(texts, toxic)
     occurrences, lengths = [], []
     for some in slices(texts):
@@ -121,22 +129,21 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     sentence, key = (np.concatenate(part) for part in zip(*occurrences))
     lengths = np.concatenate(lengths)
 
-    # Sentences without a telling feature all score alike, and only need to be counted.
     marked, sentence = np.unique(sentence, return_inverse=True)
     document = owners(bounds_of(lengths))[marked]
-    plain = lengths - np.bincount(document, minlength=len(toxic))
 
-    model = {"weights": np.full(len(keys), 1.0), "bias": np.array([-8.0]), "leak": np.array([-5.0])}
-    optimiser = Adam(model)
+    model = {"weights": np.full(len(keys), 1.0), "leak": np.array([-5.0])}
+    optimiser, random = Adam(model), np.random.default_rng(0)
+    in_clean = ~toxic[document[sentence]]
     for step in range(_STEPS):
-        logits = _logits(model, sentence, key, len(marked))
-        hazard = np.logaddexp(0, model["leak"]) + plain * np.logaddexp(0, model["bias"])
-        hazard += np.bincount(document, np.logaddexp(0, logits), len(toxic))
+        # Hiding some words of toxic documents makes each offence earn its weight, not only the commonest ones.
+        shown = in_clean | (random.random(len(key)) >= _DROPOUT)
+        logits = _logits(model, sentence[shown], key[shown], len(marked))
+        hazard = np.logaddexp(0, model["leak"]) + np.bincount(document, _hazards(logits), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_logit = by_hazard[document] * sigmoid(logits)
         gradients = {
-            "weights": np.bincount(key, by_logit[sentence], len(keys)) + _SPARSITY,
-            "bias": by_logit.sum() + (by_hazard * plain).sum() * sigmoid(model["bias"]),
+            "weights": np.bincount(key[shown], by_logit[sentence[shown]], len(keys)) + _SPARSITY,
             "leak": by_hazard.sum() * sigmoid(model["leak"]),
         }
         optimiser.step(gradients, 0.3 * (1 - step / _STEPS))
@@ -148,9 +155,9 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> Model:
 def _score(model: Model, texts: pa.Array, threshold: float) -> pa.Array:
     sentences = _sentences(texts)
     document = owners(sentences.bounds)
-    logits = _logits(model, *_occurrences(sentences, model["keys"]), len(document))
-    hazard = np.logaddexp(0, model["leak"]) + np.bincount(document, np.logaddexp(0, logits), len(texts))
-    scores, sentence_scores = -np.expm1(-hazard), sigmoid(logits)
+    hazards = _hazards(_logits(model, *_occurrences(sentences, model["keys"]), len(document)))
+    scores = -np.expm1(-np.logaddexp(0, model["leak"]) - np.bincount(document, hazards, len(texts)))
+    sentence_scores = -np.expm1(-hazards)
 
     worst = np.zeros(len(texts))
     np.maximum.at(worst, document, sentence_scores)
