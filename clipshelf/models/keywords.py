@@ -12,15 +12,13 @@ from clipshelf.operators.joins import lookup
 from clipshelf.operators.picks import first_per_key
 from clipshelf.sources.workspace import Workspace
 
-# A word says nothing about a keyword that has a smaller share of its titles; it casts 20 votes at most.
-_MIN_SHARE = 0.05
-
 # Imagined titles under no keyword, which keep a word seen once from looking certain.
 _PRIOR_TITLES = 2
 
 
-def _with_words(products: DataFrame) -> DataFrame:
-    return products.withColumn("word", F.explode(F.array_distinct(title_words("title"))))
+def _with_wording(products: DataFrame) -> DataFrame:
+    """Add the distinct ``words`` of each title, in an order that is the same for titles with the same words."""
+    return products.withColumn("words", F.sort_array(F.array_distinct(title_words("title"))))
 
 
 def learn_votes(labelled: DataFrame) -> DataFrame:
@@ -29,25 +27,28 @@ def learn_votes(labelled: DataFrame) -> DataFrame:
     A weight is the square of the keyword's share, which favours words that belong to one keyword. It
     is a whole number so that sums, and with them ties, do not depend on the order of adding.
     """
-    counts = _with_words(labelled).groupBy("word", "keyword").agg(F.count("*").alias("titles"))
+    words = _with_wording(labelled).selectExpr("explode(words) as word", "keyword")
+    counts = words.groupBy("word", "keyword").agg(F.count("*").alias("titles"))
     totals = counts.groupBy("word").agg(F.sum("titles").alias("all_titles"))
-    votes = (
-        lookup(counts, totals, ["word"])
-        .where(f"titles >= {_MIN_SHARE} * all_titles")
-        .selectExpr("word", "keyword", f"bigint(1e9 * pow(titles / (all_titles + {_PRIOR_TITLES}), 2)) as weight")
+    votes = lookup(counts, totals, ["word"]).selectExpr(
+        "word", "keyword", f"ceil(1e9 * pow(titles / (all_titles + {_PRIOR_TITLES}), 2)) as weight"
     )
     commonest = labelled.groupBy("keyword").count().orderBy(F.desc("count"), "keyword").limit(1)
     return votes.unionByName(commonest.select("keyword"), allowMissingColumns=True)
 
 
 def predict_keywords(products: DataFrame, votes: DataFrame) -> DataFrame:
-    """Add the ``predicted`` keyword: the one with the most weight, or the commonest if no word votes."""
-    cast = lookup(_with_words(products.select("product_row", "title")), votes, ["word"], "inner")
-    tallies = cast.groupBy("product_row", "keyword").agg(F.sum("weight").alias("weight"))
-    winners = first_per_key(tallies, ["product_row"], [-F.col("weight"), "keyword"])
+    """Add the ``predicted`` keyword: the one with the most weight, or the commonest if no word votes.
+
+    Every vote counts. Many catalogs hold the same titles, so each set of words is scored only once.
+    """
+    worded = _with_wording(products).withColumn("wording", F.unhex(F.md5(F.array_join("words", " "))))
+    words = worded.select("wording", "words").distinct().selectExpr("wording", "explode(words) as word")
+    tallies = lookup(words, votes, ["word"], "inner").groupBy("wording", "keyword").agg(F.sum("weight").alias("weight"))
+    winners = first_per_key(tallies, ["wording"], [-F.col("weight"), "keyword"])
     commonest = votes.where("word is null").select("keyword").scalar()
-    predicted = products.join(winners.selectExpr("product_row", "keyword as predicted"), "product_row", "left")
-    return predicted.withColumn("predicted", F.coalesce("predicted", commonest))
+    predicted = lookup(worded, winners.selectExpr("wording", "keyword as predicted"), ["wording"])
+    return predicted.select(*products.columns, F.coalesce("predicted", commonest).alias("predicted"))
 
 
 def keyword_classifier(spark: SparkSession, inputs: str, store: str | None = None) -> DataFrame:

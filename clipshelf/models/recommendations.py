@@ -1,8 +1,9 @@
 """Shops that an account lacks and that accounts like it have.
 
-A nearest-neighbour model. Accounts are never compared all with all: each shop has a small random panel
-of the accounts that hold it, and an account meets the panels of its own shops. Rare shops, which say
-most about taste, have all their holders on the panel. The work is a fixed multiple of the holdings.
+Shops that the same accounts hold are clustered into topics by label propagation over all holdings. A shop's score
+for an account is its number of holders times the account's liking for its topic. So every account ranks the shops
+of a topic alike, its best ones are found exactly at the top of the topics' charts, and neither accounts nor shops
+are ever compared all with all. The work is a fixed multiple of the holdings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,17 @@ from pyspark.sql import functions as F
 from clipshelf.functions.chance import random_key
 from clipshelf.operators.expand import repeat_rows
 from clipshelf.operators.joins import lookup
-from clipshelf.operators.lineage import written
+from clipshelf.operators.lineage import release, written
 from clipshelf.operators.ordered import number_rows, number_sorted
 from clipshelf.operators.picks import top_per_key
 from clipshelf.plans.videos import SHOP_KEY
 from clipshelf.sources.workspace import Workspace
 
-_PANEL_SIZE = 8
-_NEIGHBOURS = 20
+_ROUNDS = 6
 
-# An account with this many times more shops holds a bit of everything and tells nothing about taste.
-_MAX_SIZE_RATIO = 20
+# Imagined holdings, which keep a nearly empty topic and a small account from looking distinctive.
+_TOPIC_PRIOR = 10
+_LIKING_PRIOR = 3
 
 
 def holdings(products: DataFrame) -> DataFrame:
@@ -30,56 +31,66 @@ def holdings(products: DataFrame) -> DataFrame:
     return number_rows(shops, ["account"], "first_row", "place").selectExpr(*SHOP_KEY, "place % 5 = 0 as held_out")
 
 
-def _neighbours(held: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
-    """Each account's most similar accounts as ``peer``, with the squared cosine of their shops as ``score``."""
-    panels = (
-        top_per_key(held, ["shop_id"], [random_key(seed, "panels", *SHOP_KEY), "account"], _PANEL_SIZE, "seat")
-        .groupBy("shop_id")
-        .agg(F.collect_list("account").alias("panel"))
-    )
-    meetings = (
-        lookup(held, panels, ["shop_id"])
-        .selectExpr("account", "explode(panel) as peer")
-        .where("account != peer")
-        .groupBy("account", "peer")
-        .agg(F.count("*").alias("shared"))
+def _tastes(held: DataFrame, shops: DataFrame, topics: int) -> DataFrame:
+    """Each account's number of ``shops``, and in ``counts`` how many of them each topic has."""
+    counts = ", ".join(f"count_if(topic = {topic})" for topic in range(topics))
+    by_account = lookup(held, shops, ["shop_id"]).groupBy("account")
+    return by_account.agg(F.count("*").alias("shops"), F.expr(f"array({counts}) as counts"))
+
+
+def _topic_sizes(shops: DataFrame, topics: int) -> list[int]:
+    sizes = dict(shops.groupBy("topic").agg(F.sum("holders")).collect())
+    return [sizes.get(topic, 0) for topic in range(topics)]
+
+
+def _regrouped(held: DataFrame, shops: DataFrame, topics: int) -> DataFrame:
+    """Move each shop to the topic that, for its size, has the largest share of its holders' other shops.
+
+    Shares are whole numbers, so that sums and ties do not depend on the order of adding.
+    """
+    shares = ", ".join(f"sum(bigint(1e9 * (counts[{topic}] - int(topic = {topic})) / shops))" for topic in range(topics))
+    pulls = ", ".join(
+        f"shares[{topic}] / ({size + _TOPIC_PRIOR} - if(topic = {topic}, holders, 0))"
+        for topic, size in enumerate(_topic_sizes(shops, topics))
     )
-    similar = (
-        lookup(lookup(meetings, sizes, ["account"]), sizes.toDF("peer", "peer_shops"), ["peer"])
-        .where(f"peer_shops <= {_MAX_SIZE_RATIO} * shops")
-        .selectExpr("account", "peer", "cast(shared / shops * shared / peer_shops as decimal(13, 12)) as score")
+    return (
+        lookup(lookup(held, shops, ["shop_id"]), _tastes(held, shops, topics), ["account"])
+        .groupBy("shop_id", "holders", "topic")
+        .agg(F.expr(f"array({shares}) as shares"))
+        .selectExpr("shop_id", "holders", f"array({pulls}) as pulls")
+        .selectExpr("shop_id", "holders", "int(array_position(pulls, array_max(pulls))) - 1 as topic")
     )
-    return top_per_key(similar, ["account"], [F.desc("score"), "peer"], _NEIGHBOURS, "place").drop("place")
 
 
-def _popular_shops(held: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """For each account, enough of the most held shops that ``count`` are left without its own, if there are."""
-    popularity = held.groupBy("shop_id").agg(F.count("*").alias("holders"))
-    ranked = number_sorted(popularity.withColumn("chart", F.lit(0)), ["chart"], [F.desc("holders"), "shop_id"], "place")
-    places = repeat_rows(sizes.selectExpr("account", f"shops + {count} as depth"), "depth", "step")
-    popular = lookup(places.selectExpr("account", "step + 1 as place"), ranked, ["place"])
-    return popular.select(*SHOP_KEY, "holders")
+def shop_topics(held: DataFrame, topics: int, seed: int = 0) -> DataFrame:
+    """Each shop with its number of ``holders`` and its ``topic`` from 0."""
+    shops = held.groupBy("shop_id").agg(F.count("*").alias("holders"))
+    shops = written(shops.withColumn("topic", F.pmod(random_key(seed, "topics", "shop_id"), F.lit(topics)).cast("int")))
+    for _ in range(_ROUNDS):
+        before, shops = shops, written(_regrouped(held, shops, topics))
+        release(before)
+    return shops
 
 
-def suggest_shops(held: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
-    """The ``count`` best shops that each account does not hold, by the summed scores of its neighbours.
+def suggest_shops(held: DataFrame, count: int = 10, seed: int = 0, topics: int = 24) -> DataFrame:
+    """The ``count`` best of all shops that each account does not hold. Ties go to the lowest shop id.
 
-    Ties, and places that the neighbours cannot fill, go to the shops that most accounts hold.
+    An account's liking for a topic is how many of its shops lie there, over how many would by chance.
     """
-    sizes = written(held.groupBy("account").agg(F.count("*").alias("shops")))
-    votes = _neighbours(held, sizes, seed).join(held.withColumnRenamed("account", "peer"), "peer")
-    candidates = (
-        votes.unionByName(_popular_shops(held, sizes, count), allowMissingColumns=True)
-        .unionByName(held.withColumn("is_held", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*SHOP_KEY)
-        .agg(
-            F.expr("double(zeroifnull(sum(score))) as score"),
-            F.max("holders").alias("holders"),
-            F.max("is_held").alias("is_held"),
-        )
-        .where("is_held is null and shop_id is not null")
+    shops = shop_topics(held, topics, seed)
+    sizes = _topic_sizes(shops, topics)
+    by_chance = F.col("shops") * F.lit([size / max(sum(sizes), 1) for size in sizes])[F.col("topic")]
+    likings = (
+        _tastes(held, shops, topics)
+        .selectExpr("account", "shops", "posexplode(counts) as (topic, own)")
+        .withColumn("liking", (F.col("own") + _LIKING_PRIOR) / (by_chance + _LIKING_PRIOR))
     )
-    best = top_per_key(candidates, ["account"], [F.desc("score"), F.desc("holders"), "shop_id"], count, "suggestion_no")
+    # This far down a topic's chart there are ``count`` shops left without the account's own, if the topic has them.
+    places = repeat_rows(likings.withColumn("depth", F.col("own") + count), "depth", "step")
+    charts = number_sorted(shops, ["topic"], [F.desc("holders"), "shop_id"], "place")
+    charted = lookup(places.withColumn("place", F.col("step") + 1), charts, ["topic", "place"], "inner")
+    candidates = charted.join(held, list(SHOP_KEY), "anti").withColumn("score", F.expr("liking * holders"))
+    best = top_per_key(candidates, ["account"], [F.desc("score"), "shop_id"], count, "suggestion_no")
     return best.select("account", "suggestion_no", "shop_id", "score")
 
 

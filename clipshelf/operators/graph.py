@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clipshelf.operators.joins import lookup
-from clipshelf.operators.lineage import cached, written
+from clipshelf.operators.lineage import cached, release, written
 
 _EDGES_PER_SHARD = 10_000
 _LEVELS_PER_REWRITE = 4
@@ -48,9 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = written(edges.distinct())
     down, moving = edges.where("source != target"), True
     while moving:
-        step = Observation()
+        step, before = Observation(), down
         down = written(_small_star(_large_star(down)).observe(step, F.count_if("moved").alias("moved")).drop("moved"))
         moving = step.get["moved"] > 0
+        release(before)
 
     nodes = edges.selectExpr("explode(array(source, target)) as node").selectExpr("node", "node as component")
     members = nodes.union(down).groupBy("node").agg(F.min("component").alias("component"))
@@ -88,12 +89,13 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             )
             flows = sharded.join(shares, ["node", "shard"]).selectExpr("target", "inflow", "0L", "0L")
             score = (1 - damping) / size + damping * (F.col("inflow") + stranded / size)
-            scores = written(
+            before, scores = scores, written(
                 idle.union(flows)
                 .groupBy("node")
                 .agg(*(F.expr(f"sum({name}) as {name}") for name in ("inflow", "in_links", "out_links")))
                 .select("node", score.alias("score"), "in_links", "out_links")
             )
+            release(before)
     return scores.select("node", "score", "in_links", "out_links")
 
 

@@ -4,9 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folder that ``written`` made for each of its results.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -40,7 +44,18 @@ def written(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    reread = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _OWN_FOLDERS[reread] = folder
+    return reread
+
+
+def release(*spent: DataFrame) -> None:
+    """Remove the folders behind results of ``written`` that nothing will read again. Other rows are left alone."""
+    for rows in spent:
+        if folder := _OWN_FOLDERS.pop(rows, None):
+            spark = rows.sparkSession
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from clipshelf import build_session
 from clipshelf.schemas import INPUTS
-from tests.helpers import write_inputs
+from tests.helpers import tuples, write_inputs
 from tests.odd_tables import odd_rows
 
 # Each example is a Spark job, so properties take few examples with many values, and do not shrink them.
@@ -51,14 +51,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, value)
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_inputs() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_inputs() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -80,3 +86,14 @@ def inputs(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def store(tmp_path: Path) -> str:
     return str(tmp_path / "store")
+
+
+@pytest.fixture
+def report(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Run an entry point on some tables, the others being empty; gives the named columns, or all, in order."""
+
+    def run(entry_point: Callable, columns: str = "", **tables: list) -> list[tuple]:
+        inputs = write_inputs(tmp_path, **dict.fromkeys(INPUTS, ()) | tables)
+        return tuples(entry_point(spark, inputs), *columns.split())
+
+    return run

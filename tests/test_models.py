@@ -128,15 +128,28 @@ def test_suggestions_hit_more_held_out_shops_than_popularity(spark, large_inputs
     assert quality(spark, large_inputs, store, "shop_recommendations")["hits"] == hits
 
 
-def test_accounts_without_neighbours_get_all_other_shops_by_popularity(spark):
-    held = frame(spark, "account string, shop_id bigint", [("", 1), ("a", 3), ("a", 2), ("b", 3)])
-    assert tuples(recommendations.suggest_shops(held), "account", "suggestion_no", "shop_id") == [
-        ("", 1, 3),
-        ("", 2, 2),
-        ("a", 1, 1),
-        ("b", 1, 2),
-        ("b", 2, 1),
-    ]
+def test_suggestions_are_the_best_of_all_shops_that_an_account_lacks(spark):
+    random = np.random.default_rng(0)
+    pairs = {(str(account), int(shop)) for account in range(40) for shop in random.zipf(1.3, 1 + account) % 60}
+    pairs |= {("", shop) for _, shop in pairs if shop > 2}
+    held = frame(spark, "account string, shop_id bigint", pairs)
+    shops = {shop: (holders, topic) for shop, holders, topic in tuples(recommendations.shop_topics(held, 4))}
+    suggested = tuples(recommendations.suggest_shops(held, topics=4), "account", "suggestion_no", "shop_id")
+
+    in_all = Counter(shops[shop][1] for _, shop in pairs)
+    for account in {account for account, _ in pairs}:
+        own = Counter(shops[shop][1] for holder, shop in pairs if holder == account)
+        liking = {topic: (own[topic] + 3) / (own.total() * (count / len(pairs)) + 3) for topic, count in in_all.items()}
+        lacking = [shop for shop in shops if (account, shop) not in pairs]
+        best = sorted(lacking, key=lambda shop: (-liking[shops[shop][1]] * shops[shop][0], shop))[:10]
+        assert [shop for holder, _, shop in suggested if holder == account] == best
+
+
+def test_a_word_votes_however_many_keywords_it_appears_under(report):
+    products = [product(row, title="Mug", keyword=f"k{row:02}", product_id=1) for row in range(40)]
+    products += [product(row, title="Cup", keyword="commonest", product_id=1) for row in range(40, 45)]
+    predicted = report(models.keyword_classifier, "predicted", products=products)
+    assert predicted == [("commonest",)] * 5 + [("k00",)] * 40
 
 
 @pytest.mark.parametrize("name", models.__all__)
