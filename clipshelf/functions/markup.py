@@ -1,7 +1,7 @@
 """Just enough HTML to find the links inside one ``div`` of a saved page."""
 
 import json
-from html.entities import html5, name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,12 +20,14 @@ _MARKUP = (
     f"|/?[a-z]{_ATTRIBUTES})"
 )
 
-# The character names of HTML 4, and the newer names of ASCII characters, such as &sol; and &apos;.
-_NAMED_CHARACTERS = {
-    f"&{name}": text
-    for name, text in html5.items()
-    if name.endswith(";") and (name[:-1] in name2codepoint or text.isascii())
-}
+# Within an attribute, a name without its semicolon counts only where no letter, digit or = follows.
+_ENTITY_PIECES = r"(?i)&#(?:[0-9]++|x[0-9a-f]++);?+|&[a-z0-9]*+[;=]?+|[^&]++"
+
+# All character names of HTML. Spark searches a map from its start, and the common names are short.
+_NAMED_CHARACTERS = {f"&{name}": html5[name] for name in sorted(html5, key=len)}
+
+# HTML reads the numbers 128 to 159 as Windows-1252 where that has a character for them.
+_LEGACY_CHARACTERS = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 
 
 def div_and_anchor_tags(html: Column | str) -> Column:
@@ -61,21 +63,34 @@ def tags_inside_div(tags: Column, position: Column) -> Column:
 
 
 def _numbered_character(entity: Column) -> Column:
-    decimal = F.regexp_substr(entity, F.lit("(?<=^&#)[0-9]{1,12}(?=;)"))
-    hexadecimal = F.regexp_substr(entity, F.lit("(?i)(?<=^&#x)[0-9a-f]{1,12}(?=;)"))
-    code = F.coalesce(decimal, F.conv(hexadecimal, 16, 10)).cast("bigint")
-    is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-    return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    """The character of ``&#38;`` or ``&#x26;``, or U+FFFD for a number that names none."""
+    decimal = F.regexp_extract(entity, r"^&#0*([0-9]{1,7});?$", 1).try_cast("int")
+    hexadecimal = F.conv(F.regexp_extract(entity, r"(?i)^&#x0*([0-9a-f]{1,6});?$", 1), 16, 10).try_cast("int")
+
+    def character(code: Column) -> Column:
+        is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        return (
+            F.when(code.between(128, 159), F.substr(F.lit(_LEGACY_CHARACTERS), code - 127, F.lit(1)))
+            .when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+            .otherwise("\ufffd")
+        )
+
+    return F.transform(F.array(F.coalesce(decimal, hexadecimal)), character)[0]
 
 
 def _decode_entities(text: Column) -> Column:
-    """Replace ``&amp;``, ``&#38;``, ``&#x26;`` and their like once; unknown entities stay."""
+    """Replace the character references in an attribute's value once, as a browser would; unknown names stay."""
     named = F.from_json(F.lit(json.dumps(_NAMED_CHARACTERS)), "map<string, string>")
-    pieces = F.regexp_extract_all(text, F.lit(r"&#?\w+;|&|[^&]+"), 0)
-    decoded = F.transform(
-        pieces, lambda piece: F.coalesce(F.try_element_at(named, piece), _numbered_character(piece), piece)
-    )
-    return F.when(text.contains("&"), F.array_join(decoded, "")).otherwise(text)
+
+    def decoded(piece: Column) -> Column:
+        return (
+            F.when(piece.startswith("&#"), _numbered_character(piece))
+            .when(piece.startswith("&"), F.coalesce(F.try_element_at(named, piece), piece))
+            .otherwise(piece)
+        )
+
+    pieces = F.regexp_extract_all(text, F.lit(_ENTITY_PIECES), 0)
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decoded), "")).otherwise(text)
 
 
 def hrefs(tags: Column) -> Column:

@@ -13,15 +13,22 @@ def _response_type(element_type: str) -> str:
     return f"struct<data struct<list array<{element_type}>>>"
 
 
-def _is_json(body: Column | str) -> Column:
-    """Whether a text is exactly one valid JSON value.
+def _between_markers(body: Column | str) -> Column:
+    """A JSON array that has three elements, with a marker first and last, exactly if the body is one valid value.
 
-    Spark stops reading after the first value and forgives what follows. So the text is skimmed as the
-    member of an object and as the content of an array, which only a single value can both be, and the
-    marker behind them must be reached.
+    Spark stops reading after the first value and forgives what follows, hence the markers. They hold the body's
+    hash, so no body can imitate them. Spark also knows more spellings of infinity than are allowed; these are
+    spoilt here, which inside a string changes nothing that is looked at.
     """
-    wrapped = F.concat(F.lit('{"member":'), body, F.lit(',"elements":['), body, F.lit('],"marker":1}'))
-    return F.from_json(wrapped, "marker int", _DIALECT)["marker"].isNotNull()
+    marker = F.concat(F.lit('{"marker":'), F.xxhash64(body).cast("string"), F.lit("}"))
+    strict = F.replace(F.replace(body, F.lit("INF"), F.lit("inf")), F.lit("+Inf"), F.lit("+inf"))
+    return F.concat(F.lit("["), marker, F.lit(","), strict, F.lit(","), marker, F.lit("]"))
+
+
+def _is_json(body: Column | str) -> Column:
+    """Whether a text is exactly one valid JSON value, of any shape."""
+    elements = F.from_json(_between_markers(body), "array<string>", _DIALECT)
+    return F.get(elements, 2).contains(F.xxhash64(body).cast("string"))
 
 
 def offer_list(body: Column | str, fields: str = OFFER) -> Column:
@@ -44,16 +51,16 @@ def skim_body(body: Column | str) -> Column:
     nothing of its offers. The others take a closer look.
     """
     fields = "item_id bigint"
-    wrapped = F.concat(F.lit('{"elements":['), body, F.lit('],"marker":1}'))
-    schema = f"elements array<{_response_type(f'struct<{fields}>')}>, marker int, fault string"
+    wrapped = F.concat(F.lit('{"elements":'), _between_markers(body), F.lit("}"))
+    schema = f"elements array<struct<data struct<list array<struct<{fields}>>>, marker bigint>>, fault string"
 
     def verdict(is_json: bool, offers: Column) -> Column:
         return F.struct(F.lit(is_json).alias("is_json"), F.array_size(offers).alias("offers"))
 
     def judge(parsed: Column) -> Column:
-        is_clean = parsed["fault"].isNull() & parsed["marker"].isNotNull() & (F.size(parsed["elements"]) == 1)
+        first, last = (F.get(parsed["elements"], place)["marker"] == F.xxhash64(body) for place in (0, 2))
         return (
-            F.when(is_clean, verdict(True, parsed["elements"][0]["data"]["list"]))
+            F.when(parsed["fault"].isNull() & first & last, verdict(True, parsed["elements"][1]["data"]["list"]))
             .when(_is_json(body), verdict(True, offer_list(body, fields)))
             .otherwise(verdict(False, F.lit(None).cast("array<int>")))
         )

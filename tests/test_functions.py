@@ -142,6 +142,9 @@ def test_bodies_are_judged_as_a_json_parser_would(spark):
     bodies += [None, "null", "3", '"text"', f"[{good}]", good.replace('"code"', "'code'"), '{"a":"\n"}', '{"a":01}']
     bodies += [f'{{"data":{data}}}' for data in ("null", "[]", '"x"', '{"list":"[]"}', '{"list":{}}', '{"list":""}')]
     bodies += [rows.body(1, "x", [], {"item_id": "text"}, {"item_id": 2**70}), rows.body({"rating": float("nan")})]
+    bodies += [good + tail for tail in ('],"x":[1', '],"elements":[1,1', ',{"marker":1}]}', ",1]")]
+    spellings = ("Infinity", "-Infinity", "+INF", "-INF", "INF", "+Infinity", "nan", "-NaN", '"+INF"', "+1")
+    bodies += [f'{{"data":{{"list":[{{"x":{number}}}]}}}}' for number in spellings] + list(spellings)
     assert dict(zip(bodies, evaluate(spark, responses.skim_body, bodies))) == {body: skim(body) for body in bodies}
 
 

@@ -99,3 +99,14 @@ def test_another_site_is_a_matter_of_settings(spark):
     sites = Sites(video_url_prefix="/watch/", results_panel_id="hits", captcha_id="robot")
     page = '<div id="hits"><a href="/watch/1"><a href="/about">'
     assert read(spark, [page, page + '<div id="robot">'], sites) == [("with_links", ["/watch/1"]), ("captcha", None)]
+
+
+def test_character_references_follow_the_rules_for_attributes(spark):
+    decoded = {
+        "&#38x&#x26&amp": "&x&&",
+        "&amp/&check;&NotEqualTilde;&#150;&#129;": "&/✓\u2242\u0338–\x81",
+        "?a&copy=1&ampx&check&nothing;&;&#;&#x": "?a&copy=1&ampx&check&nothing;&;&#;&#x",
+        "&#0;&#xD800;&#99999999999999;&#0000000000065;": "\ufffd\ufffd\ufffdA",
+    }
+    page = results_html(*(f"https://clips.example/&#64u/{text}" for text in decoded))
+    assert read(spark, [page]) == [("with_links", [f"https://clips.example/@u/{text}" for text in decoded.values()])]
