@@ -5,8 +5,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipshelf.operators.ordered import number_sorted
+
 # Up to this many rows per key, Spark applies a rank filter before the shuffle as well as after it.
-MAX_TOP_ROWS = 1000
+_SHORT_LIST = 1000
 
 
 def _one_per_key(
@@ -42,8 +44,12 @@ def last_per_key(
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``."""
-    if count > MAX_TOP_ROWS:
-        raise ValueError(f"a top list holds at most {MAX_TOP_ROWS} rows; number the rows to keep more")
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(f"{rank} <= {count}")
+    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
+
+    A list too long to be cut before the shuffle is numbered in blocks, so that no key is sorted by one task.
+    """
+    if count <= _SHORT_LIST:
+        ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        ranked = number_sorted(rows.withColumn("_key", F.struct(*keys)), ["_key"], order, rank).drop("_key")
+    return ranked.where(f"{rank} <= {count}").withColumn(rank, F.col(rank).cast("int"))

@@ -1,15 +1,15 @@
 """Groups of products that are ready to be posted together, by any catalog column."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipshelf.functions.chance import random_key
 from clipshelf.operators.joins import lookup
-from clipshelf.operators.ordered import number_sorted
-from clipshelf.operators.picks import MAX_TOP_ROWS, top_per_key
+from clipshelf.operators.picks import top_per_key
 
 _IS_OPEN = "not is_uploaded and stock > 1"
 _MIN_GROUP_SIZE = 3
+_ALL = 2**31 - 1
 
 
 def open_groups(products: DataFrame, column: str) -> DataFrame:
@@ -28,19 +28,13 @@ def open_groups(products: DataFrame, column: str) -> DataFrame:
 def choose_groups(products: DataFrame, column: str, count: int = 1, seed: int = 0) -> DataFrame:
     """The open products of ``count`` groups per account, chosen evenly and without replacement.
 
-    A count of 0 or less takes all groups. Adds ``account_groups``, the number of groups to choose
-    from, and ``pick_no``, which numbers the chosen ones by ascending ``column``.
+    A count of 0 or less takes all groups. Adds the ``group_size``; ``account_groups``, the number of groups
+    to choose from; and ``pick_no``, which numbers the chosen ones by ascending ``column``.
     """
-    groups = open_groups(products, column).select("account", column, "account_groups")
+    count = count if count > 0 else _ALL
     by_chance = [random_key(seed, "groups", "account", column), column]
-    if 0 < count <= MAX_TOP_ROWS:
-        chosen = top_per_key(groups, ["account"], by_chance, count, "pick_no")
-        chosen = chosen.withColumn("pick_no", F.row_number().over(Window.partitionBy("account").orderBy(column)))
-    else:
-        if count > 0:
-            groups = number_sorted(groups, ["account"], by_chance, "pick_no").where(f"pick_no <= {count}")
-        chosen = number_sorted(groups, ["account"], [column], "pick_no")
-    chosen = chosen.withColumn("pick_no", F.expr("int(pick_no)"))
+    drawn = top_per_key(open_groups(products, column).drop("first_row"), ["account"], by_chance, count, "pick_no")
+    chosen = top_per_key(drawn, ["account"], [column], count, "pick_no")
     return lookup(products.where(_IS_OPEN), chosen, ["account", column], "inner")
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from clipshelf.functions import text
 from clipshelf.functions.numbers import commission, digits, first_decimal, unit_price
 from clipshelf.operators.joins import lookup
-from clipshelf.operators.ordered import number_rows, totals_before
-from clipshelf.operators.picks import first_per_key
+from clipshelf.operators.ordered import number_rows
+from clipshelf.operators.picks import first_per_key, top_per_key
 from clipshelf.operators.projection import with_columns_once
 from clipshelf.schemas import ITEM_CARD, PRODUCT_DETAILS
 from clipshelf.settings import DEFAULT_OFFER_LIMIT, PRICE_SCALE, Eligibility
@@ -27,6 +27,7 @@ SIGHTING_ORDER = ("fetched_at", "offer_id")
 TERMS = ("stock", "seller_rate", "default_rate", "total_rate", "price", "est_commission")
 
 _SEARCH = ("run_id", "keyword")
+_WORD_BITS = 63
 
 
 def unnest_offers(offers: DataFrame) -> DataFrame:
@@ -147,16 +148,17 @@ def first_products(
 
 def first_eligible(parsed: DataFrame, rules: Eligibility = Eligibility(), count: int = 1) -> DataFrame:
     """The first ``count`` eligible offers of each run's keyword, with the rejects ``skipped`` to get there."""
-    judged = (
-        parsed.select("offer_id", *_SEARCH, "product_link", is_eligible(rules).eqNullSafe(True).alias("ok"))
-        .selectExpr("offer_id", *_SEARCH, "if(ok, product_link, null) as product_link", "int(ok) as kept")
-        .distinct()
-        .withColumn("skipped", F.expr("1 - kept"))
-    )
+    kept = parsed.where(is_eligible(rules)).select("offer_id", *_SEARCH, "product_link").distinct()
+    firsts = top_per_key(kept, _SEARCH, ["offer_id"], count, "place")
+    picks = firsts.groupBy(*_SEARCH).agg(F.expr("collect_list(struct(offer_id, product_link)) as picks"))
+    rejects = parsed.where(~is_eligible(rules).eqNullSafe(True)).selectExpr(*_SEARCH, "offer_id as reject")
     return (
-        totals_before(judged, _SEARCH, "offer_id", ["kept", "skipped"])
-        .where(f"kept = 1 and kept_before < {count}")
-        .selectExpr("offer_id", *_SEARCH, "product_link", "skipped_before as skipped")
+        lookup(rejects, picks, _SEARCH, "inner")
+        .unionByName(picks, allowMissingColumns=True)
+        .selectExpr(*_SEARCH, "reject", "inline(picks)")
+        .where("reject is null or reject < offer_id")
+        .groupBy(*kept.columns)
+        .agg(F.count_distinct("reject").alias("skipped"))
     )
 
 
@@ -208,42 +210,44 @@ def sweep_thresholds(
 ) -> DataFrame:
     """The distinct offers, links and shops that pass under each combination of three thresholds.
 
-    The combinations that an offer passes are bits of one number, and a link or shop passes those of
+    The combinations that an offer passes are bits of a few numbers, and a link or shop passes those of
     any of its offers. So the data is scanned and shuffled once, however many combinations there are.
     """
     grid = list(product(min_rates, min_rating_tenths, min_sales))
-    if not 0 < len(grid) <= 63:
-        raise ValueError("a sweep takes 1 to 63 combinations of thresholds")
+    if not grid:
+        raise ValueError("a sweep needs at least one value for each threshold")
     rate, tenths, sold = min(grid)
     loosest = replace(rules, min_total_rate=rate, min_rating=tenths / 10, min_sold=sold)
-    passed = " | ".join(
+    bits = [
         f"if(total_rate >= {rate} and shop_rating >= {tenths / 10}D and historical_sold >= {sold}, "
-        f"{1 << bit}L, 0L)"
-        for bit, (rate, tenths, sold) in enumerate(grid)
-    )
+        f"{1 << number % _WORD_BITS}L, 0L)"
+        for number, (rate, tenths, sold) in enumerate(grid)
+    ]
+    words = ", ".join(" | ".join(bits[start : start + _WORD_BITS]) for start in range(0, len(grid), _WORD_BITS))
     patterns = (
         parsed.where(is_eligible(loosest))
-        .withColumn("passed", F.expr(passed))
+        .selectExpr("*", f"posexplode(array({words})) as (word, passed)")
         .selectExpr(
             "stack(3, 'offers', string(offer_id), 'links', product_link, 'shops', string(shopid)) as (kind, id)",
+            "word",
             "passed",
         )
         .where("id is not null")
-        .groupBy("kind", "id")
+        .groupBy("kind", "id", "word")
         .agg(F.bit_or("passed").alias("passed"))
-        .groupBy("kind", "passed")
+        .groupBy("kind", "word", "passed")
         .agg(F.count("*").alias("ids"))
     )
     # This row counts for nothing, but gives every combination its row when no offer passes.
-    nothing = parsed.sparkSession.sql("select 'offers', 0L, 0L")
-    combinations = ", ".join(f"struct{(bit, *thresholds)}" for bit, thresholds in enumerate(grid))
+    nothing = parsed.sparkSession.sql("select 'offers', 0, 0L, 0L")
+    combinations = ", ".join(f"struct{(*divmod(number, _WORD_BITS), *row)}" for number, row in enumerate(grid))
     return (
         patterns.union(nothing)
-        .selectExpr("*", f"inline(array({combinations})) as (bit, min_rate, min_rating_tenths, min_sold)")
+        .selectExpr("*", f"inline(array({combinations})) as (in_word, bit, min_rate, min_rating_tenths, min_sold)")
         .groupBy("min_rate", "min_rating_tenths", "min_sold")
         .agg(
             *(
-                F.expr(f"sum(if(kind = '{kind}', ids * getbit(passed, bit), 0)) as {kind}")
+                F.expr(f"sum(if(kind = '{kind}' and word = in_word, ids * getbit(passed, bit), 0)) as {kind}")
                 for kind in ("offers", "links", "shops")
             )
         )

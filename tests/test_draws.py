@@ -186,7 +186,7 @@ def test_groups_are_chosen_evenly_whatever_their_size(spark):
     assert_even(Counter(zip(picked[::2], picked[1::2])), 6)
 
 
-def test_any_count_of_groups_by_any_column(spark, monkeypatch):
+def test_any_count_of_groups_by_any_column(spark):
     products = frame(spark, "products", [product(row, keyword="cab"[row % 3]) for row in range(9)])
 
     def picks(**count: int) -> list[tuple]:
@@ -194,9 +194,7 @@ def test_any_count_of_groups_by_any_column(spark, monkeypatch):
 
     assert len(picks()) == 1
     assert picks(count=0) == picks(count=5) == [(1, "a"), (2, "b"), (3, "c")]
-    as_top_list = picks(count=2)
-    monkeypatch.setattr(groups, "MAX_TOP_ROWS", 1)
-    assert picks(count=2) == as_top_list
+    assert [number for number, _ in picks(count=2)] == [1, 2]
     with pytest.raises(ValueError, match="colour"):
         groups.open_groups(products, "colour")
 

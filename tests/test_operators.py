@@ -11,7 +11,7 @@ from clipshelf.operators import lineage, ordered
 from clipshelf.operators.expand import repeat_rows
 from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.merge import merge_counts, merge_keep_first
-from clipshelf.operators.picks import MAX_TOP_ROWS, first_per_key, last_per_key, top_per_key
+from clipshelf.operators.picks import first_per_key, last_per_key, top_per_key
 from tests.helpers import at, frame, records, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -66,9 +66,11 @@ def test_picks_keep_the_nulls_of_the_chosen_row(spark):
     assert tuples(last_per_key(rows, ["key"], ["place"])) == [(None, 2, 5), (7, 2, None)]
 
 
-def test_a_top_list_too_long_to_reduce_before_the_shuffle_is_refused(spark):
-    with pytest.raises(ValueError, match="at most"):
-        top_per_key(spark.range(1), ["id"], ["id"], MAX_TOP_ROWS + 1, "rank")
+@pytest.mark.parametrize("count", [3, 1500])
+def test_a_top_list_may_be_of_any_length(spark, count):
+    rows = spark.range(4000).selectExpr("nullif(id % 2, 0) as key", "id")
+    expected = [(key, place, 4000 + (key or 0) - 2 * place) for key in (None, 1) for place in range(1, count + 1)]
+    assert tuples(top_per_key(rows, ["key"], [F.desc("id")], count, "place"), "key", "place", "id") == expected
 
 
 def test_running_totals_cross_block_borders(spark):
