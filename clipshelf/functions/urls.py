@@ -45,6 +45,11 @@ def product_tail(link: Column | str) -> Column:
     return F.nullif(tail, F.array().cast("array<string>"))
 
 
+def names_a_product(link: Column) -> Column:
+    """Whether a link ends in two segments of ASCII digits; never null."""
+    return F.array_join(product_tail(link), "/").rlike(r"^[0-9]+/[0-9]+\z").eqNullSafe(True)
+
+
 def product_ids(link: Column | str) -> Column:
     """``product_tail`` as the numbers that the marketplace's calls take; null unless both are ids."""
     numbers = F.filter(product_tail(link), lambda piece: piece.rlike(r"^[0-9]+\z"))

@@ -4,7 +4,7 @@ Each takes a session, the inputs and the store, and returns its main result. Wit
 trial run in a scratch folder. A job that was stopped at any point can simply be run again.
 """
 
-from clipshelf.jobs.collect import collect_end_to_end, collect_products, collect_videos
+from clipshelf.jobs.collect import collect_end_to_end, collect_products, collect_run_report, collect_videos
 from clipshelf.jobs.exchange import adopt_account_files, catalog_csv_round_trip, import_csv
 from clipshelf.jobs.ingest import ingest_offer_pages, offer_history, rejection_reasons
 from clipshelf.jobs.maintain import (
@@ -18,6 +18,7 @@ from clipshelf.jobs.maintain import (
 )
 from clipshelf.jobs.publish import (
     favorite_call_plan,
+    manual_favorite_calls,
     manual_publish_plan,
     media_fetch_plan,
     publish_plan,
@@ -33,12 +34,14 @@ __all__ = [
     "catalog_validation",
     "collect_end_to_end",
     "collect_products",
+    "collect_run_report",
     "collect_videos",
     "compact_table",
     "compact_video_list",
     "favorite_call_plan",
     "import_csv",
     "ingest_offer_pages",
+    "manual_favorite_calls",
     "manual_publish_plan",
     "media_fetch_plan",
     "offer_history",

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipshelf.operators.joins import flag_matches, lookup
-from clipshelf.operators.lineage import cached
-from clipshelf.operators.merge import merge_counts, merge_keep_first, without_repeats
+from clipshelf.operators.joins import lookup
+from clipshelf.operators.lineage import cached, written
+from clipshelf.operators.merge import mark_repeats, merge_counts, merge_keep_first
 from clipshelf.operators.ordered import with_rising_id
-from clipshelf.plans import catalog, offers, pages, search
+from clipshelf.plans import catalog, offers, pages, runs, search
 from clipshelf.plans.catalog import CATALOG_KEY
 from clipshelf.plans.outcomes import VIDEO_KEY
-from clipshelf.schemas import PRODUCT_DETAILS, PRODUCTS, SKIPPED_SEARCHES, VIDEOS, Table
+from clipshelf.schemas import COLLECT_START, PRODUCT_DETAILS, PRODUCTS, SKIPPED_SEARCHES, VIDEOS, Table
 from clipshelf.settings import DEFAULTS, Settings
 from clipshelf.sources.workspace import Workspace
 
@@ -25,8 +25,8 @@ def _merge_into(
 ) -> DataFrame:
     """Add the first arriving row of each unknown key to a table, and give the table with ``is_new``.
 
-    New rows get ids above all stored ones, in order of arrival. Only the table's keys are read and only
-    the new rows written, unless it holds a key twice and must be rewritten to lose the repeats.
+    New rows get ids above all stored ones, in order of arrival. Stored rows that repeat a key are
+    removed. Once the store holds the whole table, only its keys are read and only these changes written.
     """
     stored = data.table(table)
     (row_id,) = table.key
@@ -38,11 +38,11 @@ def _merge_into(
         ).first()
         new_rows = with_rising_id(merged.where("is_new"), arrival, row_id, above=last_id)
         data.save(f"{table.name}_merge_counts", merge_counts(merged, "account"))
-        if repeats or not stored.exists():
-            kept = without_repeats(before, merged, keys, row_id)
-            stored.replace(kept.unionByName(new_rows, allowMissingColumns=True))
-        elif added:
-            stored.upsert(new_rows)
+        judged = mark_repeats(before, merged, keys, row_id)
+        if not stored.has_snapshot():
+            stored.replace(judged.where("not is_repeat").unionByName(new_rows, allowMissingColumns=True))
+        elif added or repeats:
+            stored.upsert(new_rows, removed=judged.where("is_repeat").select(row_id, "account"))
     log.info("%s: added %d rows, cleaned up %d repeated keys", table.name, added, repeats)
     return stored.read().withColumn("is_new", F.col(row_id) > last_id)
 
@@ -102,13 +102,35 @@ def collect_end_to_end(
 
     Here a video is tied to the first product with its phrase that the same run kept. The catalogs are
     committed before any search page is read, so failed searches or a stop never cost a product.
-    ``product_is_new`` tells that one of these runs added the product, even if before a restart.
+    ``product_is_new`` tells that this job added the product, if need be before it was stopped and restarted.
     """
     data = Workspace(spark, inputs, store, settings)
+    start = data.table(COLLECT_START)
+    if start.read().isEmpty():
+        start.replace(data.read("products").selectExpr("zeroifnull(max(product_row)) as last_product_row"))
+    is_new = F.col("product_row") > start.read().first().last_product_row
+
     kept = _keep_products(data)
-    products = _add_products(data, kept).select(*CATALOG_KEY, "title", "est_commission", "run_id")
+    products = _add_products(data, kept).select(*CATALOG_KEY, "title", "est_commission", is_new.alias("product_is_new"))
     videos = _add_videos(data, search.phrase_owners(kept, search.RUN_PHRASE_KEY, pages.OFFER_POSITION[1:]))
+    start.replace(start.read().limit(0))
 
-    products = flag_matches(products, data.read("collect_runs"), ["run_id"], "product_is_new").drop("run_id")
     added = videos.where("is_new").select(*VIDEO_KEY, "run_id", "search_phrase", "link")
     return lookup(added, products, CATALOG_KEY, nulls_match=True)
+
+
+def collect_run_report(
+    spark: SparkSession, inputs: str, store: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Reconcile every collect run: offers received and kept, video searches owed and made, and videos found.
+
+    The phrases whose searches failed or were never made are written as ``pending_video_searches``.
+    """
+    data = Workspace(spark, inputs, store, settings)
+    logs = data.read_all("offers", "offer_pages")
+    landed = written(runs.landings(data.read("collect_runs"), *logs))
+    received = written(runs.received_offers(landed, *logs, settings.eligibility))
+    results = search.read_results(data.read("search_pages"), settings.sites)
+    searched = written(search.with_searches(runs.kept_phrases(received), results))
+    data.save("pending_video_searches", search.unanswered_searches(searched, settings.sites))
+    return runs.reconcile(landed, received, searched)

@@ -1,8 +1,11 @@
 """Handing catalogs and video lists to their account holders as CSV, and taking them back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clipshelf.operators.joins import flag_matches
 from clipshelf.operators.lineage import cached, written
+from clipshelf.operators.ordered import number_rows
 from clipshelf.schemas import PRODUCT_DETAILS, PRODUCTS, VIDEOS, Table
 from clipshelf.sources import files
 from clipshelf.sources.csv_files import read_account_files, read_csv, write_csv
@@ -31,7 +34,7 @@ def catalog_csv_round_trip(
 ) -> DataFrame:
     """Export products and videos as CSV, check that all rows read back, and return the products as read.
 
-    Files go to ``<folder>/<table>/account=<name>/``; the folder must be new, and is by default the next
+    Files go to ``<folder>/<table>/folder=<account>/``; the folder must be new, and is by default the next
     ``csv/export=<number>`` of the store.
     """
     data = Workspace(spark, inputs, store)
@@ -60,16 +63,49 @@ def import_csv(spark: SparkSession, inputs: str, store: str | None = None, *, fo
     return data.read("products")
 
 
+def _adopt(data: Workspace, table: Table, records: DataFrame) -> DataFrame:
+    """Add the sound records of the accounts that a table lacks, and give the counts of each file."""
+    stored = data.table(table)
+    (row_id,) = table.key
+    first_id = (stored.read().agg(F.max(row_id)).first()[0] or 0) + 1
+    records = written(
+        flag_matches(records, stored.read(), ["account"], "is_known")
+        .withColumn("is_adopted", F.expr("not is_known and not is_header and malformed is null"))
+    )
+    data.save(f"malformed_{table.name}", records.where("malformed is not null").select("account", "malformed"))
+    stored.upsert(records.where("is_adopted").withColumn(row_id, F.col(row_id) + first_id))
+    return records.groupBy(F.lit(table.name).alias("list_name"), "account", "file").agg(
+        F.expr("count_if(not is_header) as records"),
+        F.count_if("is_adopted").alias("adopted"),
+        F.count("malformed").alias("malformed"),
+    )
+
+
 def adopt_account_files(
-    spark: SparkSession, inputs: str, store: str | None = None, *, products: str, videos: str | None = None
+    spark: SparkSession,
+    inputs: str,
+    store: str | None = None,
+    *,
+    layout: str = "{list}_{account}.csv",
+    renames: str = "",
 ) -> DataFrame:
-    """Start a store from the CSV files that accounts have kept so far, and return the catalogs.
+    """Take over the CSV files that accounts have kept so far, here the ``inputs``; return both stored lists.
 
-    ``products`` and ``videos`` are patterns such as ``lists/products_{account}.csv``. The files replace
-    the stored tables, with their rows in order; malformed records are set aside.
+    ``layout`` says where a file lies in that folder, with ``{list}`` for products or videos. ``renames`` translates
+    header names, as in ``phrase=search_phrase,clip=video_url``. Rows keep their file's order, which
+    ``record_no`` counts. An account that a stored list has already is left as it is, so files are never adopted
+    twice. Malformed records are set aside, and ``adopted_files`` has the counts of each file.
     """
     data = Workspace(spark, inputs, store)
-    for table, pattern in ((PRODUCTS, products), (VIDEOS, videos)):
-        if pattern is not None:
-            data.table(table).replace(_sound_records(data, table, read_account_files(spark, table, pattern)))
-    return data.read("products")
+    names = dict(pair.split("=") for pair in renames.split(",") if pair)
+    counts, lists = [], []
+    for table in (PRODUCTS, VIDEOS):
+        pattern = f"{inputs}/{layout.replace('{list}', table.name)}"
+        counts.append(_adopt(data, table, read_account_files(spark, table, pattern, names)))
+        numbered = number_rows(data.read(table.name), ["account"], table.key[0], "record_no")
+        lists.append(numbered.withColumn("list_name", F.lit(table.name)))
+    data.save("adopted_files", counts[0].union(counts[1]))
+
+    shared = ["list_name", "account", "record_no", "link", "search_phrase", "is_uploaded"]
+    details = [name for name in PRODUCT_DETAILS if name not in shared]
+    return lists[0].unionByName(lists[1], allowMissingColumns=True).select(*shared, "video_url", *details)

@@ -81,10 +81,10 @@ def reset_uploaded(
     if account is None and store is not None:
         raise ValueError("name the account whose products are to be reset")
     table = Workspace(spark, inputs, store).table(PRODUCTS)
-    before = table.read()
     if account is None:
-        account = _largest_account(before)
-    flagged = before.where((F.col("account") == account) & F.expr("is_uploaded is not false"))
+        account = _largest_account(table.read())
+    own = table.read(accounts_of=spark.range(1).select(F.lit(account).cast("string").alias("account")))
+    flagged = own.where((F.col("account") == account) & F.expr("is_uploaded is not false"))
     if not flagged.isEmpty():
         table.upsert(flagged.withColumn("is_uploaded", F.lit(False)))
     after = table.read().select("product_row", *CATALOG_KEY, "is_uploaded")

@@ -3,34 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipshelf.functions.urls import album
 from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.lineage import written
-from clipshelf.operators.pruning import among_values
 from clipshelf.plans import bundles, favorites, manual, media, outcomes
 from clipshelf.plans.outcomes import VIDEO_KEY
 from clipshelf.schemas import (
     DROPPED_DRAWS,
+    MANUAL_CALLS,
     PLAN_TOTALS,
     PLANNED_POSTS,
+    PRODUCTS,
     PUBLISH_DRAWS,
     UNMATCHED_UPLOADS,
     VIDEOS,
     WORK_ORDERS,
 )
 from clipshelf.settings import DEFAULTS, Settings
-from clipshelf.sources.media_folder import list_media_folder
+from clipshelf.sources.media_folder import stat_files
 from clipshelf.sources.workspace import Workspace
 
 
 def _draw_new_runs(data: Workspace, seed: int) -> DataFrame:
     """Plan the runs that have no stored draws yet, and give all stored draws."""
-    runs, videos, products, media_files = data.read_all("publish_runs", "videos", "products", "media_files")
+    runs, media_files = data.read_all("publish_runs", "media_files")
     plans = data.table(PUBLISH_DRAWS)
     new_runs = runs.join(plans.read().where("draw_no = 1"), "publish_id", "anti")
     new_runs = new_runs.join(data.table(PLAN_TOTALS).read(), "publish_id", "anti")
-    is_publishing = among_values(new_runs, "account")
-    draws = bundles.draw_videos(new_runs, videos.where(is_publishing), seed, data.settings.posts)
-    plans.upsert(bundles.plan_posts(draws, products.where(is_publishing), media_files, seed, data.settings))
+    videos, products = (data.table(table).read(accounts_of=new_runs) for table in (VIDEOS, PRODUCTS))
+    draws = bundles.draw_videos(new_runs, videos, seed, data.settings.posts)
+    plans.upsert(bundles.plan_posts(draws, products, media_files, seed, data.settings))
     return plans.read()
 
 
@@ -75,12 +77,32 @@ def favorite_call_plan(
     seed: int = 0,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Return the products that each planned post must mark as favorites, in order, and its video's album.
+    """Return every favorite call that the planned and the hand-entered posts need, with each video's album.
 
+    A post marks its products and unmarks them afterwards. A planned one, with a ``publish_id`` and ``draw_no``,
+    names a link that its bundle repeats only once; a hand-entered one, with a ``post_id``, names them as typed.
     Runs that were not drawn yet are drawn first, just as ``publish_plan`` would.
     """
-    draws = _draw_new_runs(Workspace(spark, inputs, store, settings), seed)
-    return favorites.calls_to_make(draws.where("state = 'planned'"))
+    data = Workspace(spark, inputs, store, settings)
+    planned = _draw_new_runs(data, seed).where("state = 'planned'").withColumn("links", F.array_distinct("links"))
+    entered = manual.checked_posts(data.read("manual_posts"), settings.media).where("fault is null")
+    posts = planned.unionByName(entered, allowMissingColumns=True).withColumn("album", album("file"))
+    return favorites.calls_to_make(posts.select("publish_id", "draw_no", "post_id", *VIDEO_KEY, "album", "links"))
+
+
+def manual_favorite_calls(
+    spark: SparkSession, inputs: str, store: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write per account, and return, the calls that mark the products of each hand-entered post and unmark them.
+
+    Posts without a video or with a bad link get no calls, and are listed in ``unusable_posts``.
+    """
+    data = Workspace(spark, inputs, store, settings)
+    posts = written(manual.checked_posts(data.read("manual_posts"), settings.media))
+    data.save("unusable_posts", posts.where("fault is not null").select("post_id", "account", "fault"))
+    calls = data.table(MANUAL_CALLS)
+    calls.replace(favorites.calls_to_make(posts.where("fault is null").select("post_id", "account", "links")))
+    return calls.read()
 
 
 def publish_settle(
@@ -135,10 +157,12 @@ def media_fetch_plan(
     Files are looked up in ``media_files``, or in a real ``media_folder`` if one is given.
     """
     data = Workspace(spark, inputs, store, settings)
+    videos = data.read("videos")
     if media_folder is None:
         listing = data.read("media_files")
     else:
-        listing = list_media_folder(spark, media_folder, settings.media)
-    plan = written(media.clips_to_fetch(data.read("videos"), listing, settings.media))
+        wanted = videos.where("not is_uploaded").select(media.clip_file("video_url", settings.media).alias("path"))
+        listing = stat_files(wanted, media_folder, settings.media)
+    plan = written(media.clips_to_fetch(videos, listing, settings.media))
     data.save("downloads", plan.where("not is_held").select("media_id", "video_url", "file", "state"))
     return plan

@@ -40,11 +40,11 @@ def merge_counts(merged: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def without_repeats(stored: DataFrame, merged: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """The stored rows that a merge kept. Only the few keys that were held twice need looking up."""
+def mark_repeats(stored: DataFrame, merged: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Add ``is_repeat`` for the stored rows that a merge dropped. Only the few keys held twice need looking up."""
     repeated = merged.where("stored_rows > 1").selectExpr(*keys, f"{row_id} as _kept_id")
     judged = lookup(stored, repeated, keys, nulls_match=True)
-    return judged.where(f"_kept_id is null or {row_id} = _kept_id").drop("_kept_id")
+    return judged.withColumn("is_repeat", F.expr(f"({row_id} != _kept_id) is true")).drop("_kept_id")
 
 
 def updated_rows(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

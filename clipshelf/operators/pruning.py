@@ -3,20 +3,20 @@
 They only save work: each lets through at least the rows that a join with the batch would keep.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_LISTED_VALUES = 1000
+_HASH_BUCKETS = 1 << 17
 
 
 def among_values(batch: DataFrame, column: str) -> Column:
-    """Whether a text column has one of the batch's values, to skip folders; true if these are too many to list."""
-    values = [value for (value,) in batch.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
-    if len(values) > _MAX_LISTED_VALUES:
-        return F.lit(True)
-    return F.array_contains(F.from_json(F.lit(json.dumps(values)), "array<string>"), F.col(column))
+    """Whether a column may have one of the batch's values, to skip folders.
+
+    Values go by a hash of fixed range, so the list is bounded however many there are.
+    """
+    bucket = f"pmod(hash({column}), {_HASH_BUCKETS})"
+    buckets = [str(value) for (value,) in batch.selectExpr(bucket).distinct().collect()]
+    return F.expr(f"{bucket} in ({', '.join(buckets) or -1})")
 
 
 def within_range(batch: DataFrame, column: str, margin: int = 0) -> Column:

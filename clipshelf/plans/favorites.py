@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipshelf.functions.dates import microseconds, time_slot
-from clipshelf.functions.urls import album, product_ids
+from clipshelf.functions.urls import names_a_product, product_tail
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.ordered import as_of
-from clipshelf.operators.picks import last_per_key
+from clipshelf.operators.picks import first_per_key, last_per_key
+from clipshelf.plans.catalog import CATALOG_KEY
 from clipshelf.plans.outcomes import VIDEO_KEY, uploads
+from clipshelf.plans.videos import SHOP_KEY, with_shop
 
 # How long after an attempt's start a call for the same video is taken to belong to it.
 ATTEMPT_SPAN = timedelta(minutes=30)
@@ -22,30 +24,46 @@ _CALL_KINDS = ("marked", "unmarked", "failed")
 
 
 def calls_to_make(posts: DataFrame) -> DataFrame:
-    """One row per planned post and link in its bundle, with the ids that the call to mark it must send.
+    """One row per call that a post needs: a round that marks its ``links`` in order, and one that unmarks them.
 
-    A link that the bundle repeats is marked once, at its first place. Ids are null where a link does not
-    end in them; such a call would fail, and with it the post.
+    Adds ``call_no`` from 1, ``is_like``, the ``link``, and the ``shop_id`` and ``item_id`` to send, as text. These
+    are null where a link does not end in them; such a call would fail, and with it the post.
     """
-    calls = posts.select(
-        "publish_id",
-        "draw_no",
-        *VIDEO_KEY,
-        album("file").alias("album"),
-        F.posexplode(F.array_distinct("links")).alias("position", "link"),
-    )
-    return calls.withColumn("ids", product_ids("link")).selectExpr(
-        "publish_id",
-        "draw_no",
+    calls = posts.selectExpr("*", "size(links) as marks", "posexplode(concat(links, links)) as (position, link)")
+    ids = F.when(names_a_product(F.col("link")), product_tail("link"))
+    return calls.withColumn("ids", ids).selectExpr(
+        *posts.drop("links").columns,
         "position + 1 as call_no",
-        *VIDEO_KEY,
-        "album",
+        "position < marks as is_like",
         "link",
         "ids[0] as shop_id",
         "ids[1] as item_id",
     )
 
 
+def promotion(products: DataFrame, videos: DataFrame, attempts: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each catalog link with the uploaded posts that carried it, and the waiting videos that could.
+
+    A post carried the products that it marked. The ``state`` is posted, else waiting, else no_video.
+    """
+    posts = uploads(attempts).select("attempt_id", *VIDEO_KEY, "started_at").distinct()
+    marked = actions.where("is_like and error = 0").select("attempt_id", "link").distinct()
+    carried = lookup(marked, posts, ["attempt_id"], "inner").groupBy(*CATALOG_KEY)
+    carried = carried.agg(F.count("*").alias("posts"), F.max("started_at").alias("last_posted"))
+
+    unflagged = videos.where("not is_uploaded and video_url is not null")
+    unposted = lookup(unflagged, posts.select(*VIDEO_KEY).distinct(), VIDEO_KEY, "anti")
+    waiting = with_shop(unposted).groupBy(*SHOP_KEY).agg(F.count("*").alias("waiting_videos"))
+
+    listed = products.where("link is not null").select(*CATALOG_KEY, "product_row", "shop_id", "est_commission")
+    state = "case when posts > 0 then 'posted' when waiting_videos > 0 then 'waiting' else 'no_video' end"
+    return (
+        lookup(lookup(first_per_key(listed, CATALOG_KEY, ["product_row"]), carried, CATALOG_KEY), waiting, SHOP_KEY)
+        .fillna(0, ["posts", "waiting_videos"])
+        .withColumn("state", F.expr(state))
+    )
+
+
 def marking_outcomes(attempts: DataFrame, actions: DataFrame) -> DataFrame:
     """Each attempt with its marking calls: how many, whether all succeeded, and the links marked in order."""
     marks = (

@@ -1,10 +1,10 @@
 """Posts entered by hand."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipshelf.functions.text import or_empty
-from clipshelf.functions.urls import album, product_tail
+from clipshelf.functions.urls import album, names_a_product
 from clipshelf.operators.joins import flag_matches
 from clipshelf.plans.media import clip_file, held_files
 from clipshelf.settings import MediaLayout
@@ -12,31 +12,30 @@ from clipshelf.settings import MediaLayout
 IS_WORKABLE = "state in ('ready', 'download')"
 
 
-def _names_a_product(link: Column) -> Column:
-    return F.array_join(product_tail(link), "/").rlike(r"^[0-9]+/[0-9]+\z").eqNullSafe(True)
-
-
-def work_orders(manual_posts: DataFrame, media_files: DataFrame, layout: MediaLayout = MediaLayout()) -> DataFrame:
-    """Each post with its links, file and album, and its ``state``.
+def checked_posts(manual_posts: DataFrame, layout: MediaLayout = MediaLayout()) -> DataFrame:
+    """Each post with its ``links`` as typed, its ``file``, and the ``fault`` that makes it unusable, if any.
 
     A post has ``no_video`` when its URL names none, and ``bad_links`` when one of them does not end in a
-    shop and an item id. Otherwise it is ``ready``, or waits for a ``download``. Captions stay as typed.
+    shop and an item id.
     """
     posts = manual_posts.withColumns(
         {"links": F.split(or_empty("product_links"), ","), "file": clip_file("video_url", layout)}
     )
-    state = (
-        F.when(F.isnull("file"), "no_video")
-        .when(~F.forall("links", _names_a_product), "bad_links")
-        .when(F.col("is_held"), "ready")
-        .otherwise("download")
-    )
-    return flag_matches(posts, held_files(media_files), ["file"], "is_held").select(
+    fault = F.when(F.isnull("file"), "no_video").when(~F.forall("links", names_a_product), "bad_links")
+    return posts.withColumn("fault", fault)
+
+
+def work_orders(manual_posts: DataFrame, media_files: DataFrame, layout: MediaLayout = MediaLayout()) -> DataFrame:
+    """Each post with its links, file and album, and its ``state``.
+
+    A post without a fault is ``ready``, or waits for a ``download``. Captions stay as typed.
+    """
+    return flag_matches(checked_posts(manual_posts, layout), held_files(media_files), ["file"], "is_held").select(
         "post_id",
         "account",
         "links",
         "file",
         album("file").alias("album"),
-        state.alias("state"),
+        F.expr("coalesce(fault, if(is_held, 'ready', 'download')) as state"),
         or_empty("caption").alias("caption"),
     )

@@ -48,13 +48,19 @@ def uploaded_rows(videos: DataFrame, attempts: DataFrame) -> DataFrame:
     return first_per_key(lookup(videos, first_uploads, VIDEO_KEY, "inner"), VIDEO_KEY, ["video_row"])
 
 
-def flag_updates(uploaded: DataFrame) -> DataFrame:
+def flag_updates(uploaded: DataFrame, *, streamed: bool = False) -> DataFrame:
     """The new values of those ``uploaded_rows`` of a stored list that must be written.
 
-    Besides unset flags, these are rows credited to an attempt that turns out not to be the first.
+    Besides unset flags, these are rows credited to an attempt that turns out not to be the first. A flag
+    that is set now records whether it was ``streamed``.
     """
     return uploaded.where("is_uploaded is not true or first_attempt < attempt_id").withColumns(
-        {"is_uploaded": F.lit(True), "attempt_id": F.col("first_attempt"), "uploaded_at": F.col("first_finished_at")}
+        {
+            "flag_streamed": F.expr(f"if(is_uploaded, flag_streamed, {streamed})"),
+            "is_uploaded": F.lit(True),
+            "attempt_id": F.col("first_attempt"),
+            "uploaded_at": F.col("first_finished_at"),
+        }
     )
 
 

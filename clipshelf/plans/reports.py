@@ -8,6 +8,7 @@ from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipshelf.operators.lineage import written
 from clipshelf.plans import (
     audits,
     bundles,
@@ -22,6 +23,7 @@ from clipshelf.plans import (
     pages,
     related,
     requests,
+    runs,
     search,
     videos,
 )
@@ -210,6 +212,15 @@ def select_product_groups(
     return groups.list_members(chosen, "shop_id")
 
 
+def selected_keyword_products(
+    spark: SparkSession, inputs: str, *, seed: int = 0, **options: Unpack[Options]
+) -> DataFrame:
+    """The open products of three random keywords per account, one row each however large a group is."""
+    return selected_products(spark, inputs, column="keyword", count=3, seed=seed, **options).select(
+        "product_row", "account", "keyword", "pick_no", "group_size", "link", "title", "shop_id", "stock", "est_commission"
+    )
+
+
 def related_requests(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
     """The catalog items whose related items were never asked for, or whose latest answer failed."""
     data = Workspace(spark, inputs, **options)
@@ -243,9 +254,10 @@ def search_requests(spark: SparkSession, inputs: str, **options: Unpack[Options]
 def pending_video_searches(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
     """The video searches that each collect run still has to make, or make again, for the products it kept."""
     data = Workspace(spark, inputs, **options)
-    run_pages = catalog.pages_of_runs(*data.read_all("offer_pages", "collect_runs"))
-    kept = catalog.kept_products(catalog.offers_of_runs(run_pages), data.settings.eligibility)
-    return search.unanswered_searches(kept, _search_results(data), data.settings.sites)
+    logs = data.read_all("offers", "offer_pages")
+    landed = runs.landings(data.read("collect_runs"), *logs)
+    phrases = runs.kept_phrases(written(runs.received_offers(landed, *logs, data.settings.eligibility)))
+    return search.unanswered_searches(search.with_searches(phrases, _search_results(data)), data.settings.sites)
 
 
 def search_page_links(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
@@ -383,6 +395,12 @@ def stuck_favorites(spark: SparkSession, inputs: str, **options: Unpack[Options]
     return favorites.left_marked(data.read("favorite_actions"))
 
 
+def product_promotion(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
+    """How often each product was carried by an uploaded post, and which ones no waiting video can promote."""
+    data = Workspace(spark, inputs, **options)
+    return favorites.promotion(*data.read_all("products", "videos", "publish_attempts", "favorite_actions"))
+
+
 def commission_at_post_time(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
     """What each uploaded post's products were last known to pay when it started."""
     data = Workspace(spark, inputs, **options)

@@ -80,21 +80,23 @@ def daily_health(results: DataFrame) -> DataFrame:
     )
 
 
-def unanswered_searches(kept: DataFrame, results: DataFrame, sites: Sites = Sites()) -> DataFrame:
-    """The phrases of each run's kept products for which the run has no usable result yet.
+def with_searches(phrases: DataFrame, results: DataFrame) -> DataFrame:
+    """Add to each run's phrases their number of ``tries``, and the ``links`` of the last usable one if there is any.
 
-    ``tries`` counts the searches made so far. ``reason`` is the outcome of the last, or ``not_searched``.
+    ``reason`` is the outcome of the last try, or ``not_searched``.
     """
-    phrases = kept.groupBy(*RUN_PHRASE_KEY).agg(F.count("*").alias("products"))
     searches = results.groupBy(*RUN_PHRASE_KEY).agg(
-        F.count("*").alias("tries"), F.count("links").alias("usable"), F.max_by("outcome", "request_id").alias("reason")
+        F.count("*").alias("tries"),
+        F.expr("max_by(links, if(links is null, null, request_id)) as links"),
+        F.max_by("outcome", "request_id").alias("reason"),
     )
-    unanswered = (
-        phrases.join(searches, list(RUN_PHRASE_KEY), "left")
-        .fillna({"tries": 0, "usable": 0, "reason": "not_searched"})
-        .where("usable = 0")
-    )
-    return _with_search_url(unanswered, sites).select(*RUN_PHRASE_KEY, "search_url", "products", "tries", "reason")
+    return phrases.join(searches, list(RUN_PHRASE_KEY), "left").fillna({"tries": 0, "reason": "not_searched"})
+
+
+def unanswered_searches(searched: DataFrame, sites: Sites = Sites()) -> DataFrame:
+    """The phrases of ``with_searches`` that have no usable result yet, each with the address to search."""
+    unanswered = _with_search_url(searched.where("links is null"), sites)
+    return unanswered.select(*RUN_PHRASE_KEY, "search_url", "products", "tries", "reason")
 
 
 def phrase_owners(

@@ -1,4 +1,4 @@
-WITH phrases AS (SELECT run_id, account, search_phrase, count(*) AS products FROM kept_listings GROUP BY ALL)
+WITH phrases AS (SELECT run_id, account, search_phrase, count(*) AS products FROM run_products GROUP BY ALL)
 SELECT
     run_id, account, search_phrase,
     'https://clips.example/search/video?q=' || replace(url_encode(coalesce(array_to_string([

@@ -16,6 +16,12 @@ OFFER = f"""
         historical_sold bigint, video_info_list array<struct<default_format struct<url string>>>
     >"""
 
+# The part of the offers log that the monitoring streams need: all but the long texts.
+OFFER_FIGURES = f"""
+    offer_id bigint, account string, fetched_at timestamp, item_id bigint, seller_commission_rate string,
+    default_commission_rate string,
+    {ITEM_CARD} struct<price string, stock bigint, shop_rating double, historical_sold bigint>"""
+
 PAGE_KEY = ("run_id", "keyword_pos", "page_no")
 
 # What a catalog says about a product, besides its account and link.
@@ -71,6 +77,15 @@ INPUTS = {
         caption string""",
 }
 
+# What identifies a row of each log that is streamed.
+LOG_KEYS = {
+    "offer_pages": PAGE_KEY,
+    "offers": ("offer_id",),
+    "search_pages": ("request_id",),
+    "publish_attempts": ("attempt_id",),
+    "favorite_actions": ("action_id",),
+}
+
 # A new deployment has none of these yet, so their absence is no error.
 OPTIONAL_INPUTS = frozenset({"products", "videos", "media_files"})
 
@@ -88,22 +103,24 @@ class Table:
     account_order: tuple[str, ...] = ()
 
 
-# The stored catalog also records what put a product there (a run's raw pages or a parsed offer), how
-# often a rebuild saw it, which offer last refreshed it, and its related items.
+# The stored catalog also records what put a product there (a run's raw pages or a parsed offer, and
+# whether the stream did), how often a rebuild saw it, which offer last refreshed it, and its related items.
 PRODUCTS = Table(
     "products",
     f"""{INPUTS["products"]},
     run_id bigint, offer_id bigint, sightings bigint, source_offer_id bigint, related string,
-    related_count int""",
+    related_count int, streamed boolean""",
     key=("product_row",),
     account_order=("product_row",),
 )
 
 # The stored video list also records the run that found a video, the search too if it was streamed in,
-# and the attempt that posted it.
+# the attempt that posted it, and whether the stream of attempts set its flag.
 VIDEOS = Table(
     "videos",
-    f"""{INPUTS["videos"]}, run_id bigint, request_id bigint, attempt_id bigint, uploaded_at timestamp""",
+    f"""{INPUTS["videos"]},
+    run_id bigint, request_id bigint, streamed boolean, attempt_id bigint, uploaded_at timestamp,
+    flag_streamed boolean""",
     key=("video_row",),
     account_order=("video_row",),
 )
@@ -167,6 +184,16 @@ WORK_ORDERS = Table(
     account_order=("post_id",),
 )
 
+MANUAL_CALLS = Table(
+    "manual_favorite_calls",
+    "post_id bigint, call_no int, account string, is_like boolean, link string, shop_id string, item_id string",
+    key=("post_id",),
+    account_order=("post_id", "call_no"),
+)
+
+# While a collect job is unfinished, the highest product row that there was when it first started.
+COLLECT_START = Table("collect_start", "last_product_row bigint")
+
 UNMATCHED_UPLOADS = Table(
     "unmatched_uploads",
     "attempt_id bigint, account string, video_url string",
@@ -187,8 +214,6 @@ DAILY_REJECTIONS = Table(
     key=("account", "day"),
 )
 
-SEEN_PAGES = Table("seen_pages", "run_id bigint, keyword_pos int, page_no int, offers int", key=PAGE_KEY)
-
 SEARCH_PROGRESS = Table(
     "search_progress",
     """run_id bigint, keyword_pos int, accepted_pages bigint, accepted_offers bigint, held_pages bigint,
@@ -196,33 +221,27 @@ SEARCH_PROGRESS = Table(
     key=("run_id", "keyword_pos"),
 )
 
-# Times are microseconds since 1970: Parquet keeps no statistics of Spark's default timestamps to skip by.
-POSTING_EVENTS = Table(
-    "posting_events",
-    "kind string, event_id bigint, account string, video_url string, micros bigint, slot bigint",
-    key=("kind", "event_id"),
-)
-
 ATTEMPT_FAVORITES = Table(
     "attempt_favorites",
     "attempt_id bigint, account string, marked bigint, unmarked bigint, failed bigint",
     key=("attempt_id",),
 )
 
-PUBLISH_SLOTS = Table(
-    "publish_slots",
-    """account string, slot bigint, first_start timestamp, last_start timestamp, attempts bigint,
-    uploaded bigint""",
-    key=("account", "slot"),
-)
-
+# A session goes by the slot of time that it starts in, since a late attempt can move its exact start.
 PUBLISH_SESSIONS = Table(
     "publish_sessions",
     """account string, session_start timestamp, last_start timestamp, attempts bigint, uploaded bigint,
-    cancelled bigint""",
-    key=("account",),
+    cancelled bigint, slot bigint""",
+    key=("account", "slot"),
 )
 
+# The journals in which streams remember what they have seen.
+JOURNALS = {
+    "seen_pages": "run_id bigint, keyword_pos int, page_no int, offers int",
+    "seen_attempts": "attempt_id bigint, account string, started_at timestamp, is_uploaded boolean, slot bigint",
+    "posting_events": "kind string, event_id bigint, account string, video_url string, micros bigint, slot bigint",
+}
+
 STORED = {
     table.name: table
     for table in (
@@ -237,14 +256,12 @@ STORED = {
         DROPPED_DRAWS,
         PLAN_TOTALS,
         WORK_ORDERS,
+        MANUAL_CALLS,
         UNMATCHED_UPLOADS,
         LATEST_OFFERS,
         DAILY_REJECTIONS,
-        SEEN_PAGES,
         SEARCH_PROGRESS,
-        POSTING_EVENTS,
         ATTEMPT_FAVORITES,
-        PUBLISH_SLOTS,
         PUBLISH_SESSIONS,
     )
 }

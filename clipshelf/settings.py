@@ -80,14 +80,12 @@ class PostFormat:
 class StreamPace:
     """How the streaming jobs consume their logs.
 
-    Without an ``interval`` such as ``"1 minute"``, a stream works off what has landed and ends. Without
-    ``forget_after``, no row is ever too late, and the streams that count keep every id to recognise
-    copies. With it, such as ``"7 days"``, those streams bound their state and may drop older rows.
+    Without an ``interval`` such as ``"1 minute"``, a stream works off what has landed and ends.
+    No row is ever too late.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
-    forget_after: str | None = None
 
 
 @dataclass(frozen=True)

@@ -2,24 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from clipshelf.operators.pruning import among_values
 
-def per_account_writer(rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
-    """A writer of ``account=<name>`` folders whose rows, from the first file to the last, follow ``order``.
 
-    Even ranges keep a small account together and spread a large one over many tasks. Names are
-    URL-encoded, since not every file system takes every character.
+def with_folder(rows: DataFrame) -> DataFrame:
+    """Add the name of each account's ``folder``: short, safe on any file system, and no other account's.
+
+    A plain name in lower case stands for itself. Any other gives what is legible of it, and a digest.
     """
-    return (
-        rows.withColumn("account", F.url_encode("account"))
-        .repartitionByRange("account", *order)
-        .sortWithinPartitions("account", *order)
-        .write.partitionBy("account")
-    )
+    legible = F.left(F.regexp_replace(F.lower("account"), "[^a-z0-9]+", "-"), F.lit(24))
+    digested = F.concat(legible, F.lit("~"), F.left(F.sha2("account", 256), F.lit(32)))
+    is_plain = F.col("account").rlike(r"^[a-z0-9][a-z0-9_-]{0,63}\z")
+    return rows.withColumn("folder", F.when(is_plain, F.col("account")).otherwise(digested))
+
+
+def in_folders_of(batch: DataFrame) -> Column:
+    """A filter on ``folder`` that lets the accounts of a batch through, and few others."""
+    return among_values(with_folder(batch.select("account")), "folder")
 
 
-def restore_account(rows: DataFrame) -> DataFrame:
-    """Turn the folder names in ``account`` back into account names, the empty one included."""
-    return rows.withColumn("account", F.expr("coalesce(url_decode(account), '')"))
+def per_account_writer(rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
+    """A writer of one ``folder=<name>`` per account, whose rows follow ``order`` from the first file to the last.
+
+    Even ranges keep a small account together and spread a large one over many tasks.
+    """
+    ranges = with_folder(rows).repartitionByRange("folder", *order)
+    return ranges.sortWithinPartitions("folder", *order).write.partitionBy("folder")

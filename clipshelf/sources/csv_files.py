@@ -5,15 +5,19 @@ shop called ``NA`` keeps its name.
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clipshelf.functions.urls import percent_decode
+from clipshelf.operators.joins import lookup
+from clipshelf.operators.lineage import written
+from clipshelf.operators.picks import first_per_key
 from clipshelf.schemas import INPUTS, Table
 from clipshelf.sources import files
-from clipshelf.sources.accounts import per_account_writer, restore_account
+from clipshelf.sources.accounts import per_account_writer
 from clipshelf.sources.inputs import empty_table
 
 _DIALECT = {
@@ -46,35 +50,67 @@ def read_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     if not files.exists(spark, folder):
         return empty_table(spark, schema)
     rows = spark.read.csv(folder, schema, multiLine=True, columnNameOfCorruptRecord="malformed", **_DIALECT)
-    return restore_account(rows)
-
-
-def _typed(field: StructField) -> Column:
-    """A text column in its declared type. Data frame tools write 12 as ``12.0`` in a column with gaps."""
-    text = F.regexp_replace(field.name, r"\.0+\z", "") if field.dataType == LongType() else F.col(field.name)
-    return text.try_cast(field.dataType)
+    return rows.drop("folder").fillna({"account": ""})
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    """A text in a field's type. Data frame tools write 12 as ``12.0`` in a column with gaps."""
+    return (F.regexp_replace(text, r"\.0+\z", "") if field.dataType == LongType() else text).try_cast(field.dataType)
+
+
+def _read_records(spark: SparkSession, pattern: str) -> DataFrame:
+    """Each record of some files, headers included: its ``file``, a rising ``place``, its ``fields`` and ``text``."""
+    if next(files.matches_descending(spark, pattern), None) is None:
+        return empty_table(spark, "file string, place bigint, fields array<string>, text string")
+    position = ["_metadata.file_path as file", "monotonically_increasing_id() as place"]
+    lines = spark.read.text(pattern).where("_metadata.file_block_start = 0 and value != ''")
+    headers = first_per_key(lines.selectExpr(*position, "regexp_count(value, ',') + 1 as width"), ["file"], ["place"])
+
+    # With a column more than any header has, no sound record fits, and so Spark keeps the text of each.
+    names = [f"field_{number}" for number in range((headers.agg(F.max("width")).first()[0] or 0) + 1)]
+    schema = ", ".join(f"{name} string" for name in (*names, "text"))
+    options = _DIALECT | {"header": False, "multiLine": True, "columnNameOfCorruptRecord": "text"}
+    width = F.regexp_count(F.regexp_replace("text", '(?<![^,\r\n])(?:"[^"]*+")++', ""), F.lit(",")) + 1
+    return written(
+        spark.read.csv(pattern, schema, **options).select(
+            *map(F.expr, position),
+            F.slice(F.array(*names), 1, F.coalesce(width, F.lit(len(names)))).alias("fields"),
+            F.coalesce("text", F.to_csv(F.struct(*names))).alias("text"),
+        )
+    )
 
 
-def read_account_files(spark: SparkSession, table: Table, pattern: str) -> DataFrame:
+def read_account_files(spark: SparkSession, table: Table, pattern: str, renames: Mapping[str, str]) -> DataFrame:
     """Read one plain CSV file per account, found by a pattern such as ``lists/videos_{account}.csv``.
 
-    Such files have neither row ids nor an account column. Their other columns are taken by position,
-    whatever the header calls them, and trailing ones may be absent. Rows get ids in file order, which can
-    differ between actions, so cache the result. ``malformed`` is as for ``read_csv``.
+    Such files have neither row ids nor an account column. The account is percent-decoded from the path, and ids
+    from 0 rise in file order. Other columns are found by their names in each file's header, after ``renames``,
+    and are null where it lacks them. Each row names its ``file``; ``malformed`` is as for ``read_csv``. The headers
+    are rows too, marked ``is_header``, so that a file without records shows.
     """
-    folder, _, name = pattern.rpartition("/")
-    before, placeholder, after = name.partition("{account}")
+    before, placeholder, after = pattern.partition("{account}")
     if not placeholder:
-        raise ValueError(f"the file name in {pattern!r} must contain {{account}}")
+        raise ValueError(f"{pattern!r} must contain {{account}}")
+    records = _read_records(spark, f"{before}*{after}")
+    headers = first_per_key(records.drop("text"), ["file"], ["place"]).toDF("file", "header_place", "header")
+
+    def text_of(name: str) -> Column:
+        names = [name, *(old for old, new in renames.items() if new == name)]
+        places = F.array(*(F.array_position("header", alias) for alias in names))
+        return F.get("fields", F.array_max(places).cast("int") - 1)
+
     row_id, _, *fields = StructType.fromDDL(INPUTS[table.name])
-    texts = ", ".join(f"{field.name} string" for field in fields)
-    records = spark.read.csv(f"{folder or '.'}/{before}*{after}", texts, multiLine=True, **_DIALECT)
-
-    account = f"/{re.escape(before)}([^/]*){re.escape(after)}$"
-    misfits = F.array(*(F.isnotnull(field.name) & _typed(field).isNull() for field in fields))
-    return records.select(
-        F.monotonically_increasing_id().alias(row_id.name),
-        F.regexp_extract(percent_decode("_metadata.file_path"), account, 1).alias("account"),
-        *(_typed(field).alias(field.name) for field in fields),
-        F.when(F.array_contains(misfits, True), F.to_csv(F.struct(*records.columns))).alias("malformed"),
+    values = {field.name: _typed(text_of(field.name), field) for field in fields}
+    misfits = [text_of(name).isNotNull() & value.isNull() for name, value in values.items()]
+    is_malformed = F.array_contains(F.array(F.size("fields") != F.size("header"), *misfits), True)
+    is_header = F.col("place") == F.col("header_place")
+    around = (re.escape(part).replace(r"\*", "[^/]*") for part in (before.rpartition("/")[2], after))
+    account = F.regexp_extract(percent_decode("file"), "/" + "([^/]*)".join(around) + r"\z", 1)
+    return lookup(records, headers, ["file"]).select(
+        F.col("place").alias(row_id.name),
+        percent_decode(account).alias("account"),
+        *(value.alias(name) for name, value in values.items()),
+        "file",
+        is_header.alias("is_header"),
+        F.when(is_malformed & ~is_header, F.col("text")).alias("malformed"),
     )

@@ -1,44 +1,35 @@
-"""A real media folder as the ``media_files`` table."""
+"""A real media folder in the place of the ``media_files`` table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from os.path import abspath
+from urllib.parse import urlsplit
 
-from clipshelf.functions.urls import percent_decode
-from clipshelf.schemas import INPUTS
-from clipshelf.settings import MediaLayout
-from clipshelf.sources import files
-from clipshelf.sources.inputs import empty_table
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
 
+from clipshelf.settings import MediaLayout
 
-def _listed_files(scan: DataFrame) -> DataFrame:
-    """The URIs in a scan's file index as the column ``value``, without passing them through Python."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
+# No file system in use takes a longer file name, and some fail on being asked for one.
+_MAX_NAME_BYTES = 255
 
 
-def list_media_folder(spark: SparkSession, folder: str, layout: MediaLayout = MediaLayout()) -> DataFrame:
-    """List the folder that ``layout.root`` stands for, without opening any file.
+def stat_files(wanted: DataFrame, folder: str, layout: MediaLayout = MediaLayout()) -> DataFrame:
+    """The ``path`` and ``length`` of those wanted paths that are files in the folder that ``layout.root`` stands for.
 
-    Spark's scan passes over empty files, which are the failed downloads that matter here; they are
-    taken from its file index and have no ``modified_at``. Names that start with ``.`` or ``_`` are
-    hidden. Like any file index this one is held in memory, so for tens of millions of files supply the
-    storage system's inventory as ``media_files`` instead.
+    The executors ask for each file by name, so the folder is never listed, and empty and hidden files are seen
+    like any other. The folder is a path that all executors have mounted, or an S3, GCS or HDFS address.
     """
-    if not files.exists(spark, folder):
-        return empty_table(spark, INPUTS["media_files"])
-    below_folder = len(files.absolute_path(spark, folder).rstrip("/")) + 2
-
-    def media_path(uri: str) -> Column:
-        absolute = percent_decode(F.regexp_replace(uri, "^[^:/]+:(?://[^/]*)?", ""))
-        return F.concat(F.lit(layout.root), F.substr(absolute, F.lit(below_folder))).alias("path")
-
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    filled = scan.select(media_path("_metadata.file_path"), "length", "modificationTime")
-    return (
-        _listed_files(scan)
-        .select(media_path("value"))
-        .join(filled, "path", "left")
-        .selectExpr("path", "zeroifnull(length) as length", "modificationTime as modified_at")
-    )
+    address = folder.replace("s3a://", "s3://", 1) if urlsplit(folder).scheme else abspath(folder)
+    root = layout.root
+
+    def stat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(address)
+        for batch in batches:
+            found = system.get_file_info([f"{base}/{path.removeprefix(root)}" for path in batch["path"].to_pylist()])
+            lengths = pa.array([file.size if file.is_file else None for file in found], pa.int64())
+            yield batch.append_column("length", lengths)
+
+    is_possible = f"octet_length(substring_index(path, '/', -1)) <= {_MAX_NAME_BYTES} and not contains(path, chr(0))"
+    paths = wanted.select("path").where(is_possible).distinct()
+    return paths.mapInArrow(stat, "path string, length bigint").where("length is not null")

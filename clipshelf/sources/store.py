@@ -5,9 +5,9 @@ Every write goes to a new folder, which counts once Spark has put its ``_SUCCESS
     products/snapshot=000000002/change=000000000/   the whole table
     products/snapshot=000000002/change=000000001/   rows that replace those with the same key
 
-The table is its latest snapshot with that snapshot's changes. Nothing is overwritten or deleted;
-older ``snapshot=`` folders are history, to be removed by whoever owns the store. A table takes one
-writer at a time.
+The table is its latest snapshot with that snapshot's changes. Snapshot 0 stands for the input table that
+the store starts from, and holds only changes. Nothing is overwritten or deleted; older ``snapshot=``
+folders are history, to be removed by whoever owns the store. A table takes one writer at a time.
 """
 
 from posixpath import dirname
@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clipshelf.operators.joins import lookup
-from clipshelf.operators.lineage import cached
 from clipshelf.schemas import Table
 from clipshelf.sources import files
-from clipshelf.sources.accounts import per_account_writer, restore_account
+from clipshelf.sources.accounts import in_folders_of, per_account_writer, with_folder
 from clipshelf.sources.inputs import empty_table
 
 # Changes are folded into a new snapshot once there are several and they outweigh the old one, which
@@ -34,7 +33,7 @@ def _number(folder: str) -> int:
 
 
 class StoredTable:
-    """One table of a store. Until its first write, it reads as ``initial`` or as empty."""
+    """One table of a store. It starts as ``initial`` or as empty."""
 
     def __init__(self, spark: SparkSession, store: str, table: Table, initial: DataFrame | None = None):
         self.spark = spark
@@ -42,22 +41,27 @@ class StoredTable:
         self.location = f"{store}/{table.name}"
         self._initial = initial
 
-    def exists(self) -> bool:
-        """Whether a write has ever been completed."""
-        return bool(self._live_versions())
+    def has_snapshot(self) -> bool:
+        """Whether the store holds the whole table, and not just changes to the initial rows."""
+        return any(_number(version) == 0 for version in self._live_versions())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not show in the returned DataFrame."""
+    def read(self, accounts_of: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not show in the returned DataFrame.
+
+        With ``accounts_of``, the folders of accounts that those rows lack may be skipped.
+        """
         versions = self._live_versions()
-        if not versions:
-            if self.table.schema is None:
-                raise FileNotFoundError(f"no table has been written to {self.location}")
-            return empty_table(self.spark, self.table.schema) if self._initial is None else self._initial
-        rows = self._scan(versions)
-        if len(versions) > 1:
-            newest = self._scan(versions[1:]).groupBy(*self.table.key).agg(F.max("change").alias("newest"))
-            rows = lookup(rows, newest, self.table.key, nulls_match=True).where("change = zeroifnull(newest)")
-        return self._conform(rows.drop("change", "newest"))
+        if not versions and self.table.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.location}")
+        changes = [version for version in versions if _number(version) > 0]
+        rows = self._scan(versions[:1]) if len(changes) < len(versions) else self._starting_rows()
+        is_wanted = F.lit(True) if accounts_of is None else in_folders_of(accounts_of)
+        if changes:
+            changed = self._scan(changes).where(is_wanted)
+            newest = changed.groupBy(*self.table.key).agg(F.max("change").alias("newest"))
+            rows = lookup(rows.unionByName(changed, allowMissingColumns=True), newest, self.table.key, nulls_match=True)
+            rows = rows.where("zeroifnull(change) = zeroifnull(newest) and removed is null")
+        return self._conform(rows.where(is_wanted).drop("change"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -65,20 +69,25 @@ class StoredTable:
         snapshot = files.next_numbered(self.spark, f"{self.location}/snapshot=", _number(latest) if latest else 0)
         self._write(rows, files.next_numbered(self.spark, f"{snapshot}/change=", after=-1))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Put these rows in the place of all rows with the same key. Doing so twice changes nothing."""
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Put these rows in the place of all rows with the same key, and drop those with a key of ``removed``.
+
+        Doing so twice changes nothing.
+        """
         versions = self._live_versions()
-        if not versions:
-            self._create(rows)
+        if not versions and self._initial is None:
+            self.replace(rows)
             return
-        latest = versions[-1]
+        if removed is not None:
+            rows = rows.unionByName(removed.withColumn("removed", F.lit(True)), allowMissingColumns=True)
+        latest = versions[-1] if versions else f"{self.location}/snapshot={0:09d}/change=0"
         self._write(rows, files.next_numbered(self.spark, f"{dirname(latest)}/change=", _number(latest)))
         if len(versions) >= _TOO_MANY_CHANGES or (len(versions) >= _SEVERAL_CHANGES and self._has_doubled(versions)):
             self.compact()
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that reading is a plain scan again."""
-        if len(self._live_versions()) > 1:
+        if any(_number(version) > 0 for version in self._live_versions()):
             self.replace(self.read())
 
     def _live_versions(self) -> list[str]:
@@ -92,27 +101,21 @@ class StoredTable:
         snapshot = versions[0]
         return files.size_in_bytes(self.spark, dirname(snapshot)) >= 2 * files.size_in_bytes(self.spark, snapshot)
 
-    def _create(self, changed: DataFrame) -> None:
-        """Write the first snapshot: the initial rows, if any, with the first changes applied."""
-        if self._initial is None:
-            self.replace(changed)
-            return
-        with cached(self._conform(changed)) as changed:
-            untouched = self._initial.join(changed, list(self.table.key), "anti")
-            self.replace(untouched.unionByName(changed))
+    def _starting_rows(self) -> DataFrame:
+        rows = empty_table(self.spark, self.table.schema) if self._initial is None else self._initial
+        return with_folder(rows) if self.table.account_order else rows
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns; missing ones are null."""
-        return rows.to(StructType.fromDDL(self.table.schema)) if self.table.schema else rows
+    def _conform(self, rows: DataFrame, extra: str = "") -> DataFrame:
+        """Exactly the declared columns and any ``extra`` ones; missing ones are null."""
+        return rows.to(StructType.fromDDL(self.table.schema + extra)) if self.table.schema else rows
 
     def _scan(self, versions: list[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", dirname(versions[0]))
         if self.table.schema:
-            reader = reader.schema(f"{self.table.schema}, change int")
-        rows = reader.parquet(*versions)
-        return restore_account(rows) if self.table.account_order else rows
+            reader = reader.schema(f"{self.table.schema}, removed boolean, change int, folder string")
+        return reader.parquet(*versions)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows, order = self._conform(rows), self.table.account_order
-        writer = per_account_writer(rows, order) if order else rows.write
+        rows = self._conform(rows, ", removed boolean" if "removed" in rows.columns else "")
+        writer = per_account_writer(rows, self.table.account_order) if self.table.account_order else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clipshelf.operators.lineage import scratch_folder
-from clipshelf.schemas import INPUTS, STORED, Table
+from clipshelf.schemas import INPUTS, JOURNALS, STORED, Table
 from clipshelf.settings import DEFAULTS, Settings
 from clipshelf.sources.inputs import read_input
+from clipshelf.sources.journal import Journal
 from clipshelf.sources.store import StoredTable
 
 
@@ -22,8 +23,8 @@ class Options(TypedDict, total=False):
 class Workspace:
     """A folder of input tables, which is only read, and a store, which jobs write.
 
-    ``products`` and ``videos`` may be in both: the inputs say how they start, and the store takes over
-    with its first write. Without a ``store``, a job is a trial run that writes to a new scratch folder.
+    ``products`` and ``videos`` may be in both: the inputs say how they start, and the store holds
+    what has changed. Without a ``store``, a job is a trial run that writes to a new scratch folder.
     """
 
     def __init__(
@@ -58,6 +59,10 @@ class Workspace:
             initial = read_input(self.spark, self.inputs, table.name).to(StructType.fromDDL(table.schema))
         return StoredTable(self.spark, self.store, table, initial)
 
+    def journal(self, name: str) -> Journal:
+        """One of the streams' journals in the store."""
+        return Journal(self.spark, f"{self.store}/{name}", JOURNALS[name])
+
     def save(self, name: str, rows: DataFrame) -> StoredTable:
         """Write a report or a quarantine as the new content of the table with this name."""
         stored = self.table(Table(name, rows.schema.toNullable().toDDL()))

@@ -10,7 +10,7 @@ from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import cached
 from clipshelf.operators.ordered import with_rising_id
 from clipshelf.operators.picks import first_per_key
-from clipshelf.operators.pruning import among_values, within_range
+from clipshelf.operators.pruning import within_range
 from clipshelf.plans import offers, search
 from clipshelf.plans.catalog import CATALOG_KEY
 from clipshelf.plans.outcomes import VIDEO_KEY
@@ -25,8 +25,8 @@ from clipshelf.streaming.runner import read_log, run_stream
 class _FirstArrivals:
     """Merges batches into a table so that each key has the row with the lowest id in ``source``.
 
-    A late row corrects the one that was added earlier, which keeps its place and its flag. Rows without
-    a source id came from elsewhere and never change.
+    A late row corrects the one that was added earlier, which keeps its place and its flag. Rows that
+    are not marked ``streamed`` came from elsewhere and never change.
     """
 
     target: StoredTable
@@ -37,26 +37,27 @@ class _FirstArrivals:
     def merge(self, firsts: DataFrame) -> None:
         """Of each key's first row in a batch, write those that are new or that correct a stored one."""
         (row_id,) = self.target.table.key
-        stored = self.target.read()
         # After the first batch, Parquet's statistics rule out all but the rows added last.
-        newest = stored.where(F.col(row_id) > self.last_row_id).agg(F.max(row_id)).first()[0]
+        newest = self.target.read().where(F.col(row_id) > self.last_row_id).agg(F.max(row_id)).first()[0]
         self.last_row_id = newest or self.last_row_id
 
         with cached(firsts):
-            compared = lookup(firsts, self._held(stored, firsts), self.keys, nulls_match=True)
+            compared = lookup(firsts, self._held(firsts), self.keys, nulls_match=True)
             changes = compared.where(f"{row_id} is null or {self.source} < held_source")
             numbered = with_rising_id(changes, [self.source, *self.keys], "new_id", above=self.last_row_id)
             placed = {
                 row_id: F.coalesce(row_id, "new_id"),
                 "is_uploaded": F.expr(f"if({row_id} is null, false, is_uploaded)"),
+                "streamed": F.lit(True),
             }
             self.target.upsert(numbered.withColumns(placed))
 
-    def _held(self, stored: DataFrame, firsts: DataFrame) -> DataFrame:
+    def _held(self, firsts: DataFrame) -> DataFrame:
         """The first stored row of each arriving key: its ``held_source`` and the columns that do not arrive."""
+        stored = self.target.read(accounts_of=firsts)
         own_columns = [name for name in stored.columns if name not in firsts.columns]
-        held = lookup(stored.where(among_values(firsts, "account")), firsts, self.keys, "semi", nulls_match=True)
-        held = held.selectExpr(*self.keys, *own_columns, f"{self.source} as held_source")
+        held = lookup(stored, firsts, self.keys, "semi", nulls_match=True)
+        held = held.selectExpr(*self.keys, *own_columns, f"if(streamed, {self.source}, null) as held_source")
         return first_per_key(held, self.keys, self.target.table.key)
 
 
@@ -78,7 +79,7 @@ def stream_collect_products(
         arrivals.merge(offers.first_products(parsed, runs, settings.eligibility))
 
     run_stream(data, "collect_products", read_log(data, "offers"), absorb)
-    return catalog.read().where("offer_id is not null").select(*CATALOG_KEY, "offer_id", *PRODUCT_DETAILS)
+    return catalog.read().where("streamed").select(*CATALOG_KEY, "offer_id", *PRODUCT_DETAILS)
 
 
 def stream_collect_videos(
@@ -94,10 +95,10 @@ def stream_collect_videos(
     arrivals = _FirstArrivals(lists, VIDEO_KEY, "request_id")
 
     def absorb(batch: DataFrame) -> None:
-        owners = search.phrase_owners(data.read("products").where(among_values(batch, "account")))
+        owners = search.phrase_owners(data.table(PRODUCTS).read(accounts_of=batch))
         with cached(search.match_results(search.read_results(batch, settings.sites), owners)) as matched:
             skipped.upsert(matched.where("reason is not null"))
             arrivals.merge(first_per_key(search.found_videos(matched), VIDEO_KEY, ["request_id"]))
 
     run_stream(data, "collect_videos", read_log(data, "search_pages"), absorb)
-    return lists.read().where("request_id is not null").select(*VIDEO_KEY, "request_id", "search_phrase", "link")
+    return lists.read().where("streamed").select(*VIDEO_KEY, "request_id", "search_phrase", "link")

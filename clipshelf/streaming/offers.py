@@ -7,13 +7,16 @@ from clipshelf.functions.dates import utc_day
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import cached
 from clipshelf.operators.picks import last_per_key
-from clipshelf.operators.pruning import within_range
 from clipshelf.plans import pages
 from clipshelf.plans.offers import SIGHTING_ORDER, failed_rules, is_eligible, parse_offers
-from clipshelf.schemas import DAILY_REJECTIONS, LATEST_OFFERS, SEARCH_PROGRESS, SEEN_PAGES
+from clipshelf.schemas import DAILY_REJECTIONS, LATEST_OFFERS, OFFER_FIGURES, PAGE_KEY, SEARCH_PROGRESS
 from clipshelf.settings import DEFAULTS, Settings
+from clipshelf.sources.journal import parts_of
 from clipshelf.sources.workspace import Workspace
-from clipshelf.streaming.runner import drop_copies, read_log, run_stream
+from clipshelf.streaming.runner import read_log, run_stream
+
+# Runs that follow each other share a part of the journal. The numbers wrap, so that sparse ids make few parts.
+_PART_OF_RUN = "pmod(shiftright(run_id, 12), 16384) as part"
 
 # The column that counts each reason for rejection.
 _REASON_COLUMNS = {
@@ -33,7 +36,7 @@ def stream_latest_offers(
     The state is one row per item. A late sighting can move ``first_seen`` but never undo a newer one.
     """
     data = Workspace(spark, inputs, store, settings)
-    sightings = parse_offers(read_log(data, "offers")).where("item_id is not null")
+    sightings = parse_offers(read_log(data, "offers", OFFER_FIGURES)).where("item_id is not null")
     sightings = sightings.select("item_id", *SIGHTING_ORDER, "raw_price", "seller_rate", "stock")
     latest = last_per_key(sightings, ["item_id"], SIGHTING_ORDER, first_seen=F.min("fetched_at"))
     table = data.table(LATEST_OFFERS)
@@ -48,11 +51,11 @@ def stream_daily_rejections(
     data = Workspace(spark, inputs, store, settings)
     verdicts = {_REASON_COLUMNS[reason]: applies for reason, applies in failed_rules(settings.eligibility).items()}
     verdicts["eligible"] = is_eligible(settings.eligibility)
-    judged = parse_offers(read_log(data, "offers")).select(
+    judged = parse_offers(read_log(data, "offers", OFFER_FIGURES)).select(
         "offer_id", "account", "fetched_at", *(verdict.alias(name) for name, verdict in verdicts.items())
     )
     counts = (
-        drop_copies(judged, "offer_id", "fetched_at", settings.streams)
+        judged.dropDuplicates(["offer_id"])
         .groupBy("account", utc_day("fetched_at").alias("day"))
         .agg(F.count("*").alias("offers"), *(F.count_if(name).alias(name) for name in verdicts))
     )
@@ -66,17 +69,17 @@ def stream_page_acceptance(
 ) -> DataFrame:
     """Keep and return ``search_progress``: how far each keyword search has got while pages land out of order.
 
-    ``seen_pages`` remembers each page without its body. Only the searches that a batch touches are
-    judged again, so a late page releases those that waited behind it.
+    The journal ``seen_pages`` remembers each page without its body. Only the searches that a batch touches
+    are read and judged again, so a late page releases those that waited behind it.
     """
     data = Workspace(spark, inputs, store, settings)
-    seen, progress = data.table(SEEN_PAGES), data.table(SEARCH_PROGRESS)
+    seen, progress = data.journal("seen_pages"), data.table(SEARCH_PROGRESS)
 
     def absorb(batch: DataFrame) -> None:
-        with cached(pages.summarize_pages(batch)) as summaries:
-            seen.upsert(summaries)
+        with cached(pages.summarize_pages(batch).selectExpr(*PAGE_KEY, "offers", _PART_OF_RUN)) as summaries:
+            seen.append(summaries)
             touched = summaries.select(*pages.SEARCH_KEY).distinct()
-            known = seen.read().where(within_range(summaries, "run_id"))
+            known = seen.read(parts_of(summaries))
             progress.upsert(pages.search_progress(lookup(known, touched, pages.SEARCH_KEY, "semi")))
 
     run_stream(data, "page_acceptance", read_log(data, "offer_pages"), absorb)

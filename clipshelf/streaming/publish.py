@@ -6,27 +6,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipshelf.functions.dates import microseconds, time_slot
-from clipshelf.operators.joins import lookup
+from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.lineage import cached
-from clipshelf.operators.pruning import among_values, within_range
 from clipshelf.plans import favorites, outcomes
 from clipshelf.plans.outcomes import VIDEO_KEY
-from clipshelf.schemas import (
-    ATTEMPT_FAVORITES,
-    POSTING_EVENTS,
-    PUBLISH_SESSIONS,
-    PUBLISH_SLOTS,
-    UNMATCHED_UPLOADS,
-    VIDEOS,
-)
+from clipshelf.schemas import ATTEMPT_FAVORITES, PUBLISH_SESSIONS, UNMATCHED_UPLOADS, VIDEOS
 from clipshelf.settings import DEFAULTS, Settings
+from clipshelf.sources.journal import Journal, parts_of
+from clipshelf.sources.store import StoredTable
 from clipshelf.sources.workspace import Workspace
-from clipshelf.streaming.runner import drop_copies, read_log, run_stream
+from clipshelf.streaming.runner import read_log, run_stream
 
 # A longer pause between the starts of two attempts ends a session.
 SESSION_GAP = timedelta(minutes=30)
 
 
+def _day_of(slot: str, length: timedelta) -> str:
+    """SQL for the UTC day, counted from 1970, that a slot of time lies in."""
+    return f"floor(({slot}) / {timedelta(days=1) // length})"
+
+
+def _days_around(rows: DataFrame, length: timedelta) -> set[int]:
+    """The days of each row's ``slot`` and of the slots before and after it."""
+    ends = ", ".join(_day_of(slot, length) for slot in ("slot - 1", "slot + 1"))
+    return parts_of(rows.selectExpr(f"explode(array({ends})) as part"))
+
+
 def stream_mark_uploaded(
     spark: SparkSession, inputs: str, store: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -38,13 +43,12 @@ def stream_mark_uploaded(
     lists, unmatched = data.table(VIDEOS), data.table(UNMATCHED_UPLOADS)
 
     def absorb(batch: DataFrame) -> None:
-        videos = lists.read().where(among_values(batch, "account"))
-        with cached(outcomes.uploaded_rows(videos, batch)) as uploaded:
+        with cached(outcomes.uploaded_rows(lists.read(accounts_of=batch), batch)) as uploaded:
             unmatched.upsert(outcomes.unmatched_uploads(batch, uploaded))
-            lists.upsert(outcomes.flag_updates(uploaded))
+            lists.upsert(outcomes.flag_updates(uploaded, streamed=True))
 
     run_stream(data, "mark_uploaded", outcomes.uploads(read_log(data, "publish_attempts")), absorb)
-    return lists.read().where("attempt_id is not null").select("video_row", *VIDEO_KEY, "attempt_id", "uploaded_at")
+    return lists.read().where("flag_streamed").select("video_row", *VIDEO_KEY, "attempt_id", "uploaded_at")
 
 
 def _events_near(events: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -60,8 +64,7 @@ def _events_near(events: DataFrame, arrived: DataFrame) -> DataFrame:
         .groupBy(*place)
         .agg(F.expr("bool_or(slot <= own_slot) as is_affected"))
     )
-    recent = events.where(within_range(arrived, "micros", margin=2 * microseconds(favorites.ATTEMPT_SPAN)))
-    near = lookup(recent, nearby, place, "inner", nulls_match=True)
+    near = lookup(events, nearby, place, "inner", nulls_match=True)
     return near.where("is_affected or kind != 'attempt'").drop("is_affected")
 
 
@@ -70,38 +73,70 @@ def stream_attempt_favorites(
 ) -> DataFrame:
     """Keep and return ``attempt_favorites``: the calls made for each attempt's video in its first half hour.
 
-    Calls are matched by video and time because some lack an attempt id. Both streams are kept in
-    ``posting_events``, where a row of any lateness finds its partners; a join of the two streams would
-    have to hold all of them as state, and would pair every attempt of a video with every call.
+    Calls are matched by video and time because some lack an attempt id. Both streams are kept by day in
+    the journal ``posting_events``, where a row of any lateness finds its partners; a join of the two streams
+    would have to hold all of them as state, and would pair every attempt of a video with every call.
     """
     data = Workspace(spark, inputs, store, settings)
-    events, counts = data.table(POSTING_EVENTS), data.table(ATTEMPT_FAVORITES)
+    events, counts = data.journal("posting_events"), data.table(ATTEMPT_FAVORITES)
 
     def absorb(batch: DataFrame) -> None:
-        events.upsert(batch.distinct())
-        counts.upsert(favorites.calls_per_attempt(_events_near(events.read(), batch)))
+        events.append(batch.withColumn("part", F.expr(_day_of("slot", favorites.ATTEMPT_SPAN))))
+        recent = events.read(_days_around(batch, favorites.ATTEMPT_SPAN))
+        counts.upsert(favorites.calls_per_attempt(_events_near(recent, batch)))
 
     stream = favorites.posting_events(read_log(data, "publish_attempts"), read_log(data, "favorite_actions"))
     run_stream(data, "attempt_favorites", stream, absorb)
     return counts.read()
 
 
-def _sessions(slots: DataFrame) -> DataFrame:
-    """Chain each account's busy slots into sessions. The calendar bounds the slots in a window."""
+def _touched_slots(attempts: DataFrame, batch: DataFrame) -> DataFrame:
+    """The busy slots of the sessions that a batch has attempts in, each with the first slot of its ``session``.
+
+    Slots are as long as the gap that ends a session, so none is ever split between two. The calendar bounds the
+    slots in a window.
+    """
+    slots = attempts.groupBy("account", "slot").agg(
+        F.min("started_at").alias("first_start"),
+        F.max("started_at").alias("last_start"),
+        F.count("*").alias("attempts"),
+        F.count_if("is_uploaded").alias("uploaded"),
+    )
     in_order = Window.partitionBy("account").orderBy("slot")
     pause = F.unix_micros("first_start") - F.lag(F.unix_micros("last_start")).over(in_order)
     return (
-        slots.withColumn("follows_break", pause > microseconds(SESSION_GAP))
-        .withColumn("session", F.count_if("follows_break").over(in_order))
-        .groupBy("account", "session")
-        .agg(
-            F.min("first_start").alias("session_start"),
-            F.max("last_start").alias("last_start"),
-            F.sum("attempts").alias("attempts"),
-            F.sum("uploaded").alias("uploaded"),
-            F.expr("sum(attempts - uploaded) as cancelled"),
-        )
+        flag_matches(slots, batch, ["account", "slot"], "is_changed")
+        .withColumn("continues", pause <= microseconds(SESSION_GAP))
+        .withColumn("may_have_opened", F.col("is_changed") | F.lag("is_changed").over(in_order))
+        .withColumn("session", F.expr("max(if(continues, null, slot))").over(in_order))
+        .withColumn("is_touched", F.bool_or("is_changed").over(Window.partitionBy("account", "session")))
+        .where("is_touched")
+    )
+
+
+def _write_sessions(sessions: StoredTable, slots: DataFrame) -> None:
+    """Sum up ``_touched_slots``, and remove the sessions that have become the continuation of another."""
+    totals = slots.groupBy("account", F.col("session").alias("slot")).agg(
+        F.min("first_start").alias("session_start"),
+        F.max("last_start").alias("last_start"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("uploaded").alias("uploaded"),
+        F.expr("sum(attempts - uploaded) as cancelled"),
     )
+    sessions.upsert(totals, removed=slots.where("continues and may_have_opened").select("account", "slot"))
+
+
+def _chain_again(sessions: StoredTable, seen: Journal, batch: DataFrame) -> None:
+    """Read the days around a batch, and ever more of them while one of its sessions reaches their edge."""
+    days, stride = _days_around(batch, SESSION_GAP), 1
+    while True:
+        with cached(_touched_slots(seen.read(days), batch)) as slots:
+            unread = _days_around(slots, SESSION_GAP) - days
+            if not unread:
+                _write_sessions(sessions, slots)
+                return
+        days |= {day + step for day in unread for step in range(1 - stride, stride)}
+        stride *= 2
 
 
 def stream_publish_sessions(
@@ -109,28 +144,20 @@ def stream_publish_sessions(
 ) -> DataFrame:
     """Keep and return ``publish_sessions``: each account's bursts of attempts, with their outcomes.
 
-    The stream sums attempts up in slots as long as the gap that ends a session, so no slot is ever
-    split between sessions. The sessions of the accounts in a batch are then chained anew from
-    ``publish_slots``, which lets a late attempt join two of them.
+    Attempts are kept by day in the journal ``seen_attempts``. Only the sessions that a batch has attempts
+    in are chained anew and written, which lets a late attempt join two of them.
     """
     data = Workspace(spark, inputs, store, settings)
-    slots, sessions = data.table(PUBLISH_SLOTS), data.table(PUBLISH_SESSIONS)
-    attempts = read_log(data, "publish_attempts").select("attempt_id", "account", "started_at", "status")
-    totals = (
-        drop_copies(attempts, "attempt_id", "started_at", settings.streams)
-        .groupBy("account", time_slot("started_at", SESSION_GAP).alias("slot"))
-        .agg(
-            F.min("started_at").alias("first_start"),
-            F.max("started_at").alias("last_start"),
-            F.count("*").alias("attempts"),
-            F.expr("count_if(status = 'uploaded') as uploaded"),
-        )
+    seen, sessions = data.journal("seen_attempts"), data.table(PUBLISH_SESSIONS)
+    attempts = (
+        read_log(data, "publish_attempts")
+        .selectExpr("attempt_id", "account", "started_at", "status <=> 'uploaded' as is_uploaded")
+        .withColumn("slot", time_slot("started_at", SESSION_GAP))
     )
 
     def absorb(batch: DataFrame) -> None:
-        with cached(batch):
-            slots.upsert(batch)
-            sessions.upsert(_sessions(lookup(slots.read(), batch.select("account").distinct(), ["account"], "semi")))
+        seen.append(batch.withColumn("part", F.expr(_day_of("slot", SESSION_GAP))))
+        _chain_again(sessions, seen, batch)
 
-    run_stream(data, "publish_sessions", totals, absorb, "update")
-    return sessions.read()
+    run_stream(data, "publish_sessions", attempts, absorb)
+    return sessions.read().drop("slot")

@@ -3,11 +3,11 @@
 from collections.abc import Callable
 from math import ceil
 from typing import Literal
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 
-from clipshelf.schemas import INPUTS
-from clipshelf.settings import StreamPace
+from clipshelf.schemas import INPUTS, LOG_KEYS
 from clipshelf.sources import files
 from clipshelf.sources.inputs import input_path
 from clipshelf.sources.workspace import Workspace
@@ -15,34 +15,37 @@ from clipshelf.sources.workspace import Workspace
 _ARCHIVE_BATCHES = 3
 
 
-def _split_archive(data: Workspace, name: str) -> tuple[str, int]:
-    """Copy a log into several files in the store, once; gives their folder and how many make a batch."""
-    folder = f"{data.store}/replay/{name}"
-    if not files.exists(data.spark, f"{folder}/_SUCCESS"):
-        log = data.read(name)
-        log.write.mode("append").option("maxRecordsPerFile", ceil(log.count() / _ARCHIVE_BATCHES)).parquet(folder)
-    parts = sum(1 for _ in files.matches_descending(data.spark, f"{folder}/part-*"))
-    return folder, ceil(parts / _ARCHIVE_BATCHES)
+def _split_archive(data: Workspace, name: str, schema: str) -> tuple[str, int]:
+    """Copy the rows of a log that are new since the last start into several files in the store.
 
+    Gives their folder, and how many of them make a batch.
+    """
+    folder = f"{data.store}/replay/{name}-{crc32(''.join(schema.split()).encode()):08x}"
+
+    def count_files() -> int:
+        return sum(1 for _ in files.matches_descending(data.spark, f"{folder}/part-*"))
+
+    reader, copied = data.spark.read.schema(schema), count_files()
+    new_rows = reader.parquet(input_path(data.inputs, name))
+    if copied:
+        new_rows = new_rows.join(reader.parquet(folder), list(LOG_KEYS[name]), "anti")
+    if (count := new_rows.count()) or not copied:
+        new_rows.write.mode("append").option("maxRecordsPerFile", ceil(count / _ARCHIVE_BATCHES)).parquet(folder)
+    return folder, max(ceil((count_files() - copied) / _ARCHIVE_BATCHES), 1)
 
-def read_log(data: Workspace, name: str) -> DataFrame:
-    """A log of the inputs as a stream with its declared schema.
 
-    A folder is watched for new files. A single file is an archive to be replayed: Spark would take it
-    as one batch, so it is split first, which bounds both a batch and the work that a stop loses.
+def read_log(data: Workspace, name: str, schema: str | None = None) -> DataFrame:
+    """A log of the inputs as a stream, with its declared schema or with a part of it.
+
+    A folder is watched for new files. A single file is an archive, looked at whenever the stream starts: Spark
+    would take it as one batch, so it is split first, which bounds both a batch and the work that a stop loses.
     """
+    schema = schema or INPUTS[name]
     folder, files_per_batch = input_path(data.inputs, name), data.settings.streams.files_per_batch
     if files.is_file(data.spark, folder):
-        folder, share = _split_archive(data, name)
+        folder, share = _split_archive(data, name, schema)
         files_per_batch = min(files_per_batch, share)
-    return data.spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def drop_copies(stream: DataFrame, row_id: str, moment: str, pace: StreamPace) -> DataFrame:
-    """Let each id of a stream through once, remembering ids for as long as the pace says."""
-    if pace.forget_after is None:
-        return stream.dropDuplicates([row_id])
-    return stream.withWatermark(moment, pace.forget_after).dropDuplicatesWithinWatermark([row_id])
+    return data.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def run_stream(

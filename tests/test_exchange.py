@@ -31,6 +31,12 @@ def test_a_missing_folder_is_an_empty_table(spark, tmp_path):
     assert read_csv(spark, VIDEOS, str(tmp_path / "nowhere")).isEmpty()
 
 
+def test_any_account_name_survives_an_export(report):
+    accounts = ["", "__HIVE_DEFAULT_PARTITION__", "語" * 28]
+    products = [product(row, account=account) for row, account in enumerate(accounts)]
+    assert report(jobs.catalog_csv_round_trip, "product_row account", products=products) == list(enumerate(accounts))
+
+
 def test_an_export_that_loses_rows_fails(spark, tmp_path, monkeypatch):
     inputs = write_inputs(tmp_path, products=[product(1), product(2)])
     monkeypatch.setattr(exchange, "write_csv", lambda rows, *rest: write_csv(rows.limit(1), *rest))
@@ -42,7 +48,7 @@ def test_edits_come_back_and_damage_is_set_aside(spark, tmp_path, store):
     inputs = write_inputs(tmp_path, products=[product(1), product(2), product(3)], videos=[video(1)])
     folder = tmp_path / "export"
     jobs.catalog_csv_round_trip(spark, inputs, store, folder=str(folder))
-    (file,) = folder.glob("products/account=ann/*.csv")
+    (file,) = folder.glob("products/folder=ann/*.csv")
     header, first, second, third = file.read_text().splitlines()
     lines = [header, first.replace("Acme Store", "Edited"), second.replace("25.0", "cheap"), "9" + third, "4,short"]
     file.write_bytes("\r\n".join(lines).encode())
@@ -56,23 +62,29 @@ def test_edits_come_back_and_damage_is_set_aside(spark, tmp_path, store):
 
 
 def test_a_store_can_start_from_plain_files_per_account(spark, tmp_path, store):
-    header = ",".join("abcdefghijklmno")
-    Path(tmp_path, "products_ann.b c.csv").write_text(
-        f'{header}\nmug,,p,z-first,T,"A, ""B""\nC",5.0,1.5,25.0,10,7,3,4.5,{2**62 + 1},1\n'
-        "mug,,p,broken,T,S,many,1.5,25.0,10,7,3,4.5,1,2\n"
-        "mug,,p,a-second,T,NA,,1.5,25.0,10,7,3,4.5,1,3\n"
+    Path(tmp_path, "products_ann.b%2Fc.csv").write_text(
+        f'link,note,shop_name,stock,shop_id\nz-first,,"A, ""B""\nC",5.0,{2**62 + 1}.0\n'
+        "wrong-type,,S,many,1\ntoo,short\ntoo,long,S,1,1,1,1,1\na-second,,NA,,\n"
     )
-    Path(tmp_path, "products_bob.csv").write_text(f"{header},p\nmug,,p,only,T,S,5,1.5,25.0,10,7,3,4.5,1,4,False\n")
-    Path(tmp_path, "clips_bob.csv").write_text(f"a,b,c,d\n{clip(1)},p,only,True\n")
-
-    patterns = {"products": f"{tmp_path}/products_{{account}}.csv", "videos": f"{tmp_path}/clips_{{account}}.csv"}
-    products = jobs.adopt_account_files(spark, str(tmp_path), store, **patterns)
-    columns = ("account", "product_row", "link", "shop_name", "stock", "shop_id", "is_uploaded")
-    assert [(account, *rest) for account, _, *rest in tuples(products, *columns)] == [
-        ("ann.b c", "z-first", 'A, "B"\nC', 5, 2**62 + 1, None),
-        ("ann.b c", "a-second", "NA", None, 1, None),
-        ("bob", "only", "S", 5, 1, False),
-    ]
+    Path(tmp_path, "products_bob.csv").write_bytes(b"is_uploaded,stock,link\r\nFalse,5,only\r\n")
+    Path(tmp_path, "products_cat.csv").write_text("link,stock\n")
+    Path(tmp_path, "videos_ann.csv").touch()
+    Path(tmp_path, "videos_bob.csv").write_text(f"clip,is_uploaded\n{clip(1)},True\n")
+
     data = Workspace(spark, str(tmp_path), store)
-    assert tuples(data.read("videos"), "account", "video_url", "is_uploaded") == [("bob", clip(1), True)]
-    assert tuples(data.read("malformed_products"), "account") == [("ann.b c",)]
+    columns = ("account", "list_name", "record_no", "link", "shop_name", "stock", "shop_id", "is_uploaded", "video_url")
+    for adopted in ([2, 1, 1, 0], [0, 0, 0, 0]):
+        assert tuples(jobs.adopt_account_files(spark, str(tmp_path), store, renames="clip=video_url"), *columns) == [
+            ("ann.b/c", "products", 1, "z-first", 'A, "B"\nC', 5, 2**62 + 1, None, None),
+            ("ann.b/c", "products", 2, "a-second", "NA", None, None, None, None),
+            ("bob", "products", 1, "only", None, 5, None, False, None),
+            ("bob", "videos", 1, None, None, None, None, True, clip(1)),
+        ]
+        counts = tuples(data.read("adopted_files"), "account", "list_name", "records", "malformed", "adopted")
+        assert [row[2:] for row in counts] == list(zip([5, 1, 1, 0], [3, 0, 0, 0], adopted))
+    malformed = tuples(data.read("malformed_products"), "malformed")
+    assert malformed == [("too,long,S,1,1,1,1,1",), ("too,short",), ("wrong-type,,S,many,1",)]
+
+
+def test_a_folder_without_account_files_adds_nothing(spark, tmp_path):
+    assert jobs.adopt_account_files(spark, str(tmp_path)).isEmpty()

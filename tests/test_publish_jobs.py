@@ -3,8 +3,7 @@
 from pathlib import Path
 
 from clipshelf import Workspace, jobs
-from clipshelf.sources.media_folder import list_media_folder
-from tests.helpers import at, executed_plan, stopped_at, tuples, write_inputs
+from tests.helpers import at, records, stopped_at, tuples, write_inputs
 from tests.rows import attempt, clip, link, media_file, product, publish_run, video
 
 
@@ -40,17 +39,27 @@ def test_planning_without_any_lists_plans_nothing(spark, tmp_path, store):
     assert tuples(Workspace(spark, inputs, store).read("plan_totals")) == [(1, "ann", 0, 0, 0)]
 
 
-def test_each_link_of_a_bundle_is_marked_once_with_the_ids_it_ends_in(spark, tmp_path):
+def test_each_post_marks_its_links_in_order_and_then_unmarks_them(spark, tmp_path, store):
+    products = [product(row, est_commission=-float(row)) for row in range(1, 6)]
     inputs = write_inputs(
         tmp_path,
         publish_runs=[publish_run(1, 99)],
         videos=[video(11), video(12, shop=2), video(13, shop=3)],
-        products=[product(7), product(8, shop=2, link=link(2, 8) + "/reviews")],
+        products=[*products, product(8, shop=2, link=link(2, 8) + "/reviews")],
+        manual_posts=[(7, "ann", at(), clip(14), "/4/5", None), (8, "ann", at(), clip(15), "typo", None)],
     )
-    calls = jobs.favorite_call_plan(spark, inputs)
-    assert tuples(calls, "draw_no", "call_no", "album", "shop_id", "item_id") == [
-        (1, 1, "11", 1, 7),
-        (2, 1, "12", None, None),
+    calls = jobs.favorite_call_plan(spark, inputs, store)
+    (post,) = records(Workspace(spark, inputs, store).read("publish_draws").where("draw_no = 1"))
+    best_last = sorted(set(post["bundle"]), reverse=True)
+    assert 3 <= len(best_last) < len(post["bundle"])
+
+    rounds = [(is_like, "11", "1", str(item)) for is_like in (True, False) for item in best_last]
+    assert tuples(calls, "post_id", "draw_no", "call_no", "is_like", "album", "shop_id", "item_id") == [
+        *((None, 1, number, *call) for number, call in enumerate(rounds, 1)),
+        (None, 2, 1, True, "12", None, None),
+        (None, 2, 2, False, "12", None, None),
+        (7, None, 1, True, "14", "4", "5"),
+        (7, None, 2, False, "14", "4", "5"),
     ]
 
 
@@ -88,12 +97,15 @@ def test_a_real_folder_tells_held_empty_and_missing_files_apart(spark, tmp_path,
     (folder / "clips").mkdir(parents=True)
     (folder / "clips" / "a b+c.mp4").write_bytes(b"x" * 600_000)
     (folder / "clips" / "2.mp4").touch()
-    videos = [video(1, video_url="https://clips.example/a%20b+c"), video(2), video(3)]
+    (folder / "clips" / "_a.mp4").write_bytes(b"x")
+    names = ["a%20b+c", "2", "3", "_a", "n%00l", "x" * 300]
+    videos = [video(row, video_url=f"https://clips.example/{name}") for row, name in enumerate(names)]
     inputs = write_inputs(tmp_path, videos=videos)
 
     plan = jobs.media_fetch_plan(spark, inputs, store, media_folder=str(folder))
-    states = [("2", "empty", None), ("3", "missing", None), ("a b+c", "held", 1)]
+    states = [("2", "empty", None), ("3", "missing", None), ("_a", "held", 0), ("a b+c", "held", 1)]
+    states += [("n\0l", "missing", None), ("x" * 300, "missing", None)]
     assert tuples(plan, "media_id", "state", "size_mb") == states
-    assert tuples(Workspace(spark, inputs, store).read("downloads"), "video_url") == [(clip(2),), (clip(3),)]
-    assert "content" not in executed_plan(list_media_folder(spark, str(folder)))
-    assert list_media_folder(spark, str(tmp_path / "nowhere")).isEmpty()
+    downloads = tuples(Workspace(spark, inputs, store).read("downloads"), "media_id")
+    assert downloads == [(name,) for name, state, _ in states if state != "held"]
+    assert jobs.media_fetch_plan(spark, inputs, media_folder=str(tmp_path / "nowhere")).where("is_held").isEmpty()

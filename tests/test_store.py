@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from clipshelf import Workspace
-from clipshelf.operators import pruning
 from clipshelf.schemas import Table
 from clipshelf.sources import store as store_module
 from clipshelf.sources.store import StoredTable
@@ -36,12 +35,20 @@ def test_the_latest_upsert_of_a_key_wins(spark, notes):
     assert tuples(before) == [(1, "ann", "a"), (2, "ann", "b")]
 
 
+def test_removed_keys_stay_away_until_they_are_written_again(spark, notes):
+    notes.replace(rows(spark, (1, "ann", "a"), (2, "ann", "b"), (3, "bob", "c")))
+    notes.upsert(rows(spark), removed=rows(spark, (1, "ann", None), (2, "ann", None)))
+    notes.upsert(rows(spark, (2, "ann", "d")))
+    assert tuples(notes.read()) == [(2, "ann", "d"), (3, "bob", "c")]
+
+
 def test_any_account_name_gets_a_folder_with_rows_in_order(spark, notes):
-    accounts = ["007", "1.50", "", "a/b", "é %41+=", "_x", "..", "null"]
+    accounts = ["007", "1.50", "", "a/b", "é %41+=", "_x", "..", "null", "Null", "__HIVE_DEFAULT_PARTITION__"]
+    accounts += ["語" * 28, "語" * 29, "x" * 300]
     values = [(100 - number, accounts[number % len(accounts)], "x") for number in range(40)]
     notes.replace(rows(spark, *values))
     assert tuples(notes.read()) == sorted(values)
-    paths = list(Path(notes.location).glob("*/*/account=*/*.parquet"))
+    paths = list(Path(notes.location).glob("*/*/folder=*/*.parquet"))
     assert len(paths) == len(accounts)
     for path in paths:
         ids = pq.ParquetFile(path).read()["id"].to_pylist()
@@ -69,7 +76,7 @@ def test_a_stopped_write_leaves_the_old_table_and_can_be_repeated(spark, notes,
 @pytest.mark.parametrize("version", ["snapshot=000000001/change=000000001", "snapshot=000000002/change=000000000"])
 def test_files_without_a_success_marker_are_never_read(spark, notes, version):
     notes.replace(rows(spark, (1, "ann", "old")))
-    debris = Path(notes.location, version, "account=ann")
+    debris = Path(notes.location, version, "folder=ann")
     debris.mkdir(parents=True)
     (debris / "part-0.parquet").write_text("half a file, made up for the test")
     notes.upsert(rows(spark, (2, "ann", "new")))
@@ -85,17 +92,14 @@ def test_changes_are_folded_once_they_outweigh_the_snapshot(spark, notes, monkey
     assert tuples(notes.read()) == [(0, "ann", "2"), (1, "ann", "3")]
 
 
-def test_a_batch_reads_only_the_folders_of_its_accounts(spark, notes, monkeypatch):
+def test_a_batch_reads_only_the_folders_of_its_accounts(spark, notes):
     notes.replace(rows(spark, (1, "é", "a"), (2, "", "b"), (3, "bob", "c")))
     notes.upsert(rows(spark, (1, "é", "d")))
-    batch = rows(spark, (7, "é", None), (8, "", None))
-    is_listed = pruning.among_values(batch, "account")
-    monkeypatch.setattr(pruning, "_MAX_LISTED_VALUES", 1)
-    assert notes.read().where(pruning.among_values(batch, "account")).count() == 3
+    batch = rows(spark, (7, "é", None), (8, "", None), *((9, f"new{number}", None) for number in range(2000)))
 
-    (unneeded,) = Path(notes.location).glob("*/*/account=bob/*.parquet")
+    (unneeded,) = Path(notes.location).glob("*/*/folder=bob/*.parquet")
     unneeded.write_text("damaged by the test, so that reading it would fail")
-    assert tuples(notes.read().where(is_listed)) == [(1, "é", "d"), (2, "", "b")]
+    assert tuples(notes.read(accounts_of=batch)) == [(1, "é", "d"), (2, "", "b")]
 
 
 def test_only_the_tables_of_a_new_deployment_may_be_missing(spark, tmp_path, store):

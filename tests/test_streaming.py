@@ -2,14 +2,16 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from clipshelf import Settings, StreamPace, Workspace, streaming
+from clipshelf import Settings, StreamPace, Workspace, jobs, streaming
 from clipshelf.schemas import INPUTS
 from tests.helpers import assert_matches_sql, at, deliver, stopped_at, tuples, write_inputs
 from tests.odd_tables import odd_rows
-from tests.rows import CAPTCHA, attempt, clip, offer, product, results_html, search_page, video
+from tests.rows import CAPTCHA, attempt, body, call, clip, offer, offer_page, product, results_html, search_page, video
 
 # Each stream with the logs that it reads and the table that it writes last in a batch.
 STREAMS = {
@@ -74,14 +76,53 @@ def test_a_late_attempt_joins_two_sessions(spark, tmp_path, store):
 
     assert sessions(0, 60) == [(at(), at(), 1), (at(hours=1), at(hours=1), 1)]
     assert sessions(30, 60) == [(at(), at(hours=1), 3)]
-
-
-def test_a_horizon_drops_only_rows_beyond_it(spark, tmp_path, store):
-    settings = Settings(streams=StreamPace(forget_after="3 days"))
-    for days in ([10], [10, 8, 1]):
-        deliver(tmp_path, "offers", [offer(day, fetched_at=at(days=day)) for day in days])
-        counts = streaming.stream_daily_rejections(spark, str(tmp_path), store, settings=settings)
-    assert tuples(counts, "day", "offers") == [(at(days=8).date(), 1), (at(days=10).date(), 1)]
+    assert sessions(*range(120, 7201, 30)) == [(at(), at(hours=1), 3), (at(hours=2), at(days=5), 237)]
+    assert sessions(-30, 90) == [(at(minutes=-30), at(days=5), 242)]
+
+
+def test_a_row_added_to_an_archive_between_two_starts_is_seen_once_however_late(spark, tmp_path, store):
+    for days in ([400], [400, 1, 400], [400, 1, 400]):
+        inputs = write_inputs(tmp_path, offers=[offer(day, fetched_at=at(days=day)) for day in days])
+        counts = streaming.stream_daily_rejections(spark, inputs, store)
+    assert tuples(counts, "day", "offers") == [(at(days=1).date(), 1), (at(days=400).date(), 1)]
+
+
+def test_streams_neither_change_nor_claim_what_batch_jobs_wrote(spark, tmp_path, store):
+    inputs = write_inputs(tmp_path, collect_runs=[], videos=[video(1), video(2)])
+    deliver(tmp_path, "offers", [offer(5, name="rebuilt")])
+    deliver(tmp_path, "publish_attempts", [attempt(5, clip(1))])
+    jobs.catalog_rebuild(spark, inputs, store)
+    jobs.publish_settle(spark, inputs, store)
+
+    deliver(tmp_path, "offers", [offer(1, name="late"), offer(6, 2, name="streamed")])
+    deliver(tmp_path, "publish_attempts", [attempt(1, clip(1)), attempt(6, clip(2))])
+    assert tuples(streaming.stream_collect_products(spark, inputs, store), "title") == [("streamed",)]
+    assert tuples(Workspace(spark, inputs, store).read("products"), "title") == [("rebuilt",), ("streamed",)]
+    assert tuples(streaming.stream_mark_uploaded(spark, inputs, store), "video_row") == [(2,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "journal"),
+    [
+        ("stream_page_acceptance", "seen_pages"),
+        ("stream_attempt_favorites", "posting_events"),
+        ("stream_publish_sessions", "seen_attempts"),
+    ],
+)
+def test_a_new_row_neither_reads_nor_rewrites_a_long_history(spark, tmp_path, store, name, journal):
+    def run(days: range) -> int:
+        deliver(tmp_path, "offer_pages", [offer_page(0, body(), run_id=10_000 * day) for day in days])
+        deliver(tmp_path, "publish_attempts", [attempt(day, clip(1), started_at=at(days=day + 0.5)) for day in days])
+        deliver(tmp_path, "favorite_actions", [call(day, clip(1), acted_at=at(days=day + 0.5)) for day in days])
+        return getattr(streaming, name)(spark, str(tmp_path), store).count()
+
+    assert run(range(20)) == 20
+    history = list(Path(store, journal).glob("*/*.parquet"))
+    assert len(history) == 20
+    for file in history:
+        file.write_text("damaged by the test, so that reading it would fail")
+    assert run(range(20, 21)) == 21
+    assert pq.read_table(max(Path(store, STREAMS[name][1]).glob("*/change=*"))).num_rows == 1
 
 
 def test_a_late_search_corrects_a_video_without_clearing_its_flag(spark, tmp_path, store):
