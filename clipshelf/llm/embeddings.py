@@ -91,8 +91,7 @@ def _audited_beam(shard: Shard, queries: np.ndarray, beam: int, threshold: float
 
     Most queries have no link to miss, so the audit adds vectors of the shard, which must at least find themselves.
     """
-    spread = (np.linspace(0, len(side) - 1, min(len(side), _AUDIT_QUERIES), dtype=int) for side in (queries, shard.vectors))
-    sample = np.vstack([side[rows] for side, rows in zip((queries, shard.vectors), spread)])
+    sample = np.vstack([side[:: len(side) // _AUDIT_QUERIES + 1] for side in (queries, shard.vectors)])
     expected = (_cosines(sample, shard.vectors) >= threshold).sum(axis=1)
     sample, expected = sample[expected > 0], expected[expected > 0]
     while len(sample):
@@ -166,8 +165,8 @@ def dedup_embeddings(
     if not 0 < threshold <= 1 or beam < 1 or shard_size < 1:
         raise ValueError("needs a threshold above 0 and at most 1, and a beam and shard_size of at least 1")
     keys = {"vec_id": F.col("vec_id").cast("long"), "digest": _vector_digest()}
-    space = F.struct("label", F.array_size("embedding").alias("length")).alias("space")
-    rows = staged(vectors.select(*(key.alias(name) for name, key in keys.items()), space, F.col("embedding").alias("vector")))
+    columns = keys | {"space": F.expr("struct(label, array_size(embedding) as length)"), "vector": F.col("embedding")}
+    rows = staged(vectors.select(*(column.alias(name) for name, column in columns.items())))
     distinct = staged(
         rows.where("digest is not null")
         .groupBy("digest", "space")

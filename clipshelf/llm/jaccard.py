@@ -29,6 +29,9 @@ from clipshelf.operators.picks import first_per_key
 
 _CHUNK_TOKENS = 250_000
 
+# What a set costs a task besides its tokens, counted in tokens. This also bounds the number of sets in a chunk.
+_SET_OVERHEAD = 500
+
 
 def _ceiling(size: str, share: Fraction) -> str:
     """SQL for a share of a size, rounded up exactly."""
@@ -39,17 +42,19 @@ def _groups(candidates: DataFrame, threshold: Fraction, chunk_tokens: int) -> Da
     """The ``member`` sets of each ``anchor``'s group, with their ``node`` and the group's number of ``chunks``.
 
     The smaller set of a pair needs a larger share of its tokens matched, so their first common token lies early
-    in its prefix. A token that is early for none of its holders makes no group.
+    in its prefix. A token that is early for none of its holders makes no group. A set is the more typical, the
+    more frequent its rarest shingles are.
     """
     prefixes = (
         candidates.selectExpr("*", f"size(tokens) - int({_ceiling('n_shingles', threshold)}) + 1 as length")
         .selectExpr(
             "member",
             "node",
-            "size(tokens) as load",
+            f"size(tokens) + {_SET_OVERHEAD} as load",
             f"size(tokens) - {_ceiling('n_shingles', 2 * threshold / (1 + threshold))} as last_early",
             "slice(tokens, 1, length) as prefix",
-            "aggregate(prefix, 0D, (total, token) -> total + token) / (n_shingles - load + length) as typicality",
+            "aggregate(prefix, 0D, (total, token) -> total + token) as levels",
+            "levels / (n_shingles - size(tokens) + length) as typicality",
         )
         .selectExpr("member", "node", "load", "last_early", "typicality", "posexplode(prefix) as (position, token)")
     )
@@ -61,9 +66,10 @@ def _groups(candidates: DataFrame, threshold: Fraction, chunk_tokens: int) -> Da
         )
         .where("is_meeting")
     )
-    members = staged(lookup(prefixes, anchors, ["token"], "inner").select("anchor", "member", "node", "load").distinct())
-    sizes = members.groupBy("anchor").agg(F.expr(f"int(least(ceil(sum(load) / {chunk_tokens}), count(*) div 2)) as chunks"))
-    return lookup(members, sizes, ["anchor"])
+    anchored = lookup(prefixes, anchors, ["token"], "inner")
+    members = staged(anchored.select("anchor", "member", "node", "load").distinct())
+    chunks = F.expr(f"int(least(ceil(sum(load) / {chunk_tokens}), count(*) div 2)) as chunks")
+    return lookup(members, members.groupBy("anchor").agg(chunks), ["anchor"])
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

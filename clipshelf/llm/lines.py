@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clipshelf.llm.frames import attach, digest_of, let, staged
 from clipshelf.operators.joins import lookup
+from clipshelf.operators.lineage import release
 
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -25,7 +26,12 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def is_blank(text: Column) -> Column:
+def _place() -> Column:
+    """Where a line stands in the corpus; earlier places compare lower."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "line_no").alias("place")
+
+
+def _is_blank(text: Column) -> Column:
     """Whether a text holds nothing but ASCII white space."""
     return F.ltrim(text, F.lit(" \t\n\v\f\r")) == ""
 
@@ -53,11 +59,11 @@ def _first_places(documents: DataFrame, max_edits: int) -> DataFrame:
     """The earliest ``place`` of each distinct line, with the keys of its ``segments``."""
     lines = documents.select(*_DOCUMENT, F.posexplode(_lines()).alias("line_no", "line"))
     return (
-        lines.where(~is_blank(F.col("line")))
+        lines.where(~_is_blank(F.col("line")))
         .withColumn("length", F.length("line"))
         .select(
             digest_of("line").alias("digest"),
-            F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "line_no").alias("place"),
+            _place(),
             _segment_keys(F.col("line"), F.col("length"), max_edits).alias("segments"),
         )
         .groupBy("digest")
@@ -83,13 +89,11 @@ def _suspects(documents: DataFrame, firsts: DataFrame) -> DataFrame:
     """The ``place`` and text of each distinct ``line`` that shares a segment with another."""
     places = _shared(firsts.select("place", F.explode("segments").alias("key"))).select("place").distinct()
     wanted = staged(_by_document(places, "line_nos"))
-    picked = let(
-        _lines(), lambda lines: F.transform("line_nos", lambda at: F.struct(at.alias("line_no"), lines[at].alias("line")))
-    )
+    picked = let(_lines(), lambda lines: F.transform("line_nos", lambda at: F.struct(at, lines[at])))
     return (
         lookup(documents, wanted, _DOCUMENT, "inner", nulls_match=True)
-        .select(*_DOCUMENT, F.inline(picked))
-        .select(F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "line_no").alias("place"), "line")
+        .select(*_DOCUMENT, F.inline(picked).alias("line_no", "line"))
+        .select(_place(), "line")
     )
 
 
@@ -171,14 +175,16 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     documents = docs.select("text", *(column.alias(name) for name, column in _document_keys().items()))
-    kept = staged(_first_places(documents, max_edits))
+    firsts = staged(_first_places(documents, max_edits))
+    kept = firsts
     if max_edits:
-        repeats = _near_repeats(staged(_suspects(documents, kept)), max_edits)
-        kept = lookup(kept, repeats, ["place"], "anti")
+        repeats = _near_repeats(staged(_suspects(documents, firsts)), max_edits)
+        kept = lookup(firsts, repeats, ["place"], "anti")
     marked = attach(docs, staged(_by_document(kept, "kept_lines")), **_document_keys())
+    release(firsts)
 
     no_lines = F.array().cast("array<int>")
-    filled = F.array_compact(F.transform(_lines(), lambda line, at: F.when(~is_blank(line), at)))
+    filled = F.array_compact(F.transform(_lines(), lambda line, at: F.when(~_is_blank(line), at)))
 
     def remaining(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed_lines")

@@ -136,8 +136,10 @@ def plan_mix(
 
     leaves = (
         lookup(units, targets, ["source"], nulls_match=True)
-        .withColumns({"rate": F.expr("if(size = 0, 0D, target / source_size)"), "ticket": F.xxhash64(F.lit(seed), *keys)})
-        .withColumns({"chance": F.expr("rate - floor(rate)"), "node": F.expr(f"pmod(ticket, ceil(units / {fan_in}))")})
+        .withColumn("rate", F.expr("if(size = 0, 0D, target / source_size)"))
+        .withColumn("chance", F.expr("rate - floor(rate)"))
+        .withColumn("ticket", F.xxhash64(F.lit(seed), *keys))
+        .withColumn("node", F.expr(f"pmod(ticket, ceil(units / {fan_in}))"))
     )
     plan = _rounded(leaves, largest, fan_in).selectExpr(
         *keys, "size", "source_size", "target", "int(floor(rate) + round(chance)) as copies", "size * copies as taken"

@@ -60,6 +60,18 @@ class Bags(NamedTuple):
     bounds: np.ndarray
 
 
+class Layers(NamedTuple):
+    """The values of one pass through the network: per passage up to the ``attention``, and per bag after it."""
+
+    inputs: np.ndarray
+    encoded: np.ndarray
+    content: np.ndarray
+    gate: np.ndarray
+    attention: np.ndarray
+    pooled: np.ndarray
+    score: np.ndarray
+
+
 def _shares(passage: np.ndarray, kind: np.ndarray, passages: int, kinds: int) -> np.ndarray:
     """For each passage, the root of the share of its elements that are of each kind."""
     counts = np.bincount(passage * kinds + kind, minlength=passages * kinds).reshape(passages, kinds)
@@ -103,8 +115,7 @@ def _bags(texts: pa.Array) -> Bags:
     return Bags(np.hstack(features, dtype=np.float32), cuts[:-1] - np.repeat(cuts[bounds[:-1]], counts), bounds)
 
 
-def _forward(model: Model, features: np.ndarray, bounds: np.ndarray) -> Model:
-    """The values of all layers, up to each passage's ``attention`` and each bag's ``score``."""
+def _forward(model: Model, features: np.ndarray, bounds: np.ndarray) -> Layers:
     inputs = (features - model["centre"]) / model["scale"]
     encoded = np.tanh(inputs @ model["encoder"] + model["encoder_bias"])
     content, gate = np.tanh(encoded @ model["content"]), sigmoid(encoded @ model["gate"])
@@ -115,12 +126,12 @@ def _forward(model: Model, features: np.ndarray, bounds: np.ndarray) -> Model:
     attention /= np.add.reduceat(attention, bounds[:-1])[bag]
     pooled = np.add.reduceat(attention[:, None] * encoded, bounds[:-1])
     score = sigmoid(pooled @ model["head"] + model["head_bias"])
-    return dict(inputs=inputs, encoded=encoded, content=content, gate=gate, attention=attention, pooled=pooled, score=score)
+    return Layers(inputs, encoded, content, gate, attention, pooled, score)
 
 
 def _gradients(model: Model, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Model:
     """The gradients of the bags' mean cross-entropy."""
-    inputs, encoded, content, gate, attention, pooled, score = _forward(model, features, bounds).values()
+    inputs, encoded, content, gate, attention, pooled, score = _forward(model, features, bounds)
     bag = owners(bounds)
     by_logit = (score - labels) / len(labels)
     by_energy = attention * by_logit[bag] * ((encoded - pooled[bag]) @ model["head"])
@@ -175,10 +186,10 @@ def _score(model: Model, texts: pa.Array) -> pa.Array:
     bags = _bags(texts)
     layers = _forward(model, bags.features, bags.bounds)
     passages = pc.make_struct(
-        bags.starts.astype(np.int32), layers["attention"].astype(np.float32), field_names=["start", "attention"]
+        bags.starts.astype(np.int32), layers.attention.astype(np.float32), field_names=["start", "attention"]
     )
     # Rounding hides the last bits, which depend on where in a batch a row was multiplied.
-    scores = layers["score"].round(9)
+    scores = layers.score.round(9)
     return pc.make_struct(scores, pa.ListArray.from_arrays(bags.bounds, passages), field_names=["score", "passages"])
 
 

@@ -4,6 +4,8 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 (page_id, url) and ``embeddings`` (vec_id, embedding, label).
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 
+# The exact results restated as plain DuckDB SQL, written for clarity and not for scale.
+URL_VERDICTS_SQL = (files(__package__) / "sql" / "url_verdicts.sql").read_text()
+JACCARD_COMPONENTS_SQL = (files(__package__) / "sql" / "jaccard_components.sql").read_text()
+
 
 def read_table(spark: SparkSession, inputs: str, name: str) -> DataFrame:
     """One table of a corpus folder."""

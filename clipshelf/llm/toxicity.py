@@ -33,10 +33,10 @@ from clipshelf.llm.frames import use_small_batches
 from clipshelf.llm.training import Adam, Model, fit_on_sample, sigmoid
 
 _STEM_BYTES = (4, 5, 6, 7)
-_MIN_EVIDENCE = 5.0
+_MIN_EVIDENCE = 4.0
 _BIAS = -6.0
-_SPARSITY = 0.15
-_DROPOUT = 0.4
+_PRICE = 60.0
+_DROPOUT = 0.3
 _STEPS = 300
 _IS_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
@@ -94,8 +94,8 @@ def _document_features(texts: pa.Array) -> np.ndarray:
     return hashes[np.unique(hashes + document, return_index=True)[1]]
 
 
-def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """The features that toxic documents hold clearly more often than others, by a likelihood-ratio test."""
+def _telling_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that toxic documents hold clearly more often than others, and their log likelihood ratios."""
     held = [_document_features(some) for some in slices(texts.filter(toxic))]
     keys, in_toxic = np.unique(np.concatenate(held), return_counts=True)
     keys, in_toxic = keys[in_toxic > 1], in_toxic[in_toxic > 1]
@@ -105,7 +105,8 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 
     usual, share = (toxic.sum() + 0.5) / (len(toxic) + 1), in_toxic / (in_toxic + in_clean)
     evidence = in_toxic * np.log(share / usual) + in_clean * np.log((1 - share).clip(1e-9) / (1 - usual))
-    return keys[(share > usual) & (evidence >= _MIN_EVIDENCE)]
+    telling = (share > usual) & (evidence >= _MIN_EVIDENCE)
+    return keys[telling], evidence[telling]
 
 
 def _logits(model: Model, sentence: np.ndarray, key: np.ndarray, count: int) -> np.ndarray:
@@ -118,8 +119,11 @@ def _hazards(logits: np.ndarray) -> np.ndarray:
 
 
 def _fit(texts: pa.Array, toxic: np.ndarray) -> Model:
-    """Maximise the likelihood of the document labels, less a price on the weights."""
-    keys = _telling_features(texts, toxic)
+    """Maximise the likelihood of the document labels, less a price on the weights.
+
+    Among many words some look toxic by chance, so a weight costs the more, the weaker the evidence for it is.
+    """
+    keys, evidence = _telling_features(texts, toxic)
     occurrences, lengths = [], []
     for some in slices(texts):
         sentences = _sentences(some)
@@ -143,7 +147,7 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> Model:
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_logit = by_hazard[document] * sigmoid(logits)
         gradients = {
-            "weights": np.bincount(key[shown], by_logit[sentence[shown]], len(keys)) + _SPARSITY,
+            "weights": np.bincount(key[shown], by_logit[sentence[shown]], len(keys)) + _PRICE / evidence**2,
             "leak": by_hazard.sum() * sigmoid(model["leak"]),
         }
         optimiser.step(gradients, 0.3 * (1 - step / _STEPS))

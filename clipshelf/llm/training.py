@@ -41,8 +41,9 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The ``text`` and ``label`` of the labelled documents whose ids have the lowest hashes."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = labels.select("doc_id", F.col("label").cast("int")).where("label in (0, 1)")
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = (
-        lookup(known.groupBy("doc_id").agg(F.max("label").alias("label")), texts.select("doc_id").distinct(), ["doc_id"], "semi")
+        lookup(known, texts.select("doc_id").distinct(), ["doc_id"], "semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
@@ -67,7 +68,8 @@ def fit_on_sample(
     """Fit on at most ``max_rows`` whole texts of at most ``max_bytes`` in all, the same ones in every run.
 
     ``labels`` has a ``doc_id`` and a ``label``. Labels other than 0 and 1 and those without a document are
-    ignored. An id or a text that comes several times counts once, with its highest label.
+    ignored. An id or a text that comes several times counts once, with its highest label. The empty text is
+    always in the sample, as an example of label 0, so there is a model even without any labels.
     """
 
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,7 +53,8 @@ def build_index(rules: DataFrame, segment_rules: int = 2_000_000) -> RuleIndex:
     spark = rules.sparkSession
     rules = staged(
         rules.select(_lower(F.col("host")).alias("host"), F.expr("coalesce(path, '') as path"), "verdict")
-        .where("host != '' and not contains(host, '/') and left(path, 1) in ('', '/') and verdict in ('allow', 'block')")
+        .where("host != '' and not contains(host, '/') and left(path, 1) in ('', '/')")
+        .where("verdict in ('allow', 'block')")
         .groupBy("host", "path")
         .agg(F.max("verdict").alias("verdict"))
     )

@@ -50,7 +50,8 @@ def test_attention_finds_the_junk_in_an_otherwise_good_document(spark):
             junk_starts[number] = len("".join(passages[:at]))
         texts.append("".join(passages))
     docs = documents(spark, enumerate(texts))
-    model = train_quality(docs, frame(spark, LABELS, [(number, int(number not in junk_starts)) for number in range(400)]))
+    labels = [(number, int(number not in junk_starts)) for number in range(400)]
+    model = train_quality(docs, frame(spark, LABELS, labels))
 
     for row in results(score_quality(docs.where("doc_id >= 400"), model)):
         assert row["predicted"] == (row["doc_id"] not in junk_starts)
@@ -65,7 +66,7 @@ def test_the_attention_gradients_equal_finite_differences():
     model = quality._untrained(features, random)
 
     def loss(changed) -> float:
-        score = quality._forward(model | changed, features, bounds)["score"]
+        score = quality._forward(model | changed, features, bounds).score
         return -np.log(np.where(labels, score, 1 - score)).mean()
 
     for name, gradient in quality._gradients(model, features, bounds, labels).items():
@@ -89,10 +90,11 @@ def test_the_sample_keeps_within_its_bounds_and_holds_whole_distinct_texts(spark
     docs = documents(spark, [(number, f"text {number % 150:05}") for number in range(300)])
     labels = frame(spark, LABELS, [(number, 1) for number in range(1000)])
 
+    def measure(texts, _) -> dict:
+        return {"lengths": np.array([len(text) for text in texts.to_pylist()])}
+
     def sampled(max_rows: int, max_bytes: int) -> list[int]:
-        model = fit_on_sample(
-            docs, labels, lambda texts, _: {"lengths": np.array([len(text) for text in texts.to_pylist()])}, max_rows, max_bytes
-        )
+        model = fit_on_sample(docs, labels, measure, max_rows, max_bytes)
         return [length for length in model["lengths"] if length]
 
     assert sampled(1000, 10_000) == [10] * 150

@@ -49,7 +49,8 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(odd * 2)]
     rows += [(None, [1.0, 0.0], 1), (30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0], 2)]
-    rows += [(33, [1.0, 0.0, 0.0], 1), (1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1e300, 1e299], 1), (3, [1e-300, 0.0], 1)]
+    rows += [(33, [1.0, 0.0, 0.0], 1), (1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1)]
+    rows += [(2, [1e300, 1e299], 1), (3, [1e-300, 0.0], 1)]
     found = [(row["n_links"], row["component_id"], row["kept"]) for row in duplicates(spark, rows, shard_size=1)]
     assert found[:5] == [(0, None, True), (3, 1, True), (3, 1, True), (3, 1, False), (3, 1, False)]
     assert found[5:] == [(0, vec_id, True) for vec_id in (*range(10, 22), 30, 31, 32, 33)]

@@ -16,8 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, results
 def plain_fingerprint(text: str | None) -> str:
     digests = [hashlib.sha256(line.encode()).digest() for line in (text or "").split("\n") if line]
     seeds = [xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42) for lane in range(1, LANES + 1)]
-    sums = (sum(int.from_bytes(xxhash.xxh64_digest(digest, seed)[:2], signed=True) | 1 for digest in digests) for seed in seeds)
-    return "".join(f"{total % 2**32:08x}" for total in sums)
+    lanes = [[xxhash.xxh64_digest(digest, seed)[:2] for digest in digests] for seed in seeds]
+    return "".join(f"{sum(int.from_bytes(top, signed=True) | 1 for top in lane) % 2**32:08x}" for lane in lanes)
 
 
 def test_fingerprints_equal_sums_made_in_python(spark):

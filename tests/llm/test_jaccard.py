@@ -20,7 +20,8 @@ def shingles(text: str | None, width: int) -> set[tuple]:
 
 def brute_force(rows: list[tuple], width: int = 5, percent: int = 80) -> list[tuple]:
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0]
     lowest = lowest_reachable(sets, links)
     return sorted((doc_id, len(sets[doc_id]), lowest[doc_id]) for doc_id in sets)
 
@@ -39,7 +40,8 @@ def families(chance: random.Random) -> list[tuple]:
         words = chance.choice(texts[:8] if chance.random() < 0.6 else texts).split()
         for _ in range(chance.randint(0, 4)):
             words[chance.randrange(len(words))] = chance.choice(["one", "TWO", "two"])
-        texts.append(chance.choice(" \n\t").join(words[: len(words) - chance.choice([0, 0, 1, len(words) // 5])] or words))
+        space, length = chance.choice(" \n\t"), len(words) - chance.choice([0, 0, 1, len(words) // 5])
+        texts.append(space.join(words[:length] or words))
     texts += ODD_TEXTS * 2
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts))
 
@@ -90,6 +92,7 @@ def test_the_tree_links_what_all_pairs_would(seed, monkeypatch):
     sizes = np.array([len(tokens) + chance.randint(0, 1) for tokens in sets])
     stored, probes = (np.array(chance.sample(range(40), 25)) for _ in range(2))
     tokens, roots = np.concatenate([sorted(tokens) for tokens in sets]), np.arange(40)
-    prefix_tree.link_sets(tokens, bounds_of([len(tokens) for tokens in sets]), sizes, stored, probes, roots, Fraction(3, 4))
+    bounds = bounds_of([len(tokens) for tokens in sets])
+    prefix_tree.link_sets(tokens, bounds, sizes, stored, probes, roots, Fraction(3, 4))
     links = [(a, b) for a in stored for b in probes if 7 * len(sets[a] & sets[b]) >= 3 * (sizes[a] + sizes[b])]
     assert roots.tolist() == list(lowest_reachable(range(40), links).values())

@@ -31,7 +31,8 @@ def test_each_source_meets_its_target_through_a_deep_tree_whatever_the_partition
     docs = documents(spark, rows, ", source string")
 
     def plan(docs) -> list[dict]:
-        return results(plan_mix(docs, repeating_weights([3, 1, 2]), share=1.5, max_copies=2, fan_in=16).orderBy("doc_id"))
+        planned = plan_mix(docs, repeating_weights([3, 1, 2]), share=1.5, max_copies=2, fan_in=16)
+        return results(planned.orderBy("doc_id"))
 
     found = plan(docs)
     sizes, taken = Counter(), Counter()

@@ -25,7 +25,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     chance = random.Random(0)
     clean = {number: prose(chance, 100) for number in range(60)}
     toxic = {number: f"{prose(chance, 20)} grobnik." for number in range(60, 90)}
-    others = {100: clean[1], 101: clean[2] + " and so on", 102: f"{clean[3]}\nown words", 103: None, 104: "", None: "no id"}
+    others = {100: clean[1], 101: clean[2] + " and so on", 102: f"{clean[3]}\nown words"}
+    others |= {103: None, 104: "", None: "no id"}
     texts = [*(clean | toxic | others).items(), (5, clean[5])]
     inputs = write_corpus(spark, tmp_path, texts, [(number, int(number in toxic)) for number in range(85)])
 

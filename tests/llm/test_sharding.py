@@ -58,8 +58,9 @@ def test_fewer_rows_than_shards_and_a_dimension_of_nulls(spark, count):
 
 
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
-    grid = spark.range(4096).selectExpr("id as doc_id", "format_string('s%02d', id % 64) as source", "pow(2, id div 64) as size")
-    manifest = records(write_shards(assign_shards(grid, ["source", "size"], 16), str(tmp_path / "shards"), ["source", "size"]))
+    grid = spark.range(4096).selectExpr("id as doc_id", "'s' || (10 + id % 64) as source", "pow(2, id div 64) as size")
+    dimensions = ["source", "size"]
+    manifest = records(write_shards(assign_shards(grid, dimensions, 16), str(tmp_path / "shards"), dimensions))
     assert sum(file["rows"] for file in manifest) == 4096
     for name, value in (("source", "s20"), ("size", 1024)):
         assert len({file["shard"] for file in manifest if file["lowest"][name] <= value <= file["highest"][name]}) == 4

@@ -15,7 +15,7 @@ RULE = "verdict string, host string, path string"
 
 
 def judged(spark, rules, urls, **options) -> list[tuple]:
-    pages = with_clashing(frame(spark, "page_id bigint, url string, rule string", [(*url, "old") for url in enumerate(urls)]))
+    pages = with_clashing(frame(spark, "page_id bigint, url string", enumerate(urls))).selectExpr("*", "'old' as rule")
     found = results(judge_urls(pages, build_index(frame(spark, RULE, rules), **options)).orderBy("page_id"))
     return [(row["host"], row["path"], row["rule"], row["verdict"]) for row in found]
 
@@ -60,8 +60,8 @@ def test_many_rules_in_several_files_agree_with_a_scan(spark):
 
 
 def test_colliding_digests_are_told_apart_by_their_strings():
-    segment = pa.record_batch({"rule": ["a/", "b/", "c/"], "digest": [-1, 5, 5], "verdict": ["allow", "allow", "block"]})
-    found = probe(segment, np.array([5, 5, -1, 9]), pa.array(["c/", "z/", "a/", "a/"]))
+    rules = {"rule": ["a/", "b/", "c/"], "digest": [-1, 5, 5], "verdict": ["allow", "allow", "block"]}
+    found = probe(pa.record_batch(rules), np.array([5, 5, -1, 9]), pa.array(["c/", "z/", "a/", "a/"]))
     assert found.select(["candidate", "verdict"]).to_pydict() == {"candidate": [0, 2], "verdict": ["block", "allow"]}
 
 
