@@ -13,6 +13,7 @@ from clipshelf.llm.mixing import repeat_copies
 from clipshelf.llm.pieces import encode, load_model
 from clipshelf.llm.queries import read_table, standard_mix, training_labels
 from clipshelf.llm.toxicity import score_toxicity, train_toxicity
+from clipshelf.operators.lineage import release
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -58,5 +59,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. Each result is written to the shared folder and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        spent, docs = docs, staged(stage(spark, docs, sf_dir))
+        release(spent)
     return docs
