@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipshelf.operators.concurrency import together
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import cached, written
 from clipshelf.operators.merge import mark_repeats, merge_counts, merge_keep_first
-from clipshelf.operators.ordered import with_rising_id
 from clipshelf.plans import catalog, offers, pages, runs, search
 from clipshelf.plans.catalog import CATALOG_KEY
 from clipshelf.plans.outcomes import VIDEO_KEY
 from clipshelf.schemas import COLLECT_START, PRODUCT_DETAILS, PRODUCTS, SKIPPED_SEARCHES, VIDEOS, Table
 from clipshelf.settings import DEFAULTS, Settings
+from clipshelf.sources.accounts import in_account_order
 from clipshelf.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -25,8 +26,9 @@ def _merge_into(
 ) -> DataFrame:
     """Add the first arriving row of each unknown key to a table, and give the table with ``is_new``.
 
-    New rows get ids above all stored ones, in order of arrival. Stored rows that repeat a key are
-    removed. Once the store holds the whole table, only its keys are read and only these changes written.
+    New rows get ids above all stored ones, in their account's order of arrival, from the one sort that
+    the write needs anyway. Stored rows that repeat a key are removed. Once the store holds the whole table,
+    only its keys are read and only these changes written.
     """
     stored = data.table(table)
     (row_id,) = table.key
@@ -36,25 +38,39 @@ def _merge_into(
         last_id, added, repeats = merged.selectExpr(
             "zeroifnull(max(last_row_id))", "count_if(is_new)", "count_if(stored_rows > 1)"
         ).first()
-        new_rows = with_rising_id(merged.where("is_new"), arrival, row_id, above=last_id)
-        data.save(f"{table.name}_merge_counts", merge_counts(merged, "account"))
-        judged = mark_repeats(before, merged, keys, row_id)
-        if not stored.has_snapshot():
-            stored.replace(judged.where("not is_repeat").unionByName(new_rows, allowMissingColumns=True))
-        elif added or repeats:
-            stored.upsert(new_rows, removed=judged.where("is_repeat").select(row_id, "account"))
+        judged = mark_repeats(before, merged, keys, row_id) if repeats else before.withColumn("is_repeat", F.lit(False))
+
+        def with_new_rows(old_rows: DataFrame) -> DataFrame:
+            rows = old_rows.unionByName(merged.where("is_new"), allowMissingColumns=True)
+            new_id = F.monotonically_increasing_id() + (last_id + 1)
+            return in_account_order(rows, ["is_new", row_id, *arrival]).withColumn(row_id, F.coalesce(row_id, new_id))
+
+        def write() -> None:
+            if not stored.has_snapshot():
+                stored.replace(with_new_rows(judged.where("not is_repeat")))
+            elif added or repeats:
+                stored.upsert(with_new_rows(judged.where("is_repeat").selectExpr(row_id, "account", "true as removed")))
+
+        together(data.spark, write, lambda: data.save(f"{table.name}_merge_counts", merge_counts(merged, "account")))
     log.info("%s: added %d rows, cleaned up %d repeated keys", table.name, added, repeats)
     return stored.read().withColumn("is_new", F.col(row_id) > last_id)
 
 
 def _keep_products(data: Workspace) -> DataFrame:
-    """Decode the landed pages once, set aside what cannot be used, and give the products that runs keep."""
+    """Decode each page and judge each offer once, set aside what cannot be used, and give the products kept."""
     rules = data.settings.eligibility
-    with cached(catalog.pages_of_runs(*data.read_all("offer_pages", "collect_runs"))) as decoded:
-        run_offers = catalog.offers_of_runs(decoded)
-        data.save("quarantined_pages", pages.unaccepted_pages(decoded))
-        data.save("rejected_listings", offers.rejected(run_offers, rules, pages.OFFER_POSITION))
-        return data.save("kept_listings", catalog.kept_products(run_offers, rules)).read()
+    with (
+        cached(catalog.pages_of_runs(*data.read_all("offer_pages", "collect_runs"))) as decoded,
+        cached(catalog.offers_of_runs(decoded, rules)) as judged,
+    ):
+        rejections = judged.where("size(reasons) > 0").select(*pages.OFFER_POSITION, *offers.REJECTION)
+        *_, kept = together(
+            data.spark,
+            lambda: data.save("quarantined_pages", pages.unaccepted_pages(decoded)),
+            lambda: data.save("rejected_listings", rejections),
+            lambda: data.save("kept_listings", catalog.kept_products(judged)),
+        )
+    return kept.read()
 
 
 def _add_products(data: Workspace, kept: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Handing catalogs and video lists to their account holders as CSV, and taking them back."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipshelf.operators.concurrency import together
 from clipshelf.operators.joins import flag_matches
 from clipshelf.operators.lineage import cached, written
 from clipshelf.operators.ordered import number_rows
@@ -39,8 +42,7 @@ def catalog_csv_round_trip(
     """
     data = Workspace(spark, inputs, store)
     folder = folder or files.next_numbered(spark, f"{data.store}/csv/export=")
-    products = _export_checked(data, PRODUCTS, folder)
-    _export_checked(data, VIDEOS, folder)
+    products, _ = together(spark, *(partial(_export_checked, data, table, folder) for table in (PRODUCTS, VIDEOS)))
     return products.select("product_row", "account", "link", *PRODUCT_DETAILS, "is_uploaded")
 
 

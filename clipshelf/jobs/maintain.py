@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipshelf.operators.concurrency import together
 from clipshelf.operators.joins import flag_matches
 from clipshelf.operators.lineage import cached, written
 from clipshelf.plans import audits, catalog, related, videos
@@ -48,8 +49,11 @@ def attach_related_links(
     data = Workspace(spark, inputs, store, settings)
     responses = data.read("related_pages")
     table = data.table(PRODUCTS)
-    data.save("failed_lookups", related.failed_lookups(responses))
-    table.upsert(related.with_related(table.read(), responses, settings.sites))
+    together(
+        spark,
+        lambda: data.save("failed_lookups", related.failed_lookups(responses)),
+        lambda: table.upsert(related.with_related(table.read(), responses, settings.sites)),
+    )
     return table.read().select("product_row", *CATALOG_KEY, "related", "related_count")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipshelf.functions.urls import album
+from clipshelf.operators.concurrency import together
 from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.lineage import written
 from clipshelf.plans import bundles, favorites, manual, media, outcomes
@@ -63,8 +64,11 @@ def publish_plan(
     totals = data.table(PLAN_TOTALS)
     unfinished = data.read("publish_runs").join(totals.read(), "publish_id", "anti")
     draws = lookup(all_draws, unfinished, ["publish_id"], "semi")
-    data.table(PLANNED_POSTS).upsert(draws.where("state = 'planned'"))
-    data.table(DROPPED_DRAWS).upsert(draws.where("state = 'dropped'"))
+    together(
+        spark,
+        lambda: data.table(PLANNED_POSTS).upsert(draws.where("state = 'planned'")),
+        lambda: data.table(DROPPED_DRAWS).upsert(draws.where("state = 'dropped'")),
+    )
     totals.upsert(_plan_totals(unfinished, draws))
     return all_draws.drop("links", "reason")
 
@@ -117,13 +121,15 @@ def publish_settle(
     attempts = data.read("publish_attempts")
     lists = data.table(VIDEOS)
     uploaded = written(outcomes.uploaded_rows(lists.read(), attempts))
-    lists.upsert(outcomes.flag_updates(uploaded))
-
     runs = attempts.groupBy("publish_id").agg(F.min("account").alias("account"))
     spent = outcomes.uploads(attempts).select(media.clip_file("video_url", settings.media).alias("file"))
-    data.table(UNMATCHED_UPLOADS).replace(outcomes.unmatched_uploads(attempts, uploaded))
-    data.save("publish_totals", outcomes.run_totals(runs, attempts))
-    data.save("spent_files", spent.where("file is not null").distinct())
+    together(
+        spark,
+        lambda: lists.upsert(outcomes.flag_updates(uploaded)),
+        lambda: data.table(UNMATCHED_UPLOADS).replace(outcomes.unmatched_uploads(attempts, uploaded)),
+        lambda: data.save("publish_totals", outcomes.run_totals(runs, attempts)),
+        lambda: data.save("spent_files", spent.where("file is not null").distinct()),
+    )
 
     settled = lists.read().select("video_row", *VIDEO_KEY, "is_uploaded")
     return flag_matches(settled, uploaded.where("is_uploaded is not true"), ["video_row"], "changed")
@@ -139,8 +145,11 @@ def manual_publish_plan(
     """
     data = Workspace(spark, inputs, store, settings)
     posts = written(manual.work_orders(*data.read_all("manual_posts", "media_files"), settings.media))
-    data.table(WORK_ORDERS).replace(posts.where(manual.IS_WORKABLE))
-    data.save("quarantined_posts", posts.where(f"not {manual.IS_WORKABLE}"))
+    together(
+        spark,
+        lambda: data.table(WORK_ORDERS).replace(posts.where(manual.IS_WORKABLE)),
+        lambda: data.save("quarantined_posts", posts.where(f"not {manual.IS_WORKABLE}")),
+    )
     return posts
 
 

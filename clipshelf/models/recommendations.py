@@ -48,7 +48,9 @@ def _regrouped(held: DataFrame, shops: DataFrame, topics: int) -> DataFrame:
 
     Shares are whole numbers, so that sums and ties do not depend on the order of adding.
     """
-    shares = ", ".join(f"sum(bigint(1e9 * (counts[{topic}] - int(topic = {topic})) / shops))" for topic in range(topics))
+    shares = ", ".join(
+        f"sum(bigint(1e9 * (counts[{topic}] - int(topic = {topic})) / shops))" for topic in range(topics)
+    )
     pulls = ", ".join(
         f"shares[{topic}] / ({size + _TOPIC_PRIOR} - if(topic = {topic}, holders, 0))"
         for topic, size in enumerate(_topic_sizes(shops, topics))

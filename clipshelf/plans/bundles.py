@@ -148,7 +148,8 @@ def _assemble_posts(
 ) -> DataFrame:
     """One post per run and video, under the number of its first draw, from the products of all its draws."""
     posts = settings.posts
-    pool = products.select(*SHOP_KEY, "product_row", "link", "est_commission", "title", "hashtags")
+    pool = products.select(*SHOP_KEY, "product_row", "link", "est_commission")
+    pool = lookup(pool, draws.select(*SHOP_KEY).distinct(), SHOP_KEY, "semi")
     takers = draws.select(*_POST_KEY, "draw_no", *SHOP_KEY, "pool_size")
     picks = _draw_products(takers, pool, _DRAW_KEY, seed, posts)
     if posts.distinct_products:
@@ -158,13 +159,13 @@ def _assemble_posts(
         .groupBy(*_POST_KEY)
         .agg(
             F.expr("sort_array(collect_list(struct(place, product_row, link)), false) as best_last"),
-            F.min_by("title", "place").alias("title"),
-            F.min_by("hashtags", "place").alias("hashtags"),
+            F.min_by("product_row", "place").alias("product_row"),
         )
     )
     first_draws = draws.groupBy(*_POST_KEY).agg(F.min("draw_no").alias("draw_no"))
+    texts = products.select("product_row", "title", "hashtags")
     kept_title = captions.title_part("title", "hashtags", posts)
-    assembled = bundles.join(first_draws, _POST_KEY).select(
+    assembled = lookup(bundles.join(first_draws, _POST_KEY), texts, ["product_row"]).select(
         *_DRAW_KEY,
         F.expr("best_last.product_row as bundle"),
         F.expr("best_last.link as links"),

@@ -8,7 +8,15 @@ from clipshelf.operators.lineage import checkpointed
 from clipshelf.operators.merge import updated_rows
 from clipshelf.operators.ordered import totals_before
 from clipshelf.operators.picks import first_per_key, last_per_key
-from clipshelf.plans.offers import SIGHTING_ORDER, TERMS, as_products, first_products, is_eligible, parse_offers
+from clipshelf.plans.offers import (
+    SIGHTING_ORDER,
+    TERMS,
+    as_products,
+    first_products,
+    is_eligible,
+    parse_offers,
+    reasons,
+)
 from clipshelf.plans.pages import OFFER_POSITION, SEARCH_KEY, decode_pages, listed_offers, page_statuses
 from clipshelf.settings import Eligibility
 
@@ -21,18 +29,18 @@ def pages_of_runs(offer_pages: DataFrame, runs: DataFrame) -> DataFrame:
     return decode_pages(offer_pages, lookup(page_statuses(offer_pages), arguments, ["run_id"]))
 
 
-def offers_of_runs(run_pages: DataFrame) -> DataFrame:
-    """The parsed offers on the accepted pages of known runs."""
-    return parse_offers(listed_offers(run_pages.where("account is not null")))
+def offers_of_runs(run_pages: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:
+    """The parsed offers on the accepted pages of known runs, each with the ``reasons`` to reject it."""
+    return parse_offers(listed_offers(run_pages.where("account is not null"))).withColumn("reasons", reasons(rules))
 
 
-def kept_products(run_offers: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:
+def kept_products(run_offers: DataFrame) -> DataFrame:
     """The products that runs keep, with their place in the order of collection.
 
     A run with a visible browser has a person solving a captcha for each video search, so it keeps only
     the first eligible offer of each keyword.
     """
-    products = as_products(run_offers.where(is_eligible(rules)), [*OFFER_POSITION, "headed"])
+    products = as_products(run_offers.where("size(reasons) = 0"), [*OFFER_POSITION, "headed"])
     attended = first_per_key(products.where("headed"), SEARCH_KEY, ["page_no", "list_pos"])
     return products.where("not headed").unionByName(attended).drop("headed")
 

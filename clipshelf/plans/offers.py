@@ -26,6 +26,9 @@ SIGHTING_ORDER = ("fetched_at", "offer_id")
 # What changes about a product from one sighting to the next.
 TERMS = ("stock", "seller_rate", "default_rate", "total_rate", "price", "est_commission")
 
+# What is recorded of a rejected offer, besides its place in the log.
+REJECTION = ("account", "keyword", "name", "reasons")
+
 _SEARCH = ("run_id", "keyword")
 _WORD_BITS = 63
 
@@ -94,13 +97,15 @@ def eligible(parsed: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame
     )
 
 
-def rejected(
-    parsed: DataFrame, rules: Eligibility = Eligibility(), identity: Sequence[str] = ("offer_id",)
-) -> DataFrame:
-    """Each offer that breaks a rule, under its ``identity`` columns, with all its ``reasons``. Copies stay."""
-    reasons = F.array(*(F.when(applies, reason) for reason, applies in failed_rules(rules).items()))
+def reasons(rules: Eligibility = Eligibility()) -> Column:
+    """All reasons to reject a parsed offer; none for an eligible one."""
+    return F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in failed_rules(rules).items())))
+
+
+def rejected(parsed: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:
+    """Each offer that breaks a rule, with all its ``reasons``. Copies stay."""
     failed = parsed.where(~is_eligible(rules).eqNullSafe(True))
-    return failed.select(*identity, "account", "keyword", "name", F.array_compact(reasons).alias("reasons"))
+    return failed.withColumn("reasons", reasons(rules)).select("offer_id", *REJECTION)
 
 
 def count_reasons(rejections: DataFrame) -> DataFrame:

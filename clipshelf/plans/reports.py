@@ -216,9 +216,9 @@ def selected_keyword_products(
     spark: SparkSession, inputs: str, *, seed: int = 0, **options: Unpack[Options]
 ) -> DataFrame:
     """The open products of three random keywords per account, one row each however large a group is."""
-    return selected_products(spark, inputs, column="keyword", count=3, seed=seed, **options).select(
-        "product_row", "account", "keyword", "pick_no", "group_size", "link", "title", "shop_id", "stock", "est_commission"
-    )
+    chosen = selected_products(spark, inputs, column="keyword", count=3, seed=seed, **options)
+    details = ("link", "title", "shop_id", "stock", "est_commission")
+    return chosen.select("product_row", "account", "keyword", "pick_no", "group_size", *details)
 
 
 def related_requests(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipshelf.operators.pruning import among_values
@@ -24,10 +24,9 @@ def in_folders_of(batch: DataFrame) -> Column:
     return among_values(with_folder(batch.select("account")), "folder")
 
 
-def per_account_writer(rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
-    """A writer of one ``folder=<name>`` per account, whose rows follow ``order`` from the first file to the last.
+def in_account_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows ready to be written by ``folder``, so that an account's follow ``order`` from its first file to its last.
 
     Even ranges keep a small account together and spread a large one over many tasks.
     """
-    ranges = with_folder(rows).repartitionByRange("folder", *order)
-    return ranges.sortWithinPartitions("folder", *order).write.partitionBy("folder")
+    return with_folder(rows).repartitionByRange("folder", *order).sortWithinPartitions("folder", *order)

@@ -17,7 +17,7 @@ from clipshelf.operators.lineage import written
 from clipshelf.operators.picks import first_per_key
 from clipshelf.schemas import INPUTS, Table
 from clipshelf.sources import files
-from clipshelf.sources.accounts import per_account_writer
+from clipshelf.sources.accounts import in_account_order
 from clipshelf.sources.inputs import empty_table
 
 _DIALECT = {
@@ -37,7 +37,8 @@ _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 def write_csv(rows: DataFrame, table: Table, folder: str) -> None:
     """Write products or videos to a new folder, with a subfolder per account, in order of arrival."""
     rows = rows.to(StructType.fromDDL(INPUTS[table.name]))
-    per_account_writer(rows, table.account_order).options(**_NO_CHECKSUM_FILES).csv(folder, emptyValue="", **_DIALECT)
+    writer = in_account_order(rows, table.account_order).write.partitionBy("folder")
+    writer.options(**_NO_CHECKSUM_FILES).csv(folder, emptyValue="", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:

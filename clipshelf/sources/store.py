@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from clipshelf.operators.joins import lookup
 from clipshelf.schemas import Table
 from clipshelf.sources import files
-from clipshelf.sources.accounts import in_folders_of, per_account_writer, with_folder
+from clipshelf.sources.accounts import in_account_order, in_folders_of, with_folder
 from clipshelf.sources.inputs import empty_table
 
 # Changes are folded into a new snapshot once there are several and they outweigh the old one, which
@@ -27,6 +27,9 @@ from clipshelf.sources.inputs import empty_table
 _SEVERAL_CHANGES = 16
 _TOO_MANY_CHANGES = 500
 
+# The columns that a write may have besides the declared ones.
+_EXTRAS = (("removed", "boolean"), ("folder", "string"))
+
 
 def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
@@ -69,17 +72,15 @@ class StoredTable:
         snapshot = files.next_numbered(self.spark, f"{self.location}/snapshot=", _number(latest) if latest else 0)
         self._write(rows, files.next_numbered(self.spark, f"{snapshot}/change=", after=-1))
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Put these rows in the place of all rows with the same key, and drop those with a key of ``removed``.
+    def upsert(self, rows: DataFrame) -> None:
+        """Put these rows in the place of all rows with the same key. Doing so twice changes nothing.
 
-        Doing so twice changes nothing.
+        A row with ``removed`` set to true only takes its key away.
         """
         versions = self._live_versions()
         if not versions and self._initial is None:
-            self.replace(rows)
+            self.replace(rows.where("removed is null") if "removed" in rows.columns else rows)
             return
-        if removed is not None:
-            rows = rows.unionByName(removed.withColumn("removed", F.lit(True)), allowMissingColumns=True)
         latest = versions[-1] if versions else f"{self.location}/snapshot={0:09d}/change=0"
         self._write(rows, files.next_numbered(self.spark, f"{dirname(latest)}/change=", _number(latest)))
         if len(versions) >= _TOO_MANY_CHANGES or (len(versions) >= _SEVERAL_CHANGES and self._has_doubled(versions)):
@@ -116,6 +117,9 @@ class StoredTable:
         return reader.parquet(*versions)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = self._conform(rows, ", removed boolean" if "removed" in rows.columns else "")
-        writer = per_account_writer(rows, self.table.account_order) if self.table.account_order else rows.write
+        """Write one version. Rows that come from ``in_account_order`` are not sorted again."""
+        rows = self._conform(rows, "".join(f", {name} {kind}" for name, kind in _EXTRAS if name in rows.columns))
+        if self.table.account_order and "folder" not in rows.columns:
+            rows = in_account_order(rows, self.table.account_order)
+        writer = rows.write.partitionBy("folder") if self.table.account_order else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)

@@ -1,5 +1,6 @@
 """Where a job reads and writes."""
 
+from threading import Lock
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +35,14 @@ class Workspace:
         self.inputs = inputs
         self.settings = settings
         self._store = store
+        self._choosing = Lock()
 
     @property
     def store(self) -> str:
         """The folder that holds everything written."""
-        if self._store is None:
-            self._store = scratch_folder(self.spark)
+        with self._choosing:
+            if self._store is None:
+                self._store = scratch_folder(self.spark)
         return self._store
 
     def read(self, name: str) -> DataFrame:

@@ -123,7 +123,8 @@ def _write_sessions(sessions: StoredTable, slots: DataFrame) -> None:
         F.sum("uploaded").alias("uploaded"),
         F.expr("sum(attempts - uploaded) as cancelled"),
     )
-    sessions.upsert(totals, removed=slots.where("continues and may_have_opened").select("account", "slot"))
+    absorbed = slots.where("continues and may_have_opened").selectExpr("account", "slot", "true as removed")
+    sessions.upsert(totals.unionByName(absorbed, allowMissingColumns=True))
 
 
 def _chain_again(sessions: StoredTable, seen: Journal, batch: DataFrame) -> None:

@@ -63,7 +63,8 @@ def test_a_ranking_may_be_of_any_length(report):
         return reports.creator_ranking(spark, inputs, count=1001)
 
     videos = [video(row, video_url=clip(row, f"c{row:04}")) for row in range(1, 1100)]
-    assert report(long_ranking, "creator_rank creator", videos=videos) == [(row, f"c{row:04}") for row in range(1, 1002)]
+    ranking = report(long_ranking, "creator_rank creator", videos=videos)
+    assert ranking == [(row, f"c{row:04}") for row in range(1, 1002)]
 
 
 def test_video_top_products(report):
@@ -106,9 +107,11 @@ def test_account_backlog(report):
 
 
 def test_better_paying_twins(report):
-    listed = [(1, "Tea mug", 1.0), (1, "tea mug", 9.0), (2, " TEA  MUG", 3.0), (3, "tea mug", 3.0), (4, "mug tea", 20.0)]
-    listed += [(5, "tea mug", NAN), (None, "tea mug", 50.0), (1, " ", 1.0), (2, " ", 2.0)]
-    products = [product(row, shop_id=shop, title=title, est_commission=pay) for row, (shop, title, pay) in enumerate(listed)]
+    listed = [(1, "Tea mug", 1.0), (1, "tea mug", 9.0), (2, " TEA  MUG", 3.0), (3, "tea mug", 3.0)]
+    listed += [(4, "mug tea", 20.0), (5, "tea mug", NAN), (None, "tea mug", 50.0), (1, " ", 1.0), (2, " ", 2.0)]
+    products = [
+        product(row, shop_id=shop, title=title, est_commission=pay) for row, (shop, title, pay) in enumerate(listed)
+    ]
     twins = report(reports.better_paying_twins, "product_row twin_row twin_commission", products=products)
     assert twins == [(0, 2, 3.0), (2, 1, 9.0), (3, 1, 9.0)]
 
@@ -125,7 +128,8 @@ def test_favorite_success(report):
 
 
 def test_uploaded_line_report(report):
-    videos = [video(5, account="bob"), video(10, video_url=None), video(70, is_uploaded=None), video(90, video_url=clip(70))]
+    videos = [video(5, account="bob"), video(10, video_url=None), video(70, is_uploaded=None)]
+    videos += [video(90, video_url=clip(70))]
     attempts = [attempt(1, clip(70)), attempt(2, None), attempt(3, clip(5)), attempt(4, clip(5), account="bob")]
     attempts += [attempt(5, clip(70), "Uploaded")]
     assert report(reports.uploaded_line_report, videos=videos, publish_attempts=attempts * 2) == [
@@ -139,7 +143,9 @@ def test_uploaded_line_report(report):
 def test_stuck_favorites(report):
     made = [("a", False, 1), ("a", True, 0), ("a", False, None), ("a", True, 1), ("b", True, 0), ("b", False, 0)]
     made += [("c", True, None), (None, True, 0)]
-    calls = [call(number, None, link=name, is_like=like, error=error) for number, (name, like, error) in enumerate(made)]
+    calls = [
+        call(number, None, link=name, is_like=like, error=error) for number, (name, like, error) in enumerate(made)
+    ]
     calls += [call(20, None, link="d", acted_at=at(seconds=1), attempt_id=3), call(21, None, link="d", is_like=False)]
     assert report(reports.stuck_favorites, favorite_actions=calls[::-1] * 2) == [
         ("ann", "a", 1, None, at(), 1),
@@ -148,23 +154,30 @@ def test_stuck_favorites(report):
 
 
 def test_failing_videos(report):
-    tried = [(1, "cancelled"), (1, "uploaded"), (1, "no_media"), (1, None), (2, "cancelled"), (3, None), (3, None), (3, "uploaded")]
-    attempts = [attempt(9 - hour, clip(which), status, started_at=at(hours=hour)) for hour, (which, status) in enumerate(tried)]
+    tried = [(1, "cancelled"), (1, "uploaded"), (1, "no_media"), (1, None)]
+    tried += [(2, "cancelled"), (3, None), (3, None), (3, "uploaded")]
+    attempts = [
+        attempt(9 - hour, clip(which), status, started_at=at(hours=hour)) for hour, (which, status) in enumerate(tried)
+    ]
     attempts += [attempt(20, None, None), attempt(21, None, None)]
     assert report(reports.failing_videos, publish_attempts=attempts * 2) == [("ann", clip(1), 2, 1, at(hours=2), None)]
 
 
 def test_repeated_posts(report):
-    attempts = [attempt(3, clip(1)), attempt(2, clip(1), account="bob"), attempt(1, clip(1) + "/?x", started_at=at(days=1))]
+    attempts = [attempt(3, clip(1)), attempt(2, clip(1), account="bob")]
+    attempts += [attempt(1, clip(1) + "/?x", started_at=at(days=1))]
     attempts += [attempt(4, clip(2)), attempt(5, clip(2), "cancelled"), attempt(6, ""), attempt(7, "")]
     assert report(reports.repeated_posts, publish_attempts=attempts * 2) == [("1", 3, 2, 2, "bob", at(), at(days=1))]
 
 
 def test_stream_attempt_favorites(report):
     late = {"hours": 23, "minutes": 45}
-    attempts = [attempt(1, clip(1), started_at=at(**late)), attempt(2, clip(1), started_at=at(days=1)), attempt(3, None)]
+    attempts = [attempt(1, clip(1), started_at=at(**late)), attempt(2, clip(1), started_at=at(days=1))]
+    attempts += [attempt(3, None)]
     made = [(-1, True, 0), (0, True, 0), (900, False, 0), (1800, True, None), (1801, False, 5)]
-    calls = [call(when, clip(1), acted_at=at(**late, seconds=when), is_like=like, error=error) for when, like, error in made]
+    calls = [
+        call(when, clip(1), acted_at=at(**late, seconds=when), is_like=like, error=error) for when, like, error in made
+    ]
     calls += [call(7, None), call(8, clip(1), account="bob", acted_at=at(days=1))]
     assert report(streaming.stream_attempt_favorites, publish_attempts=attempts * 2, favorite_actions=calls * 2) == [
         (1, "ann", 1, 1, 1),
@@ -178,7 +191,8 @@ def test_product_promotion(report):
     videos = [video(1), video(2), video(3, shop=2, is_uploaded=None), video(4, shop=2, video_url=None)]
     attempts = [attempt(1, clip(1)), attempt(2, None, started_at=at(days=1)), attempt(3, clip(2), "cancelled")]
     calls = [call(number, None, attempt_id=attempt_id) for number, attempt_id in enumerate([1, 1, 2, 3, None])]
-    calls += [call(8, None, attempt_id=1, link=link(1, 2), error=1), call(9, None, attempt_id=1, link=link(2, 3), is_like=False)]
+    calls += [call(8, None, attempt_id=1, link=link(1, 2), error=1)]
+    calls += [call(9, None, attempt_id=1, link=link(2, 3), is_like=False)]
     tables = {"products": products, "videos": videos, "publish_attempts": attempts * 2, "favorite_actions": calls * 2}
     assert report(reports.product_promotion, "product_row posts last_posted waiting_videos state", **tables) == [
         (1, 2, at(days=1), 1, "posted"),
@@ -202,7 +216,9 @@ def test_manual_favorite_calls(report):
 
 
 def test_selected_products_by_two_columns(report):
-    products = [product(row, shop=row % 2, keyword=keyword) for row, keyword in enumerate(["b"] * 3 + [""] * 4 + ["c"] * 2)]
+    products = [
+        product(row, shop=row % 2, keyword=keyword) for row, keyword in enumerate(["b"] * 3 + [""] * 4 + ["c"] * 2)
+    ]
     products += [product(10, keyword="c", stock=1), product(11, keyword="c", is_uploaded=None)]
     by_keyword = report(reports.selected_keyword_products, "product_row pick_no group_size", products=products)
     assert by_keyword == [(row, 2, 3) for row in range(3)] + [(row, 1, 4) for row in range(3, 7)]

@@ -2,11 +2,13 @@
 
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from clipshelf.operators import graph
+from clipshelf.operators.lineage import shared_folder
 from tests.helpers import frame, tuples
 
 SCHEMA = "source bigint, target bigint"
@@ -55,3 +57,10 @@ def test_nearest_origins_follow_a_long_path_without_turning_back(spark):
     path = [step for node in range(11) for step in ((node, node + 1), (node + 1, node), (node + 1, node // 2))]
     reached = graph.nearest_origins(frame(spark, SCHEMA, set(path)), frame(spark, "node bigint", [(0,)]))
     assert tuples(reached) == [(node, node, 0) for node in range(1, 12)]
+
+
+def test_iterations_leave_only_their_last_result_behind(spark, edges):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert not graph.page_rank(frame(spark, SCHEMA, edges), iterations=6).isEmpty()
+    assert len(set(folder.iterdir()) - before) == 3

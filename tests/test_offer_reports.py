@@ -82,7 +82,8 @@ def test_catalog_rebuild(report):
 
 
 def test_stream_collect_products(report):
-    tables = {"offers": SIGHTINGS, "products": [product(1, account="bob")], "collect_runs": [collect_run(hashtags="a-b")]}
+    runs = [collect_run(hashtags="a-b")]
+    tables = {"offers": SIGHTINGS, "products": [product(1, account="bob")], "collect_runs": runs}
     added = report(streaming.stream_collect_products, "account link offer_id stock hashtags", **tables)
     assert added == [("ann", None, 4, 100, "#ab"), ("ann", link(1, 1), 2, 200, "#ab")]
 
@@ -90,7 +91,8 @@ def test_stream_collect_products(report):
 def test_catalog_upsert_metrics(report):
     offers = [offer(1, 1), offer(2, 2), offer(2, 2), offer(3, 3, run_id=2, stock=0), offer(4, 2, run_id=3)]
     offers += [offer(5, run_id=3, product_link=None), offer(6, run_id=3, product_link=None), offer(7, account="bob")]
-    assert report(reports.catalog_upsert_metrics, offers=offers, products=[product(1), product(2, link=link(1, 1))]) == [
+    products = [product(1), product(2, link=link(1, 1))]
+    assert report(reports.catalog_upsert_metrics, offers=offers, products=products) == [
         ("ann", 1, 2, 2, 4, 2),
         ("ann", 3, 2, 3, 5, 3),
         ("bob", 1, 0, 1, 1, 1),
@@ -104,7 +106,8 @@ def test_first_eligible_offers(report):
     def first_two(spark, inputs):
         return reports.first_eligible_offers(spark, inputs, count=2)
 
-    assert report(first_two, "offer_id keyword skipped", offers=offers * 2) == [(2, "mug", 1), (5, "mug", 3), (8, "", 0)]
+    firsts = report(first_two, "offer_id keyword skipped", offers=offers * 2)
+    assert firsts == [(2, "mug", 1), (5, "mug", 3), (8, "", 0)]
 
 
 def test_offers_within_limit(report):
@@ -129,8 +132,8 @@ def test_shop_video_plan(report):
     def showing(*urls: str | None) -> dict:
         return {"video_info_list": [{"default_format": url and {"url": url}} for url in urls]}
 
-    offers = [offer(1, 1, **showing("//v/old")), offer(2, 1, **showing("//v/a%20b.mp4?x")), offer(3, 2, **showing("//v/e"))]
-    offers += [offer(4, 3, **showing(None, "//v/second")), offer(5, item_id=None)]
+    offers = [offer(1, 1, **showing("//v/old")), offer(2, 1, **showing("//v/a%20b.mp4?x"))]
+    offers += [offer(3, 2, **showing("//v/e")), offer(4, 3, **showing(None, "//v/second")), offer(5, item_id=None)]
     files = [media_file("shop/a b.mp4", 5 * 2**19), media_file("shop/e", 0)]
     assert report(reports.shop_video_plan, offers=offers * 2, media_files=files) == [
         (1, "//v/a%20b.mp4?x", "data/videos/shop/a b.mp4", True, 2),
@@ -150,7 +153,8 @@ def test_keyword_funnel(report):
 
 
 def test_threshold_sweep(report):
-    offers = [offer(1), offer(1), offer(2), offer(3, product_link=None, shopid=None, shop_rating=4.8), offer(4, stock=9)]
+    offers = [offer(1), offer(1), offer(2)]
+    offers += [offer(3, product_link=None, shopid=None, shop_rating=4.8), offer(4, stock=9)]
     counts = {row[:3]: row[3:] for row in report(reports.threshold_sweep, offers=offers)}
     assert len(counts) == 27
     assert [counts[5, 40, 0], counts[10, 45, 30], counts[10, 48, 30]] == [(3, 1, 1), (3, 1, 1), (1, 0, 0)]
@@ -158,7 +162,8 @@ def test_threshold_sweep(report):
 
 
 def test_a_sweep_takes_any_number_of_combinations(spark):
-    parsed = offer_plans.parse_offers(frame(spark, "offers", [offer(sold, historical_sold=sold) for sold in range(150)]))
+    offers = [offer(sold, historical_sold=sold) for sold in range(150)]
+    parsed = offer_plans.parse_offers(frame(spark, "offers", offers))
     swept = offer_plans.sweep_thresholds(parsed, min_rates=[10], min_rating_tenths=[45], min_sales=range(140))
     assert tuples(swept, "min_sold", "offers", "links") == [(sold, 150 - sold, 1) for sold in range(140)]
 
@@ -201,8 +206,10 @@ def test_frequent_title_words(report):
 
 
 def test_related_requests(report):
-    products = [product(1), product(2), product(3), product(4, link=link(1, 3) + "?x", account="bob"), product(5, link="x")]
-    answers = [(1, 1, 1, at(), None), (2, 1, 1, at(), {"items": []}), (3, 1, 2, at(), {"items": []}), (4, 1, 2, at(), {})]
+    products = [product(1), product(2), product(3)]
+    products += [product(4, link=link(1, 3) + "?x", account="bob"), product(5, link="x")]
+    answers = [(1, 1, 1, at(), None), (2, 1, 1, at(), {"items": []})]
+    answers += [(3, 1, 2, at(), {"items": []}), (4, 1, 2, at(), {})]
     open_items = report(reports.related_requests, products=products, related_pages=answers * 2)
     assert open_items == [(1, 2, 1, "no_list"), (1, 3, 2, "not_asked")]
 
@@ -231,7 +238,11 @@ def landed_runs(tmp_path) -> str:
     )
 
 
-PENDING = [(1, "Acme mug 2", 1, 2, "captcha"), (1, "Acme mug 3", 1, 0, "not_searched"), (2, "Acme mug 7", 1, 0, "not_searched")]
+PENDING = [
+    (1, "Acme mug 2", 1, 2, "captcha"),
+    (1, "Acme mug 3", 1, 0, "not_searched"),
+    (2, "Acme mug 7", 1, 0, "not_searched"),
+]
 PENDING_COLUMNS = ("run_id", "search_phrase", "products", "tries", "reason")
 
 

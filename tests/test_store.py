@@ -37,7 +37,7 @@ def test_the_latest_upsert_of_a_key_wins(spark, notes):
 
 def test_removed_keys_stay_away_until_they_are_written_again(spark, notes):
     notes.replace(rows(spark, (1, "ann", "a"), (2, "ann", "b"), (3, "bob", "c")))
-    notes.upsert(rows(spark), removed=rows(spark, (1, "ann", None), (2, "ann", None)))
+    notes.upsert(rows(spark, (1, "ann", None), (2, "ann", None)).selectExpr("*", "true as removed"))
     notes.upsert(rows(spark, (2, "ann", "d")))
     assert tuples(notes.read()) == [(2, "ann", "d"), (3, "bob", "c")]
 
