@@ -3,7 +3,8 @@
 The corpus is dealt into blocks of a few megabytes. Each block reports its distinct shingles with their counts
 to the counting buckets, packed as one row per bucket, and hears back the totals of those that occur more than
 once. So a shingle that a third of all documents hold costs one entry per block, and the great majority, which
-occur once, are only counted and never stored.
+occur once, are only counted and never stored. Where even the blocks are too many for a bucket's task, their
+reports go up a tree of regions, and the totals come down it again.
 
 Counters go by a short form of the hash. A collision there makes a shingle look more frequent to everyone
 alike, which changes the order but no result.
@@ -32,8 +33,10 @@ from clipshelf.llm.arrays import (
     runs,
     to_bytes,
 )
-from clipshelf.llm.frames import digest_of, use_small_batches
+from clipshelf.llm.frames import digest_of, staged, use_small_batches
 
+_BLOCK_BYTES = 4 << 20
+_FAN_IN = 1 << 18
 _LEVEL_SHIFT = 56
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _COUNTS = "bucket long, block long, keys binary, counts binary"
@@ -112,6 +115,32 @@ def _answer(reports: pa.Table) -> pa.Table:
     return _pack(bucket, block, keys[shared], totals[shared], bounds_of(shared)[bounds])
 
 
+def _merge(reports: pa.Table) -> pa.Table:
+    """The reports of a region's blocks to one bucket as a single report, in which the region is the block."""
+    keys, counts, _ = _unpack(reports)
+    keys, counter = np.unique(keys, return_inverse=True)
+    bucket, region = (reports[name].to_numpy()[:1] for name in ("bucket", "region"))
+    return _pack(bucket, region, keys, np.bincount(counter, counts), np.array([0, len(keys)]))
+
+
+def _pass_down(reports: pa.Table, answer: pa.Table) -> pa.Table:
+    """For each block of a region, its part of the answer that the region got from one bucket."""
+    (keys, _, bounds), (shared_keys, totals, _) = _unpack(reports), _unpack(answer)
+    shared, counter = find(shared_keys, keys)
+    bucket, block = (reports[name].to_numpy() for name in ("bucket", "block"))
+    return _pack(bucket, block, keys[shared], totals[counter], np.searchsorted(shared, bounds))
+
+
+def _answers(reports: DataFrame, blocks: int) -> DataFrame:
+    """The answers to the reports of that many blocks, with no task hearing from more than ``_FAN_IN`` of them."""
+    if blocks <= _FAN_IN:
+        return reports.groupBy("bucket").applyInArrow(_answer, _COUNTS)
+    regions = staged(reports.withColumn("region", F.expr(f"block div {_FAN_IN}")))
+    merged = staged(regions.groupBy("bucket", "region").applyInArrow(_merge, _COUNTS))
+    from_above = _answers(merged, -(-blocks // _FAN_IN)).groupBy("bucket", "block")
+    return regions.groupBy("bucket", "region").cogroup(from_above).applyInArrow(_pass_down, _COUNTS)
+
+
 def _order(block: pa.Table, answers: pa.Table, width: int, buckets: int, threshold: Fraction) -> pa.Table:
     """A block's sets. A token is a shingle's hash with its frequency level in the top byte."""
     block, answers = _without_repeats(block), answers.sort_by("bucket")
@@ -139,7 +168,7 @@ def _order(block: pa.Table, answers: pa.Table, width: int, buckets: int, thresho
     )
 
 
-def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int = 4 << 20) -> DataFrame:
+def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each distinct ``doc_id`` and ``text_digest`` with its ``n_shingles``, ``set_digest`` and ``tokens``.
 
     The tokens stand for the shingles that other documents hold too, and rise in the global order. A document
@@ -147,7 +176,7 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     """
     use_small_batches(docs.sparkSession)
     total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 0
-    blocks = max(total // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(total // _BLOCK_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
     buckets = blocks // 2 + 1
 
     def dealt() -> DataFrame:
@@ -158,6 +187,5 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
         )
 
     reports = dealt().groupBy("block").applyInArrow(lambda block: _report(block, width, buckets), _COUNTS)
-    answers = reports.groupBy("bucket").applyInArrow(_answer, _COUNTS)
-    informed = dealt().groupBy("block").cogroup(answers.groupBy("block"))
+    informed = dealt().groupBy("block").cogroup(_answers(reports, blocks).groupBy("block"))
     return informed.applyInArrow(lambda block, totals: _order(block, totals, width, buckets, threshold), _SETS)

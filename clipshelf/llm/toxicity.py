@@ -199,6 +199,6 @@ def score_toxicity(docs: DataFrame, model: Model, threshold: float = 0.5) -> Dat
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_score(model, some, threshold) for some in slices(texts)])
 
-    found = toxicity("text")
+    found = toxicity(F.make_valid_utf8("text"))
     predicted = (found["score"] >= threshold).cast("int")
     return docs.withColumns({"score": found["score"], "predicted": predicted, "offending": found["offending"]})

@@ -39,7 +39,7 @@ class Adam:
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The ``text`` and ``label`` of the labelled documents whose ids have the lowest hashes."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     known = labels.select("doc_id", F.col("label").cast("int")).where("label in (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = (

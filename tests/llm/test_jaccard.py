@@ -46,13 +46,20 @@ def families(chance: random.Random) -> list[tuple]:
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("width", "percent", "chunk_tokens"), [(5, 80, 250_000), (5, 80, 150), (2, 65, 400)])
+@pytest.mark.parametrize(("width", "percent", "chunk_tokens"), [(5, 80, 250_000), (5, 80, 150), (2, 65, 4000)])
 def test_no_link_is_missed_or_invented_however_groups_are_split(spark, width, percent, chunk_tokens):
     rows = families(random.Random(chunk_tokens))
     found = classes(spark, rows, width=width, threshold=percent / 100, chunk_tokens=chunk_tokens)
     assert found == brute_force(rows, width, percent)
 
 
+def test_counts_pass_through_a_tree_when_blocks_are_many(spark, monkeypatch):
+    monkeypatch.setattr("clipshelf.llm.shingles._BLOCK_BYTES", 6000)
+    monkeypatch.setattr("clipshelf.llm.shingles._FAN_IN", 4)
+    rows = families(random.Random(0))
+    assert classes(spark, rows) == brute_force(rows)
+
+
 def test_the_bound_is_inclusive_and_texts_count_whole(spark):
     words = [f"w{number}" for number in range(30_000)]
     long_text = " ".join(words[100:])
