@@ -18,7 +18,7 @@ from clipshelf.operators.picks import top_per_key
 from clipshelf.plans.videos import SHOP_KEY
 from clipshelf.sources.workspace import Workspace
 
-_ROUNDS = 6
+_ITERATIONS = 6
 
 # Imagined holdings, which keep a nearly empty topic and a small account from looking distinctive.
 _TOPIC_PRIOR = 10
@@ -68,7 +68,7 @@ def shop_topics(held: DataFrame, topics: int, seed: int = 0) -> DataFrame:
     """Each shop with its number of ``holders`` and its ``topic`` from 0."""
     shops = held.groupBy("shop_id").agg(F.count("*").alias("holders"))
     shops = written(shops.withColumn("topic", F.pmod(random_key(seed, "topics", "shop_id"), F.lit(topics)).cast("int")))
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         before, shops = shops, written(_regrouped(held, shops, topics))
         release(before)
     return shops
