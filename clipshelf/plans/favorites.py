@@ -5,13 +5,13 @@ A call succeeded when its ``error`` is 0; one without an answer failed.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipshelf.functions.dates import microseconds, time_slot
 from clipshelf.functions.urls import names_a_product, product_tail
 from clipshelf.operators.joins import lookup
-from clipshelf.operators.ordered import as_of
+from clipshelf.operators.ordered import as_of, totals_before
 from clipshelf.operators.picks import first_per_key, last_per_key
 from clipshelf.plans.catalog import CATALOG_KEY
 from clipshelf.plans.outcomes import VIDEO_KEY, uploads
@@ -147,30 +147,21 @@ def posting_events(attempts: DataFrame, actions: DataFrame) -> DataFrame:
 def calls_per_attempt(events: DataFrame) -> DataFrame:
     """For each attempt among distinct ``posting_events``, its video's calls within ``ATTEMPT_SPAN`` by kind.
 
-    An attempt covers the rest of its own slot and the beginning of the next. It reads its counts off
-    running totals at three points: before its start, at the end of its slot, and at its own end. So
-    attempts and calls are never paired.
+    An attempt reads its counts off the video's running totals at its start and after its end. So attempts and
+    calls are never paired, and no video's events are sorted by one task.
     """
-    span = microseconds(ATTEMPT_SPAN)
-    calls = (
-        events.where("kind != 'attempt'")
-        .groupBy(*VIDEO_KEY, "slot", "micros")
-        .agg(*(F.expr(f"count_if(kind = '{kind}') as {kind}") for kind in _CALL_KINDS))
-    )
     readings = events.where("kind = 'attempt'").selectExpr(
         *VIDEO_KEY,
         "event_id as attempt_id",
-        f"""stack(3,
-            slot, micros - 1, -1,
-            slot, micros + {span}, 1,
-            slot + 1, micros + {span}, 1
-        ) as (slot, micros, sign)""",
+        f"stack(2, micros, -1, micros + {microseconds(ATTEMPT_SPAN) + 1}, 1) as (micros, sign)",
+    )
+    moments = (
+        events.unionByName(readings, allowMissingColumns=True)
+        .groupBy(*VIDEO_KEY, "micros")
+        .agg(*(F.expr(f"count_if(kind = '{kind}') as {kind}") for kind in _CALL_KINDS))
     )
-    so_far = Window.partitionBy(*VIDEO_KEY, "slot").orderBy("micros")
     return (
-        readings.unionByName(calls, allowMissingColumns=True)
-        .withColumns({kind: F.sum(kind).over(so_far) for kind in _CALL_KINDS})
-        .where("attempt_id is not null")
+        lookup(readings, totals_before(moments, VIDEO_KEY, "micros", _CALL_KINDS), [*VIDEO_KEY, "micros"])
         .groupBy("attempt_id", "account")
-        .agg(*(F.expr(f"sum(sign * zeroifnull({kind})) as {kind}") for kind in _CALL_KINDS))
+        .agg(*(F.expr(f"sum(sign * zeroifnull({kind}_before)) as {kind}") for kind in _CALL_KINDS))
     )

@@ -83,7 +83,8 @@ def stream_attempt_favorites(
     def absorb(batch: DataFrame) -> None:
         events.append(batch.withColumn("part", F.expr(_day_of("slot", favorites.ATTEMPT_SPAN))))
         recent = events.read(_days_around(batch, favorites.ATTEMPT_SPAN))
-        counts.upsert(favorites.calls_per_attempt(_events_near(recent, batch)))
+        with cached(_events_near(recent, batch)) as near:
+            counts.upsert(favorites.calls_per_attempt(near))
 
     stream = favorites.posting_events(read_log(data, "publish_attempts"), read_log(data, "favorite_actions"))
     run_stream(data, "attempt_favorites", stream, absorb)
