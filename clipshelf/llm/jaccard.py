@@ -6,7 +6,7 @@ once, not once per token. Each group is joined through a prefix tree, which give
 
 A group too large for a task is joined in two steps. First, overlapping chunks of it are joined within themselves,
 which connects most of a family in linear time. Then the strays outside its largest class are joined against
-every chunk. Only pairs that are already known to be connected are never compared.
+the chunks whose sizes they can still reach. Most strays have too many shingles of their own to reach any.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,7 @@ from clipshelf.llm.prefix_tree import link_sets
 from clipshelf.llm.shingles import ordered_sets
 from clipshelf.operators.graph import connected_components
 from clipshelf.operators.joins import lookup
+from clipshelf.operators.ordered import totals_sorted
 from clipshelf.operators.picks import first_per_key
 
 _CHUNK_TOKENS = 250_000
@@ -43,20 +44,21 @@ def _groups(candidates: DataFrame, threshold: Fraction, chunk_tokens: int) -> Da
 
     The smaller set of a pair needs a larger share of its tokens matched, so their first common token lies early
     in its prefix. A token that is early for none of its holders makes no group. A set is the more typical, the
-    more frequent its rarest shingles are.
+    more frequent its rarest shingles are. Its ``reach`` is the size of the largest set that it could link with
+    by its tokens from the group's first one on.
     """
+    member = ("member", "node", "n_shingles")
     prefixes = (
         candidates.selectExpr("*", f"size(tokens) - int({_ceiling('n_shingles', threshold)}) + 1 as length")
         .selectExpr(
-            "member",
-            "node",
+            *member,
             f"size(tokens) + {_SET_OVERHEAD} as load",
             f"size(tokens) - {_ceiling('n_shingles', 2 * threshold / (1 + threshold))} as last_early",
             "slice(tokens, 1, length) as prefix",
             "aggregate(prefix, 0D, (total, token) -> total + token) as levels",
             "levels / (n_shingles - size(tokens) + length) as typicality",
         )
-        .selectExpr("member", "node", "load", "last_early", "typicality", "posexplode(prefix) as (position, token)")
+        .selectExpr(*member, "load", "last_early", "typicality", "posexplode(prefix) as (position, token)")
     )
     anchors = (
         prefixes.groupBy("token")
@@ -67,7 +69,9 @@ def _groups(candidates: DataFrame, threshold: Fraction, chunk_tokens: int) -> Da
         .where("is_meeting")
     )
     anchored = lookup(prefixes, anchors, ["token"], "inner")
-    members = staged(anchored.select("anchor", "member", "node", "load").distinct())
+    share, whole = threshold.numerator, threshold.numerator + threshold.denominator
+    reach = F.expr(f"max((load - {_SET_OVERHEAD}L - position) * {whole} div {share} - n_shingles) as reach")
+    members = staged(anchored.groupBy("anchor", *member, "load").agg(reach))
     chunks = F.expr(f"int(least(ceil(sum(load) / {chunk_tokens}), count(*) div 2)) as chunks")
     return lookup(members, members.groupBy("anchor").agg(chunks), ["anchor"])
 
@@ -115,30 +119,40 @@ def _within_chunks(groups: DataFrame) -> DataFrame:
 
 
 def _across_chunks(groups: DataFrame, chunk_tokens: int) -> DataFrame:
-    """Seat each part of a group's strays with each chunk of the group. Here a ``node`` is a whole class."""
-    strays = (
+    """Seat each chunk of a group's strays, cut by reach, with the chunks of the group, cut by size, that it may meet.
+
+    Here a ``node`` is a whole class.
+    """
+    divided = (
         groups.groupBy("anchor", "node")
-        .agg(F.sum("load").alias("load"))
+        .agg(F.sum("load").alias("load"), F.min("n_shingles").alias("smallest"))
         .groupBy("anchor")
         .agg(
-            F.expr("max(struct(load, node)).node as largest"),
-            F.expr(f"int(ceil((sum(load) - max(load)) / {chunk_tokens})) as parts"),
+            F.expr("max(struct(load, node)).node as main"),
+            F.min("smallest").alias("smallest"),
+            F.count("*").alias("classes"),
         )
-        .where("parts > 0")
+        .where("classes > 1")
     )
-    return (
-        lookup(groups, strays, ["anchor"], "inner")
-        .selectExpr("*", "explode(if(node = largest, array(true), array(true, false))) as stored")
-        .selectExpr("*", "explode(sequence(0L, if(stored, parts, chunks) - 1)) as other")
-        .selectExpr("*", "pmod(xxhash64(member), if(stored, chunks, parts)) as own")
+    roles = F.expr("explode(if(node = main or reach < smallest, array(true), array(true, false))) as stored")
+    seats = lookup(groups, divided, ["anchor"], "inner").select(*groups.columns, roles)
+    seats = totals_sorted(seats, ["anchor", "stored"], [F.expr("if(stored, n_shingles, reach)"), "member"], ["load"])
+    seats = staged(seats.withColumn("chunk", F.expr(f"load_before div {chunk_tokens}")))
+
+    chunk_key = ["anchor", "stored", "chunk"]
+    chunks = seats.groupBy(*chunk_key).agg(F.min("n_shingles").alias("smallest"), F.max("reach").alias("reach"))
+    tiles = (
+        chunks.where("stored")
+        .alias("tree")
+        .join(chunks.where("not stored").alias("strays"), "anchor")
+        .where("tree.smallest <= strays.reach and strays.smallest <= tree.reach")
         .selectExpr(
-            "if(stored, xxhash64(anchor, own, other), xxhash64(anchor, other, own)) as tile",
-            "member",
-            "node",
-            "stored",
-            "not stored as probes",
+            "anchor",
+            "xxhash64(anchor, tree.chunk, strays.chunk) as tile",
+            "stack(2, true, tree.chunk, false, strays.chunk) as (stored, chunk)",
         )
     )
+    return seats.join(tiles, chunk_key).selectExpr("tile", "member", "node", "stored", "not stored as probes")
 
 
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
