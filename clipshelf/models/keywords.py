@@ -43,7 +43,7 @@ def predict_keywords(products: DataFrame, votes: DataFrame) -> DataFrame:
     Every vote counts. Many catalogs hold the same titles, so each set of words is scored only once.
     """
     worded = _with_wording(products).withColumn("wording", F.unhex(F.md5(F.array_join("words", " "))))
-    words = worded.select("wording", "words").distinct().selectExpr("wording", "explode(words) as word")
+    words = worded.dropDuplicates(["wording"]).selectExpr("wording", "explode(words) as word")
     tallies = lookup(words, votes, ["word"], "inner").groupBy("wording", "keyword").agg(F.sum("weight").alias("weight"))
     winners = first_per_key(tallies, ["wording"], [-F.col("weight"), "keyword"])
     commonest = votes.where("word is null").select("keyword").scalar()

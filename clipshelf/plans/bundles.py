@@ -149,7 +149,7 @@ def _assemble_posts(
     """One post per run and video, under the number of its first draw, from the products of all its draws."""
     posts = settings.posts
     pool = products.select(*SHOP_KEY, "product_row", "link", "est_commission")
-    pool = lookup(pool, draws.select(*SHOP_KEY).distinct(), SHOP_KEY, "semi")
+    pool = written(lookup(pool, draws.select(*SHOP_KEY).distinct(), SHOP_KEY, "semi"))
     takers = draws.select(*_POST_KEY, "draw_no", *SHOP_KEY, "pool_size")
     picks = _draw_products(takers, pool, _DRAW_KEY, seed, posts)
     if posts.distinct_products:

@@ -99,11 +99,9 @@ def run_sql(inputs: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUTS:
-            path = Path(inputs) / f"{name}.parquet"
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
+        for path in Path(inputs).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
         return pa.table(connection.sql(statement))
 
 
