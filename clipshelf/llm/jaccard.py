@@ -7,21 +7,24 @@ once, not once per token. Each group is joined through a prefix tree, which give
 A group too large for a task is joined in two steps. First, overlapping chunks of it are joined within themselves,
 which connects most of a family in linear time. Then the strays outside its largest class are joined against
 the chunks whose sizes they can still reach. Most strays have too many shingles of their own to reach any.
+
+Counting links can skip no pair, so for that every chunk meets all that it can reach. Two sets may share several
+groups; their link counts in the group of their rarest common token. Only counts leave a task, never pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipshelf.llm.arrays import bounds_of
+from clipshelf.llm.arrays import bounds_of, find, unite
 from clipshelf.llm.frames import attach, digest_of, packed, staged
-from clipshelf.llm.prefix_tree import link_sets
+from clipshelf.llm.prefix_tree import Links, find_links
 from clipshelf.llm.shingles import ordered_sets
 from clipshelf.operators.graph import connected_components
 from clipshelf.operators.joins import lookup
@@ -33,19 +36,21 @@ _CHUNK_TOKENS = 250_000
 # What a set costs a task besides its tokens, counted in tokens. This also bounds the number of sets in a chunk.
 _SET_OVERHEAD = 500
 
+_EDGES = "source long, target long"
+
 
 def _ceiling(size: str, share: Fraction) -> str:
     """SQL for a share of a size, rounded up exactly."""
     return f"(({size} * {share.numerator} + {share.denominator - 1}) div {share.denominator})"
 
 
-def _groups(candidates: DataFrame, threshold: Fraction, chunk_tokens: int) -> DataFrame:
+def _groups(candidates: DataFrame, threshold: Fraction, chunk_tokens: int, *extras: Column) -> DataFrame:
     """The ``member`` sets of each ``anchor``'s group, with their ``node`` and the group's number of ``chunks``.
 
     The smaller set of a pair needs a larger share of its tokens matched, so their first common token lies early
     in its prefix. A token that is early for none of its holders makes no group. A set is the more typical, the
     more frequent its rarest shingles are. Its ``reach`` is the size of the largest set that it could link with
-    by its tokens from the group's first one on.
+    by its tokens from the group's first one on. ``extras`` are aggregates over each ``token`` that brings it there.
     """
     member = ("member", "node", "n_shingles")
     prefixes = (
@@ -71,7 +76,7 @@ def _groups(candidates: DataFrame, threshold: Fraction, chunk_tokens: int) -> Da
     anchored = lookup(prefixes, anchors, ["token"], "inner")
     share, whole = threshold.numerator, threshold.numerator + threshold.denominator
     reach = F.expr(f"max((load - {_SET_OVERHEAD}L - position) * {whole} div {share} - n_shingles) as reach")
-    members = staged(anchored.groupBy("anchor", *member, "load").agg(reach))
+    members = staged(anchored.groupBy("anchor", *member, "load").agg(reach, *extras))
     chunks = F.expr(f"int(least(ceil(sum(load) / {chunk_tokens}), count(*) div 2)) as chunks")
     return lookup(members, members.groupBy("anchor").agg(chunks), ["anchor"])
 
@@ -89,25 +94,51 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches([piece for _, piece in same])
 
 
-def _spanning_edges(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
-    nodes, tokens = tile["node"].to_numpy(), tile["tokens"]
-    _, firsts, same_node = np.unique(nodes, return_index=True, return_inverse=True)
-    roots = firsts[same_node]
+def _first_alike(values: np.ndarray) -> np.ndarray:
+    """For each value, the position of the first that equals it."""
+    _, firsts, same = np.unique(values, return_index=True, return_inverse=True)
+    return firsts[same]
+
+
+def _links(tile: pa.RecordBatch, roots: np.ndarray, threshold: Fraction) -> Iterator[Links]:
+    tokens, bounds = tile["tokens"].flatten().to_numpy(), bounds_of(tile["tokens"].value_lengths().to_numpy())
     stored, probes = (np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("stored", "probes"))
-    bounds = bounds_of(tokens.value_lengths().to_numpy())
-    link_sets(tokens.flatten().to_numpy(), bounds, tile["n_shingles"].to_numpy(), stored, probes, roots, threshold)
+    return find_links(tokens, bounds, tile["n_shingles"].to_numpy(), stored, probes, roots, threshold)
+
+
+def _spanning_edges(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
+    """Edges that connect the same nodes as the links between a tile's probing and stored sets."""
+    nodes = tile["node"].to_numpy()
+    roots = _first_alike(nodes)
+    firsts = np.unique(roots)
+    for stored, probes, _ in _links(tile, roots, threshold):
+        unite(roots, probes, np.full(len(probes), stored))
     joined = firsts[roots[firsts] != firsts]
     return pa.record_batch({"source": nodes[joined], "target": nodes[roots[joined]]})
 
 
-def _join_tiles(seats: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges that connect the same nodes as the links between the probing and the stored sets of each tile."""
+def _partners(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
+    """For each probing set, the number of documents behind the links that count in this tile."""
+    members, copies = tile["member"].to_numpy(), tile["copies"].to_numpy()
+    group_tokens = np.unique(tile["group_tokens"].flatten().to_numpy())
+    partners = np.zeros(len(tile), np.int64)
+    for stored, probes, rarest in _links(tile, _first_alike(members), threshold):
+        counted_here, _ = find(group_tokens, rarest)
+        partners[probes[counted_here]] += copies[stored]
+    return pa.record_batch({"member": members, "partners": partners}).filter(partners > 0)
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spanning_edges(tile, threshold) for tile in _tiles(batches))
 
-    loaded = lookup(seats, candidates.drop("node"), ["member"], "inner").drop("member")
-    return loaded.repartition("tile").sortWithinPartitions("tile").mapInArrow(join, "source long, target long")
+def _join_tiles(
+    seats: DataFrame,
+    candidates: DataFrame,
+    threshold: Fraction,
+    join: Callable[[pa.RecordBatch, Fraction], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Bring each seat its set, and ``join`` one tile at a time."""
+    sets = candidates.select("member", "n_shingles", "copies", "tokens")
+    loaded = lookup(seats, sets, ["member"], "inner").repartition("tile").sortWithinPartitions("tile")
+    return loaded.mapInArrow(lambda batches: (join(tile, threshold) for tile in _tiles(batches)), schema)
 
 
 def _within_chunks(groups: DataFrame) -> DataFrame:
@@ -118,11 +149,8 @@ def _within_chunks(groups: DataFrame) -> DataFrame:
     )
 
 
-def _across_chunks(groups: DataFrame, chunk_tokens: int) -> DataFrame:
-    """Seat each chunk of a group's strays, cut by reach, with the chunks of the group, cut by size, that it may meet.
-
-    Here a ``node`` is a whole class.
-    """
+def _strays_against_all(groups: DataFrame) -> DataFrame:
+    """The members of divided groups as ``stored``, and their strays once more. Here a ``node`` is a whole class."""
     divided = (
         groups.groupBy("anchor", "node")
         .agg(F.sum("load").alias("load"), F.min("n_shingles").alias("smallest"))
@@ -135,7 +163,11 @@ def _across_chunks(groups: DataFrame, chunk_tokens: int) -> DataFrame:
         .where("classes > 1")
     )
     roles = F.expr("explode(if(node = main or reach < smallest, array(true), array(true, false))) as stored")
-    seats = lookup(groups, divided, ["anchor"], "inner").select(*groups.columns, roles)
+    return lookup(groups, divided, ["anchor"], "inner").select(*groups.columns, roles)
+
+
+def _across_chunks(seats: DataFrame, chunk_tokens: int, carried: str) -> DataFrame:
+    """Seat each chunk of a group's probes, cut by reach, with the ``stored`` chunks, cut by size, that it may meet."""
     seats = totals_sorted(seats, ["anchor", "stored"], [F.expr("if(stored, n_shingles, reach)"), "member"], ["load"])
     seats = staged(seats.withColumn("chunk", F.expr(f"load_before div {chunk_tokens}")))
 
@@ -144,15 +176,15 @@ def _across_chunks(groups: DataFrame, chunk_tokens: int) -> DataFrame:
     tiles = (
         chunks.where("stored")
         .alias("tree")
-        .join(chunks.where("not stored").alias("strays"), "anchor")
-        .where("tree.smallest <= strays.reach and strays.smallest <= tree.reach")
+        .join(chunks.where("not stored").alias("probing"), "anchor")
+        .where("tree.smallest <= probing.reach and probing.smallest <= tree.reach")
         .selectExpr(
             "anchor",
-            "xxhash64(anchor, tree.chunk, strays.chunk) as tile",
-            "stack(2, true, tree.chunk, false, strays.chunk) as (stored, chunk)",
+            "xxhash64(anchor, tree.chunk, probing.chunk) as tile",
+            "stack(2, true, tree.chunk, false, probing.chunk) as (stored, chunk)",
         )
     )
-    return seats.join(tiles, chunk_key).selectExpr("tile", "member", "node", "stored", "not stored as probes")
+    return seats.join(tiles, chunk_key).selectExpr("tile", "member", carried, "stored", "not stored as probes")
 
 
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -161,32 +193,50 @@ def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
     return found.withColumn("node", F.coalesce("component", "node")).drop("component")
 
 
-def _classes(docs: DataFrame, width: int, threshold: float, chunk_tokens: int) -> DataFrame:
-    """Each distinct ``doc_id`` and ``text_digest`` with its ``n_shingles`` and ``component_id``."""
+def _link_counts(candidates: DataFrame, threshold: Fraction, chunk_tokens: int) -> DataFrame:
+    """The ``n_links`` of a document with each ``set_digest``: its copies, and those of the sets that it links with."""
+    groups = _groups(candidates, threshold, chunk_tokens, F.collect_list("token").alias("group_tokens"))
+    in_both_roles = groups.selectExpr("*", "explode(array(true, false)) as stored")
+    seats = _across_chunks(in_both_roles, chunk_tokens, "group_tokens")
+    found = _join_tiles(seats, candidates, threshold, _partners, "member long, partners long")
+    totals = lookup(candidates, found.groupBy("member").agg(F.sum("partners").alias("partners")), ["member"])
+    return totals.selectExpr("set_digest", "zeroifnull(partners) + copies - 1 as n_links")
+
+
+def _classes(docs: DataFrame, width: int, threshold: float, chunk_tokens: int, count_links: bool = False) -> DataFrame:
+    """Each distinct ``doc_id`` and ``text_digest`` with the columns that ``jaccard_classes`` adds."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("needs a width of at least 1, and a threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     sets = staged(ordered_sets(docs, width, exact))
     linkable = sets.where("doc_id is not null and size(tokens) > 0").withColumnRenamed("doc_id", "node")
-    distinct = first_per_key(linkable.drop("text_digest"), ["set_digest"], ["node"])
+    distinct = first_per_key(linkable.drop("text_digest"), ["set_digest"], ["node"], copies=F.count("*"))
     candidates = staged(distinct.withColumn("member", F.monotonically_increasing_id()))
     copies = lookup(linkable, candidates.selectExpr("set_digest", "node as target"), ["set_digest"])
-    candidates = candidates.drop("set_digest")
 
     groups = staged(_groups(candidates, exact, chunk_tokens))
-    edges = _join_tiles(_within_chunks(groups), candidates, exact).union(copies.select("node", "target"))
-    components = staged(connected_components(edges.where("source != target")).drop("size"))
-    classes = _merged(sets.selectExpr("doc_id", "text_digest", "n_shingles", "doc_id as node"), components)
+    edges = _join_tiles(_within_chunks(groups), candidates, exact, _spanning_edges, _EDGES)
+    edges = edges.union(copies.select("node", "target")).where("source != target")
+    components = staged(connected_components(edges).drop("size"))
+    classes = _merged(sets.drop("tokens").withColumn("node", F.col("doc_id")), components)
 
     large = groups.where("chunks > 1")
     if not large.isEmpty():
-        edges = _join_tiles(_across_chunks(_merged(large, components), chunk_tokens), candidates, exact)
-        classes = _merged(classes, connected_components(edges))
-    return classes.withColumnRenamed("node", "component_id")
+        seats = _across_chunks(_strays_against_all(_merged(large, components)), chunk_tokens, "node")
+        classes = _merged(classes, connected_components(_join_tiles(seats, candidates, exact, _spanning_edges, _EDGES)))
+    if count_links:
+        classes = lookup(classes, _link_counts(candidates, exact, chunk_tokens), ["set_digest"])
+        classes = classes.withColumn("n_links", F.expr("if(doc_id is null, 0L, zeroifnull(n_links))"))
+    return classes.withColumnRenamed("node", "component_id").drop("set_digest")
 
 
 def jaccard_classes(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, chunk_tokens: int = _CHUNK_TOKENS
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    chunk_tokens: int = _CHUNK_TOKENS,
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
     """Add each document's ``n_shingles`` and its ``component_id``, the lowest ``doc_id`` that links lead to.
 
@@ -195,10 +245,14 @@ def jaccard_classes(
     similarity of their sets, taken over 56-bit hashes, is at least the ``threshold``. No link is missed. A task
     holds a few times ``chunk_tokens`` shingles, which does not change the result.
 
+    ``count_links`` also adds ``n_links``, the exact number of other documents linked directly. The work for that,
+    though not a task's memory, grows with the square of the number of different texts in a family.
+
     A text that is null or has no words links with nothing. So does a row with a null id, and its component is
-    null. Rows that share an id count as one document that has the links of all their texts.
+    null. Rows that share an id count as one document that has the links of all their texts; for ``n_links``, each
+    distinct id and text is a document.
     """
-    classes = _classes(docs, width, threshold, chunk_tokens)
+    classes = _classes(docs, width, threshold, chunk_tokens, count_links)
     return attach(docs, classes, doc_id=F.col("doc_id"), text_digest=digest_of("text"))
 
 

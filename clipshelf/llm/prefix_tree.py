@@ -5,14 +5,14 @@ with that path is counted once for all of them. Probes go down the tree together
 overlap so far, plus the most that its own rest and the subtree's longest rest could add, misses the threshold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from clipshelf.llm.arrays import bounds_of, unite
+from clipshelf.llm.arrays import bounds_of
 
 # The most cells in the table of which probe holds which token.
 _TABLE_CELLS = 1 << 22
@@ -28,13 +28,21 @@ class Branch(NamedTuple):
     children: list
 
 
-def _paths(tokens: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], int]:
-    """Each set as rising token numbers, frequent first, without the tokens that no other set here has."""
-    _, token, holders = np.unique(-tokens, return_inverse=True, return_counts=True)
+class Links(NamedTuple):
+    """A ``stored`` set, the ``probes`` that link with it, and the ``rarest`` token that each shares with it."""
+
+    stored: int
+    probes: np.ndarray
+    rarest: np.ndarray
+
+
+def _paths(tokens: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each set as rising token numbers, frequent first, and the token of each number. Unshared tokens are left out."""
+    negated, token, holders = np.unique(-tokens, return_inverse=True, return_counts=True)
     numbers = np.cumsum(holders > 1)
     shared = holders[token] > 1
     paths = np.split(numbers[token[shared]] - 1, bounds_of(shared)[bounds[1:-1]])
-    return [path[::-1] for path in paths], int(numbers[-1])
+    return [path[::-1] for path in paths], -negated[holders > 1]
 
 
 def _common_length(left: np.ndarray, right: np.ndarray) -> int:
@@ -65,8 +73,8 @@ def build_tree(paths: Sequence[np.ndarray], sizes: np.ndarray, stored: np.ndarra
 
 def _traverse(
     tree: Branch, holds: np.ndarray, probes: np.ndarray, sizes: np.ndarray, roots: np.ndarray, threshold: Fraction
-) -> None:
-    """Unite each probe with the stored sets that it links with. ``holds`` has a column per probe."""
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each stored set that has links, with the probes of these as columns of ``holds``."""
     rest_from = np.cumsum(holds[::-1], axis=0, dtype=np.int32)[::-1]
     share, whole = threshold.numerator, threshold.numerator + threshold.denominator
 
@@ -76,25 +84,22 @@ def _traverse(
     pending = [(tree, np.arange(len(probes)), np.zeros(len(probes), np.int64))]
     while pending:
         branch, alive, overlap = pending.pop()
-        if len(branch.run):
-            reach = overlap + np.minimum(rest_from[branch.run[0], alive], branch.longest_rest)
-            hopeful = suffices(reach, alive, branch.smallest_size)
-            # A link into a subtree that is all of the probe's own class would tell nothing new.
-            classes = roots[branch.members]
-            if (classes == classes[0]).all():
-                hopeful &= roots[probes[alive]] != classes[0]
-            if not hopeful.any():
-                continue
-            alive = alive[hopeful]
-            overlap = overlap[hopeful] + holds[branch.run][:, alive].sum(axis=0)
+        rest = rest_from[branch.run[0], alive] if len(branch.run) else branch.longest_rest
+        hopeful = suffices(overlap + np.minimum(rest, branch.longest_rest), alive, branch.smallest_size)
+        classes = roots[branch.members]
+        if (classes == classes[0]).all():
+            hopeful &= roots[probes[alive]] != classes[0]
+        if not hopeful.any():
+            continue
+        alive = alive[hopeful]
+        overlap = overlap[hopeful] + holds[branch.run][:, alive].sum(axis=0)
         if branch.children:
             pending += [(child, alive, overlap) for child in branch.children]
-        else:
-            linked = probes[alive[suffices(overlap, alive, branch.smallest_size)]]
-            unite(roots, linked, np.repeat(branch.members, len(linked)))
+        elif len(linked := alive[suffices(overlap, alive, branch.smallest_size)]):
+            yield branch.members[0], linked
 
 
-def link_sets(
+def find_links(
     tokens: np.ndarray,
     bounds: np.ndarray,
     sizes: np.ndarray,
@@ -102,19 +107,23 @@ def link_sets(
     probes: np.ndarray,
     roots: np.ndarray,
     threshold: Fraction,
-) -> None:
-    """Unite in ``roots`` every probing and stored set whose Jaccard similarity reaches the threshold.
+) -> Iterator[Links]:
+    """The probing and stored sets with different ``roots`` whose Jaccard similarity reaches the threshold.
 
     The sets' rising ``tokens`` lie end to end. ``sizes`` also count the tokens left out because nobody shares them.
+    A caller that unites the roots of the links it is given is spared the subtrees that could tell it nothing new.
     """
     if not len(stored) or not len(probes):
         return
-    paths, distinct = _paths(tokens, bounds)
+    paths, vocabulary = _paths(tokens, bounds)
     tree = build_tree(paths, sizes, stored)
-    at_once = _TABLE_CELLS // (distinct + 1) + 1
+    prefix_lengths = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
+    at_once = _TABLE_CELLS // (len(vocabulary) + 1) + 1
     for start in range(0, len(probes), at_once):
         some = probes[start : start + at_once]
-        holds = np.zeros((distinct, len(some)), bool)
+        holds = np.zeros((len(vocabulary), len(some)), bool)
         for column, probe in enumerate(some):
             holds[paths[probe], column] = True
-        _traverse(tree, holds, some, sizes, roots, threshold)
+        for member, linked in _traverse(tree, holds, some, sizes, roots, threshold):
+            prefix = paths[member][::-1][: prefix_lengths[member]]
+            yield Links(member, some[linked], vocabulary[prefix[holds[prefix][:, linked].argmax(axis=0)]])

@@ -1,14 +1,15 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
 
 from clipshelf.llm import prefix_tree
-from clipshelf.llm.arrays import bounds_of
+from clipshelf.llm.arrays import bounds_of, unite
 from clipshelf.llm.jaccard import drop_near_duplicates, jaccard_classes
 from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, prose, results, words_of
 
@@ -18,11 +19,14 @@ def shingles(text: str | None, width: int) -> set[tuple]:
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, min(len(words), 1)))}
 
 
+def all_links(sets: dict[int, set], percent: int) -> list[tuple[int, int]]:
+    pairs = combinations(sets, 2)
+    return [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0]
+
+
 def brute_force(rows: list[tuple], width: int = 5, percent: int = 80) -> list[tuple]:
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
-    pairs = combinations(sets, 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0]
-    lowest = lowest_reachable(sets, links)
+    lowest = lowest_reachable(sets, all_links(sets, percent))
     return sorted((doc_id, len(sets[doc_id]), lowest[doc_id]) for doc_id in sets)
 
 
@@ -53,6 +57,17 @@ def test_no_link_is_missed_or_invented_however_groups_are_split(spark, width, pe
     assert found == brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize(("width", "percent", "chunk_tokens"), [(5, 80, 250_000), (2, 65, 4000)])
+def test_every_link_is_counted_once_however_groups_are_split(spark, width, percent, chunk_tokens):
+    rows = families(random.Random(percent))
+    links = all_links({doc_id: shingles(text, width) for doc_id, text in rows}, percent)
+    degrees = Counter(chain.from_iterable(links))
+    rows += [rows[0], (None, rows[0][1])]
+    found = results(jaccard_classes(documents(spark, rows), width, percent / 100, chunk_tokens, count_links=True))
+    expected = Counter((doc_id, degrees[doc_id]) for doc_id, _ in rows)
+    assert Counter((row["doc_id"], row["n_links"]) for row in found) == expected
+
+
 def test_counts_pass_through_a_tree_when_blocks_are_many(spark, monkeypatch):
     monkeypatch.setattr("clipshelf.llm.shingles._BLOCK_BYTES", 6000)
     monkeypatch.setattr("clipshelf.llm.shingles._FAN_IN", 4)
@@ -88,7 +103,7 @@ def test_null_and_shared_ids(spark):
 
 
 def test_an_empty_corpus(spark):
-    assert classes(spark, []) == []
+    assert classes(spark, []) == classes(spark, [], count_links=True) == []
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -100,6 +115,11 @@ def test_the_tree_links_what_all_pairs_would(seed, monkeypatch):
     stored, probes = (np.array(chance.sample(range(40), 25)) for _ in range(2))
     tokens, roots = np.concatenate([sorted(tokens) for tokens in sets]), np.arange(40)
     bounds = bounds_of([len(tokens) for tokens in sets])
-    prefix_tree.link_sets(tokens, bounds, sizes, stored, probes, roots, Fraction(3, 4))
+    join = (tokens, bounds, sizes, stored, probes, roots, Fraction(3, 4))
     links = [(a, b) for a in stored for b in probes if 7 * len(sets[a] & sets[b]) >= 3 * (sizes[a] + sizes[b])]
+
+    found = [(a, *link) for a, linked, rarest in prefix_tree.find_links(*join) for link in zip(linked, rarest)]
+    assert sorted(found) == sorted((a, b, min(sets[a] & sets[b])) for a, b in links if a != b)
+    for a, linked, _ in prefix_tree.find_links(*join):
+        unite(roots, linked, np.full(len(linked), a))
     assert roots.tolist() == list(lowest_reachable(range(40), links).values())
