@@ -51,6 +51,14 @@ class Sentences(NamedTuple):
     bounds: np.ndarray
 
 
+class Words(NamedTuple):
+    """Each word's ``sentence`` and its ``row`` in a table of ``features`` that holds every distinct word once."""
+
+    sentence: np.ndarray
+    row: np.ndarray
+    features: np.ndarray
+
+
 def _sentences(texts: pa.Array) -> Sentences:
     """A sentence ends with a line feed, or with the white space after a full stop, ``!`` or ``?``."""
     data, bounds = to_bytes(texts)
@@ -62,48 +70,70 @@ def _sentences(texts: pa.Array) -> Sentences:
     return Sentences(data, cuts, np.searchsorted(cuts, bounds))
 
 
-def _features(sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every lower-cased word and of its first few bytes, and the sentence of each."""
+def _words(sentences: Sentences) -> Words:
+    """A lower-cased word's features are its hash and those of its first few bytes, or 0 where it is too short."""
     data, bounds = to_bytes(pc.utf8_lower(from_bytes(sentences.data, sentences.cuts).view(pa.string())))
-    inside = _IS_WORD[data]
+    inside = _IS_WORD.take(data)
     # The first bytes of Latin-1 punctuation (two bytes long), and of general punctuation and symbols (three).
     for lead, length in ((0xC2, 2), (0xE2, 3)):
         inside[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
     starts, ends, word_bounds = runs(inside, bounds)
-    sentence = owners(word_bounds)
-    hashes, places = [hash_spans(data, starts, ends)], [sentence]
-    for length in _STEM_BYTES:
+    coded = pa.array(hash_spans(data, starts, ends)).dictionary_encode()
+    row = coded.indices.to_numpy()
+
+    example = np.empty(len(coded.dictionary), np.int64)
+    example[row] = np.arange(len(row))
+    starts, ends = starts[example], ends[example]
+    features = np.zeros((len(example), 1 + len(_STEM_BYTES)), np.uint64)
+    features[:, 0] = coded.dictionary.to_numpy()
+    for column, length in enumerate(_STEM_BYTES, 1):
         longer = np.flatnonzero(ends - starts >= length)
-        hashes.append(~hash_spans(data, starts[longer], starts[longer] + length))
-        places.append(sentence[longer])
-    return np.concatenate(hashes), np.concatenate(places)
+        features[longer, column] = ~hash_spans(data, starts[longer], starts[longer] + length)
+    return Words(owners(word_bounds), row, features)
+
 
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    base = int(right.max(initial=0)) + 1
+    pairs = np.sort(left * base + right)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], base)
 
-def _occurrences(sentences: Sentences, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _occurrences(words: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct pair of a sentence and one of the sorted keys that it holds."""
-    hashes, sentence = _features(sentences)
-    found, key = find(keys, hashes)
-    return np.divmod(np.unique(sentence[found] * len(keys) + key), max(len(keys), 1))
+    key_of = np.full(words.features.shape, -1)
+    key_of.put(*find(keys, words.features.ravel()))
+    marked = np.flatnonzero((key_of >= 0).any(axis=1)[words.row])
+    held = key_of[words.row[marked]]
+    word, column = np.nonzero(held >= 0)
+    return _distinct_pairs(words.sentence[marked[word]], held[word, column])
 
 
-def _document_features(texts: pa.Array) -> np.ndarray:
-    """The features of the texts, each once per text that holds it."""
+def _uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the texts' distinct words, and how many of the texts use the word that each comes from."""
     sentences = _sentences(texts)
-    hashes, sentence = _features(sentences)
-    document = owners(sentences.bounds)[sentence].astype(np.uint64)
-    return hashes[np.unique(hashes + document, return_index=True)[1]]
+    words = _words(sentences)
+    _, rows = _distinct_pairs(owners(sentences.bounds)[words.sentence], words.row)
+    row, column = np.nonzero(words.features)
+    return words.features[row, column], np.bincount(rows)[row]
 
 
 def _telling_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that toxic documents hold clearly more often than others, and their log likelihood ratios."""
-    held = [_document_features(some) for some in slices(texts.filter(toxic))]
-    keys, in_toxic = np.unique(np.concatenate(held), return_counts=True)
+    """The features that toxic documents use clearly more often than others, and their log likelihood ratios.
+
+    A document uses each of its words once, and a stem once for each different word that has it. So repeating a word
+    adds no evidence, while an offence that comes in many forms gathers that of them all.
+    """
+    features, uses = (np.concatenate(part) for part in zip(*map(_uses, slices(texts.filter(toxic)))))
+    keys, key = np.unique(features, return_inverse=True)
+    in_toxic, toxic_uses = np.bincount(key, uses), uses.sum()
     keys, in_toxic = keys[in_toxic > 1], in_toxic[in_toxic > 1]
-    in_clean = np.zeros(len(keys))
-    for some in slices(texts.filter(~toxic)):
-        in_clean += np.bincount(find(keys, _document_features(some))[1], minlength=len(keys))
+    in_clean, all_uses = np.zeros(len(keys)), toxic_uses
+    for features, uses in map(_uses, slices(texts.filter(~toxic))):
+        found, key = find(keys, features)
+        in_clean += np.bincount(key, uses[found], len(keys))
+        all_uses += uses.sum()
 
-    usual, share = (toxic.sum() + 0.5) / (len(toxic) + 1), in_toxic / (in_toxic + in_clean)
+    usual, share = (toxic_uses + 0.5) / (all_uses + 1), in_toxic / (in_toxic + in_clean)
     evidence = in_toxic * np.log(share / usual) + in_clean * np.log((1 - share).clip(1e-9) / (1 - usual))
     telling = (share > usual) & (evidence >= _MIN_EVIDENCE)
     return keys[telling], evidence[telling]
@@ -127,7 +157,7 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     occurrences, lengths = [], []
     for some in slices(texts):
         sentences = _sentences(some)
-        sentence, key = _occurrences(sentences, keys)
+        sentence, key = _occurrences(_words(sentences), keys)
         occurrences.append((sentence + sum(map(np.sum, lengths)), key))
         lengths.append(np.diff(sentences.bounds))
     sentence, key = (np.concatenate(part) for part in zip(*occurrences))
@@ -159,7 +189,7 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> Model:
 def _score(model: Model, texts: pa.Array, threshold: float) -> pa.Array:
     sentences = _sentences(texts)
     document = owners(sentences.bounds)
-    hazards = _hazards(_logits(model, *_occurrences(sentences, model["keys"]), len(document)))
+    hazards = _hazards(_logits(model, *_occurrences(_words(sentences), model["keys"]), len(document)))
     scores = -np.expm1(-np.logaddexp(0, model["leak"]) - np.bincount(document, hazards, len(texts)))
     sentence_scores = -np.expm1(-hazards)
 

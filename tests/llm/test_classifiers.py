@@ -38,6 +38,24 @@ def test_toxic_documents_are_caught_and_their_sentences_located(spark):
         assert (row["predicted"], located) == ((1, [planted[row["doc_id"]]]) if row["doc_id"] in planted else (0, []))
 
 
+def test_an_offence_in_many_forms_is_learnt_from_a_few_documents(spark):
+    chance = random.Random(0)
+
+    def text(*offences: str) -> str:
+        return "".join(sentences(chance, 8) + [f"{prose(chance, 5)} {offence}. " for offence in offences])
+
+    def inflected(first: int) -> str:
+        return text(*(f"vexmurg{ending}" for ending in range(first, first + 4)))
+
+    toxic = [inflected(0), inflected(10), *(text("grobnik") for _ in range(60))]
+    learnt_from = [*toxic, *(text() for _ in range(140))]
+    labels = frame(spark, LABELS, [(number, int(number < len(toxic))) for number in range(len(learnt_from))])
+    model = train_toxicity(documents(spark, enumerate(learnt_from)), labels)
+
+    unseen = documents(spark, enumerate([inflected(20), *(text() for _ in range(50))]))
+    assert [row["doc_id"] for row in results(score_toxicity(unseen, model)) if row["predicted"]] == [0]
+
+
 def test_attention_finds_the_junk_in_an_otherwise_good_document(spark):
     chance = random.Random(0)
     texts, junk_starts = [], {}
