@@ -187,6 +187,13 @@ def _across_chunks(seats: DataFrame, chunk_tokens: int, carried: str) -> DataFra
     return seats.join(tiles, chunk_key).selectExpr("tile", "member", carried, "stored", "not stored as probes")
 
 
+def _copy_edges(linkable: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Edges from each ``node`` to the ``leader`` of its set in its block, and from there to the set's candidate."""
+    targets = candidates.selectExpr("set_digest", "node as target")
+    leaders = lookup(linkable.where("node = leader"), targets, ["set_digest"])
+    return linkable.select("node", "leader").union(leaders.select("node", "target"))
+
+
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each ``node`` by the lowest of its component."""
     found = lookup(rows, components.select("node", "component"), ["node"])
@@ -209,16 +216,15 @@ def _classes(docs: DataFrame, width: int, threshold: float, chunk_tokens: int, c
         raise ValueError("needs a width of at least 1, and a threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     sets = staged(ordered_sets(docs, width, exact))
-    linkable = sets.where("doc_id is not null and size(tokens) > 0").withColumnRenamed("doc_id", "node")
-    distinct = first_per_key(linkable.drop("text_digest"), ["set_digest"], ["node"], copies=F.count("*"))
+    linkable = sets.where("leader is not null").withColumnRenamed("doc_id", "node")
+    distinct = first_per_key(linkable.drop("text_digest", "leader"), ["set_digest"], ["node"], copies=F.count("*"))
     candidates = staged(distinct.withColumn("member", F.monotonically_increasing_id()))
-    copies = lookup(linkable, candidates.selectExpr("set_digest", "node as target"), ["set_digest"])
 
     groups = staged(_groups(candidates, exact, chunk_tokens))
     edges = _join_tiles(_within_chunks(groups), candidates, exact, _spanning_edges, _EDGES)
-    edges = edges.union(copies.select("node", "target")).where("source != target")
+    edges = edges.union(_copy_edges(linkable, candidates)).where("source != target")
     components = staged(connected_components(edges).drop("size"))
-    classes = _merged(sets.drop("tokens").withColumn("node", F.col("doc_id")), components)
+    classes = _merged(sets.drop("leader", "tokens").withColumn("node", F.col("doc_id")), components)
 
     large = groups.where("chunks > 1")
     if not large.isEmpty():

@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ _FAN_IN = 1 << 18
 _LEVEL_SHIFT = 56
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _COUNTS = "bucket long, block long, keys binary, counts binary"
-_SETS = "doc_id long, text_digest binary, n_shingles long, set_digest binary, tokens array<long>"
+_SETS = "doc_id long, text_digest binary, n_shingles long, set_digest binary, leader long, tokens array<long>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +142,12 @@ def _answers(reports: DataFrame, blocks: int) -> DataFrame:
     return regions.groupBy("bucket", "region").cogroup(from_above).applyInArrow(_pass_down, _COUNTS)
 
 
+def _lowest_ids(ids: pa.Array, digests: pa.Array) -> pa.ChunkedArray:
+    """For each row, the lowest id of those with its digest."""
+    lowest = pa.table({"id": ids, "digest": digests}).group_by("digest", use_threads=False).aggregate([("id", "min")])
+    return lowest["id_min"].take(pc.index_in(digests, lowest["digest"]))
+
+
 def _order(block: pa.Table, answers: pa.Table, width: int, buckets: int, threshold: Fraction) -> pa.Table:
     """A block's sets. A token is a shingle's hash with its frequency level in the top byte."""
     block, answers = _without_repeats(block), answers.sort_by("bucket")
@@ -153,8 +160,12 @@ def _order(block: pa.Table, answers: pa.Table, width: int, buckets: int, thresho
     tokens = (levels << _LEVEL_SHIFT | hashes[shared] >> (64 - _LEVEL_SHIFT)).astype(np.int64)
 
     sizes, shared_sizes = np.diff(bounds), np.diff(np.searchsorted(shared, bounds))
-    may_link = shared_sizes * threshold.denominator >= sizes * threshold.numerator
-    tokens, token_bounds = tokens[np.repeat(may_link, shared_sizes)], bounds_of(shared_sizes * may_link)
+    may_link = (shared_sizes * threshold.denominator >= sizes * threshold.numerator) & (sizes > 0)
+    ids = pc.if_else(may_link, block["doc_id"].combine_chunks(), None)
+    digests = pa.array([xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(bounds)], pa.binary())
+    leaders = pc.if_else(ids.is_valid(), _lowest_ids(ids, digests), None)
+    leads = pc.equal(ids, leaders).fill_null(False).to_numpy()
+    tokens, token_bounds = tokens[np.repeat(leads, shared_sizes)], bounds_of(shared_sizes * leads)
     for start, end in pairwise(token_bounds):
         tokens[start:end].sort()
     return pa.table(
@@ -162,17 +173,19 @@ def _order(block: pa.Table, answers: pa.Table, width: int, buckets: int, thresho
             "doc_id": block["doc_id"],
             "text_digest": block["text_digest"],
             "n_shingles": sizes,
-            "set_digest": [xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(bounds)],
+            "set_digest": digests,
+            "leader": leaders,
             "tokens": pa.ListArray.from_arrays(token_bounds, tokens),
         }
     )
 
 
 def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each distinct ``doc_id`` and ``text_digest`` with its ``n_shingles``, ``set_digest`` and ``tokens``.
+    """Each distinct ``doc_id`` and ``text_digest`` with its ``n_shingles``, ``set_digest``, ``leader`` and ``tokens``.
 
-    The tokens stand for the shingles that other documents hold too, and rise in the global order. A document
-    that shares less than the ``threshold`` of its shingles can link with nothing, and gets none.
+    The tokens stand for the shingles that other documents hold too, and rise in the global order. Only a leader, the
+    lowest id with its set in a block, gets them, so any number of copies count as one per block from here on. A
+    document that shares less than the ``threshold`` of its shingles, or has no shingle or no id, has no leader.
     """
     use_small_batches(docs.sparkSession)
     total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 0

@@ -11,6 +11,8 @@ import pytest
 from clipshelf.llm import prefix_tree
 from clipshelf.llm.arrays import bounds_of, unite
 from clipshelf.llm.jaccard import drop_near_duplicates, jaccard_classes
+from clipshelf.llm.shingles import ordered_sets
+from tests.helpers import records
 from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, prose, results, words_of
 
 
@@ -75,6 +77,14 @@ def test_counts_pass_through_a_tree_when_blocks_are_many(spark, monkeypatch):
     assert classes(spark, rows) == brute_force(rows)
 
 
+def test_a_crowd_of_copies_leaves_each_block_as_one_set(spark):
+    copies = documents(spark, [(number, "the same few words") for number in range(3000)])
+    found = records(ordered_sets(copies, 5, Fraction(4, 5)))
+    with_tokens = {row["doc_id"] for row in found if row["tokens"]}
+    assert len(found) == 3000 and with_tokens == {row["leader"] for row in found}
+    assert 0 in with_tokens and len(with_tokens) <= spark.sparkContext.defaultParallelism
+
+
 def test_the_bound_is_inclusive_and_texts_count_whole(spark):
     words = [f"w{number}" for number in range(30_000)]
     long_text = " ".join(words[100:])
