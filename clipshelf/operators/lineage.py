@@ -4,12 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 # The folder that ``written`` made for each of its results.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_RECORDINGS: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("recordings", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +45,22 @@ def written(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     reread = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _OWN_FOLDERS[reread] = folder
+    for recording in _RECORDINGS.get():
+        recording.append(reread)
     return reread
 
 
+@contextmanager
+def recording_writes() -> Iterator[list[DataFrame]]:
+    """List the results of ``written`` that this thread makes within the block, for a later ``release``."""
+    recording = []
+    outside = _RECORDINGS.set((*_RECORDINGS.get(), recording))
+    try:
+        yield recording
+    finally:
+        _RECORDINGS.reset(outside)
+
+
 def release(*spent: DataFrame) -> None:
     """Remove the folders behind results of ``written`` that nothing will read again. Other rows are left alone."""
     for rows in spent:

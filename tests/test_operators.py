@@ -1,6 +1,7 @@
 """The generic operators against brute force, and their behaviour on hot keys."""
 
 from itertools import groupby
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -150,3 +151,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         lineage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_recorded_writes_are_released_without_those_before_and_after(spark):
+    earlier = lineage.written(spark.range(3))
+    with lineage.recording_writes() as outer:
+        first = lineage.written(earlier)
+        with lineage.recording_writes() as inner:
+            second = lineage.written(first)
+    later = lineage.written(second)
+    assert (outer, inner) == ([first, second], [second])
+
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (earlier, first, second, later)]
+    lineage.release(*outer)
+    assert [file.exists() for file in files] == [True, False, False, True]
