@@ -13,7 +13,7 @@ from clipshelf.llm.mixing import repeat_copies
 from clipshelf.llm.pieces import encode, load_model
 from clipshelf.llm.queries import read_table, standard_mix, training_labels
 from clipshelf.llm.toxicity import score_toxicity, train_toxicity
-from clipshelf.operators.lineage import release
+from clipshelf.operators.lineage import recording_writes, release
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,9 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written to the shared folder and read by the next."""
+    """Take ``documents`` through all stages. Each result is written to the shared folder and read by the next.
+
+    Once a result is written, the one before it and the stage's working tables are removed, so only the last stays.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        spent, docs = docs, staged(stage(spark, docs, sf_dir))
-        release(spent)
+        with recording_writes() as working_tables:
+            result = stage(spark, docs, sf_dir)
+        spent, docs = docs, staged(result)
+        release(spent, *working_tables)
     return docs
