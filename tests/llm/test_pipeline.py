@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from clipshelf.llm.pieces import decode, load_model
-from clipshelf.operators.lineage import written
+from clipshelf.operators.lineage import shared_folder, written
 from tests.helpers import frame, tuples
 from tests.llm.corpus import prose, with_clashing
 
@@ -43,8 +44,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     before, after = (sum(len((text or "").split()) for _, text in kept[name].elements()) for name in list(kept)[2:])
     assert after == pytest.approx(1.5 * before, abs=100) and max(kept["source_mix"].values()) == 2
 
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.iterdir())
     decoded = decode(corpus_pipeline.run(spark, inputs), load_model())
     assert Counter(tuples(decoded, "doc_id", "text")) == kept["source_mix"]
+    assert len(set(scratch.iterdir()) ^ earlier) == 1
+    assert spark.read.parquet(f"{inputs}/documents.parquet").count() == len(texts)
 
 
 def test_an_empty_corpus(spark, tmp_path):
