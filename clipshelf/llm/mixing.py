@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipshelf.llm.arrays import mix
-from clipshelf.llm.frames import attach, staged
+from clipshelf.llm.arrays import is_space, mix, runs, to_bytes
+from clipshelf.llm.frames import attach, staged, use_small_batches
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.ordered import number_sorted, totals_sorted
 
@@ -49,7 +49,13 @@ def repeating_weights(cycle: Sequence[float]) -> Weigher:
 
 def word_count(text: Column) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
+
+    @F.arrow_udf("long")
+    def count_words(texts: pa.Array) -> pa.Array:
+        data, bounds = to_bytes(texts)
+        return pa.array(np.diff(runs(~is_space(data), bounds).bounds))
+
+    return count_words(text)
 
 
 def _targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -123,6 +129,7 @@ def plan_mix(
     """
     if share < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("needs a share of at least 0, max_copies of at least 1, and a fan_in of at least 2")
+    use_small_batches(docs.sparkSession)
     keys = {"source": F.col("source"), "doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
     units = staged(
         docs.select(*(column.alias(name) for name, column in keys.items()), word_count(F.col("text")).alias("size"))
