@@ -23,7 +23,9 @@ from clipshelf.llm.arrays import (
     from_bytes,
     hash_spans,
     is_space,
+    mix,
     owners,
+    ramps,
     runs,
     slices,
     starts_character,
@@ -148,6 +150,21 @@ def _hazards(logits: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, logits) - np.logaddexp(0, _BIAS)
 
 
+def _folded(sentence: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The occurrences in one sentence for each distinct set of keys, and how many sentences each stands for."""
+    starts = np.flatnonzero(np.diff(sentence, prepend=-1))
+    _, firsts, copies = np.unique(np.add.reduceat(mix(key), starts), return_index=True, return_counts=True)
+    lengths = np.diff(starts, append=len(key))[firsts]
+    folded = owners(bounds_of(lengths))
+    return folded, key[starts[firsts][folded] + ramps(lengths)], copies
+
+
+def _clean_gradient(model: Model, sentence: np.ndarray, key: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """How the loss of clean documents grows with each weight. Their sentences are all harmless, each on its own."""
+    by_logit = copies / (1 + np.exp(-_logits(model, sentence, key, len(copies))))
+    return np.bincount(key, by_logit[sentence], len(model["weights"]))
+
+
 def _fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     """Maximise the likelihood of the document labels, less a price on the weights.
 
@@ -163,23 +180,23 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     sentence, key = (np.concatenate(part) for part in zip(*occurrences))
     lengths = np.concatenate(lengths)
 
-    marked, sentence = np.unique(sentence, return_inverse=True)
-    document = owners(bounds_of(lengths))[marked]
+    document = owners(bounds_of(lengths))
+    in_toxic = toxic[document[sentence]]
+    clean = _folded(sentence[~in_toxic], key[~in_toxic])
+    marked, sentence = np.unique(sentence[in_toxic], return_inverse=True)
+    document, key = document[marked], key[in_toxic]
 
     model = {"weights": np.full(len(keys), 1.0), "leak": np.array([-5.0])}
     optimiser, random = Adam(model), np.random.default_rng(0)
-    in_clean = ~toxic[document[sentence]]
     for step in range(_STEPS):
         # Hiding some words of toxic documents makes each offence earn its weight, not only the commonest ones.
-        shown = in_clean | (random.random(len(key)) >= _DROPOUT)
+        shown = random.random(len(key)) >= _DROPOUT
         logits = _logits(model, sentence[shown], key[shown], len(marked))
         hazard = np.logaddexp(0, model["leak"]) + np.bincount(document, _hazards(logits), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_logit = by_hazard[document] * sigmoid(logits)
-        gradients = {
-            "weights": np.bincount(key[shown], by_logit[sentence[shown]], len(keys)) + _PRICE / evidence**2,
-            "leak": by_hazard.sum() * sigmoid(model["leak"]),
-        }
+        by_weight = np.bincount(key, by_logit[sentence] * shown, len(keys)) + _clean_gradient(model, *clean)
+        gradients = {"weights": by_weight + _PRICE / evidence**2, "leak": by_hazard.sum() * sigmoid(model["leak"])}
         optimiser.step(gradients, 0.3 * (1 - step / _STEPS))
         model["weights"].clip(0, out=model["weights"])
     used = model["weights"] > 0

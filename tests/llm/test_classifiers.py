@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from clipshelf.llm import quality
+from clipshelf.llm import quality, toxicity
 from clipshelf.llm.quality import score_quality, train_quality
 from clipshelf.llm.toxicity import score_toxicity, train_toxicity
 from clipshelf.llm.training import fit_on_sample
@@ -118,3 +118,14 @@ def test_the_sample_keeps_within_its_bounds_and_holds_whole_distinct_texts(spark
     assert sampled(1000, 10_000) == [10] * 150
     assert 15 <= len(sampled(20, 10_000)) <= 20
     assert sampled(1000, 105) == [10] * 10
+
+
+@pytest.mark.parametrize("sentences", [0, 1, 500])
+def test_folding_equal_sentences_keeps_the_gradient(sentences):
+    chance = np.random.default_rng(0)
+    holds, model = chance.random((sentences, 5)) < 0.3, {"weights": 4 * chance.random(5)}
+    sentence, key = np.nonzero(holds)
+    folded = toxicity._folded(sentence, key)
+    assert len(folded[2]) == len({tuple(row) for row in holds if row.any()})
+    one_by_one = toxicity._clean_gradient(model, sentence, key, np.ones(sentences))
+    assert toxicity._clean_gradient(model, *folded) == pytest.approx(one_by_one)
