@@ -1,6 +1,7 @@
 """DataFrame and column helpers that the corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ def digest_of(value: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(value, F.lit("")), 256), 1, 32))
 
 
+def lower_ascii(word: Column) -> Column:
+    """A word with only A to Z in lower case. For a word in ASCII, ``lower`` does that many times faster."""
+    is_ascii = F.octet_length(word) == F.length(word)
+    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row, even where the body uses it inside a lambda."""
     return F.transform(F.array(value), body)[0]

@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, over a folder of ``<table>.parquet`` inputs.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``pages``
-(page_id, url) and ``embeddings`` (vec_id, embedding, label).
+(page_id, url), ``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text).
 """
 
 from importlib.resources import files
@@ -9,12 +9,14 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipshelf.llm.copies import mark_copies
 from clipshelf.llm.embeddings import dedup_embeddings
 from clipshelf.llm.jaccard import jaccard_classes
 from clipshelf.llm.lines import dedup_lines
 from clipshelf.llm.mixing import plan_mix, repeating_weights
 from clipshelf.llm.pieces import decode, encode, load_model
 from clipshelf.llm.quality import score_quality, train_quality
+from clipshelf.llm.search import rank_documents
 from clipshelf.llm.sharding import assign_shards
 from clipshelf.llm.toxicity import score_toxicity, train_toxicity
 from clipshelf.llm.urls import build_index, judge_urls
@@ -31,6 +33,8 @@ URL_RULES = (
 # The exact results restated as plain DuckDB SQL, written for clarity and not for scale.
 URL_VERDICTS_SQL = (files(__package__) / "sql" / "url_verdicts.sql").read_text()
 JACCARD_COMPONENTS_SQL = (files(__package__) / "sql" / "jaccard_components.sql").read_text()
+BENCHMARK_MATCHES_SQL = (files(__package__) / "sql" / "benchmark_matches.sql").read_text()
+EXACT_COPIES_SQL = (files(__package__) / "sql" / "exact_copies.sql").read_text()
 
 
 def read_table(spark: SparkSession, inputs: str, name: str) -> DataFrame:
@@ -122,3 +126,14 @@ def quality_scores(spark: SparkSession, inputs: str) -> DataFrame:
     docs = read_table(spark, inputs, "documents")
     scored = score_quality(docs, train_quality(docs, training_labels(spark, inputs, "quality")))
     return scored.select("doc_id", is_held_out(), "score", "predicted", "passages")
+
+
+def benchmark_matches(spark: SparkSession, inputs: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by BM25, which is where a leaked item would be."""
+    return rank_documents(read_table(spark, inputs, "documents"), read_table(spark, inputs, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the largest id stays."""
+    marked = mark_copies(read_table(spark, inputs, "documents").select("doc_id", "text"), F.bitwise_not("doc_id"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

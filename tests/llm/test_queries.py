@@ -14,12 +14,17 @@ from tests.helpers import assert_same_table, records, tuples
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.url_verdicts, queries.URL_VERDICTS_SQL), (queries.jaccard_components, queries.JACCARD_COMPONENTS_SQL)],
-    ids=["url_verdicts", "jaccard_components"],
+    [
+        (queries.url_verdicts, queries.URL_VERDICTS_SQL),
+        (queries.jaccard_components, queries.JACCARD_COMPONENTS_SQL),
+        (queries.benchmark_matches, queries.BENCHMARK_MATCHES_SQL),
+        (queries.exact_copies, queries.EXACT_COPIES_SQL),
+    ],
+    ids=["url_verdicts", "jaccard_components", "benchmark_matches", "exact_copies"],
 )
 def test_result_equals_plain_sql(spark, sample_inputs, query, statement):
     with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "benchmark"):
             connection.read_parquet(f"{sample_inputs}/{name}.parquet").create_view(name)
         assert_same_table(query(spark, sample_inputs).toArrow(), pa.table(connection.sql(statement)))
 
