@@ -1,9 +1,17 @@
 """Affiliate product catalogs, video matching and post planning on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from clipshelf.session import build_session
 from clipshelf.settings import Eligibility, MediaLayout, PostFormat, Settings, Sites, StreamPace
+from clipshelf.sources.store import WriteConflict
 from clipshelf.sources.workspace import Workspace
 
+# Task code travels with the tasks, so the executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "Eligibility",
     "MediaLayout",
@@ -12,5 +20,6 @@ __all__ = [
     "Sites",
     "StreamPace",
     "Workspace",
+    "WriteConflict",
     "build_session",
 ]

@@ -74,15 +74,16 @@ def _keep_products(data: Workspace) -> DataFrame:
 
 
 def _add_products(data: Workspace, kept: DataFrame) -> DataFrame:
-    return _merge_into(data, PRODUCTS, kept, CATALOG_KEY, pages.OFFER_POSITION)
+    return data.retrying(lambda: _merge_into(data, PRODUCTS, kept, CATALOG_KEY, pages.OFFER_POSITION))
 
 
 def _add_videos(data: Workspace, owners: DataFrame) -> DataFrame:
-    results = search.read_results(data.read("search_pages"), data.settings.sites)
-    with cached(search.match_results(results, owners)) as matched:
+    search_pages = data.read("search_pages")
+    results = search.read_results(search_pages, data.settings.sites)
+    with cached(search.match_results(results, owners, search_pages)) as matched:
         data.table(SKIPPED_SEARCHES).replace(matched.where("reason is not null"))
         arriving = search.found_videos(search.last_answers(matched)).drop("request_id")
-        return _merge_into(data, VIDEOS, arriving, VIDEO_KEY, ["first_request", "link_pos"])
+        return data.retrying(lambda: _merge_into(data, VIDEOS, arriving, VIDEO_KEY, ["first_request", "link_pos"]))
 
 
 def collect_products(

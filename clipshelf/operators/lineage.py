@@ -30,20 +30,36 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/clipshelf-{uuid.uuid4().hex}"
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A ``scratch_folder`` that is removed at the end of the block."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        _remove_scratch(spark, folder)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, and forget how they were made."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``checkpointed``, but through Parquet, so that the optimizer learns the true size.
 
     Loops need this: a checkpoint keeps the size estimate of its plan, and each join multiplies it.
+    With a ``reader``, the result belongs to that session.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    reread = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    reread = (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
     _OWN_FOLDERS[reread] = folder
     for recording in _RECORDINGS.get():
         recording.append(reread)
@@ -52,7 +68,7 @@ def written(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def recording_writes() -> Iterator[list[DataFrame]]:
-    """List the results of ``written`` that this thread makes within the block, for a later ``release``."""
+    """List the results of ``written`` that are made within the block, for a later ``release``."""
     recording = []
     outside = _RECORDINGS.set((*_RECORDINGS.get(), recording))
     try:
@@ -65,9 +81,7 @@ def release(*spent: DataFrame) -> None:
     """Remove the folders behind results of ``written`` that nothing will read again. Other rows are left alone."""
     for rows in spent:
         if folder := _OWN_FOLDERS.pop(rows, None):
-            spark = rows.sparkSession
-            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            _remove_scratch(rows.sparkSession, folder)
 
 
 @contextmanager

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 
 _HASH_BUCKETS = 1 << 17
 
+# A list of values that is to be part of a plan stays within these.
+_MOST_PROBES = 10_000
+_MOST_PROBE_BYTES = 2 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer assumes for some rows, without running anything."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def among_values(batch: DataFrame, column: str) -> Column:
     """Whether a column may have one of the batch's values, to skip folders.
@@ -22,3 +31,17 @@ def among_values(batch: DataFrame, column: str) -> Column:
 def within_range(batch: DataFrame, column: str, margin: int = 0) -> Column:
     """Whether a number lies within a margin of the batch's range, to skip Parquet row groups."""
     return F.col(column).between(*batch.agg(F.min(column) - margin, F.max(column) + margin).first())
+
+
+def equality_probes(batch: DataFrame, column: str) -> list[Column]:
+    """Disjoint filters for the batch's texts in a column, which Bloom filters can answer; none if the texts are many.
+
+    Null gets a filter of its own, since in one condition with the others it would make every row group a candidate.
+    """
+    values = batch.select(F.hex(column).alias("digits")).distinct()
+    count, size = values.selectExpr("count(*)", "zeroifnull(sum(length(digits))) div 2").first()
+    if count > _MOST_PROBES or size > _MOST_PROBE_BYTES:
+        return []
+    texts = [f"string(x'{digits}')" for (digits,) in values.collect() if digits is not None]
+    listed = F.expr(f"{column} in ({', '.join(texts) or 'null'})")
+    return [listed, F.isnull(column)] if len(texts) < count else [listed]

@@ -1,7 +1,7 @@
 """Finding the hot keys of a join and salting only those, whatever the session's adaptive settings.
 
-Spark's own skew handling goes by compressed bytes, so it overlooks a key whose many rows are alike, and it is
-off in streaming batches. Here rows are counted.
+Spark's own skew handling goes by compressed bytes, so it overlooks a key whose many rows are alike, and it
+needs adaptive execution. Here rows are counted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipshelf.operators.joins import lookup
+from clipshelf.operators.pruning import estimated_bytes
 
 _BUCKETS_PER_TASK = 64
 
@@ -53,10 +54,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) ->
     return HotKeys(buckets, {bucket: ceil(count / piece) for bucket, count in fullest.items() if count > piece})
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def _may_be_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def salted_lookup(
@@ -69,15 +70,17 @@ def salted_lookup(
     nulls_match: bool = False,
     census: DataFrame | None = None,
     weight: str | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """``lookup``, with each hot key's rows dealt over many tasks and its one table row copied to them all.
 
     The salt is a hash of ``spread_by``, columns that vary within a key, so a task that is run again deals alike.
     Finding the hot keys takes a pass over the keys of ``rows``, or of a cheaper ``census`` that has them about as
-    often, by its rows or their ``weight``. A table small enough to be broadcast needs neither pass nor salt.
+    often, by its rows or their ``weight``. A table within the session's limit is broadcast instead.
+    Spark vastly overestimates the result of a join, so such a table can be ``sized_like`` the rows it was made of.
     """
-    if _will_be_broadcast(table):
-        return lookup(rows, table, keys, how, nulls_match=nulls_match)
+    if _may_be_broadcast(table if sized_like is None else sized_like):
+        return lookup(rows, F.broadcast(table), keys, how, nulls_match=nulls_match)
     # Both sides must hash a key alike, so they must hold it in the same type.
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"the two sides differ in the types of {', '.join(keys)}")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from clipshelf.functions import markup
 from clipshelf.functions.dates import utc_day
-from clipshelf.functions.text import swap_word
+from clipshelf.functions.dictionary import swap_words
 from clipshelf.functions.urls import percent_encode
 from clipshelf.operators.graph import connected_components
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import written
 from clipshelf.operators.picks import first_per_key, last_per_key
 from clipshelf.operators.projection import with_columns_once
+from clipshelf.operators.skew import salted_lookup
 from clipshelf.settings import Sites
 
 PHRASE_KEY = ("account", "search_phrase")
@@ -24,9 +25,7 @@ _OUTCOMES = ("captcha", "no_panel", "no_links", "with_links")
 
 def _with_search_url(phrases: DataFrame, sites: Sites) -> DataFrame:
     """Add the ``query_text`` that is sent for each phrase, and the ``search_url`` that sends it."""
-    query = F.col("search_phrase")
-    for word, stand_in in sites.word_swaps:
-        query = swap_word(query, word, stand_in)
+    query = swap_words("search_phrase", sites.word_swaps)
     url = F.concat(F.lit(sites.search_url_prefix), percent_encode("query_text"))
     return phrases.withColumn("query_text", query).withColumn("search_url", url)
 
@@ -107,11 +106,15 @@ def phrase_owners(
     return first_per_key(phrased, keys, order).drop(*order)
 
 
-def match_results(results: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add the owner's ``link`` to each result, and a ``reason`` to those that cannot be used."""
+def match_results(results: DataFrame, owners: DataFrame, search_pages: DataFrame) -> DataFrame:
+    """Add the owner's ``link`` to each result, and a ``reason`` to those that cannot be used.
+
+    Hot phrases are found among the ``search_pages`` behind the results, where counting them parses no HTML.
+    """
     keys = [name for name in owners.columns if name != "link"]
     reason = "case when links is null then outcome when is_owned is null then 'unmatched_phrase' end"
-    matched = lookup(results, owners.withColumn("is_owned", F.lit(True)), keys)
+    owned = owners.withColumn("is_owned", F.lit(True))
+    matched = salted_lookup(results, owned, keys, ["request_id"], census=search_pages)
     return matched.withColumn("reason", F.expr(reason)).drop("is_owned")
 
 

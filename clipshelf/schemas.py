@@ -95,23 +95,27 @@ class Table:
     """A table in the store. An upsert replaces all rows that share its ``key`` values.
 
     With an ``account_order`` it has a folder per account, in which the rows are sorted by these columns.
+    A ``search_key`` is a text column with Bloom filters, by which an account's rows are found without a scan.
     """
 
     name: str
     schema: str | None = None
     key: tuple[str, ...] = ()
     account_order: tuple[str, ...] = ()
+    search_key: str | None = None
 
 
 # The stored catalog also records what put a product there (a run's raw pages or a parsed offer, and
-# whether the stream did), how often a rebuild saw it, which offer last refreshed it, and its related items.
+# whether a stream did, with the offer's place if it came raw), how often a rebuild saw it, which offer last
+# refreshed it, and its related items.
 PRODUCTS = Table(
     "products",
     f"""{INPUTS["products"]},
     run_id bigint, offer_id bigint, sightings bigint, source_offer_id bigint, related string,
-    related_count int, streamed boolean""",
+    related_count int, streamed boolean, origin struct<run_id bigint, keyword_pos int, page_no int, list_pos int>""",
     key=("product_row",),
     account_order=("product_row",),
+    search_key="link",
 )
 
 # The stored video list also records the run that found a video, the search too if it was streamed in,
@@ -123,10 +127,39 @@ VIDEOS = Table(
     flag_streamed boolean""",
     key=("video_row",),
     account_order=("video_row",),
+    search_key="video_url",
 )
 
 UNIDENTIFIED_VIDEOS = Table("unidentified_videos", VIDEOS.schema, key=VIDEOS.key)
 
+MEDIA_FILES = Table("media_files", INPUTS["media_files"], key=("path",))
+
+QUARANTINED_PAGES = Table("quarantined_pages", f"{INPUTS['offer_pages']}, reason string", key=PAGE_KEY)
+
+WAITING_PAGES = Table("waiting_pages", INPUTS["offer_pages"], key=PAGE_KEY)
+
+UNREADABLE_LINES = Table("unreadable_lines", "digest string, body string", key=("digest",))
+
+SEARCH_FRONTIERS = Table(
+    "search_frontiers",
+    "run_id bigint, keyword_pos int, next_page bigint, end_page int, has_kept boolean",
+    key=("run_id", "keyword_pos"),
+)
+
+REJECTED_LISTINGS = Table(
+    "rejected_listings",
+    """run_id bigint, keyword_pos int, page_no int, list_pos int, account string, keyword string, name string,
+    reasons array<string>""",
+    key=PAGE_KEY,
+)
+
+COLLECT_LEDGER = Table(
+    "collect_ledger",
+    """run_id bigint, account string, call_no int, kept_offers bigint, found_videos bigint, products_added bigint,
+    videos_added bigint, catalog_rows bigint, video_rows bigint""",
+    key=("run_id",),
+)
+
 INGESTED_OFFERS = Table(
     "ingested_offers",
     """run_id bigint, keyword_pos int, page_no int, list_pos int, keyword string, item_id bigint,
@@ -248,6 +281,13 @@ STORED = {
         PRODUCTS,
         VIDEOS,
         UNIDENTIFIED_VIDEOS,
+        MEDIA_FILES,
+        QUARANTINED_PAGES,
+        WAITING_PAGES,
+        UNREADABLE_LINES,
+        SEARCH_FRONTIERS,
+        REJECTED_LISTINGS,
+        COLLECT_LEDGER,
         INGESTED_OFFERS,
         REJECTED_OFFERS,
         SKIPPED_SEARCHES,

@@ -1,13 +1,14 @@
-"""Questions about paths on any file system that Spark can reach. Nothing here changes a file."""
+"""Paths on any file system that Spark can reach. Nothing here removes a file."""
 
 from collections.abc import Iterator
 from itertools import count
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -15,31 +16,47 @@ def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.isFile(path)
 
 
 def absolute_path(spark: SparkSession, location: str) -> str:
     """The path of a location from the root of its file system, without scheme and host."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toUri().getPath()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and host of the file system that Spark takes it to be on."""
+    system, path = resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty file unless there is one. Several may try at once."""
+    system, path = resolve(spark, location)
+    try:
+        system.createNewFile(path)
+    except Py4JJavaError:
+        if not system.exists(path):
+            raise
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.getContentSummary(path).getLength()
 
 
 def matches_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, from the last in name order to the first."""
-    system, path = _resolve(spark, pattern)
+    system, path = resolve(spark, pattern)
     for status in reversed(system.globStatus(path) or []):
         yield status.getPath().toString()
 

@@ -1,25 +1,33 @@
-"""Parquet tables that can be updated while they are read, and that a stopped job cannot damage.
+"""Parquet tables that can be updated while they are read, and that neither a stop nor a second writer can damage.
 
-Every write goes to a new folder, which counts once Spark has put its ``_SUCCESS`` marker there::
+Every write goes to a new folder, which counts once it has a ``_SUCCESS`` marker::
 
     products/snapshot=000000002/change=000000000/   the whole table
     products/snapshot=000000002/change=000000001/   rows that replace those with the same key
 
 The table is its latest snapshot with that snapshot's changes. Snapshot 0 stands for the input table that
 the store starts from, and holds only changes. Nothing is overwritten or deleted; older ``snapshot=``
-folders are history, to be removed by whoever owns the store. A table takes one writer at a time.
+folders are history, to be removed by whoever owns the store.
+
+A version has one successor. A writer sets its marker only after it has claimed to follow the version that it read,
+so of two that overlap, the later one gets a ``WriteConflict`` and its rows never show.
 """
 
+from contextlib import suppress
+from functools import reduce
 from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clipshelf.operators.joins import lookup
+from clipshelf.operators.lineage import written
+from clipshelf.operators.pruning import equality_probes, estimated_bytes, within_range
 from clipshelf.schemas import Table
 from clipshelf.sources import files
 from clipshelf.sources.accounts import in_account_order, in_folders_of, with_folder
+from clipshelf.sources.claims import claim, claim_numbered, claimed
 from clipshelf.sources.inputs import empty_table
 
 # Changes are folded into a new snapshot once there are several and they outweigh the old one, which
@@ -27,64 +35,128 @@ from clipshelf.sources.inputs import empty_table
 _SEVERAL_CHANGES = 16
 _TOO_MANY_CHANGES = 500
 
+# A smaller table is scanned in less time than it takes to ask its Bloom filters.
+_WORTH_PROBING_BYTES = 16 << 20
+
+# What one key that is found costs to read, and how seldom a Bloom filter reports one that is not there.
+_ROW_GROUP_ROWS = 100_000
+_FALSE_POSITIVE_RATE = 1e-5
+
 # The columns that a write may have besides the declared ones.
 _EXTRAS = (("removed", "boolean"), ("folder", "string"))
 
 
+class WriteConflict(RuntimeError):
+    """Another writer changed a table after this one had read it. The table has none of the refused rows."""
+
+
 def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-class StoredTable:
-    """One table of a store. It starts as ``initial`` or as empty."""
+def _bloom_filter_options(column: str) -> dict[str, str]:
+    """Give each row group a filter on a column, of the smallest of twelve sizes that suits its number of values."""
+    return {
+        "parquet.block.row.count.limit": str(_ROW_GROUP_ROWS),
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.candidates.number#{column}": "12",
+        f"parquet.bloom.filter.fpp#{column}": str(_FALSE_POSITIVE_RATE),
+    }
+
 
-    def __init__(self, spark: SparkSession, store: str, table: Table, initial: DataFrame | None = None):
+class StoredTable:
+    """One table of a store. It starts as ``initial`` or as empty.
+
+    ``read_at`` has, by table, the version that was first read since the last write. Objects that share it act as
+    one writer.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str,
+        table: Table,
+        initial: DataFrame | None = None,
+        read_at: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.table = table
         self.location = f"{store}/{table.name}"
         self._initial = initial
+        self._read_at = {} if read_at is None else read_at
 
     def has_snapshot(self) -> bool:
         """Whether the store holds the whole table, and not just changes to the initial rows."""
-        return any(_number(version) == 0 for version in self._live_versions())
+        return any(_number(version) == 0 for version in self._versions())
 
-    def read(self, accounts_of: DataFrame | None = None) -> DataFrame:
+    def read(self, accounts_of: DataFrame | None = None, keys: Column | None = None) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned DataFrame.
 
-        With ``accounts_of``, the folders of accounts that those rows lack may be skipped.
+        With ``accounts_of``, the folders of accounts that those rows lack may be skipped. ``keys`` is a filter on the
+        table's key, which spares reading the other keys' changes too.
         """
-        versions = self._live_versions()
+        versions = self._versions()
         if not versions and self.table.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.location}")
-        changes = [version for version in versions if _number(version) > 0]
-        rows = self._scan(versions[:1]) if len(changes) < len(versions) else self._starting_rows()
-        is_wanted = F.lit(True) if accounts_of is None else in_folders_of(accounts_of)
-        if changes:
-            changed = self._scan(changes).where(is_wanted)
-            newest = changed.groupBy(*self.table.key).agg(F.max("change").alias("newest"))
-            rows = lookup(rows.unionByName(changed, allowMissingColumns=True), newest, self.table.key, nulls_match=True)
-            rows = rows.where("zeroifnull(change) = zeroifnull(newest) and removed is null")
-        return self._conform(rows.where(is_wanted).drop("change"))
+        is_wanted = F.lit(True) if keys is None else keys
+        if accounts_of is not None:
+            is_wanted &= in_folders_of(accounts_of)
+        return self._current(self._every_row(versions).where(is_wanted), versions, is_wanted)
+
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The rows that have the account and the ``search_key`` of a row in a batch. Nulls are equal.
+
+        Of a large table, a small batch reads only the row groups whose Bloom filter knows one of its keys.
+        """
+        versions, keys = self._versions(), ["account", self.table.search_key]
+        is_wanted = in_folders_of(batch)
+        rows = self._every_row(versions).where(is_wanted)
+        if estimated_bytes(rows) >= _WORTH_PROBING_BYTES and (probes := equality_probes(batch, self.table.search_key)):
+            rows = written(reduce(DataFrame.union, map(rows.where, probes)))
+            is_wanted &= within_range(rows, *self.table.key)
+        return lookup(self._current(rows, versions, is_wanted), batch.select(*keys), keys, "semi", nulls_match=True)
+
+    def last_id(self) -> int:
+        """A number, at least 0, that no row id exceeds. It is noted down, so that each version is scanned just once."""
+        versions, unscanned, noted = self._versions(), [], None
+        for version in reversed(versions):
+            if noted := claimed(self.spark, f"{version}/_last_id"):
+                break
+            unscanned.append(version)
+        if noted and not unscanned:
+            return int(noted)
+        rows = self._scan(unscanned) if noted else self._every_row(versions)
+        highest = max(rows.agg(F.max(*self.table.key)).first()[0] or 0, int(noted or 0))
+        if versions:
+            claim(self.spark, f"{versions[-1]}/_last_id", str(highest))
+        return highest
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        latest = next(files.matches_descending(self.spark, f"{self.location}/snapshot=*"), None)
-        snapshot = files.next_numbered(self.spark, f"{self.location}/snapshot=", _number(latest) if latest else 0)
-        self._write(rows, files.next_numbered(self.spark, f"{snapshot}/change=", after=-1))
+        versions = self._versions()
+        live = _number(dirname(versions[0])) if versions else 0
+        self._write(rows, claim_numbered(self.spark, f"{self.location}/snapshot=", live, f"/change={0:09d}"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Put these rows in the place of all rows with the same key. Doing so twice changes nothing.
 
         A row with ``removed`` set to true only takes its key away.
         """
-        versions = self._live_versions()
+        versions = self._versions()
         if not versions and self._initial is None:
             self.replace(rows.where("removed is null") if "removed" in rows.columns else rows)
             return
         latest = versions[-1] if versions else f"{self.location}/snapshot={0:09d}/change=0"
-        self._write(rows, files.next_numbered(self.spark, f"{dirname(latest)}/change=", _number(latest)))
+        self._write(rows, claim_numbered(self.spark, f"{dirname(latest)}/change=", _number(latest)))
         if len(versions) >= _TOO_MANY_CHANGES or (len(versions) >= _SEVERAL_CHANGES and self._has_doubled(versions)):
-            self.compact()
+            with suppress(WriteConflict):
+                self.compact()
+
+    def append(self, rows: DataFrame, *order: str) -> None:
+        """Add rows behind each account's stored ones, with new ids that rise in the given order."""
+        new_id = F.monotonically_increasing_id() + (self.last_id() + 1)
+        self.upsert(in_account_order(rows, order).withColumn(*self.table.key, new_id))
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that reading is a plain scan again."""
@@ -98,6 +170,15 @@ class StoredTable:
                 return [dirname(marker) for marker in markers]
         return []
 
+    def _versions(self) -> list[str]:
+        """The live versions, on which the next write then depends."""
+        versions = self._live_versions()
+        self._read_at.setdefault(self.table.name, self._latest(versions))
+        return versions
+
+    def _latest(self, versions: list[str]) -> str:
+        return versions[-1] if versions else self.location
+
     def _has_doubled(self, versions: list[str]) -> bool:
         snapshot = versions[0]
         return files.size_in_bytes(self.spark, dirname(snapshot)) >= 2 * files.size_in_bytes(self.spark, snapshot)
@@ -106,6 +187,21 @@ class StoredTable:
         rows = empty_table(self.spark, self.table.schema) if self._initial is None else self._initial
         return with_folder(rows) if self.table.account_order else rows
 
+    def _every_row(self, versions: list[str]) -> DataFrame:
+        """The rows of all versions, also those that a later one replaces."""
+        if not versions:
+            return self._starting_rows()
+        rows = self._scan(versions)
+        return rows.unionByName(self._starting_rows(), allowMissingColumns=True) if _number(versions[0]) else rows
+
+    def _current(self, rows: DataFrame, versions: list[str], is_wanted: Column) -> DataFrame:
+        """Those of some rows that no change has replaced or removed. ``is_wanted`` holds for all their changes."""
+        if changes := [version for version in versions if _number(version) > 0]:
+            newest = self._scan(changes).where(is_wanted).groupBy(*self.table.key).agg(F.max("change").alias("newest"))
+            rows = lookup(rows, newest, self.table.key, nulls_match=True)
+            rows = rows.where("zeroifnull(change) = zeroifnull(newest) and removed is null")
+        return self._conform(rows.drop("change"))
+
     def _conform(self, rows: DataFrame, extra: str = "") -> DataFrame:
         """Exactly the declared columns and any ``extra`` ones; missing ones are null."""
         return rows.to(StructType.fromDDL(self.table.schema + extra)) if self.table.schema else rows
@@ -117,9 +213,24 @@ class StoredTable:
         return reader.parquet(*versions)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        """Write one version. Rows that come from ``in_account_order`` are not sorted again."""
+        """Write one version and commit it. Rows that come from ``in_account_order`` are not sorted again."""
+        predecessor = self._read_at.pop(self.table.name)
         rows = self._conform(rows, "".join(f", {name} {kind}" for name, kind in _EXTRAS if name in rows.columns))
         if self.table.account_order and "folder" not in rows.columns:
             rows = in_account_order(rows, self.table.account_order)
         writer = rows.write.partitionBy("folder") if self.table.account_order else rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        if self.table.search_key:
+            writer = writer.options(**_bloom_filter_options(self.table.search_key))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").mode("append").parquet(folder)
+        self._commit(folder, predecessor)
+
+    def _commit(self, folder: str, predecessor: str) -> None:
+        if self._latest(self._live_versions()) == predecessor:
+            succession = f"{predecessor}/_next"
+            has_won = claim(self.spark, succession, f"{_number(dirname(folder)):09d}-{_number(folder):09d}")
+            # Whoever comes by sets the winner's marker, in case the winner was stopped just before it could.
+            snapshot, change = claimed(self.spark, succession).split("-")
+            files.touch(self.spark, f"{self.location}/snapshot={snapshot}/change={change}/_SUCCESS")
+            if has_won:
+                return
+        raise WriteConflict(f"another writer has changed {self.location}")

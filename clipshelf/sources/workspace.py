@@ -1,7 +1,9 @@
 """Where a job reads and writes."""
 
+import logging
+from collections.abc import Callable
 from threading import Lock
-from typing import TypedDict
+from typing import TypedDict, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +13,11 @@ from clipshelf.schemas import INPUTS, JOURNALS, STORED, Table
 from clipshelf.settings import DEFAULTS, Settings
 from clipshelf.sources.inputs import read_input
 from clipshelf.sources.journal import Journal
-from clipshelf.sources.store import StoredTable
+from clipshelf.sources.store import StoredTable, WriteConflict
+
+log = logging.getLogger(__name__)
+
+Result = TypeVar("Result")
 
 
 class Options(TypedDict, total=False):
@@ -26,6 +32,9 @@ class Workspace:
 
     ``products`` and ``videos`` may be in both: the inputs say how they start, and the store holds
     what has changed. Without a ``store``, a job is a trial run that writes to a new scratch folder.
+
+    A workspace is one writer: writing a table fails with a ``WriteConflict`` if another has changed it since this
+    one read it.
     """
 
     def __init__(
@@ -36,6 +45,7 @@ class Workspace:
         self.settings = settings
         self._store = store
         self._choosing = Lock()
+        self._read_at = {}
 
     @property
     def store(self) -> str:
@@ -60,7 +70,18 @@ class Workspace:
         initial = None
         if table.name in INPUTS:
             initial = read_input(self.spark, self.inputs, table.name).to(StructType.fromDDL(table.schema))
-        return StoredTable(self.spark, self.store, table, initial)
+        return StoredTable(self.spark, self.store, table, initial, self._read_at)
+
+    def retrying(self, step: Callable[[], Result], attempts: int = 5) -> Result:
+        """Run a step until no other writer overtakes it. It must read its tables anew, and be safe to repeat."""
+        self._read_at.clear()
+        try:
+            return step()
+        except WriteConflict as conflict:
+            if attempts <= 1:
+                raise
+            log.warning("%s; trying again", conflict)
+        return self.retrying(step, attempts - 1)
 
     def journal(self, name: str) -> Journal:
         """One of the streams' journals in the store."""

@@ -22,8 +22,8 @@ from clipshelf.streaming.runner import read_log, run_stream
 
 
 @dataclass
-class _FirstArrivals:
-    """Merges batches into a table so that each key has the row with the lowest id in ``source``.
+class FirstArrivals:
+    """Merges batches into a table so that each key has the row with the lowest ``source``.
 
     A late row corrects the one that was added earlier, which keeps its place and its flag. Rows that
     are not marked ``streamed`` came from elsewhere and never change.
@@ -32,19 +32,14 @@ class _FirstArrivals:
     target: StoredTable
     keys: Sequence[str]
     source: str
-    last_row_id: int = 0
 
     def merge(self, firsts: DataFrame) -> None:
         """Of each key's first row in a batch, write those that are new or that correct a stored one."""
         (row_id,) = self.target.table.key
-        # After the first batch, Parquet's statistics rule out all but the rows added last.
-        newest = self.target.read().where(F.col(row_id) > self.last_row_id).agg(F.max(row_id)).first()[0]
-        self.last_row_id = newest or self.last_row_id
-
         with cached(firsts):
             compared = lookup(firsts, self._held(firsts), self.keys, nulls_match=True)
             changes = compared.where(f"{row_id} is null or {self.source} < held_source")
-            numbered = with_rising_id(changes, [self.source, *self.keys], "new_id", above=self.last_row_id)
+            numbered = with_rising_id(changes, [self.source, *self.keys], "new_id", above=self.target.last_id())
             placed = {
                 row_id: F.coalesce(row_id, "new_id"),
                 "is_uploaded": F.expr(f"if({row_id} is null, false, is_uploaded)"),
@@ -54,10 +49,9 @@ class _FirstArrivals:
 
     def _held(self, firsts: DataFrame) -> DataFrame:
         """The first stored row of each arriving key: its ``held_source`` and the columns that do not arrive."""
-        stored = self.target.read(accounts_of=firsts)
+        stored = self.target.matching(firsts)
         own_columns = [name for name in stored.columns if name not in firsts.columns]
-        held = lookup(stored, firsts, self.keys, "semi", nulls_match=True)
-        held = held.selectExpr(*self.keys, *own_columns, f"if(streamed, {self.source}, null) as held_source")
+        held = stored.selectExpr(*self.keys, *own_columns, f"if(streamed, {self.source}, null) as held_source")
         return first_per_key(held, self.keys, self.target.table.key)
 
 
@@ -70,7 +64,7 @@ def stream_collect_products(
     """
     data = Workspace(spark, inputs, store, settings)
     catalog, rejections = data.table(PRODUCTS), data.table(REJECTED_OFFERS)
-    arrivals = _FirstArrivals(catalog, CATALOG_KEY, "offer_id")
+    arrivals = FirstArrivals(catalog, CATALOG_KEY, "offer_id")
 
     def absorb(batch: DataFrame) -> None:
         parsed = offers.parse_offers(batch)
@@ -79,7 +73,7 @@ def stream_collect_products(
         arrivals.merge(offers.first_products(parsed, runs, settings.eligibility))
 
     run_stream(data, "collect_products", read_log(data, "offers"), absorb)
-    return catalog.read().where("streamed").select(*CATALOG_KEY, "offer_id", *PRODUCT_DETAILS)
+    return catalog.read().where("streamed and origin is null").select(*CATALOG_KEY, "offer_id", *PRODUCT_DETAILS)
 
 
 def stream_collect_videos(
@@ -92,11 +86,11 @@ def stream_collect_videos(
     """
     data = Workspace(spark, inputs, store, settings)
     lists, skipped = data.table(VIDEOS), data.table(SKIPPED_SEARCHES)
-    arrivals = _FirstArrivals(lists, VIDEO_KEY, "request_id")
+    arrivals = FirstArrivals(lists, VIDEO_KEY, "request_id")
 
     def absorb(batch: DataFrame) -> None:
         owners = search.phrase_owners(data.table(PRODUCTS).read(accounts_of=batch))
-        with cached(search.match_results(search.read_results(batch, settings.sites), owners)) as matched:
+        with cached(search.match_results(search.read_results(batch, settings.sites), owners, batch)) as matched:
             skipped.upsert(matched.where("reason is not null"))
             arrivals.merge(first_per_key(search.found_videos(matched), VIDEO_KEY, ["request_id"]))
 

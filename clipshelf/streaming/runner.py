@@ -7,6 +7,7 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame
 
+from clipshelf.operators.lineage import recording_writes, release
 from clipshelf.schemas import INPUTS, LOG_KEYS
 from clipshelf.sources import files
 from clipshelf.sources.inputs import input_path
@@ -54,15 +55,24 @@ def run_stream(
     stream: DataFrame,
     absorb: Callable[[DataFrame], None],
     mode: Literal["append", "update"] = "append",
+    checkpoint: str | None = None,
 ) -> None:
-    """Pass each batch to ``absorb`` until the stream ends, keeping its progress in the store.
+    """Pass each batch to ``absorb`` until the stream ends, keeping its progress in the store or in ``checkpoint``.
 
-    After a stop Spark presents the unfinished batch again, so ``absorb`` must be safe to repeat.
+    After a stop Spark presents the unfinished batch again, so ``absorb`` must be safe to repeat. It is also
+    repeated when another writer overtakes it. The working tables that it writes are removed after each batch.
     """
+
+    def absorb_and_tidy(batch: DataFrame, _: int) -> None:
+        with recording_writes() as working_tables:
+            data.retrying(lambda: absorb(batch))
+        release(*working_tables)
+
     interval = data.settings.streams.interval
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{data.store}/checkpoints/{name}")
+    checkpoint = checkpoint or f"{data.store}/checkpoints/{name}"
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(lambda batch, _: absorb(batch)).start()
+    query = writer.foreachBatch(absorb_and_tidy).start()
     try:
         query.awaitTermination()
     finally:

@@ -1,18 +1,25 @@
-"""Stored tables: upserts, the layout per account, and what a stopped write leaves behind."""
+"""Stored tables: upserts, the layout per account, searches by key, stopped writes and overlapping writers."""
 
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from clipshelf import Workspace
-from clipshelf.schemas import Table
+from clipshelf import Workspace, WriteConflict
+from clipshelf.operators import pruning
+from clipshelf.operators.concurrency import together
+from clipshelf.schemas import PRODUCTS, Table
+from clipshelf.sources import files
 from clipshelf.sources import store as store_module
+from clipshelf.sources.claims import claim, claimed
 from clipshelf.sources.store import StoredTable
+from clipshelf.streaming.collect import FirstArrivals
 from tests.helpers import frame, tuples
 
-NOTES = Table("notes", "id bigint, account string, note string", key=("id",), account_order=("id",))
+NOTES = Table("notes", "id bigint, account string, note string", ("id",), account_order=("id",), search_key="note")
 
 
 @pytest.fixture
@@ -108,4 +115,95 @@ def test_only_the_tables_of_a_new_deployment_may_be_missing(spark, tmp_path, sto
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         data.read("offers")
     with pytest.raises(FileNotFoundError):
-        data.read("quarantined_pages")
+        data.read("quarantined_posts")
+
+
+def test_of_many_simultaneous_claims_exactly_one_wins(spark, tmp_path):
+    start = Barrier(6)
+
+    def race(location: str, value: str) -> bool:
+        start.wait()
+        return claim(spark, location, value)
+
+    for location in (f"{tmp_path}/{number}" for number in range(15)):
+        won = together(spark, *(partial(race, location, str(value)) for value in range(start.parties)))
+        assert won.count(True) == 1 and claimed(spark, location) == str(won.index(True))
+
+
+@pytest.mark.parametrize("first", [StoredTable.replace, StoredTable.upsert])
+@pytest.mark.parametrize("second", [StoredTable.replace, StoredTable.upsert])
+def test_a_writer_that_was_overtaken_fails_and_can_try_again(spark, store, notes, first, second):
+    notes.replace(rows(spark, (1, "ann", "old")))
+    slower = StoredTable(spark, store, NOTES)
+    slower.read()
+    first(notes, rows(spark, (1, "ann", "first")))
+    with pytest.raises(WriteConflict):
+        second(slower, rows(spark, (1, "ann", "second")))
+    assert tuples(notes.read()) == [(1, "ann", "first")]
+    second(slower, rows(spark, (1, "ann", "again")))
+    assert tuples(notes.read()) == [(1, "ann", "again")]
+
+
+def test_a_writer_stopped_between_claim_and_marker_holds_up_nobody(spark, store, notes, monkeypatch):
+    notes.replace(rows(spark, (1, "ann", "a")))
+    monkeypatch.setattr(files, "touch", lambda *_: None)
+    notes.upsert(rows(spark, (2, "ann", "b")))
+    monkeypatch.undo()
+    assert notes.read().count() == 1
+    data = Workspace(spark, store, store)
+    data.retrying(lambda: data.table(NOTES).upsert(rows(spark, (3, "ann", "c"))))
+    assert tuples(notes.read(), "note") == [("a",), ("b",), ("c",)]
+
+
+def test_overlapping_merges_double_no_key_and_no_id(spark, tmp_path, store, caplog):
+    both_have_read = Barrier(2)
+
+    def merge(*links: str) -> None:
+        data, is_first_try = Workspace(spark, str(tmp_path), store), iter([True])
+        batch = frame(spark, "account string, link string, offer_id bigint", [("ann", link, 1) for link in links])
+
+        def step() -> None:
+            data.read("products")
+            if next(is_first_try, False):
+                both_have_read.wait()
+            FirstArrivals(data.table(PRODUCTS), ["account", "link"], "offer_id").merge(batch)
+
+        data.retrying(step)
+
+    together(spark, partial(merge, "a", "both"), partial(merge, "both", "c"))
+    links, ids = zip(*tuples(Workspace(spark, str(tmp_path), store).read("products"), "link", "product_row"))
+    assert links == ("a", "both", "c") and len(set(ids)) == 3 and "trying again" in caplog.text
+
+
+@pytest.mark.parametrize("most_probes", [1, 100])
+def test_rows_are_found_by_key_as_they_are_now(spark, notes, monkeypatch, most_probes):
+    monkeypatch.setattr(store_module, "_WORTH_PROBING_BYTES", 0)
+    monkeypatch.setattr(pruning, "_MOST_PROBES", most_probes)
+    kept = [(1, "ann", "it's é"), (2, "ann", None), (3, "ann", "")]
+    notes.replace(rows(spark, *kept, (4, "ann", "edited"), (5, "ann", "removed"), (6, "bob", "new"), (7, "ann", "x")))
+    notes.upsert(rows(spark, (4, "ann", "new"), (5, "ann", "-")).selectExpr("*", "if(id = 5, true, null) as removed"))
+    batch = rows(spark, *kept, (0, "ann", "edited"), (0, "ann", "removed"), (0, "bob", "x"))
+    assert tuples(notes.matching(batch)) == kept
+    assert tuples(notes.matching(rows(spark, (0, "ann", "new")))) == [(4, "ann", "new")]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_account(spark, configure, notes):
+    def bytes_read() -> int:
+        statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(system.getBytesRead() for system in statistics)
+
+    # Hadoop does not count the bytes of vectored reads.
+    configure({"parquet.hadoop.vectored.io.enabled": "false"})
+    catalog = spark.range(400_000).selectExpr("id", "'ann' as account", "sha2(string(id), 512) as note")
+    notes.replace(catalog)
+    assert notes.last_id() == 399_999
+    size, unknown = files.size_in_bytes(spark, notes.location), rows(spark, *((0, "ann", f"{n:x}") for n in range(50)))
+
+    before = bytes_read()
+    assert notes.matching(unknown).isEmpty()
+    notes.append(unknown, "note")
+    assert 0 < bytes_read() - before < size / 10
+    before = bytes_read()
+    assert tuples(notes.matching(catalog.where("id = 1234")), "id") == [(1234,)]
+    assert bytes_read() - before < size / 3
+    assert notes.last_id() > 399_999
