@@ -1,7 +1,5 @@
 """Titles, search phrases, keyword lists and hashtags."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,13 +39,6 @@ def search_phrase(shop_name: Column | str, title: Column | str, word_count: int
     return F.concat_ws(" ", F.when(~is_branded, brand), opening)
 
 
-def swap_word(text: Column | str, word: str, stand_in: str) -> Column:
-    """Replace a whole word, in any letter case, by a literal text."""
-    # The character before the word is captured: a look-behind sees only half of a surrogate pair.
-    pattern = f"(?iu)(?<before>^|[^{_WORD_CHARACTERS}]){re.escape(word)}(?![{_WORD_CHARACTERS}])"
-    return F.regexp_replace(text, pattern, "${before}" + re.sub(r"([\\$])", r"\\\1", stand_in))
-
-
 def keyword_list(typed: Column | str) -> Column:
     """The keywords of a typed comma list, in which a hyphen stands for a space.
 

@@ -90,11 +90,6 @@ def test_search_phrase_names_the_brand_once(spark):
         assert row["phrase"] == row["expected"]
 
 
-def test_only_whole_words_are_swapped_and_the_stand_in_is_literal(spark):
-    swapped = evaluate(spark, lambda value: text.swap_word(value, "ñ.a", r"$1\x"), ["Ñ.A ñ.a,ñxa éñ.a 𝐀ñ.a ñ.a_"])
-    assert swapped == [r"$1\x $1\x,ñxa éñ.a 𝐀ñ.a ñ.a_"]
-
-
 @given(st.lists(st.text() | st.text("a/~*+ %2F7E()é"), min_size=40))
 def test_percent_encoding_equals_the_standard_library(spark, texts):
     assert evaluate(spark, urls.percent_encode, texts) == [quote(value) for value in texts]
