@@ -16,6 +16,7 @@ from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.lineage import written
 from clipshelf.operators.ordered import number_rows, totals_before
 from clipshelf.operators.picks import top_per_key
+from clipshelf.operators.skew import salted_lookup
 from clipshelf.plans.media import clip_file, held_files
 from clipshelf.plans.videos import SHOP_KEY, with_shop
 from clipshelf.settings import DEFAULT_VIDEO_COUNT, DEFAULTS, PostFormat, Settings
@@ -82,14 +83,14 @@ def _draw_products(
     positions = choose(random_key(seed, "products", *identity), F.col("pool_size"), posts.bundle_size)
     picks = takers.select("*", F.posexplode(positions).alias("pick", "position"))
     numbered = number_rows(pool, SHOP_KEY, "product_row", "position")
-    return lookup(picks, numbered, [*SHOP_KEY, "position"]).drop("position")
+    return salted_lookup(picks, numbered, [*SHOP_KEY, "position"], identity, sized_like=pool).drop("position")
 
 
 def draw_bundles(
     videos: DataFrame, products: DataFrame, seed: int = 0, posts: PostFormat = PostFormat()
 ) -> DataFrame:
     """A random bundle for every waiting video whose shop has products."""
-    takers = lookup(_waiting(videos), _pool_sizes(products), SHOP_KEY, "inner")
+    takers = salted_lookup(_waiting(videos), _pool_sizes(products), SHOP_KEY, ["video_row"], "inner")
     pool = products.select(*SHOP_KEY, "product_row", "link")
     return _draw_products(takers, pool, ["video_row"], seed, posts).selectExpr(
         "video_row", "pick + 1 as draw_no", *SHOP_KEY, "pool_size", "product_row", "link"
@@ -105,7 +106,7 @@ def best_bundles(videos: DataFrame, products: DataFrame, posts: PostFormat = Pos
         .agg(F.expr("collect_list(struct(product_rank, product_row, link, est_commission)) as bundle"))
     )
     return (
-        lookup(_waiting(videos), bundles, SHOP_KEY, "inner")
+        salted_lookup(_waiting(videos), bundles, SHOP_KEY, ["video_row"], "inner")
         .selectExpr("*", "inline(bundle)")
         .select("video_row", "product_rank", "account", "video_url", "product_row", "link", "est_commission")
     )
@@ -120,7 +121,7 @@ def caption_videos(
     best = best.withColumn("title_part", captions.title_part("title", "hashtags", posts))
     caption = captions.caption("title_part", "hashtags", posts, random_key(seed, "tags", "video_row"))
     return (
-        lookup(_waiting(videos), best, SHOP_KEY, "inner")
+        salted_lookup(_waiting(videos), best, SHOP_KEY, ["video_row"], "inner")
         .select("video_row", "product_row", "title_part", caption.alias("caption"))
         .withColumn("caption_length", F.length("caption"))
     )
@@ -188,7 +189,8 @@ def plan_posts(
         when shop_id is null then 'no_shop'
         when pool_size is null then 'no_products'
     end"""
-    draws = written(lookup(with_shop(draws), _pool_sizes(products), SHOP_KEY).withColumn("reason", F.expr(reason)))
+    sized = salted_lookup(with_shop(draws), _pool_sizes(products), SHOP_KEY, _DRAW_KEY)
+    draws = written(sized.withColumn("reason", F.expr(reason)))
     posts = _assemble_posts(draws.where("reason is null"), products, media_files, seed, settings)
     state = "case when reason is not null then 'dropped' when bundle is null then 'repeat' else 'planned' end"
     return (
