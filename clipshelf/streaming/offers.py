@@ -7,6 +7,7 @@ from clipshelf.functions.dates import utc_day
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import cached
 from clipshelf.operators.picks import last_per_key
+from clipshelf.operators.sightings import first_sightings
 from clipshelf.plans import pages
 from clipshelf.plans.offers import SIGHTING_ORDER, failed_rules, is_eligible, parse_offers
 from clipshelf.schemas import DAILY_REJECTIONS, LATEST_OFFERS, OFFER_FIGURES, PAGE_KEY, SEARCH_PROGRESS
@@ -47,20 +48,26 @@ def stream_latest_offers(
 def stream_daily_rejections(
     spark: SparkSession, inputs: str, store: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep and return ``daily_rejections``: per account and UTC day, the offers that fail each rule."""
+    """Keep and return ``daily_rejections``: per account and UTC day, the offers that fail each rule.
+
+    Copies are recognised however late they come, by one bitmap of state for each range of offer ids.
+    """
     data = Workspace(spark, inputs, store, settings)
     verdicts = {_REASON_COLUMNS[reason]: applies for reason, applies in failed_rules(settings.eligibility).items()}
     verdicts["eligible"] = is_eligible(settings.eligibility)
     judged = parse_offers(read_log(data, "offers", OFFER_FIGURES)).select(
-        "offer_id", "account", "fetched_at", *(verdict.alias(name) for name, verdict in verdicts.items())
+        "offer_id",
+        "account",
+        utc_day("fetched_at").alias("day"),
+        *(verdict.eqNullSafe(True).alias(name) for name, verdict in verdicts.items()),
     )
     counts = (
-        judged.dropDuplicates(["offer_id"])
-        .groupBy("account", utc_day("fetched_at").alias("day"))
+        first_sightings(judged, "offer_id")
+        .groupBy("account", "day")
         .agg(F.count("*").alias("offers"), *(F.count_if(name).alias(name) for name in verdicts))
     )
     table = data.table(DAILY_REJECTIONS)
-    run_stream(data, "daily_rejections", counts, table.upsert, "update")
+    run_stream(data, "daily_rejections_by_range", counts, table.upsert, "update")
     return table.read()
 
 
