@@ -23,10 +23,14 @@ from clipshelf.settings import Eligibility
 CATALOG_KEY = ("account", "link")
 
 
+def run_arguments(runs: DataFrame) -> DataFrame:
+    """What a run's pages need to know of it."""
+    return runs.selectExpr("run_id", "account", "hashtags", "headed is true as headed")
+
+
 def pages_of_runs(offer_pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Decoded pages with the ``account``, ``hashtags`` and ``headed`` of their run, null if it is unknown."""
-    arguments = runs.selectExpr("run_id", "account", "hashtags", "headed is true as headed")
-    return decode_pages(offer_pages, lookup(page_statuses(offer_pages), arguments, ["run_id"]))
+    return decode_pages(offer_pages, lookup(page_statuses(offer_pages), run_arguments(runs), ["run_id"]))
 
 
 def offers_of_runs(run_pages: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:

@@ -6,17 +6,31 @@ from clipshelf.schemas import INPUTS, PAGE_KEY
 
 _HAS_PAGE_KEY = " and ".join(f"{name} is not null" for name in PAGE_KEY)
 
+_READING = {
+    "schema": f"{INPUTS['offer_pages']}, unreadable string",
+    "columnNameOfCorruptRecord": "unreadable",
+    "recursiveFileLookup": True,
+}
 
-def read_landing(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
+
+def _as_pages(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(*PAGE_KEY, "keyword", "fetched_at", "coalesce(body, unreadable) as body")
+
+
+def split_readable(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The landed offer pages, and the lines that do not even say which page they are.
 
     Both have the columns of ``offer_pages``. The ``body`` of an unreadable line is the line itself.
     """
-    lines = spark.read.json(
-        landing,
-        schema=f"{INPUTS['offer_pages']}, unreadable string",
-        columnNameOfCorruptRecord="unreadable",
-        recursiveFileLookup=True,
-    )
-    lines = lines.selectExpr(*PAGE_KEY, "keyword", "fetched_at", "coalesce(body, unreadable) as body")
     return lines.where(_HAS_PAGE_KEY), lines.where(f"not ({_HAS_PAGE_KEY})")
+
+
+def read_landing(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
+    """``split_readable`` for all lines that have landed."""
+    return split_readable(_as_pages(spark.read.json(landing, **_READING)))
+
+
+def watch_landing(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+    """The lines of a landing folder as a stream. Files must appear whole, and count however old they look."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _as_pages(reader.json(landing, **_READING))

@@ -11,10 +11,12 @@ from clipshelf.streaming.publish import (
     stream_mark_uploaded,
     stream_publish_sessions,
 )
+from clipshelf.streaming.responses import stream_collect_responses
 
 __all__ = [
     "stream_attempt_favorites",
     "stream_collect_products",
+    "stream_collect_responses",
     "stream_collect_videos",
     "stream_daily_rejections",
     "stream_latest_offers",
