@@ -6,14 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipshelf.operators.concurrency import together
-from clipshelf.operators.joins import flag_matches
+from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.lineage import cached, written
 from clipshelf.operators.ordered import number_rows
+from clipshelf.operators.skew import salted_lookup
 from clipshelf.schemas import PRODUCT_DETAILS, PRODUCTS, VIDEOS, Table
 from clipshelf.sources import files
-from clipshelf.sources.csv_files import read_account_files, read_csv, write_csv
+from clipshelf.sources.account_files import (
+    Names,
+    add_aliases,
+    read_account_files,
+    read_aliases,
+    with_account,
+    with_file_name,
+    write_account_files,
+)
+from clipshelf.sources.csv_files import read_csv, write_csv
+from clipshelf.sources.csv_records import CsvFiles, read_records
 from clipshelf.sources.workspace import Workspace
 
+_PLAIN_LAYOUT = "{list}_{account}.csv"
+
 
 def _sound_records(data: Workspace, table: Table, records: DataFrame) -> DataFrame:
     """The records that fit the schema. The others go to ``malformed_<table>``."""
@@ -65,21 +78,31 @@ def import_csv(spark: SparkSession, inputs: str, store: str | None = None, *, fo
     return data.read("products")
 
 
-def _adopt(data: Workspace, table: Table, records: DataFrame) -> DataFrame:
+def _adopt(data: Workspace, table: Table, found: CsvFiles) -> DataFrame:
     """Add the sound records of the accounts that a table lacks, and give the counts of each file."""
     stored = data.table(table)
-    (row_id,) = table.key
-    first_id = (stored.read().agg(F.max(row_id)).first()[0] or 0) + 1
-    records = written(
-        flag_matches(records, stored.read(), ["account"], "is_known")
-        .withColumn("is_adopted", F.expr("not is_known and not is_header and malformed is null"))
+    owners = written(flag_matches(found.files, stored.read(), ["account"], "is_known"))
+    records = written(found.records)
+    newcomers = owners.where("not is_known").select("file")
+    adopted = salted_lookup(records.where("malformed is null"), newcomers, ["file"], ["record_no"], "semi")
+    malformed = records.where("malformed is not null").select("account", "malformed")
+    together(
+        data.spark,
+        lambda: data.save(f"malformed_{table.name}", malformed),
+        lambda: stored.append(adopted, "file", "record_no"),
     )
-    data.save(f"malformed_{table.name}", records.where("malformed is not null").select("account", "malformed"))
-    stored.upsert(records.where("is_adopted").withColumn(row_id, F.col(row_id) + first_id))
-    return records.groupBy(F.lit(table.name).alias("list_name"), "account", "file").agg(
-        F.expr("count_if(not is_header) as records"),
-        F.count_if("is_adopted").alias("adopted"),
-        F.count("malformed").alias("malformed"),
+    counts = records.groupBy("file").agg(F.count("*").alias("records"), F.count("malformed").alias("malformed"))
+    return (
+        owners.join(counts, "file", "left")
+        .fillna(0, ["records", "malformed"])
+        .selectExpr(
+            f"'{table.name}' as list_name",
+            "account",
+            "file",
+            "records",
+            "if(is_known, 0, records - malformed) as adopted",
+            "malformed",
+        )
     )
 
 
@@ -88,22 +111,27 @@ def adopt_account_files(
     inputs: str,
     store: str | None = None,
     *,
-    layout: str = "{list}_{account}.csv",
+    layout: str = _PLAIN_LAYOUT,
+    names: Names = "raw",
     renames: str = "",
 ) -> DataFrame:
     """Take over the CSV files that accounts have kept so far, here the ``inputs``; return both stored lists.
 
-    ``layout`` says where a file lies in that folder, with ``{list}`` for products or videos. ``renames`` translates
-    header names, as in ``phrase=search_phrase,clip=video_url``. Rows keep their file's order, which
+    ``layout`` says where a file lies in that folder, with ``{list}`` for products or videos. The accounts' ``names``
+    stand there as they are, or ``escaped`` with percent signs. ``renames`` translates header names, as in
+    ``phrase=search_phrase,clip=video_url``. A large file is read by many tasks, and rows keep their file's order, which
     ``record_no`` counts. An account that a stored list has already is left as it is, so files are never adopted
-    twice. Malformed records are set aside, and ``adopted_files`` has the counts of each file.
+    twice. Malformed records are set aside, and ``adopted_files`` has the counts of each file, also of an empty one.
     """
     data = Workspace(spark, inputs, store)
-    names = dict(pair.split("=") for pair in renames.split(",") if pair)
-    counts, lists = [], []
-    for table in (PRODUCTS, VIDEOS):
+    headers, aliases = dict(pair.split("=") for pair in renames.split(",") if pair), read_aliases(spark, inputs)
+
+    def adopt(table: Table) -> DataFrame:
         pattern = f"{inputs}/{layout.replace('{list}', table.name)}"
-        counts.append(_adopt(data, table, read_account_files(spark, table, pattern, names)))
+        return _adopt(data, table, read_account_files(spark, table, pattern, aliases, headers, names))
+
+    counts, lists = together(spark, *(partial(adopt, table) for table in (PRODUCTS, VIDEOS))), []
+    for table in (PRODUCTS, VIDEOS):
         numbered = number_rows(data.read(table.name), ["account"], table.key[0], "record_no")
         lists.append(numbered.withColumn("list_name", F.lit(table.name)))
     data.save("adopted_files", counts[0].union(counts[1]))
@@ -111,3 +139,40 @@ def adopt_account_files(
     shared = ["list_name", "account", "record_no", "link", "search_phrase", "is_uploaded"]
     details = [name for name in PRODUCT_DETAILS if name not in shared]
     return lists[0].unionByName(lists[1], allowMissingColumns=True).select(*shared, "video_url", *details)
+
+
+def _export_plain(data: Workspace, table: Table, rows: DataFrame, named: DataFrame, folder: str) -> DataFrame:
+    """Write one list's files, and give the records read back from them."""
+    layout = _PLAIN_LAYOUT.replace("{list}", table.name)
+    write_account_files(rows, table, named, folder, layout)
+    found, records = read_records(data.spark, f"{folder}/{layout.replace('{account}', '*')}")
+    owners = with_account(found, f"/{layout}", named.select("name", "account"))
+    exported = written(lookup(owners, named.select("account", "rows"), ["account"], "inner"))
+    return salted_lookup(records, exported, ["file"], ["record_no"], "inner").withColumn("list_name", F.lit(table.name))
+
+
+def export_account_files(
+    spark: SparkSession, inputs: str, store: str | None = None, *, folder: str | None = None
+) -> DataFrame:
+    """Give every account one plain file of each list, in stored order; return all their records as read back.
+
+    The files are ``products_<account>.csv`` and ``videos_<account>.csv`` in the ``folder``, by default the store's
+    ``account_files``, where ``adopt_account_files`` finds them again. A record's ``line_no`` counts from the header
+    and is the one in ``uploaded_line_report``. Equal rows give equal bytes. An older file is replaced whole, so a stop
+    leaves it or the new one; files of accounts without rows are left alone. ``exported_files`` counts each file's
+    records, without its header. The folder must be mounted on all executors, or lie on S3, GCS or HDFS.
+    """
+    data = Workspace(spark, inputs, store)
+    folder = folder or f"{data.store}/account_files"
+    exports = []
+    for table in (PRODUCTS, VIDEOS):
+        rows = data.read(table.name)
+        named = written(with_file_name(rows.groupBy("account").agg(F.count("*").alias("rows"))))
+        add_aliases(named, folder)
+        exports.append(partial(_export_plain, data, table, rows, named, folder))
+    records = DataFrame.union(*together(spark, *exports))
+
+    counts = records.groupBy("list_name", "account", "file", "rows").agg(F.expr("count(*) - 1 as records"))
+    if damaged := data.save("exported_files", counts).read().where("records != rows").first():
+        raise RuntimeError(f"wrote {damaged.rows} records to {damaged.file}, but read back {damaged.records}")
+    return records.selectExpr("list_name", "account", "record_no as line_no", "text as record")

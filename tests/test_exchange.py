@@ -73,15 +73,16 @@ def test_a_store_can_start_from_plain_files_per_account(spark, tmp_path, store):
 
     data = Workspace(spark, str(tmp_path), store)
     columns = ("account", "list_name", "record_no", "link", "shop_name", "stock", "shop_id", "is_uploaded", "video_url")
-    for adopted in ([2, 1, 1, 0], [0, 0, 0, 0]):
-        assert tuples(jobs.adopt_account_files(spark, str(tmp_path), store, renames="clip=video_url"), *columns) == [
+    for adopted in ([0, 2, 1, 1, 0], [0, 0, 0, 0, 0]):
+        lists = jobs.adopt_account_files(spark, str(tmp_path), store, names="escaped", renames="clip=video_url")
+        assert tuples(lists, *columns) == [
             ("ann.b/c", "products", 1, "z-first", 'A, "B"\nC', 5, 2**62 + 1, None, None),
             ("ann.b/c", "products", 2, "a-second", "NA", None, None, None, None),
             ("bob", "products", 1, "only", None, 5, None, False, None),
             ("bob", "videos", 1, None, None, None, None, True, clip(1)),
         ]
         counts = tuples(data.read("adopted_files"), "account", "list_name", "records", "malformed", "adopted")
-        assert [row[2:] for row in counts] == list(zip([5, 1, 1, 0], [3, 0, 0, 0], adopted))
+        assert [row[2:] for row in counts] == list(zip([0, 5, 1, 1, 0], [0, 3, 0, 0, 0], adopted))
     malformed = tuples(data.read("malformed_products"), "malformed")
     assert malformed == [("too,long,S,1,1,1,1,1",), ("too,short",), ("wrong-type,,S,many,1",)]
 
