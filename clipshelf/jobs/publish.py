@@ -12,6 +12,7 @@ from clipshelf.plans.outcomes import VIDEO_KEY
 from clipshelf.schemas import (
     DROPPED_DRAWS,
     MANUAL_CALLS,
+    MEDIA_FILES,
     PLAN_TOTALS,
     PLANNED_POSTS,
     PRODUCTS,
@@ -21,7 +22,7 @@ from clipshelf.schemas import (
     WORK_ORDERS,
 )
 from clipshelf.settings import DEFAULTS, Settings
-from clipshelf.sources.media_folder import stat_files
+from clipshelf.sources.media_folder import list_folder, stat_files
 from clipshelf.sources.workspace import Workspace
 
 
@@ -175,3 +176,26 @@ def media_fetch_plan(
     plan = written(media.clips_to_fetch(videos, listing, settings.media))
     data.save("downloads", plan.where("not is_held").select("media_id", "video_url", "file", "state"))
     return plan
+
+
+def media_folder_audit(
+    spark: SparkSession,
+    inputs: str,
+    store: str | None = None,
+    *,
+    folder: str,
+    prefix: str = "",
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Take stock of a real folder, stray, empty and hidden files included, and return what each file is kept for.
+
+    Paths are relative to the ``folder`` and follow ``prefix``; for the media root itself, give ``data/videos/``. The
+    listing becomes the store's ``media_files``, which all jobs and reports on that store then use. ``media_kinds`` has
+    the files and bytes of each kind. No file is opened, changed or deleted.
+    """
+    data = Workspace(spark, inputs, store, settings)
+    data.table(MEDIA_FILES).replace(list_folder(spark, folder, prefix))
+    purposes = media.file_purposes(*data.read_all("media_files", "videos", "offers"), settings.media)
+    audit = data.save("media_audit", purposes).read()
+    data.save("media_kinds", audit.groupBy("kind").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")))
+    return audit

@@ -67,25 +67,55 @@ def clips_to_fetch(videos: DataFrame, media_files: DataFrame, layout: MediaLayou
     )
 
 
-def shop_videos(offers: DataFrame, media_files: DataFrame, layout: MediaLayout = MediaLayout()) -> DataFrame:
-    """Each item's own video, the first in its last collected offer, and whether its file is held."""
+def _shop_files(offers: DataFrame, layout: MediaLayout) -> DataFrame:
     listings = offers.where("item_id is not null").selectExpr(
         "item_id", "offer_id", f"coalesce(get({ITEM_CARD}.video_info_list, 0).default_format.url, '') as video_url"
     )
     latest = last_per_key(listings, ["item_id"], ["offer_id"])
-    wanted = latest.withColumn("file", F.concat(F.lit(layout.shop), media_id("video_url")))
-    return _with_holding(wanted, media_files).select("item_id", "video_url", "file", "is_held", "size_mb")
+    return latest.withColumn("file", F.concat(F.lit(layout.shop), media_id("video_url")))
+
+
+def shop_videos(offers: DataFrame, media_files: DataFrame, layout: MediaLayout = MediaLayout()) -> DataFrame:
+    """Each item's own video, the first in its last collected offer, and whether its file is held."""
+    held = _with_holding(_shop_files(offers, layout), media_files)
+    return held.select("item_id", "video_url", "file", "is_held", "size_mb")
+
+
+def _legacy_path(layout: MediaLayout) -> Column:
+    folder = F.array_join(product_tail("link"), "/")
+    return F.concat(F.lit(layout.root), folder, F.lit("/"), media_id("video_url"))
 
 
 def legacy_files(videos: DataFrame, media_files: DataFrame, layout: MediaLayout = MediaLayout()) -> DataFrame:
     """Videos with a file, even an empty one, in the old layout ``<shop>/<product>/<media id>``."""
-    folder = F.array_join(product_tail("link"), "/")
-    path = F.concat(F.lit(layout.root), folder, F.lit("/"), media_id("video_url"))
     sizes = media_files.select("path", megabytes(F.col("length")).alias("size_mb"))
-    candidates = with_columns_once(videos, {"path": path}).select("video_row", "account", "path")
+    candidates = with_columns_once(videos, {"path": _legacy_path(layout)}).select("video_row", "account", "path")
     return lookup(candidates, sizes, ["path"], "inner")
 
 
+def file_purposes(
+    media_files: DataFrame, videos: DataFrame, offers: DataFrame, layout: MediaLayout = MediaLayout()
+) -> DataFrame:
+    """Each file with the first ``kind`` of use that it has, and the number of ``referrers`` of that kind.
+
+    It is a ``clip`` or in the ``old`` layout for rows of any video list, a ``shop`` video of items, or else ``stray``.
+    """
+    paths = with_columns_once(videos, {"clip": clip_file("video_url", layout), "old": _legacy_path(layout)})
+    references = (
+        paths.selectExpr("stack(2, clip, 'clip', old, 'old') as (path, kind)")
+        .union(_shop_files(offers, layout).selectExpr("file", "'shop'"))
+        .groupBy("path")
+        .agg(*(F.expr(f"sum(if(kind = '{kind}', 1, null)) as {kind}") for kind in ("clip", "old", "shop")))
+    )
+    return media_files.join(references, "path", "left").selectExpr(
+        "path",
+        "length as bytes",
+        "length > 0 as is_held",
+        "case when clip > 0 then 'clip' when old > 0 then 'old' when shop > 0 then 'shop' else 'stray' end as kind",
+        "coalesce(clip, old, shop, 0) as referrers",
+    )
+
+
 def dispensable_clips(
     media_files: DataFrame, videos: DataFrame, attempts: DataFrame, layout: MediaLayout = MediaLayout()
 ) -> DataFrame:

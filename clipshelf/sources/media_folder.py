@@ -1,35 +1,132 @@
-"""A real media folder in the place of the ``media_files`` table."""
+"""A real media folder in the place of the ``media_files`` table.
 
+The folder is a path that all executors have mounted, or an S3, GCS or HDFS address. Only the executors look at it,
+and only at names and sizes. Spark's own file sources would list it on the driver, and pass over empty and hidden files.
+"""
+
+import errno
+import os
 from collections.abc import Iterator
-from os.path import abspath
-from urllib.parse import urlsplit
+from functools import reduce
+from itertools import islice
+from stat import S_ISREG
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from clipshelf.operators.lineage import written
 from clipshelf.settings import MediaLayout
+from clipshelf.sources.task_files import address_of, is_mounted, open_folder
+
+# The errors which say that no file has a name, as against that it could not be looked at.
+_NO_SUCH_FILE = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG, errno.ELOOP)
+
+_ENTRIES_PER_BATCH = 10_000
 
-# No file system in use takes a longer file name, and some fail on being asked for one.
-_MAX_NAME_BYTES = 255
+# Paths are bytes while they are still used, since a name need not be valid UTF-8.
+_ENTRY = "path binary, is_folder boolean, length bigint, modified_ns bigint"
+_ENTRY_TYPES = pa.schema(
+    {"path": pa.binary(), "is_folder": pa.bool_(), "length": pa.int64(), "modified_ns": pa.int64()}
+)
+
+
+def _lengths(system: fs.FileSystem, paths: list[str]) -> list[int | None]:
+    """The size of each path that is a file. Where the file system refuses a name, halving finds out which."""
+    try:
+        return [file.size if file.is_file else None for file in system.get_file_info(paths)]
+    except (OSError, pa.ArrowInvalid) as error:
+        if len(paths) > 1:
+            return _lengths(system, paths[: len(paths) // 2]) + _lengths(system, paths[len(paths) // 2 :])
+        if "\0" in paths[0] or getattr(error, "errno", None) in _NO_SUCH_FILE:
+            return [None]
+        raise
 
 
 def stat_files(wanted: DataFrame, folder: str, layout: MediaLayout = MediaLayout()) -> DataFrame:
     """The ``path`` and ``length`` of those wanted paths that are files in the folder that ``layout.root`` stands for.
 
-    The executors ask for each file by name, so the folder is never listed, and empty and hidden files are seen
-    like any other. The folder is a path that all executors have mounted, or an S3, GCS or HDFS address.
+    Each file is asked for by its name, however long that is, so the folder is never listed.
     """
-    address = folder.replace("s3a://", "s3://", 1) if urlsplit(folder).scheme else abspath(folder)
-    root = layout.root
+    address, root = address_of(folder), layout.root
 
     def stat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(address)
+        system, base = open_folder(address)
         for batch in batches:
-            found = system.get_file_info([f"{base}/{path.removeprefix(root)}" for path in batch["path"].to_pylist()])
-            lengths = pa.array([file.size if file.is_file else None for file in found], pa.int64())
-            yield batch.append_column("length", lengths)
+            lengths = _lengths(system, [f"{base}/{path.removeprefix(root)}" for path in batch["path"].to_pylist()])
+            yield batch.append_column("length", pa.array(lengths, pa.int64()))
 
-    is_possible = f"octet_length(substring_index(path, '/', -1)) <= {_MAX_NAME_BYTES} and not contains(path, chr(0))"
-    paths = wanted.select("path").where(is_possible).distinct()
+    paths = wanted.select("path").where("path is not null").distinct()
     return paths.mapInArrow(stat, "path string, length bigint").where("length is not null")
+
+
+def _as_batches(entries: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), _ENTRY_TYPES)
+
+
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
+
+
+def _mounted_entries(address: str, folders: Iterator[bytes]) -> Iterator[tuple]:
+    """The names in some folders, one at a time and without sizes. A link to a folder is not followed."""
+    for folder in folders:
+        try:
+            with os.scandir(os.fsencode(address) + folder) as entries:
+                for entry in entries:
+                    yield folder + b"/" + entry.name, entry.is_dir(follow_symlinks=False), None, None
+        except FileNotFoundError:
+            continue
+
+
+def _remote_entries(address: str, folders: Iterator[bytes]) -> Iterator[tuple]:
+    """The names in some folders of a store that tells the sizes along with them."""
+    system, base = open_folder(address)
+    for folder in folders:
+        for entry in system.get_file_info(fs.FileSelector(base + folder.decode(), allow_not_found=True)):
+            yield folder + b"/" + entry.base_name.encode(), not entry.is_file, entry.size, entry.mtime_ns
+
+
+def _measured(address: str, paths: Iterator[bytes]) -> Iterator[tuple]:
+    """The mounted paths that are files, or links to files, with their sizes."""
+    for path in paths:
+        try:
+            status = os.stat(os.fsencode(address) + path)
+        except OSError as error:
+            if error.errno not in _NO_SUCH_FILE:
+                raise
+        else:
+            if S_ISREG(status.st_mode):
+                yield path, False, status.st_size, status.st_mtime_ns
+
+
+def list_folder(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Every file below a folder with the columns of ``media_files``; ``path`` is ``prefix`` and the path from there.
+
+    The tree is walked level by level, each level's folders dealt over all tasks. On a mounted disk one task streams a
+    folder's names, and the much slower asking for sizes is dealt out anew, so that one huge folder holds up little.
+    A missing folder is empty, and what vanishes during the walk is left out. A folder that may not be read is an error.
+    """
+    address, tasks = address_of(folder), spark.sparkContext.defaultParallelism
+    entries_of = _mounted_entries if is_mounted(address) else _remote_entries
+
+    folders, levels, pending = spark.sql("select x'' as path"), [], 1
+    while pending:
+        found = Observation()
+        entries = folders.repartition(min(pending, tasks), "path").mapInArrow(
+            lambda batches: _as_batches(entries_of(address, _paths(batches))), _ENTRY
+        )
+        levels.append(written(entries.observe(found, F.count_if("is_folder").alias("folders"))))
+        folders, pending = levels[-1].where("is_folder").select("path"), found.get["folders"]
+
+    files = reduce(DataFrame.union, levels).where("not is_folder")
+    if is_mounted(address):
+        names = files.select("path").repartition(tasks, "path")
+        files = names.mapInArrow(lambda batches: _as_batches(_measured(address, _paths(batches))), _ENTRY)
+    return files.select(
+        F.concat(F.lit(prefix), F.expr("make_valid_utf8(string(substr(path, 2)))")).alias("path"),
+        "length",
+        F.expr("timestamp_micros(modified_ns div 1000) as modified_at"),
+    )
