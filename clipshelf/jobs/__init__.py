@@ -5,7 +5,8 @@ trial run in a scratch folder. A job that was stopped at any point can simply be
 """
 
 from clipshelf.jobs.collect import collect_end_to_end, collect_products, collect_run_report, collect_videos
-from clipshelf.jobs.exchange import adopt_account_files, catalog_csv_round_trip, import_csv
+from clipshelf.jobs.exchange import adopt_account_files, catalog_csv_round_trip, export_account_files, import_csv
+from clipshelf.jobs.incremental import collect_in_steps, collect_new_runs
 from clipshelf.jobs.ingest import ingest_offer_pages, offer_history, rejection_reasons
 from clipshelf.jobs.maintain import (
     attach_related_links,
@@ -21,6 +22,7 @@ from clipshelf.jobs.publish import (
     manual_favorite_calls,
     manual_publish_plan,
     media_fetch_plan,
+    media_folder_audit,
     publish_plan,
     publish_settle,
 )
@@ -33,17 +35,21 @@ __all__ = [
     "catalog_refresh",
     "catalog_validation",
     "collect_end_to_end",
+    "collect_in_steps",
+    "collect_new_runs",
     "collect_products",
     "collect_run_report",
     "collect_videos",
     "compact_table",
     "compact_video_list",
+    "export_account_files",
     "favorite_call_plan",
     "import_csv",
     "ingest_offer_pages",
     "manual_favorite_calls",
     "manual_publish_plan",
     "media_fetch_plan",
+    "media_folder_audit",
     "offer_history",
     "publish_plan",
     "publish_settle",
