@@ -25,7 +25,7 @@ def _between_markers(body: Column | str) -> Column:
     return F.concat(F.lit("["), marker, F.lit(","), strict, F.lit(","), marker, F.lit("]"))
 
 
-def _is_json(body: Column | str) -> Column:
+def is_valid_json(body: Column | str) -> Column:
     """Whether a text is exactly one valid JSON value, of any shape."""
     elements = F.from_json(_between_markers(body), "array<string>", _DIALECT)
     return F.get(elements, 2).contains(F.xxhash64(body).cast("string"))
@@ -61,7 +61,7 @@ def skim_body(body: Column | str) -> Column:
         first, last = (F.get(parsed["elements"], place)["marker"] == F.xxhash64(body) for place in (0, 2))
         return (
             F.when(parsed["fault"].isNull() & first & last, verdict(True, parsed["elements"][1]["data"]["list"]))
-            .when(_is_json(body), verdict(True, offer_list(body, fields)))
+            .when(is_valid_json(body), verdict(True, offer_list(body, fields)))
             .otherwise(verdict(False, F.lit(None).cast("array<int>")))
         )
 

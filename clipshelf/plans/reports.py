@@ -13,6 +13,7 @@ from clipshelf.plans import (
     audits,
     bundles,
     catalog,
+    drift,
     favorites,
     groups,
     history,
@@ -22,6 +23,7 @@ from clipshelf.plans import (
     outcomes,
     pages,
     related,
+    replay,
     requests,
     runs,
     search,
@@ -405,3 +407,21 @@ def commission_at_post_time(spark: SparkSession, inputs: str, **options: Unpack[
     """What each uploaded post's products were last known to pay when it started."""
     data = Workspace(spark, inputs, **options)
     return favorites.value_posts(*data.read_all("publish_attempts", "favorite_actions"), _parsed_offers(data))
+
+
+def response_shape_drift(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
+    """The JSON paths and types in each day's responses, which show when a field came, went or changed its type."""
+    return drift.daily_shapes(Workspace(spark, inputs, **options).read("offer_pages"))
+
+
+def publish_run_audit(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
+    """Each publish run's backlog at its start, whether it took the whole list, what it reposted and what failed."""
+    data = Workspace(spark, inputs, **options)
+    publish_runs, lists, *logs = data.read_all("publish_runs", "videos", "publish_attempts", "favorite_actions")
+    return replay.audit_runs(publish_runs, replay.before_attempts(lists), *logs)
+
+
+def device_cleanup_plan(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
+    """The files pushed to each account's phone: needed by a draft, left over, removed or lost. Nothing is deleted."""
+    data = Workspace(spark, inputs, **options)
+    return replay.device_files(*data.read_all("publish_attempts", "favorite_actions"), data.settings.media)
