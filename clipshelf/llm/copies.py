@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipshelf.llm.frames import packed, staged
+from clipshelf.llm.frames import quoted, staged
 from clipshelf.operators.lineage import release
 from clipshelf.operators.skew import salted_lookup
 
@@ -83,9 +83,15 @@ def mark_copies(
     )
     release(shared)
 
-    rows = packed(docs, _ADDED, doc_id=F.col("doc_id"), text_sha256=F.sha2(text, 256))
-    return (
-        salted_lookup(rows, groups, ["text_sha256"], ["doc_id"], census=groups, weight="copies")
-        .withColumn("keep_id", F.expr("if(copies is null, doc_id, keep_id)"))
-        .selectExpr("row.*", "keep_id", "nvl(copies, 1L) as group_size", "doc_id <=> keep_id as kept", "text_sha256")
+    # The input's columns go by number, so none clashes and Spark can leave unused ones, such as the text, behind.
+    names = docs.drop(*_ADDED).columns
+    numbered = (F.col(quoted(name)).alias(f"_{number}") for number, name in enumerate(names))
+    rows = docs.select(*numbered, "doc_id", F.sha2(text, 256).alias("text_sha256"))
+    found = salted_lookup(rows, groups, ["text_sha256"], ["doc_id"], census=groups, weight="copies")
+    return found.withColumn("keep_id", F.expr("if(copies is null, doc_id, keep_id)")).select(
+        *(F.col(f"_{number}").alias(name) for number, name in enumerate(names)),
+        "keep_id",
+        F.expr("coalesce(copies, 1L) as group_size"),
+        F.expr("doc_id <=> keep_id as kept"),
+        "text_sha256",
     )

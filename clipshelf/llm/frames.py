@@ -37,9 +37,14 @@ def rank_among(value: Column, bounds: Column, count: int) -> Column:
     )
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form in which dots and backticks mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def packed(rows: DataFrame, replaced: Sequence[str], **working: Column) -> DataFrame:
     """The ``working`` columns beside the struct ``row``, in which the input's names cannot clash with any."""
-    kept = ("`" + name.replace("`", "``") + "`" for name in rows.drop(*replaced).columns)
+    kept = map(quoted, rows.drop(*replaced).columns)
     return rows.select(F.struct(*kept).alias("row"), *(column.alias(name) for name, column in working.items()))
 
 
