@@ -1,172 +1,159 @@
-"""Grouping the spelling variants of a corpus's words by a pivotal-gram join, in Spark's own functions.
+"""Grouping the spelling variants of a corpus's words by a pivotal-gram join; ``pivots`` describes the index.
 
-Bigrams are ordered from rare to common, and a word's *prefix* is its three rarest. Two of those that do not overlap
-are its *pivots*, and one edit cannot destroy both. So of two words one edit apart, the one whose prefix ends with
-the rarer bigram has a pivot in the other's prefix (Deng, Li and Feng, "A Pivotal Prefix Based Filtering Algorithm
-for String Similarity Search", 2014).
-
-The position limits are as tight as one edit allows. It lies after the left pivot or before the right one, so that
-pivot is equally far from its end of both words, and all between them is equal. A list of the index is therefore
-keyed by a length, a bigram and what lies between it and one end; the rest of a word is its open stretch.
-
-There are few bigrams, so lists still grow with the vocabulary. A crowded list is never paired. It is split by each
-half of the open stretch, one of which the edit leaves alone, until its pairs are few for its size.
+Spark counts the words and their bigrams, deals the index's lists over the tasks, and sums up what each task
+learns of a word. A list too long for a task is split before it is shuffled. Pairs never leave a task.
 """
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clipshelf.llm.frames import let, lower_ascii, staged
+from clipshelf.llm.arrays import bounds_of, from_bytes, runs, to_bytes
+from clipshelf.llm.frames import staged, use_small_batches
+from clipshelf.llm.pivots import GRAM_CELLS, Entries, Words, halved, index_entries, near_pairs, prefixes_of
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import release
+from clipshelf.operators.ordered import with_rising_id
 from clipshelf.operators.skew import salted_lookup
 
-LATIN_WORD = r"[A-Za-zÀ-ÿ]+"
+Respell = Callable[[pa.Array, pa.ListArray], pa.Array]
+"""From the ids of some documents and each one's list of words, all the words to count."""
 
-_PREFIX_GRAMS = 3
+# In UTF-8 the characters from U+00C0 to U+00FF are exactly those that start with this byte.
+_LATIN_LEAD = 0xC3
+_LOWER_LETTER = np.array([byte | 0x20 if bytes([byte]).isalpha() else 0 for byte in range(256)], np.uint8)
 
-# A list is paired once it gives at most this many pairs for each of its entries, and is not longer than this.
-_PAIRS_PER_ENTRY = 8
-_LONGEST_LIST = 2000
+_TALLY_ROWS = 1_000_000
+_ENTRIES = "word string, word_id long, level long, key long, length int, head int, tail int, limit int"
 
-# Up to this length, aligning two words costs less than searching for their first difference.
-_SHORT_WORD = 64
 
+def _latin_words(texts: pa.Array) -> pa.ListArray:
+    data, bounds = to_bytes(texts)
+    is_accented = data == _LATIN_LEAD
+    is_accented[1:] |= is_accented[:-1]
+    letters = np.where(is_accented, data, _LOWER_LETTER[data])
+    inside = letters != 0
+    spans = runs(inside, bounds)
+    words = from_bytes(letters[inside], bounds_of(spans.ends - spans.starts)).view(pa.string())
+    return pa.ListArray.from_arrays(spans.bounds.astype(np.int32), words)
 
-def words_of(docs: DataFrame, pattern: str = LATIN_WORD) -> DataFrame:
-    """Each match of a pattern in a whole text, as a ``word`` with A to Z in lower case, beside its ``doc_id``."""
-    matches = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word"))
-    return matches.withColumn("word", lower_ascii(F.col("word")))
 
+def _summed(tallies: list[pa.StructArray]) -> list[pa.RecordBatch]:
+    totals = pa.Table.from_struct_array(pa.chunked_array(tallies)).group_by("values", use_threads=False)
+    return totals.aggregate([("counts", "sum")]).rename_columns({"values": "word", "counts_sum": "n"}).to_batches()
 
-def _prefixes(vocabulary: DataFrame) -> DataFrame:
-    """Each ``word`` with the bigrams of its ``prefix``, rarest first.
 
-    A bigram's ``weight`` is the number of words that hold it. ``head`` counts the characters up to the end of its
-    first occurrence, and ``tail`` those from the start of its last. No other occurrence can be an outer pivot.
+def count_words(docs: DataFrame, respell: Respell | None = None) -> DataFrame:
+    """Counts ``n`` of each ``word`` in parts of the corpus; a word's counts are not yet summed over the parts.
+
+    Words are the runs of ASCII letters and of U+00C0 to U+00FF in the whole texts, with A to Z in lower case.
+    ``respell`` may change them before they are counted. A null or empty text has none; a repeated row counts again.
     """
-    grams = vocabulary.selectExpr("word_id", "explode(array_distinct(regexp_extract_all(word, '(?s)(?=(..)).'))) gram")
-    weights = staged(grams.groupBy("gram").agg(F.count("*").alias("weight")))
-    rarest = (
-        salted_lookup(grams, weights, ["gram"], ["word_id"], census=weights, weight="weight")
-        .groupBy("word_id")
-        .agg(F.slice(F.sort_array(F.collect_list(F.struct("weight", "gram"))), 1, _PREFIX_GRAMS).alias("rarest"))
-    )
 
-    def located(rare: Column) -> Column:
-        head = F.instr("word", rare["gram"]) + 1
-        tail = F.instr(F.reverse("word"), F.reverse(rare["gram"])) + 1
-        return F.struct(rare["weight"].alias("weight"), head.alias("head"), tail.alias("tail"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = []
+        for batch in batches:
+            words = _latin_words(batch["text"])
+            tallies.append(pc.value_counts(respell(batch["doc_id"], words) if respell else words.flatten()))
+            if sum(map(len, tallies)) > _TALLY_ROWS:
+                yield from _summed(tallies)
+                tallies = []
+        if any(map(len, tallies)):
+            yield from _summed(tallies)
 
-    return vocabulary.join(rarest, "word_id").select("word", F.transform("rarest", located).alias("prefix"))
+    use_small_batches(docs.sparkSession)
+    return docs.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(count, "word string, n long")
 
 
-def cheapest_pivots(prefix: Column, length: Column) -> Column:
-    """The two disjoint bigrams of least total ``weight``: the left one's ``head`` and the right one's ``tail``.
+def _gram_frequencies(vocabulary: DataFrame) -> np.ndarray:
+    """How often the bigrams of each cell occur in the distinct words. The table has a fixed size for any alphabet."""
 
-    A dynamic programme of two steps: the best pair that ends with a bigram extends the best single pivot before it.
-    """
-    singles = F.transform(prefix, lambda gram: F.struct(gram["weight"].alias("weight"), gram["head"].alias("head")))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.bincount(Words.of(batch["word"]).bigrams()[1])
+            yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    def best_ending_with(gram: Column) -> Column:
-        left = F.array_min(F.filter(singles, lambda single: single["head"] + gram["tail"] <= length))
-        return left.withField("weight", left["weight"] + gram["weight"]).withField("tail", gram["tail"])
+    cells = vocabulary.select("word").mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    frequencies = np.zeros(GRAM_CELLS, np.int64)
+    frequencies[cells[0].to_numpy()] = cells[1].to_numpy()
+    return frequencies
 
-    return F.array_min(F.transform(prefix, best_ending_with))
 
+def _as_batch(entries: Entries, words: pa.RecordBatch) -> pa.RecordBatch:
+    row, key, *places = entries
+    owners = words.select(["word", "word_id", "level"]).take(row)
+    columns = [*owners.columns, key, *(column.astype(np.int32) for column in places)]
+    return pa.record_batch(columns, [*owners.column_names, *Entries._fields[1:]])
 
-def _index(prefixes: DataFrame) -> DataFrame:
-    """The entries of all lists: a word's two pivots for each ``length`` of a partner, and its prefix for its own.
-
-    ``head`` and ``tail`` count the characters at either end that all words of the list share. ``level`` is the weight
-    with which the word's prefix ends.
-    """
-    own = F.length("word")
-
-    def entries(ends: Column, length: Column, is_pivot: bool) -> Column:
-        sides = ((ends["head"], F.lit(0)), (F.lit(0), ends["tail"]))
-        role = F.lit(is_pivot).alias("is_pivot")
-        return F.array(
-            *(F.struct(role, length.alias("length"), head.alias("head"), tail.alias("tail")) for head, tail in sides)
-        )
-
-    as_pivots = let(
-        cheapest_pivots(F.col("prefix"), own),
-        lambda pivots: F.concat(*(entries(pivots, own + change, True) for change in (-1, 0, 1))),
-    )
-    as_prefix = F.flatten(F.transform("prefix", lambda gram: entries(gram, own, False)))
-    level = F.element_at("prefix", -1)["weight"].alias("level")
-    return prefixes.select("word", level, F.inline(F.concat(as_pivots, as_prefix)))
 
+def _as_entries(batch: pa.RecordBatch) -> tuple[Entries, Words]:
+    columns = (batch[name].to_numpy().astype(np.int64) for name in Entries._fields[1:])
+    return Entries(np.arange(len(batch)), *columns), Words.of(batch["word"])
 
-def _keyed(entries: DataFrame) -> DataFrame:
-    """Add the ``key`` of each entry's list. Lists whose keys collide only give more pairs to verify."""
-    return entries.withColumn("key", F.expr("xxhash64(length, head, left(word, head), right(word, tail))"))
 
+def _index(vocabulary: DataFrame) -> DataFrame:
+    frequencies = _gram_frequencies(vocabulary)
 
-def _halved(entries: DataFrame) -> DataFrame:
-    """Each entry twice: with the left half of its open stretch settled, and with the right half."""
-    middle = "int((length + head - tail) div 2)"
-    halves = f"stack(2, {middle}, tail, head, length - {middle}) as (head, tail)"
-    return entries.selectExpr("word", "level", "is_pivot", "length", halves)
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words.of(batch["word"])
+            prefixes = prefixes_of(words, frequencies)
+            levelled = batch.append_column("level", pa.array(prefixes.levels[:, -1]))
+            yield _as_batch(index_entries(words, prefixes), levelled)
 
+    return vocabulary.select("word", "word_id").mapInArrow(index, _ENTRIES)
 
-def _is_one_edit(word: Column, other: Column) -> Column:
-    """Whether two different words, whose lengths differ by at most one, are one edit apart."""
 
-    def extend(common: Column, step: Column) -> Column:
-        return F.when(F.left(word, common + step) == F.left(other, common + step), common + step).otherwise(common)
+def _with_bounded_lists(entries: DataFrame, longest_list: int) -> DataFrame:
+    """Halve overlong lists until they fit, or have one open character and so about an alphabet of words."""
 
-    def rest(text: Column, partner: Column, common: Column) -> Column:
-        return F.substr(text, common + 1 + (F.length(text) >= F.length(partner)).cast("int"))
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_as_batch(halved(*_as_entries(batch)), batch) for batch in batches)
 
-    common_start = F.aggregate(F.lit([1 << bit for bit in range(29, -1, -1)]), F.lit(0), extend)
-    same_after_edit = let(common_start, lambda common: rest(word, other, common) == rest(other, word, common))
-    return F.when(F.length(word) <= _SHORT_WORD, F.levenshtein(word, other, 1) == 1).otherwise(same_after_edit)
+    fitting = []
+    while True:
+        sizes = entries.where("length - head - tail > 1").groupBy("key").count()
+        overlong = staged(sizes.where(F.col("count") > longest_list))
+        if overlong.isEmpty():
+            return reduce(DataFrame.unionByName, fitting, entries)
+        sized = staged(salted_lookup(entries, overlong, ["key"], ["word_id"], census=overlong, weight="count"))
+        fitting.append(sized.where("count is null").drop("count"))
+        entries = sized.where("count is not null").mapInArrow(halve, _ENTRIES)
 
 
-def _verified_pairs(entries: DataFrame) -> DataFrame:
-    """Join the pivots of each list to its prefix entries, and keep the words that are near."""
-    pivots = entries.where("is_pivot").select("key", "word", "level")
-    holders = entries.where("not is_pivot").selectExpr("key", "word as other", "level as other_level")
-    is_candidate = F.expr("level <= other_level and word != other")
-    return (
-        pivots.join(holders, "key")
-        .where(F.when(is_candidate, _is_one_edit(F.col("word"), F.col("other"))))
-        .selectExpr("least(word, other) as word", "greatest(word, other) as other")
-        .distinct()
-    )
+def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by ``key``, cut anew so that no list is divided."""
+    held = []
+    for batch in batches:
+        keys = batch["key"].to_numpy()
+        if cut := int(np.searchsorted(keys, keys[-1])):
+            yield pa.concat_batches([*held, batch[:cut]])
+            held = []
+        held.append(batch[cut:])
+    if held:
+        yield pa.concat_batches(held)
 
 
-def _near_pairs(vocabulary: DataFrame, pairs_per_entry: float) -> DataFrame:
-    """Each ``word`` with each higher ``other`` that is one edit away."""
-    crowded = f"pivots * holders > {pairs_per_entry}D * (pivots + holders) or pivots + holders > {_LONGEST_LIST}"
-    prefixes = staged(_prefixes(vocabulary))
-    entries, rounds, is_open = _index(prefixes), [], True
-    while is_open:
-        lists = staged(
-            _keyed(entries)
-            .groupBy("key")
-            .agg(F.count_if("is_pivot").cast("double").alias("pivots"), F.expr("count_if(not is_pivot) as holders"))
-            .where("pivots > 0 and holders > 0")
-            .selectExpr("key", "bigint(pivots + holders) as size", f"{crowded} as is_crowded")
-        )
-        sized = salted_lookup(_keyed(entries), lists, ["key"], ["word"], "inner", census=lists, weight="size")
-        # With one open character, a list has at most an alphabet of words in its prefix entries.
-        sized = sized.withColumn("is_crowded", F.expr("is_crowded and length - head - tail > 1")).drop("key", "size")
-        step = Observation()
-        rounds.append(staged(sized.observe(step, F.count_if("is_crowded").alias("crowded"))))
-        release(lists)
-        entries, is_open = _halved(rounds[-1].where("is_crowded")), step.get["crowded"] > 0
-    pairs = staged(_verified_pairs(_keyed(reduce(DataFrame.unionByName, rounds).where("not is_crowded"))))
-    release(prefixes, *rounds)
-    return pairs
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the words in some lists, how many near words the lists give them, and the lowest id of those."""
+    for batch in _whole_lists(batches):
+        ids = batch["word_id"].to_numpy()
+        seniority = np.argsort(np.lexsort([ids, batch["level"].to_numpy()]))
+        counts, best = np.zeros_like(ids), np.full_like(ids, np.iinfo(ids.dtype).max)
+        for pair in near_pairs(*_as_entries(batch), seniority):
+            for rows, others in (pair, pair[::-1]):
+                np.add.at(counts, rows, 1)
+                np.minimum.at(best, rows, ids[others])
+        yield pa.record_batch({"word_id": ids, "n_near": counts, "best": best}).filter(counts > 0)
 
 
 def _with_roots(forms: DataFrame) -> DataFrame:
-    """Add the ``root`` at the end of each word's chain of forms. Every round doubles the steps taken."""
+    """Add to each word with a form the ``root`` where its chain of forms ends. Every round doubles the steps."""
     reached, moving = forms.where("form is not null").selectExpr("word", "form as root"), True
     while moving:
         onward = salted_lookup(reached, reached.toDF("root", "next"), ["root"], ["word"])
@@ -175,46 +162,43 @@ def _with_roots(forms: DataFrame) -> DataFrame:
         reached = staged(onward.selectExpr("word", "coalesce(next, root) as root"))
         moving = step.get["moved"] > 0
         release(before)
-    return lookup(forms, reached, ["word"]).withColumn("root", F.coalesce("root", "word"))
+    return lookup(forms, reached, ["word"])
 
 
 def group_spellings(
-    words: DataFrame,
-    min_length: int = 5,
-    min_count: int = 3,
-    dominance: float = 2,
-    pairs_per_entry: float = _PAIRS_PER_ENTRY,
+    counts: DataFrame, min_length: int = 5, min_count: int = 3, dominance: float = 2, longest_list: int = 200_000
 ) -> DataFrame:
-    """From one row per occurrence of a ``word``, each distinct word with the spelling that it is a variant of.
+    """From rows of a ``word`` and a count ``n``, each distinct word with the spelling that it is a variant of.
 
-    Words count if they have ``min_length`` code points and their ``n`` occurrences reach ``min_count``. Two are near
+    Words count if they have ``min_length`` code points and their summed ``n`` reaches ``min_count``. Two are near
     if one inserted, deleted or replaced code point tells them apart; ``n_near`` counts all of a word's. Its ``form``
     is the most frequent of them, of equals the first by code point, provided that its ``form_n`` occurrences are at
     least ``dominance`` times ``n``; otherwise both are null. ``root`` is where following forms ends, or the word
-    itself. ``pairs_per_entry`` trades rounds of splitting for pairs to verify, and does not change the result.
+    itself. A task holds lists of up to ``longest_list`` entries, which does not change the result.
 
-    Words may have any length. Null words and other columns are ignored, a repeated row is one more occurrence, and no
-    words give no rows.
+    Words may have any length and script. Null words and counts, and other columns, are ignored; repeated rows add
+    up, and no words give no rows.
     """
-    if min_length < 4 or dominance <= 1:
-        raise ValueError("two disjoint bigrams need a min_length of 4, and chains of forms a dominance above 1")
-    # A filter on the length alone would be pushed down, and repeat for each occurrence whatever made the word.
-    is_counted = F.when(F.col("n") >= min_count, F.length("word")) >= min_length
-    counts = words.groupBy("word").agg(F.count("*").alias("n")).where(is_counted)
-    vocabulary = staged(counts.withColumn("word_id", F.monotonically_increasing_id()))
-
-    links = _near_pairs(vocabulary, pairs_per_entry).selectExpr("stack(2, word, other, other, word) as (word, other)")
+    if min_length < 4 or min_count < 1 or dominance <= 1:
+        raise ValueError("needs a min_length of at least 4, a min_count of at least 1 and a dominance above 1")
+    use_small_batches(counts.sparkSession)
+    totals = counts.groupBy(F.make_valid_utf8("word").alias("word")).agg(F.sum("n").alias("n"))
+    totals = totals.where((F.length("word") >= min_length) & (F.col("n") >= min_count))
+    vocabulary = staged(with_rising_id(totals, [F.desc("n"), "word"], "word_id"))
+
     neighbours = (
-        lookup(links, vocabulary.selectExpr("word as other", "n"), ["other"])
-        .groupBy("word")
-        .agg(F.count("*").alias("n_near"), F.expr("min(struct(-n as negated_n, other)) as best"))
+        _with_bounded_lists(_index(vocabulary), longest_list)
+        .repartition("key")
+        .sortWithinPartitions("key")
+        .mapInArrow(_neighbours, "word_id long, n_near long, best long")
+        .groupBy("word_id")
+        .agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
+    )
+    candidates = vocabulary.selectExpr("word_id as best", "word as form", "n as form_n")
+    is_variant = F.col("form_n") >= F.col("n") * dominance
+    forms = lookup(vocabulary.join(neighbours, "word_id"), candidates, ["best"]).select(
+        "word", "n_near", *(F.when(is_variant, F.col(name)).alias(name) for name in ("form", "form_n"))
     )
-    is_variant = -F.col("best.negated_n") >= F.col("n") * dominance
-    forms = lookup(vocabulary, neighbours, ["word"]).select(
-        "word",
-        F.when(is_variant, F.col("best.other")).alias("form"),
-        "n",
-        F.zeroifnull("n_near").alias("n_near"),
-        F.when(is_variant, -F.col("best.negated_n")).alias("form_n"),
+    return lookup(vocabulary, _with_roots(staged(forms)), ["word"]).selectExpr(
+        "word", "form", "coalesce(root, word) as root", "n", "zeroifnull(n_near) as n_near", "form_n"
     )
-    return _with_roots(staged(forms)).select("word", "form", "root", "n", "n_near", "form_n")

@@ -5,10 +5,12 @@ from collections import Counter
 from itertools import product
 from os.path import commonprefix
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clipshelf.llm.spelling import cheapest_pivots, group_spellings, words_of
+from clipshelf.llm.pivots import Prefixes, cheapest_pivots
+from clipshelf.llm.spelling import count_words, group_spellings
 from tests.helpers import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing
 
@@ -35,12 +37,13 @@ def plain_groups(counts: Counter, min_length: int = 5, min_count: int = 3) -> li
 
 
 def groups(spark, counts: Counter, **options) -> list[tuple]:
-    occurrences = frame(spark, "word string", [(word,) for word in counts.elements()])
-    return tuples(group_spellings(with_clashing(occurrences).withColumn("n", F.lit("mine")), **options))
+    occurrences = frame(spark, "word string, n bigint", [("uncounted", None), *product(counts.elements(), [1])])
+    return tuples(group_spellings(with_clashing(occurrences).withColumn("form", F.lit("mine")), **options))
 
 
-@pytest.mark.parametrize("pairs_per_entry", [0.5, 1000])
-def test_crowded_and_odd_words_give_the_plain_groups(spark, pairs_per_entry):
+@pytest.mark.parametrize("longest_list", [12, 200_000])
+def test_crowded_and_odd_words_give_the_plain_groups(spark, configure, longest_list):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     chance = random.Random(8)
     words = ["".join(letters) for length in (4, 5, 6, 7) for letters in product("ab", repeat=length)]
     for _ in range(250):
@@ -48,7 +51,7 @@ def test_crowded_and_odd_words_give_the_plain_groups(spark, pairs_per_entry):
         at = chance.randrange(len(word))
         words += [word, word[:at] + word[at + 1 :], word[:at] + chance.choice("a😀￿") + word[at + 1 :]]
     counts = Counter({word: chance.choice([1, 2, 2, 4, 9, 20]) for word in [*words, None, ""]})
-    found = groups(spark, counts, min_length=4, min_count=2, pairs_per_entry=pairs_per_entry)
+    found = groups(spark, counts, min_length=4, min_count=2, longest_list=longest_list)
     assert found == plain_groups(counts, 4, 2)
 
 
@@ -60,18 +63,19 @@ def test_long_chains_ties_and_very_long_words(spark, configure):
     assert groups(spark, counts) == plain_groups(counts)
 
 
-def test_pivots_are_the_cheapest_two_that_do_not_overlap(spark):
-    # In a word of 8, the rarest bigram is the third, and overlaps both the second and the fourth.
-    prefixes = [[(1, 4, 6), (5, 3, 7), (6, 5, 5)], [(1, 4, 6), (5, 3, 7), (6, 8, 2)]]
-    rows = frame(spark, "prefix array<struct<weight int, head int, tail int>>", [(prefix,) for prefix in prefixes])
-    assert tuples(rows.select(cheapest_pivots(F.col("prefix"), F.lit(8)).alias("best")), "best.*") == [
-        (7, 4, 2),
-        (11, 3, 5),
-    ]
+def test_pivots_are_the_cheapest_two_that_do_not_overlap():
+    # In both words of 8, the rarest bigram is the third and overlaps the second; in the first also the fourth.
+    weights, heads = np.array([[1, 5, 6], [1, 5, 6]]), np.array([[4, 3, 5], [4, 3, 8]])
+    left, right = cheapest_pivots(Prefixes(weights, weights, heads, 10 - heads), np.array([8, 8]))
+    assert list(zip(left, right)) == [(1, 2), (0, 2)]
 
 
 def test_words_are_latin_runs_with_only_ascii_lowered(spark):
-    docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "ÉCOLE d'Été×2, OK")])
-    found = [word for (word,) in tuples(words_of(docs), "word")]
-    assert found == sorted(["x", "né", "a", "b", "École", "d", "Été×", "ok"])
-    assert tuples(group_spellings(words_of(documents(spark, [])))) == []
+    docs = documents(spark, [*enumerate(ODD_TEXTS), *[(None, "ÉCOLE d'Été×2, OK")] * 2, (9, "Long " * 300_000)])
+    found = dict(tuples(count_words(docs).groupBy("word").sum("n")))
+    assert found == {"x": 1, "né": 1, "a": 1, "b": 1, "École": 2, "d": 2, "Été×": 2, "ok": 2, "long": 300_000}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "12")]])
+def test_no_words_give_no_rows(spark, rows):
+    assert tuples(group_spellings(count_words(documents(spark, rows)))) == []
