@@ -94,6 +94,7 @@ def _suspects(documents: DataFrame, firsts: DataFrame) -> DataFrame:
         lookup(documents, wanted, _DOCUMENT, "inner", nulls_match=True)
         .select(*_DOCUMENT, F.inline(picked).alias("line_no", "line"))
         .select(_place(), "line")
+        .distinct()
     )
 
 
