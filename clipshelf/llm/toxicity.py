@@ -4,9 +4,10 @@ A document is toxic if any of its sentences is. Each sentence gets a logistic sc
 in it, and the document's score is one minus the chance that all are harmless. Training sees only document labels,
 but can explain them only by raising the scores of some sentences, which are then the offending ones.
 
-The weights are sparse and never negative, and a sentence without any of them scores 0. So harmless text adds
-nothing however long it is, and cannot outweigh an offence. A leak, the chance of a toxic label without any cause
-in the text, absorbs label noise.
+The weights are sparse and never negative, so harmless text cannot outweigh an offence. But some ordinary words get
+a weight by chance, and over thousands of sentences such doubts would add up to a verdict. A sentence therefore counts
+only from a floor, which is slight in a text of the usual length and reaches even odds in one 20 times as long.
+A leak, the chance of a toxic label without any cause in the text, absorbs label noise.
 """
 
 from typing import NamedTuple
@@ -40,6 +41,7 @@ _BIAS = -6.0
 _PRICE = 60.0
 _DROPOUT = 0.3
 _STEPS = 300
+_FULL_FLOOR_LENGTHS = 20
 _IS_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _SCORES = "score double, offending array<struct<start: int, length: int, score: double>>"
@@ -200,13 +202,19 @@ def _fit(texts: pa.Array, toxic: np.ndarray) -> Model:
         optimiser.step(gradients, 0.3 * (1 - step / _STEPS))
         model["weights"].clip(0, out=model["weights"])
     used = model["weights"] > 0
-    return model | {"keys": keys[used], "weights": model["weights"][used]}
+    return model | {"keys": keys[used], "weights": model["weights"][used], "usual_length": lengths.mean(keepdims=True)}
+
+
+def _floors(model: Model, lengths: np.ndarray) -> np.ndarray:
+    """The least hazard that counts in texts of so many sentences."""
+    return np.log(2) * np.minimum(lengths / (_FULL_FLOOR_LENGTHS * model["usual_length"].clip(1)), 1)
 
 
 def _score(model: Model, texts: pa.Array, threshold: float) -> pa.Array:
     sentences = _sentences(texts)
     document = owners(sentences.bounds)
     hazards = _hazards(_logits(model, *_occurrences(_words(sentences), model["keys"]), len(document)))
+    hazards[hazards < _floors(model, np.diff(sentences.bounds)[document])] = 0
     scores = -np.expm1(-np.logaddexp(0, model["leak"]) - np.bincount(document, hazards, len(texts)))
     sentence_scores = -np.expm1(-hazards)
 
@@ -238,7 +246,8 @@ def score_toxicity(docs: DataFrame, model: Model, threshold: float = 0.5) -> Dat
 
     A sentence has a ``start`` from 0 and a ``length`` in code points, and its own ``score``. Those listed reach the
     threshold; a document that reaches it only in sum lists its worst. A null or empty text has no sentences, and
-    scores just the leak. Rows are scored independently, from their text alone.
+    scores just the leak. A sentence that scores 0.5 counts in a text of any length. Rows are scored independently, from
+    their text alone.
     """
     use_small_batches(docs.sparkSession)
 

@@ -37,29 +37,41 @@ class Adam:
             self._model[name] -= rate * self._means[name] / (np.sqrt(self._squares[name]) + 1e-8)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The ``text`` and ``label`` of the labelled documents whose ids have the lowest hashes."""
+def _fitting(sizes: pa.Table, max_bytes: int) -> pa.Table:
+    """Of texts in the order of their hashes, each distinct one that still fits, with its highest label."""
+    taken = {}
+    for row in sorted(sizes.to_pylist(), key=lambda row: (row["text_hash"], -row["label"], row["doc_id"])):
+        if row["size"] <= max_bytes and row["text_hash"] not in taken:
+            max_bytes -= row["size"]
+            taken[row["text_hash"]] = row
+    return pa.Table.from_pylist(list(taken.values()), sizes.schema)
+
+
+def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """The ``text`` and ``label`` of the labelled documents whose ids have the lowest hashes.
+
+    They are chosen by their sizes alone, so that no more than ``max_bytes`` of texts ever travel to the fitting task.
+    """
     texts = docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     known = labels.select("doc_id", F.col("label").cast("int")).where("label in (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = (
+    drawn = (
         lookup(known, texts.select("doc_id").distinct(), ["doc_id"], "semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    sizes = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label")
+    sizes = sizes.agg(F.min("text_hash").alias("text_hash"), F.expr("min_by(octet_length(text), text_hash) as size"))
+    chosen = docs.sparkSession.createDataFrame(_fitting(sizes.toArrow(), max_bytes))
+    return texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).dropDuplicates(["doc_id"]).select("label", "text")
 
 
-def _read_sample(batches: Iterator[pa.RecordBatch], max_bytes: int) -> tuple[pa.Array, np.ndarray]:
-    """The distinct texts of a sorted sample that fit within ``max_bytes``, and their labels."""
-    texts, labels = [], []
-    for batch in batches:
-        for text, label in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["label"].to_pylist()):
-            if len(text) <= max_bytes and [text] != texts[-1:]:
-                max_bytes -= len(text)
-                texts.append(text)
-                labels.append(label)
-    return pa.array(texts, pa.string()), np.array(labels, bool)
+def _read_sample(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct texts of a sorted sample, and their labels."""
+    sample = pa.concat_batches(list(batches))
+    _, firsts = np.unique(sample["text"].dictionary_encode().indices, return_index=True)
+    return sample["text"].take(firsts), sample["label"].to_numpy()[firsts].astype(bool)
 
 
 def fit_on_sample(
@@ -73,7 +85,7 @@ def fit_on_sample(
     """
 
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = fit(*_read_sample(batches, max_bytes))
+        model = fit(*_read_sample(batches))
         yield pa.RecordBatch.from_pylist(
             [
                 {"name": name, "kind": values.dtype.str, "shape": values.shape, "content": values.tobytes()}
@@ -83,8 +95,8 @@ def fit_on_sample(
 
     use_small_batches(docs.sparkSession)
     arrays = (
-        _sample(docs, labels, max_rows)
-        .unionByName(docs.sparkSession.sql("select null as doc_id, 0 as label, '' as text"))
+        _sample(docs, labels, max_rows, max_bytes)
+        .unionByName(docs.sparkSession.sql("select 0 as label, '' as text"))
         .repartition(1)
         .sortWithinPartitions(F.xxhash64("text"), F.desc("label"))
         .mapInArrow(fit_partition, "name string, kind string, shape array<long>, content binary")

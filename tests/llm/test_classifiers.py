@@ -1,8 +1,11 @@
 """The two multiple-instance models on held-out documents. The insults and the junk are made up for the test."""
 
+import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clipshelf.llm import quality, toxicity
@@ -56,6 +59,30 @@ def test_an_offence_in_many_forms_is_learnt_from_a_few_documents(spark):
     assert [row["doc_id"] for row in results(score_toxicity(unseen, model)) if row["predicted"]] == [0]
 
 
+def test_scores_equal_a_plain_noisy_or_and_doubts_do_not_add_up_in_a_long_text(spark):
+    weights = {"grobnik": 9.0, "doubt": 4.5, "ba": 0.5}
+    keys = toxicity._words(toxicity._sentences(pa.array(list(weights)))).features[:, 0]
+    model = {"keys": np.sort(keys), "weights": np.array(list(weights.values()))[np.argsort(keys)]}
+    model |= {"leak": np.array([-5.0]), "usual_length": np.array([20.0])}
+
+    def plain_score(text: str | None) -> float:
+        parts = [part for part in re.split(r"(?<=\n)|(?<=[.!?][ \t-\r])", text or "") if part]
+        harmless = 1 / (1 + math.exp(-5))
+        for part in parts:
+            logit = sum(weights.get(word, 0) for word in set(re.findall(r"\w+", part.lower()))) - 6
+            chance = (1 + math.exp(-6)) / (1 + math.exp(logit))
+            harmless *= chance if chance <= 0.5 ** min(len(parts) / 400, 1) else 1
+        return 1 - harmless
+
+    chance = random.Random(1)
+    doubtful = "".join(part + "Doubt it! " * (at % 500 == 0) for at, part in enumerate(sentences(chance, 14_000)))
+    texts = [doubtful, doubtful + "You GROBNIK, grobnik.\n" + doubtful, "Doubt it! " * 5, *ODD_TEXTS]
+    texts += ["".join(chance.choices(["doubt", "ba", " ", " ", ". ", "?", "\n"], k=30)) for _ in range(50)]
+    found = results(score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id"))
+    assert [row["score"] for row in found] == pytest.approx([plain_score(text) for text in texts])
+    assert [row["predicted"] for row in found[:3]] == [0, 1, 1]
+
+
 def test_attention_finds_the_junk_in_an_otherwise_good_document(spark):
     chance = random.Random(0)
     texts, junk_starts = [], {}
@@ -67,7 +94,7 @@ def test_attention_finds_the_junk_in_an_otherwise_good_document(spark):
             passages[at] = " ".join(passages[at].split()[:64]) + " "
             junk_starts[number] = len("".join(passages[:at]))
         texts.append("".join(passages))
-    docs = documents(spark, enumerate(texts))
+    docs = documents(spark, enumerate([*texts, prose(chance, 64 * 2000)]))
     labels = [(number, int(number not in junk_starts)) for number in range(400)]
     model = train_quality(docs, frame(spark, LABELS, labels))
 
