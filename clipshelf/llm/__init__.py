@@ -4,10 +4,3 @@ Unless an operator says otherwise, it takes a DataFrame with a bigint ``doc_id``
 returns every input row with its own columns added. Other columns pass through untouched, whatever their
 names; one that is named like an added column is replaced by it. An empty input gives an empty result.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the tasks, so the executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -158,7 +158,8 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text", name: str = "
     """Add the ids of each whole text: null for null, none for an empty text. Rows are independent.
 
     Texts are not normalised, and a character without a piece becomes its bytes. So does the space marker itself,
-    and thus ``decode`` restores every text exactly.
+    and thus ``decode`` restores every text exactly. Words are cut side by side, but one unbroken run of characters takes
+    a step for each byte, or about ten seconds a megabyte.
     """
     use_small_batches(docs.sparkSession)
 

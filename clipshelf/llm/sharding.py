@@ -73,7 +73,7 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``curve_index``, its ``shard`` from 0, and its ``slot`` from 0 within the shard.
 
-    The ``dimensions`` are columns of any ordered type, each quantised to ``2 ** bits`` cells of equal depth, with
+    The ``dimensions`` are columns of any atomic type, each quantised to ``2 ** bits`` cells of equal depth, with
     nulls lowest. Shards are consecutive runs of the curve whose row counts are at most one apart. With an
     integer ``weight``, such as a size in bytes, their weights differ from the mean by at most one row's instead;
     a weight that is null or below 1 counts as 1. Rows in one cell are ordered by the ``tie_breakers``, so a

@@ -52,5 +52,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert spark.read.parquet(f"{inputs}/documents.parquet").count() == len(texts)
 
 
+def test_a_very_long_text_comes_through_whole(spark, tmp_path):
+    text = prose(random.Random(1), 150_000)
+    decoded = decode(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [(1, text)], [(1, 0)])), load_model())
+    assert set(tuples(decoded, "doc_id", "text")) == {(1, text)}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0

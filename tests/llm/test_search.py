@@ -58,8 +58,8 @@ def test_ranking_equals_scoring_every_document(spark, configure, count, scoring,
     texts += [prose(chance, chance.randint(1, 40)) for _ in range(250)]
     docs = list(zip(chance.sample(range(-(2**61), 2**61), len(texts)), texts))
     docs += [docs[-1], (None, "ba de tied"), (None, "unnamed")]
-    items = list(enumerate([*ODD_TEXTS, "tied", "TIED ba ba", "É 7X", "absent", *(prose(chance, 9) for _ in range(12))]))
-    items += [(None, "unnamed"), (None, "go"), (7, "ku")]
+    asked = [*ODD_TEXTS, "tied", "TIED ba ba", "É 7X", "absent", *(prose(chance, 9) for _ in range(12))]
+    items = [*enumerate(asked), (None, "unnamed"), (None, "go"), (7, "ku")]
     expected = plain_ranking(docs, items, count, scoring.k1, scoring.b)
     assert ranking(spark, docs, items, count, scoring, limits) == expected
 

@@ -45,6 +45,19 @@ def test_row_counts_are_at_most_one_apart_even_within_one_hot_cell(skewed):
     assert sorted(map(len, shards)) == [125] + [126] * 7
 
 
+def test_shards_equal_a_plain_quantise_sort_and_cut(spark):
+    chance = random.Random(1)
+    xs, ys, ids = (chance.sample(range(10**6), 400) for _ in range(3))
+    grid = frame(spark, "x bigint, y bigint", product(range(4), repeat=2)).selectExpr("*", "x * 4 + y as cell")
+    curve = dict(tuples(with_curve_index(grid, ["x", "y"], 2), "cell", "curve_index"))
+    cells = [sorted(xs).index(x) // 100 * 4 + sorted(ys).index(y) // 100 for x, y in zip(xs, ys)]
+    in_order = [doc_id for _, doc_id in sorted(zip(map(curve.get, cells), ids))]
+
+    assigned = assign_shards(frame(spark, "x int, y int, doc_id bigint", zip(xs, ys, ids)), ["x", "y"], 5, bits=2)
+    expected = [(*divmod(place, 80), doc_id) for place, doc_id in enumerate(in_order)]
+    assert tuples(assigned, "shard", "slot", "doc_id") == expected
+
+
 def test_weights_are_within_one_row_of_the_mean(skewed):
     shards = by_shard(results(assign_shards(skewed, ["source", "length"], 5, weight=F.col("length"))))
     weights = [sum(row["length"] or 1 for row in shard) for shard in shards]
