@@ -1,6 +1,7 @@
 """From raw documents to token ids: drop toxic texts, repeated lines and near copies, mix sources, and encode.
 
-Every stage takes the session, the documents that the stage before kept, and the folder of input tables.
+Every stage takes the session, the documents that the stage before kept, and the folder of input tables. It works on
+whole texts of any length, turns an empty table into an empty one, and drops the columns that ``documents`` lacks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +20,30 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model trained on ``labels`` finds harmless, null and empty texts among them."""
+    """Keep the documents that a model trained on ``labels`` finds harmless, null and empty texts among them.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     model = train_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
     return score_toxicity(docs, model).where("predicted = 0").select(DOCUMENT_COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and documents that lose all theirs. ``n_chars`` is counted anew."""
+    """Remove lines that repeat earlier ones, and documents that lose all theirs. ``n_chars`` is counted anew.
+
+    Of equal lines, the one under the lowest id stays, null ids last. Null and blank texts stay as they are, and rows
+    that repeat both id and text are treated alike.
+    """
     deduped = dedup_lines(docs).where("size(kept_lines) > 0 or size(removed_lines) = 0")
     return deduped.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates. Those without words or without an id all stay."""
+    """Keep one document of each class of near duplicates. Those without words or without an id all stay.
+
+    The lowest id stays, once even if its row is repeated. Texts are compared as they come, so a copy that has lost
+    its shared lines to the stage before is no longer near, and stays with the lines that are its own.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
