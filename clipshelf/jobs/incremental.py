@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,11 @@ from clipshelf.operators.lineage import cached, written
 from clipshelf.operators.ordered import totals_before
 from clipshelf.operators.picks import first_per_key
 from clipshelf.operators.pruning import within_range
+from clipshelf.operators.skew import salted_lookup
 from clipshelf.plans import catalog, pages, search
 from clipshelf.schemas import (
     COLLECT_LEDGER,
+    LOG_KEYS,
     PRODUCTS,
     QUARANTINED_PAGES,
     REJECTED_LISTINGS,
@@ -78,21 +80,16 @@ def _find_videos(data: Workspace, search_pages: DataFrame, kept: DataFrame) -> D
     return search.found_videos(search.last_answers(matched)).drop("request_id")
 
 
-def _stacked(**parts: DataFrame) -> DataFrame:
-    """Count the rows of several tables by the one column that they have, each under its own name."""
-    (name, rows), *others = parts.items()
-    stacked = rows.withColumn("counter", F.lit(name))
-    for name, rows in others:
-        stacked = stacked.union(rows.withColumn("counter", F.lit(name)))
-    return stacked.groupBy(*rows.columns).agg(*(F.count_if(F.col("counter") == name).alias(name) for name in parts))
+def _counts_by(key: str, **tables: DataFrame) -> DataFrame:
+    """How many rows of each of several tables have each key, under the table's name."""
+    tagged = reduce(DataFrame.union, (rows.select(key, F.lit(name).alias("table")) for name, rows in tables.items()))
+    return tagged.groupBy(key).agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))
 
 
 def _ledger_rows(data: Workspace, runs: DataFrame, counts: DataFrame) -> DataFrame:
     """Each run with its counts, and with its account's rows: those it has now, less what later runs have added."""
-    sizes = _stacked(
-        products=data.table(PRODUCTS).read(accounts_of=runs).select("account"),
-        videos=data.table(VIDEOS).read(accounts_of=runs).select("account"),
-    )
+    products, videos = (data.table(table).read(accounts_of=runs) for table in (PRODUCTS, VIDEOS))
+    sizes = _counts_by("account", products=products, videos=videos)
     counted = written(runs.selectExpr("run_id", "account", "~run_id as countdown").join(counts, "run_id", "left"))
     later = totals_before(counted.fillna(0, list(_COUNTS)), ["account"], "countdown", _COUNTS[2:])
     return lookup(later, sizes, ["account"]).withColumns(
@@ -116,8 +113,8 @@ def _collect_due(data: Workspace, is_due: Column, call_no: int = 1) -> None:
 
     is_near = within_range(runs, "run_id")
     offer_pages, search_pages = (
-        lookup(log.where(is_near), runs.select("run_id"), ["run_id"], "semi")
-        for log in data.read_all("offer_pages", "search_pages")
+        salted_lookup(data.read(log).where(is_near), runs.select("run_id"), ["run_id"], LOG_KEYS[log], "semi")
+        for log in ("offer_pages", "search_pages")
     )
     kept = _keep_offers(data, offer_pages, runs)
     products_added, found = together(
@@ -125,9 +122,10 @@ def _collect_due(data: Workspace, is_due: Column, call_no: int = 1) -> None:
         lambda: _add_unknown(data, PRODUCTS, kept, pages.OFFER_POSITION),
         lambda: _find_videos(data, search_pages, kept),
     )
-    counts = _stacked(
-        kept_offers=kept.select("run_id"),
-        found_videos=found.select("run_id", "video_url").distinct().select("run_id"),
+    counts = _counts_by(
+        "run_id",
+        kept_offers=kept,
+        found_videos=found.select("run_id", "video_url").distinct(),
         products_added=products_added,
         videos_added=_add_unknown(data, VIDEOS, found, ["run_id", "first_request", "link_pos"]),
     )

@@ -36,8 +36,11 @@ def claim(spark: SparkSession, location: str, value: str) -> bool:
     return exists(spark, f"{location}/{value}")
 
 
-def claim_numbered(spark: SparkSession, prefix: str, after: int, suffix: str = "") -> str:
-    """Make a folder that is nobody else's, named by the first free number above ``after``, and give its path."""
-    owner = f"_writer-{uuid.uuid4().hex}"
+def claim_numbered(spark: SparkSession, prefix: str, after: int, suffix: str = "", role: str = "writer") -> str:
+    """Make a folder that is nobody else's, named by the first free number above ``after``, and give its path.
+
+    It holds only a hidden folder ``_<role>-<random>``.
+    """
+    owner = f"_{role}-{uuid.uuid4().hex}"
     candidates = (f"{prefix}{number:09d}{suffix}" for number in count(after + 1))
     return next(folder for folder in candidates if claim(spark, folder, owner))

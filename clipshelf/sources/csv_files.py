@@ -22,15 +22,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# On a local or mounted disk Hadoop leaves a hidden checksum beside each file, and refuses it once edited.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
-
 
 def write_csv(rows: DataFrame, table: Table, folder: str) -> None:
     """Write products or videos to a new folder, with a subfolder per account, in order of arrival."""
     rows = rows.to(StructType.fromDDL(INPUTS[table.name]))
     writer = in_account_order(rows, table.account_order).write.partitionBy("folder")
-    writer.options(**_NO_CHECKSUM_FILES).csv(folder, emptyValue="", **_DIALECT)
+    writer.options(**files.NO_CHECKSUMS).csv(folder, emptyValue="", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:

@@ -173,7 +173,7 @@ def read_records(spark: SparkSession, pattern: str, longest_record: int = _LONGE
     """
     if next(files.matches_descending(spark, pattern), None) is None:
         return CsvFiles(empty_table(spark, "file string"), empty_table(spark, _RECORD))
-    lines = spark.read.text(pattern, lineSep="\n")
+    lines = spark.read.options(**files.NO_CHECKSUMS).text(pattern, lineSep="\n")
     found = spark.createDataFrame(pa.table({"file": pa.array(lines.inputFiles(), pa.string())}))
     lines = lines.selectExpr("_metadata.file_path file", "_metadata.file_block_start range_start", "binary(value) line")
 

@@ -7,6 +7,9 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# On a local or mounted disk Hadoop leaves a hidden checksum beside each file, and refuses the file once it is edited.
+NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a location."""

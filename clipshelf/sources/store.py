@@ -42,6 +42,8 @@ _WORTH_PROBING_BYTES = 16 << 20
 _ROW_GROUP_ROWS = 100_000
 _FALSE_POSITIVE_RATE = 1e-5
 
+_APPENDER = "appender"
+
 # The columns that a write may have besides the declared ones.
 _EXTRAS = (("removed", "boolean"), ("folder", "string"))
 
@@ -143,26 +145,32 @@ class StoredTable:
 
         A row with ``removed`` set to true only takes its key away.
         """
-        versions = self._versions()
-        if not versions and self._initial is None:
-            self.replace(rows.where("removed is null") if "removed" in rows.columns else rows)
-            return
-        latest = versions[-1] if versions else f"{self.location}/snapshot={0:09d}/change=0"
-        self._write(rows, claim_numbered(self.spark, f"{dirname(latest)}/change=", _number(latest)))
-        if len(versions) >= _TOO_MANY_CHANGES or (len(versions) >= _SEVERAL_CHANGES and self._has_doubled(versions)):
-            with suppress(WriteConflict):
-                self.compact()
+        self._change(rows, "writer")
 
     def append(self, rows: DataFrame, *order: str) -> None:
-        """Add rows behind each account's stored ones, with new ids that rise in the given order."""
+        """Add rows behind each account's stored ones, with new ids that rise in the given order.
+
+        Such a change replaces nothing, so a table that is only appended to is read by a plain scan.
+        """
         new_id = F.monotonically_increasing_id() + (self.last_id() + 1)
-        self.upsert(in_account_order(rows, order).withColumn(*self.table.key, new_id))
+        self._change(in_account_order(rows, order).withColumn(*self.table.key, new_id), _APPENDER)
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that reading is a plain scan again."""
         if any(_number(version) > 0 for version in self._live_versions()):
             self.replace(self.read())
 
+    def _change(self, rows: DataFrame, role: str) -> None:
+        versions = self._versions()
+        if not versions and self._initial is None:
+            self.replace(rows.where("removed is null") if "removed" in rows.columns else rows)
+            return
+        latest = versions[-1] if versions else f"{self.location}/snapshot={0:09d}/change=0"
+        self._write(rows, claim_numbered(self.spark, f"{dirname(latest)}/change=", _number(latest), role=role))
+        if len(versions) >= _TOO_MANY_CHANGES or (len(versions) >= _SEVERAL_CHANGES and self._has_doubled(versions)):
+            with suppress(WriteConflict):
+                self.compact()
+
     def _live_versions(self) -> list[str]:
         """The folders of the latest complete snapshot and of its complete changes, oldest first."""
         for snapshot in files.matches_descending(self.spark, f"{self.location}/snapshot=*"):
@@ -194,12 +202,20 @@ class StoredTable:
         rows = self._scan(versions)
         return rows.unionByName(self._starting_rows(), allowMissingColumns=True) if _number(versions[0]) else rows
 
+    def _replacing(self, versions: list[str]) -> list[str]:
+        """The changes that may replace rows of earlier versions."""
+        changes = {version for version in versions if _number(version) > 0}
+        if changes:
+            appenders = files.matches_descending(self.spark, f"{dirname(versions[0])}/change=*/_{_APPENDER}-*")
+            changes -= set(map(dirname, appenders))
+        return sorted(changes)
+
     def _current(self, rows: DataFrame, versions: list[str], is_wanted: Column) -> DataFrame:
         """Those of some rows that no change has replaced or removed. ``is_wanted`` holds for all their changes."""
-        if changes := [version for version in versions if _number(version) > 0]:
+        if changes := self._replacing(versions):
             newest = self._scan(changes).where(is_wanted).groupBy(*self.table.key).agg(F.max("change").alias("newest"))
             rows = lookup(rows, newest, self.table.key, nulls_match=True)
-            rows = rows.where("zeroifnull(change) = zeroifnull(newest) and removed is null")
+            rows = rows.where("zeroifnull(change) >= zeroifnull(newest) and removed is null")
         return self._conform(rows.drop("change"))
 
     def _conform(self, rows: DataFrame, extra: str = "") -> DataFrame:

@@ -91,7 +91,7 @@ def stream_collect_responses(
         # Read again in the caller's session, the batch is parsed only once and planned adaptively.
         arrived, unreadable = split_readable(written(batch, spark))
         if not unreadable.isEmpty():
-            data.table(UNREADABLE_LINES).upsert(unreadable.select(F.sha2("body", 256).alias("digest"), "body").distinct())
+            data.table(UNREADABLE_LINES).upsert(unreadable.selectExpr("sha2(body, 256) as digest", "body").distinct())
         _absorb_pages(data, arrived)
 
     responses = watch_landing(spark, landing, settings.streams.files_per_batch)

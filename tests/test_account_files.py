@@ -33,9 +33,10 @@ def test_an_export_can_be_adopted_and_then_gives_the_same_bytes(spark, tmp_path,
     products = [product(row, price=value, est_commission=math.nan) for row, value in enumerate(doubles)]
     accounts = ["", "a/b", "..", "a:b", "a%41", "aA", "_x y", "語" * 100, "n\0l", "a~b"]
     videos = [video(row, account=account) for row, account in enumerate(accounts)]
-    videos += [video(21, search_phrase=' a,"b"\r\n\\', link="", is_uploaded=None), video(20, link="NA", is_uploaded=True)]
+    videos += [video(21, search_phrase=' a,"b"\r\n\\', link="", is_uploaded=None)]
+    videos += [video(20, link="NA", is_uploaded=True)]
     videos += [video(row, account="large") for row in chance.sample(range(100, 2**62), 30_000)]
-    inputs = write_inputs(tmp_path / "inputs", products=products, videos=videos, publish_attempts=[attempt(1, clip(21))])
+    inputs = write_inputs(tmp_path / "in", products=products, videos=videos, publish_attempts=[attempt(1, clip(21))])
     first, second = tmp_path / "first", tmp_path / "second"
     first.mkdir()
     (first / "videos_ann.csv").write_text("older and longer\n" * 100)

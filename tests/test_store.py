@@ -17,7 +17,7 @@ from clipshelf.sources import store as store_module
 from clipshelf.sources.claims import claim, claimed
 from clipshelf.sources.store import StoredTable
 from clipshelf.streaming.collect import FirstArrivals
-from tests.helpers import frame, tuples
+from tests.helpers import executed_plan, frame, tuples
 
 NOTES = Table("notes", "id bigint, account string, note string", ("id",), account_order=("id",), search_key="note")
 
@@ -49,6 +49,17 @@ def test_removed_keys_stay_away_until_they_are_written_again(spark, notes):
     assert tuples(notes.read()) == [(2, "ann", "d"), (3, "bob", "c")]
 
 
+def test_appended_rows_follow_in_order_and_are_read_without_a_join_until_one_changes(spark, notes):
+    notes.replace(rows(spark, (7, "ann", "z")))
+    notes.append(rows(spark, (None, "ann", "c"), (None, "ann", "b")), "note")
+    notes.append(rows(spark, (None, "ann", "a")), "note")
+    ids, _, texts = zip(*tuples(notes.read()))
+    assert texts == ("z", "b", "c", "a") and "Join" not in executed_plan(notes.read())
+    notes.upsert(rows(spark, (ids[1], "ann", "changed")))
+    notes.append(rows(spark, (None, "ann", "last")), "note")
+    assert [note for *_, note in tuples(notes.read())] == ["z", "changed", "c", "a", "last"]
+
+
 def test_any_account_name_gets_a_folder_with_rows_in_order(spark, notes):
     accounts = ["007", "1.50", "", "a/b", "é %41+=", "_x", "..", "null", "Null", "__HIVE_DEFAULT_PARTITION__"]
     accounts += ["語" * 28, "語" * 29, "x" * 300]
@@ -202,6 +213,7 @@ def test_a_small_batch_reads_a_small_part_of_a_large_account(spark, configure, n
     before = bytes_read()
     assert notes.matching(unknown).isEmpty()
     notes.append(unknown, "note")
+    assert tuples(notes.read(accounts_of=unknown).groupBy("account").count()) == [("ann", 400_050)]
     assert 0 < bytes_read() - before < size / 10
     before = bytes_read()
     assert tuples(notes.matching(catalog.where("id = 1234")), "id") == [(1234,)]
