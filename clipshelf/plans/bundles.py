@@ -145,12 +145,10 @@ def hashtag_overflow(products: DataFrame, posts: PostFormat = PostFormat()) -> D
 
 
 def _assemble_posts(
-    draws: DataFrame, products: DataFrame, media_files: DataFrame, seed: int, settings: Settings
+    draws: DataFrame, pool: DataFrame, products: DataFrame, media_files: DataFrame, seed: int, settings: Settings
 ) -> DataFrame:
     """One post per run and video, under the number of its first draw, from the products of all its draws."""
     posts = settings.posts
-    pool = products.select(*SHOP_KEY, "product_row", "link", "est_commission")
-    pool = written(lookup(pool, draws.select(*SHOP_KEY).distinct(), SHOP_KEY, "semi"))
     takers = draws.select(*_POST_KEY, "draw_no", *SHOP_KEY, "pool_size")
     picks = _draw_products(takers, pool, _DRAW_KEY, seed, posts)
     if posts.distinct_products:
@@ -189,9 +187,11 @@ def plan_posts(
         when shop_id is null then 'no_shop'
         when pool_size is null then 'no_products'
     end"""
-    sized = salted_lookup(with_shop(draws), _pool_sizes(products), SHOP_KEY, _DRAW_KEY)
-    draws = written(sized.withColumn("reason", F.expr(reason)))
-    posts = _assemble_posts(draws.where("reason is null"), products, media_files, seed, settings)
+    draws = written(with_shop(draws))
+    pool = products.select(*SHOP_KEY, "product_row", "link", "est_commission")
+    pool = written(lookup(pool, draws.select(*SHOP_KEY).distinct(), SHOP_KEY, "semi"))
+    draws = salted_lookup(draws, _pool_sizes(pool), SHOP_KEY, _DRAW_KEY).withColumn("reason", F.expr(reason))
+    posts = _assemble_posts(draws.where("reason is null"), pool, products, media_files, seed, settings)
     state = "case when reason is not null then 'dropped' when bundle is null then 'repeat' else 'planned' end"
     return (
         draws.select(*_DRAW_KEY, "account", "video_row", "video_url", "reason")
