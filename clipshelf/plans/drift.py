@@ -1,13 +1,19 @@
 """How the shape of the marketplace's responses changes. A declared schema reads a renamed or retyped field as null."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
 from clipshelf.functions.dates import utc_day
 from clipshelf.functions.responses import is_valid_json
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.json_shapes import count_shapes
-from clipshelf.schemas import PAGE_KEY
+from clipshelf.operators.lineage import written
+from clipshelf.schemas import OFFER, PAGE_KEY
+
+_JSON_TYPES = {StructType: "object", ArrayType: "array", StringType: "string", BooleanType: "boolean"}
 
 
 def daily_shapes(offer_pages: DataFrame) -> DataFrame:
@@ -28,3 +34,51 @@ def daily_shapes(offer_pages: DataFrame) -> DataFrame:
     return lookup(daily, copies.groupBy("day").agg(F.count("*").alias("day_pages")), ["day"]).withColumns(
         {"first_day": F.min("day").over(over_days), "last_day": F.max("day").over(over_days)}
     )
+
+
+def _declared(kind: DataType, path: str = "$") -> Iterator[tuple[str, str]]:
+    """The path and JSON type of every value that a Spark type reads."""
+    yield path, _JSON_TYPES.get(type(kind), "number")
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _declared(field.dataType, f"{path}.{field.name}")
+    elif isinstance(kind, ArrayType):
+        yield from _declared(kind.elementType, f"{path}[]")
+
+
+def schema_misfits(shapes: DataFrame) -> DataFrame:
+    """From ``daily_shapes``, the paths at which responses and the declared schema of offers disagree.
+
+    The ``finding`` is ``undeclared`` for values that nothing reads, ``retyped`` for those of another type than the
+    ``declared_type``, and ``vanished`` for a declared path without a single value of its type since ``last_day``,
+    though its parent had some later. Nulls and invalid bodies are no findings.
+    """
+    response = StructType.fromDDL(f"data struct<list array<struct<{OFFER}>>>")
+    values = ", ".join(f"('{path}', '{kind}')" for path, kind in _declared(response))
+    declared = shapes.sparkSession.sql(f"values {values} as declared (path, declared_type)")
+    seen = (
+        shapes.where("json_type not in ('null', 'invalid')")
+        .groupBy("path", "json_type")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("occurrences", "pages")),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
+    )
+    seen = written(lookup(seen, declared, ["path"]))
+    fitting = seen.where("json_type = declared_type").drop("declared_type")
+    parents = fitting.selectExpr("path as parent", "last_day as parent_last_day")
+    with_parents = declared.withColumn("parent", F.regexp_replace("path", r"(\.\w+|\[\])$", ""))
+    vanished = (
+        with_parents.join(parents, "parent")
+        .join(fitting, "path", "left")
+        .where("last_day is null or last_day < parent_last_day")
+        .withColumns({"finding": F.lit("vanished"), "json_type": F.col("declared_type")})
+    )
+    unexpected = seen.where("not json_type <=> declared_type")
+    unexpected = unexpected.withColumn("finding", F.expr("if(declared_type is null, 'undeclared', 'retyped')"))
+    return (
+        unexpected.unionByName(vanished, allowMissingColumns=True)
+        .fillna(0, ["occurrences", "pages"])
+        .select("path", "json_type", "finding", "declared_type", "occurrences", "pages", "first_day", "last_day")
+    )

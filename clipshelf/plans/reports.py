@@ -414,6 +414,11 @@ def response_shape_drift(spark: SparkSession, inputs: str, **options: Unpack[Opt
     return drift.daily_shapes(Workspace(spark, inputs, **options).read("offer_pages"))
 
 
+def response_schema_misfits(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
+    """The fields of responses that collecting does not read, that changed their type, or that no longer come."""
+    return drift.schema_misfits(response_shape_drift(spark, inputs, **options))
+
+
 def publish_run_audit(spark: SparkSession, inputs: str, **options: Unpack[Options]) -> DataFrame:
     """Each publish run's backlog at its start, whether it took the whole list, what it reposted and what failed."""
     data = Workspace(spark, inputs, **options)

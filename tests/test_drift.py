@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 from clipshelf.plans import reports
 from tests.helpers import at
-from tests.rows import offer_page
+from tests.rows import body, listing, offer_page
 
 TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 
@@ -35,10 +35,27 @@ def test_a_renamed_and_a_retyped_field_show_with_their_days(report):
     }
 
 
+def test_misfits_name_what_the_declared_schema_loses(report):
+    drifted = listing(item_id="7", seller_commission_rate=None)
+    drifted["url"] = drifted.pop("product_link")
+    pages = [offer_page(0, body(listing())), offer_page(1, body(drifted, drifted), fetched_at=at(days=1))]
+    pages += [offer_page(2, body(), fetched_at=at(days=2)), offer_page(3, "<html>", fetched_at=at(days=3))]
+    found = report(reports.response_schema_misfits, "path json_type finding occurrences", offer_pages=pages)
+    assert [(path.removeprefix("$.data.list[]."), *rest) for path, *rest in found] == [
+        ("$.code", "number", "undeclared", 3),
+        ("batch_item_for_item_card_full.video_info_list[]", "object", "vanished", 0),
+        ("item_id", "number", "vanished", 1),
+        ("item_id", "string", "retyped", 2),
+        ("product_link", "string", "vanished", 1),
+        ("seller_commission_rate", "string", "vanished", 1),
+        ("url", "string", "undeclared", 2),
+    ]
+
+
 def test_any_body_counts_as_a_plain_walk_counts_it(report):
     valid = [
         '{"a": {"gone": 1}, "a": [null, {}, [], "1", true], "A": 1}',
-        '{"a.b": 1, "a": {"b": 2.5}, "": {"": 0}, "\\u00e9\\n": 1e999, "a[]": 123456789012345678901234567890123456789012}',
+        '{"a.b": 1, "a": {"b": 2.5}, "": {"": 0}, "\\u00e9\\n": 1e999, "a[]": ' + "1" * 50 + "}",
         '[NaN, -Infinity, "NaN", [[1, 2], [3]]]',
         '{"deep": [0, ' * 12 + '1e999, {"last": null}' + "]}" * 12,
         " null ",
@@ -48,8 +65,7 @@ def test_any_body_counts_as_a_plain_walk_counts_it(report):
     pages = [offer_page(number, text) for number, text in enumerate(valid + invalid)]
 
     shapes = [Counter(walk(json.loads(text))) for text in valid] + [Counter([("$", "invalid")])] * len(invalid)
-    expected = [
-        (*shape, count, sum(shape in page for page in shapes), len(pages)) for shape, count in sum(shapes, Counter()).items()
-    ]
+    totals = sum(shapes, Counter())
+    expected = [(*shape, totals[shape], sum(shape in page for page in shapes), len(pages)) for shape in totals]
     columns = "path json_type occurrences pages day_pages"
     assert report(reports.response_shape_drift, columns, offer_pages=pages + pages[:7] * 2) == sorted(expected)
