@@ -33,7 +33,8 @@ class Eligibility:
 class Sites:
     """Addresses and page landmarks of the marketplace and the video site.
 
-    ``word_swaps`` pairs each word that must not be sent to the video search with its stand-in.
+    ``word_swaps`` pairs each word that must not be sent to the video search with its stand-in. There
+    may be thousands, of several words each; in a settings file they are a table of their own.
     """
 
     product_url_prefix: str = "https://market.example/product/"
