@@ -146,7 +146,7 @@ def _export_plain(data: Workspace, table: Table, rows: DataFrame, named: DataFra
     layout = _PLAIN_LAYOUT.replace("{list}", table.name)
     write_account_files(rows, table, named, folder, layout)
     found, records = read_records(data.spark, f"{folder}/{layout.replace('{account}', '*')}")
-    owners = with_account(found, f"/{layout}", named.select("name", "account"))
+    owners = with_account(found.select("file"), f"/{layout}", named.select("name", "account"))
     exported = written(lookup(owners, named.select("account", "rows"), ["account"], "inner"))
     return salted_lookup(records, exported, ["file"], ["record_no"], "inner").withColumn("list_name", F.lit(table.name))
 

@@ -77,7 +77,7 @@ def with_account(found: DataFrame, pattern: str, aliases: DataFrame, names: Name
     around = (re.escape(part).replace(r"\*", "[^/]*") for part in (before.rpartition("/")[2], after))
     name = F.regexp_extract("file", "/" + "([^/]*)".join(around) + r"\z", 1)
     named = found.withColumn("name", percent_decode(name) if names == "escaped" else name)
-    return lookup(named, aliases, ["name"]).selectExpr("file", "coalesce(account, name) as account")
+    return lookup(named, aliases, ["name"]).withColumn("account", F.coalesce("account", "name")).drop("name")
 
 
 def _typed(text: Column, field: StructField) -> Column:
@@ -94,9 +94,7 @@ def read_account_files(
     ``malformed`` holds the text of each record that does not fit its header or the table's types.
     """
     found, records = read_records(spark, "*".join(_around_account(pattern)))
-    owners = with_account(found, pattern, aliases, names)
-    headers = records.where("record_no = 1 and fields is not null").selectExpr("file", "fields as header")
-    headed = written(owners.join(headers, "file", "left"))
+    headed = written(with_account(found, pattern, aliases, names))
 
     def text_of(name: str) -> Column:
         spellings = [name, *(old for old, new in renames.items() if new == name)]

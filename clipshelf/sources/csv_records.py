@@ -4,42 +4,46 @@ Spark reads such a file in a single task, since a task that starts in the middle
 quotes. Here it need not know at first:
 
 1. Spark's text source deals out byte ranges, and tasks pack their lines into chunks. For both ways in which a chunk
-   can begin, inside or outside quotes, they note how it then ends and how many records start in it.
+   can begin, inside or outside quotes, they note how it then ends and how many records begin in it.
 2. A prefix scan over these notes, one narrow row for some megabytes, settles how each chunk really begins and which
    number its first record has.
 3. Each chunk is parsed by itself. Only the pieces of records that cross a chunk's edge are shuffled to be joined.
-
-The grammar is that of Python's ``csv`` module, in which a quote opens a field only as its first character.
 """
 
-import csv
-import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clipshelf.functions.urls import percent_decode
 from clipshelf.operators.joins import lookup
-from clipshelf.operators.lineage import release, written
+from clipshelf.operators.lineage import written
 from clipshelf.sources import files
+from clipshelf.sources.csv_chunks import Chunk
 from clipshelf.sources.inputs import empty_table
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _LONGEST_RECORD = 64 << 20
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
-_RECORD_OR_REST = re.compile(rf"({_FIELD}(?:,{_FIELD})*+)[\r\n]++|(.+)", re.DOTALL)
-
-_CHUNK = """
-    file string, range_start bigint, part bigint, text string,
-    open_if_outside boolean, starts_if_outside bigint, open_if_inside boolean, starts_if_inside bigint"""
 _CHUNK_KEY = ("file", "range_start", "part")
+_NOTE = pa.struct({"ends_inside": pa.bool_()} | dict.fromkeys(["records_begun", "head_end", "tail_start"], pa.int64()))
+_CHUNK = pa.schema(
+    {
+        "file": pa.string(),
+        "range_start": pa.int64(),
+        "part": pa.int64(),
+        "text": pa.binary(),
+        "if_outside": _NOTE,
+        "if_inside": _NOTE,
+    }
+)
 _RECORD = "file string, record_no bigint, fields array<string>, text string"
 
 
@@ -50,112 +54,90 @@ class CsvFiles(NamedTuple):
     records: DataFrame
 
 
-class _Cut(NamedTuple):
-    """A chunk as the end of an earlier record, whole records, and the start of one that goes on."""
-
-    head: str | None
-    whole: list[str]
-    tail: str | None
-    ends_open: bool
-
-    @property
-    def starts(self) -> int:
-        return len(self.whole) + (self.tail is not None)
-
-
-def _cut(text: str, begins_inside: bool) -> _Cut:
-    """Cut whole lines into records, without their line ends and without the blank lines between them."""
-    found = _RECORD_OR_REST.findall('"' + text if begins_inside else text)
-    whole, rest = [record for record, _ in found if record], found[-1][1] or None
-    if not begins_inside:
-        return _Cut(None, whole, rest, rest is not None)
-    return _Cut(whole[0][1:], whole[1:], rest, rest is not None) if whole else _Cut(text, [], None, True)
-
-
-def _fields(records: list[str]) -> list[list[str]]:
-    csv.field_size_limit(2**31 - 1)
-    return list(csv.reader(records))
-
-
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
     """The text of consecutive lines from one byte range, under the range's file and start."""
     for batch in batches:
-        start = 0
-        for end in sorted({end for name in _CHUNK_KEY[:2] for end in pc.run_end_encode(batch[name]).run_ends.tolist()}):
-            lines = batch["line"][start:end].to_pylist()
-            yield (batch["file"][start].as_py(), batch["range_start"][start].as_py()), b"\n".join([*lines, b""])
-            start = end
+        ends = {end for name in ("file", "range_start") for end in pc.run_end_encode(batch[name]).run_ends.tolist()}
+        for start, end in pairwise([0, *sorted(ends)]):
+            text = pc.binary_join(pa.ListArray.from_arrays([start, end], batch["line"].cast(pa.binary())), b"\n")
+            yield (batch["file"][start].as_py(), batch["range_start"][start].as_py()), text[0].as_py() + b"\n"
 
 
-def _packed(stretches: Iterator[bytes]) -> Iterator[str]:
-    chunk = bytearray()
+def _packed(stretches: Iterator[bytes]) -> Iterator[bytes]:
+    chunk = b""
     for stretch in stretches:
-        chunk += stretch
+        chunk += stretch.decode(errors="replace").encode()
         if len(chunk) >= _CHUNK_BYTES:
-            yield chunk.decode(errors="replace")
-            chunk.clear()
+            yield chunk
+            chunk = b""
     if chunk:
-        yield chunk.decode(errors="replace")
+        yield chunk
+
+
+def _note(chunk: Chunk) -> dict:
+    return {field.name: getattr(chunk, field.name) for field in _NOTE}
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (file, range_start), stretches in groupby(_stretches(batches), itemgetter(0)):
         for part, text in enumerate(_packed(map(itemgetter(1), stretches))):
             chunk = {"file": file, "range_start": range_start, "part": part, "text": text}
-            for case, cut in (("outside", _cut(text, False)), ("inside", _cut(text, True))):
-                chunk |= {f"open_if_{case}": cut.ends_open, f"starts_if_{case}": cut.starts}
-            yield pa.RecordBatch.from_pylist([chunk])
+            notes = {"if_outside": _note(Chunk(text, False)), "if_inside": _note(Chunk(text, True))}
+            yield pa.RecordBatch.from_pylist([chunk | notes], _CHUNK)
 
 
-def _beginnings(chunks: DataFrame) -> DataFrame:
-    """Whether each chunk ``begins_inside`` quotes, and how many records ``started`` before it.
+def _true_notes(chunks: DataFrame) -> DataFrame:
+    """Whether each chunk ``begins_inside`` quotes, the note for that case, and the ``records_before`` it.
 
     A chunk keeps the state, flips it, or ends alike however it began. So the state is that after the last chunk of the
     third kind, flipped once for each of the second kind since.
     """
     earlier = Window.partitionBy("file").orderBy("range_start", "part").rowsBetween(Window.unboundedPreceding, -1)
-    is_flipped = F.count_if(F.expr("open_if_outside and not open_if_inside")).over(earlier) % 2 == 1
-    settled = F.last(F.expr("if(open_if_outside = open_if_inside, open_if_inside != is_flipped, null)"), True)
-    starts = F.expr("if(begins_inside, starts_if_inside, starts_if_outside)")
+    from_outside, from_inside = F.col("if_outside.ends_inside"), F.col("if_inside.ends_inside")
+    settled = F.last(F.when(from_outside == from_inside, from_inside != F.col("is_flipped")), ignorenulls=True)
     return (
-        chunks.withColumn("is_flipped", is_flipped)
+        chunks.withColumn("is_flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
         .withColumn("begins_inside", F.coalesce(settled.over(earlier), F.lit(False)) != F.col("is_flipped"))
-        .select(*_CHUNK_KEY, "begins_inside", F.zeroifnull(F.sum(starts).over(earlier)).alias("started"))
+        .withColumn("note", F.expr("if(begins_inside, if_inside, if_outside)"))
+        .withColumn("records_before", F.zeroifnull(F.sum("note.records_begun").over(earlier)))
+        .select(*_CHUNK_KEY, "begins_inside", "records_before", "note.*")
     )
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The numbered records of chunks. Those of which a chunk has only a piece get no ``fields``."""
-    for batch in batches:
-        for row in range(len(batch)):
-            cut = _cut(batch["text"][row].as_py(), batch["begins_inside"][row].as_py())
-            texts, started = [cut.head, *cut.whole, cut.tail], batch["started"][row].as_py()
-            pieces = (
-                batch.select(_CHUNK_KEY)
-                .take([row] * len(texts))
-                .append_column("record_no", pa.array(range(started, started + len(texts)), pa.int64()))
-                .append_column("fields", pa.array([None, *_fields(cut.whole), None], pa.list_(pa.string())))
-                .append_column("text", pa.array(texts, pa.string()))
-            )
-            yield pieces.filter(pieces["text"].is_valid())
-
-
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch))):
+        chunk = Chunk(row["text"], row["begins_inside"])
+        texts = chunk.texts()
+        numbers = row["records_before"] + 1 + np.arange(len(texts))
+        yield pa.record_batch(
+            {"file": pa.repeat(row["file"], len(texts)), "record_no": numbers, "fields": chunk.fields(), "text": texts}
+        )
+
+
+def _with_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the ``fields`` of joined records, unless a quote is still open at their end."""
     for batch in batches:
-        cuts = (_cut(text + "\n", False) for text in batch["text"].to_pylist())
-        fields = [None if cut.ends_open else _fields(cut.whole)[0] for cut in cuts]
+        records = (Chunk(text.encode() + b"\n", False) for text in batch["text"].to_pylist())
+        fields = [None if record.ends_inside else record.fields()[0].as_py() for record in records]
         yield batch.add_column(2, "fields", pa.array(fields, pa.list_(pa.string())))
 
 
-def _joined(pieces: DataFrame, longest_record: int) -> DataFrame:
+def _crossing_records(placed: DataFrame, longest_record: int) -> DataFrame:
     """Records from their pieces. An overlong one stays in pieces: a stray quote can swallow the rest of a file."""
+    head_and_tail = """stack(2,
+        records_before, string(substr(text, 1, head_end)),
+        records_before + records_begun, string(substr(text, tail_start + 1))
+    ) as (record_no, text)"""
+    crossed = placed.where("begins_inside or ends_inside")
+    pieces = written(crossed.selectExpr(*_CHUNK_KEY, head_and_tail).where("text is not null"))
+    if pieces.isEmpty():
+        return empty_table(placed.sparkSession, _RECORD)
     record = ["file", "record_no"]
     sizes = pieces.groupBy(*record).agg((F.sum(F.octet_length("text")) <= longest_record).alias("fits"))
     pieces = lookup(pieces, sizes, record)
     text = F.expr("array_join(sort_array(collect_list(struct(range_start, part, text))).text, '') as text")
-    joined = pieces.where("fits").groupBy(*record).agg(text).mapInArrow(_parsed, _RECORD)
-    return joined.union(pieces.where("not fits").select(joined.columns))
+    joined = pieces.where("fits").groupBy(*record).agg(text).mapInArrow(_with_fields, _RECORD)
+    return written(joined.unionByName(pieces.where("not fits").select(*record, "text"), allowMissingColumns=True))
 
 
 def _plain_path(address: str) -> Column:
@@ -166,21 +148,22 @@ def _plain_path(address: str) -> Column:
 def read_records(spark: SparkSession, pattern: str, longest_record: int = _LONGEST_RECORD) -> CsvFiles:
     """The UTF-8 files that match a glob pattern, and each record's ``file``, ``record_no``, ``fields`` and ``text``.
 
-    A file's records are numbered from 1, its header included and blank lines not. Line breaks inside quotes stay as
-    they are. ``fields`` is null for a record that the end of the file cuts off inside quotes, and for one that crosses
-    chunks and has over ``longest_record`` bytes, whose text then comes in several rows. Ranges are as large as
+    A file's records are numbered from 1, blank lines not counted, and the fields of the first are also the file's
+    ``header``. They are what Python's ``csv`` module reads, and line breaks inside quotes stay as they are. ``fields``
+    is null for a record that the end of the file cuts off inside quotes, and for one that crosses chunks and has over
+    ``longest_record`` bytes, whose text then comes in several rows. Ranges are as large as
     ``spark.sql.files.maxPartitionBytes`` says, and end at line feeds.
     """
     if next(files.matches_descending(spark, pattern), None) is None:
-        return CsvFiles(empty_table(spark, "file string"), empty_table(spark, _RECORD))
+        return CsvFiles(empty_table(spark, "file string, header array<string>"), empty_table(spark, _RECORD))
     lines = spark.read.options(**files.NO_CHECKSUMS).text(pattern, lineSep="\n")
     found = spark.createDataFrame(pa.table({"file": pa.array(lines.inputFiles(), pa.string())}))
     lines = lines.selectExpr("_metadata.file_path file", "_metadata.file_block_start range_start", "binary(value) line")
-
-    chunks = written(lines.mapInArrow(_chunks, _CHUNK).withColumn("file", _plain_path("file")))
-    schema = "file string, range_start bigint, part bigint, record_no bigint, fields array<string>, text string"
-    pieces = written(lookup(chunks, _beginnings(chunks), _CHUNK_KEY).mapInArrow(_pieces, schema))
-    release(chunks)
-    crossing = _joined(pieces.where("fields is null"), longest_record)
-    records = pieces.where("fields is not null").select(crossing.columns).union(crossing)
-    return CsvFiles(found.select(_plain_path("file")), records)
+    chunks = written(lines.mapInArrow(_chunks, from_arrow_schema(_CHUNK)).withColumn("file", _plain_path("file")))
+    placed = lookup(chunks.select(*_CHUNK_KEY, "text"), written(_true_notes(chunks)), _CHUNK_KEY, "inner")
+
+    crossing = _crossing_records(placed, longest_record)
+    opening = placed.where("records_before = 0").mapInArrow(_whole_records, _RECORD).union(crossing)
+    headers = opening.where("record_no = 1 and fields is not null").selectExpr("file", "fields as header")
+    records = placed.mapInArrow(_whole_records, _RECORD).union(crossing)
+    return CsvFiles(found.select(_plain_path("file")).join(headers, "file", "left"), records)

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clipshelf.sources import csv_records
+from clipshelf.sources.csv_chunks import Chunk
 from clipshelf.sources.csv_records import read_records
 from tests.helpers import tuples
 
@@ -26,10 +27,12 @@ def ends_inside_quotes(text: str) -> bool:
 @settings(max_examples=500)
 @given(st.lists(st.sampled_from(PIECES)).map("".join))
 def test_a_chunk_is_cut_as_pythons_reader_cuts_it(text):
-    cut = csv_records._cut(text + "\n", begins_inside=False)
-    assert cut.ends_open == ends_inside_quotes(text)
-    assert csv_records._fields(cut.whole) == plain_records(text)[: -1 if cut.ends_open else None]
-    assert csv_records._cut(text + "\n", begins_inside=True).starts == len(plain_records('"' + text)) - 1
+    chunk, continued = (Chunk(f"{text}\n".encode(), begins_inside) for begins_inside in (False, True))
+    assert (chunk.ends_inside, continued.ends_inside) == (ends_inside_quotes(text), ends_inside_quotes('"' + text))
+    assert chunk.fields().to_pylist() == plain_records(text)[: -1 if chunk.ends_inside else None]
+    assert chunk.fields().to_pylist() == plain_records("\n".join(chunk.texts().to_pylist()))
+    assert continued.fields().to_pylist() == plain_records('"' + text)[1 : -1 if continued.ends_inside else None]
+    assert continued.records_begun == len(plain_records('"' + text)) - 1
 
 
 def test_ranges_that_start_anywhere_give_pythons_records_in_file_order(spark, configure, tmp_path):
@@ -48,7 +51,8 @@ def test_ranges_that_start_anywhere_give_pythons_records_in_file_order(spark, co
         fields = plain_records(text)[:-1] + [None] if ends_inside_quotes(text) else plain_records(text)
         expected += [(f"file:{tmp_path}/{name}", number, record) for number, record in enumerate(fields, 1)]
     assert tuples(records, "file", "record_no", "fields") == sorted(expected)
-    assert tuples(files) == sorted((f"file:{path}",) for path in tmp_path.iterdir())
+    headers = {file: fields for file, number, fields in expected if number == 1}
+    assert tuples(files) == sorted((f"file:{path}", headers.get(f"file:{path}")) for path in tmp_path.iterdir())
 
 
 def test_many_tasks_share_one_file_with_quoted_line_breaks(spark, configure, tmp_path):
@@ -79,8 +83,8 @@ def test_a_long_range_is_packed_into_several_chunks(monkeypatch):
     lines = pa.table({"file": [*"aaaaab"], "range_start": [0, 0, 0, 0, 9, 9], "line": [b"xy"] * 6})
     chunks = pa.concat_batches(csv_records._chunks(iter(lines.to_batches(3))))
     assert [tuple(chunk.values())[:4] for chunk in chunks.to_pylist()] == [
-        ("a", 0, 0, "xy\n" * 3),
-        ("a", 0, 1, "xy\n"),
-        ("a", 9, 0, "xy\n"),
-        ("b", 9, 0, "xy\n"),
+        ("a", 0, 0, b"xy\n" * 3),
+        ("a", 0, 1, b"xy\n"),
+        ("a", 9, 0, b"xy\n"),
+        ("b", 9, 0, b"xy\n"),
     ]
