@@ -50,8 +50,8 @@ def schema_misfits(shapes: DataFrame) -> DataFrame:
     """From ``daily_shapes``, the paths at which responses and the declared schema of offers disagree.
 
     The ``finding`` is ``undeclared`` for values that nothing reads, ``retyped`` for those of another type than the
-    ``declared_type``, and ``vanished`` for a declared path without a single value of its type since ``last_day``,
-    though its parent had some later. Nulls and invalid bodies are no findings.
+    ``declared_type``, and ``vanished`` for a declared field without a single value of its type since ``last_day``,
+    though its object still came later. Nulls, empty arrays and invalid bodies are no findings by themselves.
     """
     response = StructType.fromDDL(f"data struct<list array<struct<{OFFER}>>>")
     values = ", ".join(f"('{path}', '{kind}')" for path, kind in _declared(response))
@@ -68,7 +68,7 @@ def schema_misfits(shapes: DataFrame) -> DataFrame:
     seen = written(lookup(seen, declared, ["path"]))
     fitting = seen.where("json_type = declared_type").drop("declared_type")
     parents = fitting.selectExpr("path as parent", "last_day as parent_last_day")
-    with_parents = declared.withColumn("parent", F.regexp_replace("path", r"(\.\w+|\[\])$", ""))
+    with_parents = declared.withColumn("parent", F.regexp_extract("path", r"(.*)\.\w+$", 1))
     vanished = (
         with_parents.join(parents, "parent")
         .join(fitting, "path", "left")

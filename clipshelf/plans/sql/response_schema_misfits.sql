@@ -32,5 +32,6 @@ SELECT
 FROM judged child
 WHERE json_type IS DISTINCT FROM declared_type OR EXISTS (
     SELECT 1 FROM judged
-    WHERE path = child.parent AND json_type = declared_type AND last_day > coalesce(child.last_day, '-infinity'::DATE)
+    WHERE path = child.parent AND json_type = declared_type AND json_type = 'object'
+      AND last_day > coalesce(child.last_day, '-infinity'::DATE)
 )

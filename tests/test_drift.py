@@ -43,7 +43,6 @@ def test_misfits_name_what_the_declared_schema_loses(report):
     found = report(reports.response_schema_misfits, "path json_type finding occurrences", offer_pages=pages)
     assert [(path.removeprefix("$.data.list[]."), *rest) for path, *rest in found] == [
         ("$.code", "number", "undeclared", 3),
-        ("batch_item_for_item_card_full.video_info_list[]", "object", "vanished", 0),
         ("item_id", "number", "vanished", 1),
         ("item_id", "string", "retyped", 2),
         ("product_link", "string", "vanished", 1),
