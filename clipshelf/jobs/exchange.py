@@ -148,6 +148,8 @@ def _export_plain(data: Workspace, table: Table, rows: DataFrame, named: DataFra
     found, records = read_records(data.spark, f"{folder}/{layout.replace('{account}', '*')}")
     owners = with_account(found.select("file"), f"/{layout}", named.select("name", "account"))
     exported = written(lookup(owners, named.select("account", "rows"), ["account"], "inner"))
+    if missing := named.count() - exported.count():
+        raise RuntimeError(f"{missing} of the {table.name} files just written to {folder} cannot be found")
     return salted_lookup(records, exported, ["file"], ["record_no"], "inner").withColumn("list_name", F.lit(table.name))
 
 

@@ -35,7 +35,8 @@ def _packed(seen: np.ndarray) -> bytes:
 def first_sightings(stream: DataFrame, identifier: str) -> DataFrame:
     """The first row to arrive of each bigint id. Rows without an id are left out.
 
-    The state saves the more, the closer ids lie; at worst, with one id to a range, it has a row for each.
+    The state saves the more, the closer ids lie; at worst, with one id to a range, it has a row for each. Rows
+    pass through pandas, so an integer column with nulls is exact only up to 2**53.
     """
 
     def unseen(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

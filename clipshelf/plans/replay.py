@@ -58,7 +58,7 @@ def _with_backlog(runs: DataFrame, videos: DataFrame, posted: DataFrame) -> Data
 
 
 def before_attempts(videos: DataFrame) -> DataFrame:
-    """Video lists without the flags that a store has set from the attempts, which a replay sets itself."""
+    """Video lists in which the rows that a store has flagged from the attempts are waiting again."""
     if "attempt_id" not in videos.columns:
         return videos
     return videos.withColumn("is_uploaded", F.expr("is_uploaded and attempt_id is null"))
