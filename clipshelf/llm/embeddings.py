@@ -1,136 +1,177 @@
 """Near-duplicate embeddings by navigable small-world graphs, one per shard.
 
-Equal vectors are folded into one. The rest of each label are dealt into shards of bounded size, and a task builds
-each shard's graph. Then every two shards of a label meet once, and each shard meets itself: the vectors of one
-query the graph of the other, with a beam that is doubled until an audit against brute force passes. A meeting
-returns link counts and a spanning forest, never pairs, so a large family of near copies stays linear in rows.
+Equal vectors are folded into one. The rest of each label are dealt into shards as large as a task can hold. A task
+builds a shard's graph, widens its beam until it finds probes placed at the threshold, and packs the shard in blocks.
+
+Then every two shards of a label meet once, and each shard meets itself. A task loads one graph, the host, and the
+blocks of its guests stream past it. Each block is audited again, by real queries against brute force. Only vectors
+that link are returned, with counts and a spanning forest instead of pairs.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipshelf.llm.arrays import bounds_of, unite
+from clipshelf.llm.arrays import bounds_of
 from clipshelf.llm.frames import attach, digest_of, staged
-from clipshelf.llm.hnsw import BATCH, DEGREE, build_graph, layer_sizes, search
+from clipshelf.llm.hnsw import DEGREE, layer_sizes
+from clipshelf.llm.vector_links import (
+    Queries,
+    Shard,
+    Tally,
+    audited_beam,
+    build_shard,
+    edge_probes,
+    find_links,
+    unit_vectors,
+)
 from clipshelf.operators.graph import connected_components
 from clipshelf.operators.joins import lookup
+from clipshelf.operators.lineage import release
 
-_AUDIT_QUERIES = 256
-_FINDINGS = "digest binary, source long, target long, n_links long, beam int, audit_recall double"
-
+_SHARD_BYTES = 64 << 20
+_BLOCK_BYTES = 1 << 20
+# A loaded node holds each component in double and in single precision, its neighbours, and its keys and counts.
+_COMPONENT_BYTES = 12
+_NODE_BYTES = 8 * DEGREE + 64
+_GUESTS_PER_TASK = 4
+_AUDIT_EVERY = 32
 
-class Shard(NamedTuple):
-    """A shard's vectors and graph. A pocket is a set of nodes that graph edges above the threshold connect."""
+_MEMBERS = ["digest", "node", "copies", "vector"]
+_BLOCKS = "space long, shards long, shard long, start long, members binary, graph binary, beam long, recall double"
+_FINDINGS = "space long, shard long, beam long, recall double, digest binary, source long, target long, n_links long"
 
-    vectors: np.ndarray
-    units: np.ndarray
-    layers: list[np.ndarray]
-    pockets: np.ndarray
 
+def _pack(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
 
-def _vectors(rows: pa.Table) -> np.ndarray:
-    """The rows' vectors, each scaled by a power of two so that its square neither overflows nor vanishes."""
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
+def _unpack(blocks: Iterable[dict], column: str) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(block[column]).read_all() for block in blocks)
 
-def _units(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+def _vectors(members: pa.Table) -> np.ndarray:
+    """The rows' vectors, each scaled by a power of two so that its square neither overflows nor vanishes."""
+    vectors = members["vector"].combine_chunks().flatten().to_numpy().reshape(len(members), -1).astype(np.float64)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1], out=vectors)
 
 
-def _index_shard(rows: pa.Table) -> pa.Table:
-    """Add each node's ``neighbours`` in all its layers. The digests give the random order of insertion."""
-    rows = rows.sort_by("digest")
-    layers = build_graph(_units(_vectors(rows)))
-    nodes = np.concatenate([np.arange(len(layer)) for layer in layers])
-    by_node = np.concatenate(layers)[np.argsort(nodes, kind="stable")]
+def _graph_rows(shard: Shard) -> pa.Table:
+    """Each node's pocket, and its neighbours in all its layers."""
+    nodes = np.concatenate([np.arange(len(layer)) for layer in shard.layers])
+    by_node = np.concatenate(shard.layers)[np.argsort(nodes, kind="stable")]
     neighbours = pa.ListArray.from_arrays(bounds_of(np.bincount(nodes)) * by_node.shape[1], by_node.ravel())
-    return rows.append_column("neighbours", neighbours)
+    return pa.table({"pocket": shard.pockets, "neighbours": neighbours})
 
 
-def _load_shard(rows: pa.Table, threshold: float) -> Shard:
-    vectors, neighbours = _vectors(rows), rows["neighbours"].combine_chunks()
+def _load_shard(members: pa.Table, graph: pa.Table, threshold: float) -> Shard:
+    vectors, neighbours = _vectors(members), graph["neighbours"].combine_chunks()
     by_node = neighbours.flatten().to_numpy().reshape(-1, 2 * DEGREE)
     firsts = bounds_of(neighbours.value_lengths().to_numpy()) // by_node.shape[1]
-    layers = [by_node[firsts[:size] + level] for level, size in enumerate(layer_sizes(len(rows)))]
+    layers = [by_node[firsts[:size] + level] for level, size in enumerate(layer_sizes(len(members)))]
+    return Shard(vectors, unit_vectors(vectors), layers, graph["pocket"].to_numpy(), threshold)
 
-    units, pockets = _units(vectors), np.arange(len(rows))
-    for ends in layers[0].T:
-        close = np.flatnonzero((ends >= 0) & (np.einsum("ij,ij->i", units, units[ends]) >= threshold))
-        unite(pockets, close, ends[close])
-    return Shard(vectors, units, layers, pockets)
 
+def _index_shard(rows: pa.Table, threshold: float, beam: int, recall: float) -> pa.Table:
+    """Build and audit one shard's graph, and pack it in blocks. The digests give the random order of insertion."""
+    members = rows.select(_MEMBERS).sort_by("digest")
+    shard = build_shard(_vectors(members), threshold)
+    beam, reached = audited_beam(shard, edge_probes(shard), beam, recall)
 
-def _links(shard: Shard, queries: np.ndarray, beam: int, threshold: float) -> np.ndarray:
-    """Which nodes each query links with, verified in double precision.
-
-    A family of near copies may be larger than any beam. So each node found within twice the linking angle brings
-    its whole pocket along as candidates.
-    """
-    scores, nodes = search(shard.layers, shard.units, _units(queries), beam)
-    query, place = np.nonzero(scores >= 2 * threshold**2 - 1 - 1e-4)
-    reached = np.zeros((len(queries), len(shard.vectors)), bool)
-    reached[query, shard.pockets[nodes[query, place]]] = True
-    links = reached[:, shard.pockets]
-    candidates = np.flatnonzero(links.any(axis=0))
-    links[:, candidates] &= _cosines(queries, shard.vectors[candidates]) >= threshold
-    return links
+    header = {name: rows[name][0].as_py() for name in ("space", "shards", "shard")} | {"beam": beam, "recall": reached}
+    parts, step = {"members": members, "graph": _graph_rows(shard)}, _BLOCK_BYTES * len(members) // members.nbytes + 1
+    blocks = [
+        header | {"start": start} | {name: _pack(part.slice(start, step)) for name, part in parts.items()}
+        for start in range(0, len(members), step)
+    ]
+    return pa.Table.from_pylist(blocks)
 
 
-def _audited_beam(shard: Shard, queries: np.ndarray, beam: int, threshold: float, recall: float) -> tuple[int, float]:
-    """The first doubling of the beam that reaches the recall, both over links and over queries, and that recall.
+def _visits(blocks: DataFrame) -> DataFrame:
+    """Send the blocks to the tasks that need them. A task is a ``host`` shard and a ``shift`` of its guests.
 
-    Most queries have no link to miss, so the audit adds vectors of the shard, which must at least find themselves.
+    The shards of a space form a ring, in which each visits itself and the half that follows it. So all hosts have
+    about as many guests. A guest travels without its graph.
+    """
+    hosts = blocks.selectExpr(
+        "*",
+        "shard as host",
+        f"explode(sequence(0, shards div 2 div {_GUESTS_PER_TASK})) as shift",
+        "false as is_guest",
+    )
+    guests = (
+        blocks.drop("graph")
+        .selectExpr("*", "explode(sequence(0, (shards - int(2 * shard >= shards)) div 2)) as step")
+        .selectExpr("*", "(shard + step) % shards as host", f"step div {_GUESTS_PER_TASK} as shift", "true as is_guest")
+    )
+    return hosts.unionByName(guests.drop("step"), allowMissingColumns=True)
+
+
+def _findings(audit: dict, members: pa.Table, targets: np.ndarray, n_links: np.ndarray) -> list[pa.RecordBatch]:
+    """The members that link, each with an edge of the forest. The first always comes, to report the audit."""
+    found = {"digest": members["digest"], "source": members["node"], "target": targets, "n_links": n_links}
+    rows = pa.table({name: np.full(len(members), value) for name, value in audit.items()} | found)
+    return rows.take(np.union1d([0], np.flatnonzero(n_links))).to_batches()
+
+
+def _receive(own: list[dict], guests: Iterable[dict], threshold: float, recall: float) -> Iterator[pa.RecordBatch]:
+    """Query one host's graph with each block of its guests, and credit both ends of a link."""
+    host, members = own[0], _unpack(own, "members")
+    shard, ids = _load_shard(members, _unpack(own, "graph"), threshold), members["node"].to_numpy()
+    tally = Tally(members["copies"].to_numpy())
+    audit = {name: host[name] for name in ("space", "shard", "beam", "recall")}
+    for block in guests:
+        asking = _unpack([block], "members")
+        first = block["start"] if block["shard"] == host["shard"] else len(members)
+        queries = Queries(_vectors(asking), first + np.arange(len(asking)))
+        sample = Queries(*(part[::_AUDIT_EVERY] for part in queries))
+        beam, reached = audited_beam(shard, sample, host["beam"], recall)
+        n_links, partners = tally.add(find_links(shard, queries, beam), asking["copies"].to_numpy())
+        targets = np.where(partners >= 0, ids[partners], asking["node"].to_numpy())
+        yield from _findings(audit | {"beam": beam, "recall": reached}, asking, targets, n_links)
+    yield from _findings(audit, members, ids[tally.roots], tally.n_links)
+
+
+def _meet(batches: Iterator[pa.RecordBatch], threshold: float, recall: float) -> Iterator[pa.RecordBatch]:
+    """Work through a partition of ``_visits``, in which the blocks of each host come before those of its guests.
+
+    A shard that was dealt no vector has no blocks, and its guests find nothing.
     """
-    sample = np.vstack([side[:: len(side) // _AUDIT_QUERIES + 1] for side in (queries, shard.vectors)])
-    expected = (_cosines(sample, shard.vectors) >= threshold).sum(axis=1)
-    sample, expected = sample[expected > 0], expected[expected > 0]
-    while len(sample):
-        found = _links(shard, sample, beam, threshold).sum(axis=1)
-        reached = min(found.sum() / expected.sum(), (found / expected).mean())
-        if reached >= recall or beam >= len(shard.vectors):
-            return beam, reached
-        beam *= 2
-    return beam, 1.0
-
-
-def _meet(rows: pa.Table, beam: int, threshold: float, recall: float) -> pa.Table:
-    """Query the graph of the shard ``low`` with the vectors of the shard ``high``, and credit both ends of a link."""
-    rows = rows.sort_by([("shard", "ascending"), ("digest", "ascending")])
-    stored, asking = (rows.filter(pc.field("shard") == pc.field(side)) for side in ("low", "high"))
-    if not len(stored) or not len(asking):
-        return pa.table({})
-    shard, queries = _load_shard(stored, threshold), _vectors(asking)
-    beam, reached = _audited_beam(shard, queries, beam, threshold, recall)
-
-    copies = rows["copies"].to_numpy()
-    n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for start in range(0, len(queries), BATCH):
-        query, node = np.nonzero(_links(shard, queries[start : start + BATCH], beam, threshold))
-        query += start + len(rows) - len(asking)
-        query, node = query[node < query], node[node < query]
-        np.add.at(n_links, query, copies[node])
-        np.add.at(n_links, node, copies[query])
-        unite(roots, query, node)
-
-    findings = {
-        "digest": rows["digest"],
-        "source": rows["node"],
-        "target": rows["node"].take(roots),
-        "n_links": n_links,
-        "beam": np.full(len(rows), beam, np.int32),
-        "audit_recall": np.full(len(rows), reached),
-    }
-    return pa.table(findings)
+    blocks = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for _, meeting in groupby(blocks, itemgetter("space", "host", "shift")):
+        own = []
+        for is_guest, run in groupby(meeting, itemgetter("is_guest")):
+            if not is_guest:
+                own = list(run)
+            elif own:
+                yield from _receive(own, run, threshold, recall)
+
+
+def _search_shards(sharded: DataFrame, threshold: float, beam: int, recall: float) -> DataFrame:
+    """Index every shard and query it with all others of its space. Gives ``_FINDINGS``, under the host's number."""
+    # Graph work is heavy for its few bytes, so its partitions must not be merged by size.
+    partitions = int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = staged(
+        sharded.repartition(partitions, "space", "shard")
+        .groupBy("space", "shard")
+        .applyInArrow(lambda rows: _index_shard(rows, threshold, beam, recall), _BLOCKS)
+    )
+    findings = staged(
+        _visits(blocks)
+        .repartition(partitions, "space", "host", "shift")
+        .sortWithinPartitions("space", "host", "shift", "is_guest", "shard", "start")
+        .mapInArrow(lambda batches: _meet(batches, threshold, recall), _FINDINGS)
+    )
+    release(blocks)
+    return findings
 
 
 def _vector_digest() -> Column:
@@ -142,64 +183,57 @@ def _vector_digest() -> Column:
     return F.when(is_usable, digest_of(F.to_json(F.struct("label", "embedding"))))
 
 
-def _sharded(distinct: DataFrame, shard_size: int) -> DataFrame:
-    counts = distinct.groupBy("space").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    return lookup(distinct, counts, ["space"]).withColumn("shard", F.expr("pmod(xxhash64(digest), shards)"))
+def _sharded(distinct: DataFrame, shard_size: int | None) -> DataFrame:
+    """Replace each ``kind``, a label and a length, by the number of its ``space``, and deal that into ``shards``."""
+    capacity = shard_size or _SHARD_BYTES / (_COMPONENT_BYTES * F.col("kind.length") + _NODE_BYTES)
+    spaces = distinct.groupBy("kind").agg(F.ceil(F.count("*") / capacity).alias("shards"))
+    spaces = staged(spaces.withColumn("space", F.monotonically_increasing_id()))
+    return lookup(distinct, spaces, ["kind"]).drop("kind").withColumn("shard", F.expr("pmod(xxhash64(digest), shards)"))
 
 
 def dedup_embeddings(
-    vectors: DataFrame, threshold: float = 0.98, *, recall: float = 0.99, beam: int = 16, shard_size: int = 4096
+    vectors: DataFrame, threshold: float = 0.98, *, recall: float = 0.99, beam: int = 16, shard_size: int | None = None
 ) -> DataFrame:
     """Find the near duplicates among rows with a bigint ``vec_id``, an ``embedding`` and a ``label``.
 
     Two rows link if their labels are equal and their cosine in double precision is at least the ``threshold``.
     No link is false, and audits hold the share of links found to ``recall``. Adds ``n_links``, the number of other
     rows linked directly; ``component_id``, the lowest id that links lead to; ``kept``, true for that id; and the
-    widest ``beam`` and lowest ``audit_recall`` of the searches that the row took part in. The work grows with the
-    square of a label's number of shards, so make ``shard_size`` as large as a task can hold.
+    widest ``beam`` and lowest ``audit_recall`` of the searches in the row's shard. No audit counts a vector that
+    finds itself.
+
+    A shard holds about ``shard_size`` distinct vectors, by default as many as take 64 MB with their graph: 70,000
+    of 64 components. Every shard is queried, so the work grows with the square of a label's number of shards.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or holds a null or
     non-finite component. So does one with a null id, whose component is null and which is kept. Vectors of
     different lengths never link. Rows that share an id count as separate rows in one component.
     """
-    if not 0 < threshold <= 1 or beam < 1 or shard_size < 1:
+    if not 0 < threshold <= 1 or beam < 1 or (shard_size is not None and shard_size < 1):
         raise ValueError("needs a threshold above 0 and at most 1, and a beam and shard_size of at least 1")
     keys = {"vec_id": F.col("vec_id").cast("long"), "digest": _vector_digest()}
-    columns = keys | {"space": F.expr("struct(label, array_size(embedding) as length)"), "vector": F.col("embedding")}
+    columns = keys | {"kind": F.expr("struct(label, array_size(embedding) as length)"), "vector": F.col("embedding")}
     rows = staged(vectors.select(*(column.alias(name) for name, column in columns.items())))
     distinct = staged(
         rows.where("digest is not null")
-        .groupBy("digest", "space")
+        .groupBy("digest", "kind")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-
     sharded = _sharded(distinct, shard_size)
-    with_neighbours = sharded.withColumn("neighbours", F.lit(None).cast("array<int>")).schema
-    # Graph work is heavy for its few bytes, so its partitions must not be merged by size.
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_shard = sharded.repartition(partitions, "space", "shard").groupBy("space", "shard")
-    findings = staged(
-        staged(by_shard.applyInArrow(_index_shard, with_neighbours))
-        .selectExpr("*", "explode(sequence(0, shards - 1)) as other")
-        .selectExpr("*", "least(shard, other) as low", "greatest(shard, other) as high")
-        .repartition(partitions, "space", "low", "high")
-        .groupBy("space", "low", "high")
-        .applyInArrow(lambda pair: _meet(pair, beam, threshold, recall), _FINDINGS)
-    )
+    findings = _search_shards(sharded, threshold, beam, recall)
 
     copies = lookup(rows, distinct.select("digest", "node"), ["digest"], "inner").select("vec_id", "node")
     edges = findings.select("source", "target").union(copies).where("source != target")
     components = connected_components(edges).selectExpr("node as vec_id", "component")
-    totals = findings.groupBy("digest").agg(
-        F.sum("n_links").alias("found"), F.max("beam").alias("beam"), F.min("audit_recall").alias("audit_recall")
-    )
-    totals = lookup(totals, distinct.select("digest", "copies"), ["digest"])
+    found = findings.groupBy("digest").agg(F.sum("n_links").alias("found"))
+    audits = findings.groupBy("space", "shard").agg(F.max("beam").alias("beam"), F.min("recall").alias("recall"))
+    totals = lookup(lookup(sharded.drop("vector"), audits, ["space", "shard"]), found, ["digest"])
     results = lookup(lookup(rows.select(*keys).distinct(), totals, ["digest"]), components, ["vec_id"]).selectExpr(
         *keys,
-        "zeroifnull(found + copies - 1) as n_links",
+        "zeroifnull(found) + zeroifnull(copies - 1) as n_links",
         "coalesce(component, vec_id) as component_id",
         "component_id <=> vec_id as kept",
-        "beam",
-        "audit_recall",
+        "int(beam) as beam",
+        "recall as audit_recall",
     )
     return attach(vectors, results, **keys)

@@ -22,35 +22,42 @@ def layer_sizes(count: int) -> list[int]:
 
 def _similarities(vectors: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The cosine of each query with each node in its row; minus infinity at free places."""
-    return np.where(nodes >= 0, np.matmul(vectors[nodes], queries[:, :, None])[:, :, 0], -np.inf)
+    return np.where(nodes >= 0, np.matmul(vectors.take(nodes, axis=0), queries[:, :, None])[:, :, 0], -np.inf)
 
 
 def _best(scores: np.ndarray, count: int, *alongside: np.ndarray) -> list[np.ndarray]:
     """The highest scores of each row in falling order, and the same places of other arrays."""
-    rows, order = np.arange(len(scores))[:, None], np.argsort(-scores, axis=1, kind="stable")[:, :count]
-    return [values[rows, order] for values in (scores, *alongside)]
+    places = np.argsort(-scores, axis=1, kind="stable")[:, :count] + scores.shape[1] * np.arange(len(scores))[:, None]
+    return [values.take(places) for values in (scores, *alongside)]
 
 
 def _search_layer(
     layer: np.ndarray, vectors: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Expand each query's best open node until its whole beam is closed. Gives the cosines and the nodes."""
+    """Expand each query's best open node until its whole beam is closed. Gives the cosines and the nodes.
+
+    The lowest cosine in a beam only rises, so a node that has left it cannot return. The beam therefore serves as
+    the set of visited nodes, and a search's memory does not depend on the size of the graph.
+    """
     nodes = np.pad(entries[:, :beam], ((0, 0), (0, max(beam - entries.shape[1], 0))), constant_values=-1)
-    scores, is_open = _similarities(vectors, queries, nodes), nodes >= 0
-    active = np.arange(len(queries))
-    seen = np.zeros((len(queries), len(layer) + 1), bool)
-    seen[active[:, None], nodes] = True
+    scores, nodes = _best(_similarities(vectors, queries, nodes), beam, nodes)
+    is_open, active = nodes >= 0, np.arange(len(queries))
     while len(active := active[is_open[active].any(axis=1)]):
         place = is_open[active].argmax(axis=1)
         is_open[active, place] = False
         neighbours = layer[nodes[active, place]]
-        fresh = np.where(seen[active[:, None], neighbours], -1, neighbours)
-        seen[active[:, None], neighbours] = True
-        scores[active], nodes[active], is_open[active] = _best(
-            np.hstack([scores[active], _similarities(vectors, queries[active], fresh)]),
+        offered = _similarities(vectors, queries[active], neighbours)
+        enters = offered > scores[active, -1:]
+        row, column = np.nonzero(enters)
+        enters[row, column] = (nodes[active[row]] != neighbours[row, column, None]).all(axis=1)
+
+        gains = enters.any(axis=1)
+        changed, enters = active[gains], enters[gains]
+        scores[changed], nodes[changed], is_open[changed] = _best(
+            np.hstack([scores[changed], np.where(enters, offered[gains], -np.inf)]),
             beam,
-            np.hstack([nodes[active], fresh]),
-            np.hstack([is_open[active], fresh >= 0]),
+            np.hstack([nodes[changed], np.where(enters, neighbours[gains], -1)]),
+            np.hstack([is_open[changed], enters]),
         )
     return scores, nodes
 
@@ -109,9 +116,7 @@ def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
 def search(
     layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cosines and nodes in each query's final beam. A beam as wide as the graph holds every node."""
-    if beam >= len(vectors):
-        return queries @ vectors.T, np.broadcast_to(np.arange(len(vectors)), (len(queries), len(vectors)))
+    """The cosines and nodes in each query's final beam, best first."""
     found = np.zeros((len(queries), 1), np.int32)
     for layer in layers[:0:-1]:
         _, found = _search_layer(layer, vectors, queries, found, 1)

@@ -1,8 +1,9 @@
 """Embedding near duplicates against a comparison of all pairs."""
 
 import numpy as np
+import pytest
 
-from clipshelf.llm import hnsw
+from clipshelf.llm import hnsw, vector_links
 from clipshelf.llm.embeddings import dedup_embeddings
 from tests.helpers import frame
 from tests.llm.corpus import lowest_reachable, results, with_clashing
@@ -45,6 +46,25 @@ def test_a_beam_as_wide_as_the_shards_is_exact(spark):
     assert [row["n_links"] for row in duplicates(spark, rows, beam=1000, shard_size=400)] == links.sum(axis=1).tolist()
 
 
+@pytest.mark.parametrize("shards", [8, 11])
+def test_every_two_shards_meet_exactly_once(spark, shards):
+    rows = [(number, [1000.0, float(number)], 1) for number in range(6 * shards)]
+    found = duplicates(spark, rows, shard_size=6)
+    assert [(row["n_links"], row["component_id"]) for row in found] == [(len(rows) - 1, 0)] * len(rows)
+
+
+def test_long_vectors_link_across_blocks_and_shards(spark):
+    random = np.random.default_rng(2)
+    vectors = np.repeat(random.normal(size=(100, 2048)), 3, axis=0) + random.normal(size=(300, 2048)) * 0.1
+    found = duplicates(spark, [(number, vector, 1) for number, vector in enumerate(vectors.tolist())], shard_size=150)
+    assert [(row["n_links"], row["component_id"]) for row in found] == [(2, number // 3 * 3) for number in range(300)]
+
+
+def test_vectors_of_one_component_link_by_their_sign(spark):
+    found = duplicates(spark, [(1, [2.0], 1), (2, [-1.0], 1), (3, [5.0], 1), (4, [-7.0], 1)], threshold=1.0, beam=1)
+    assert [(row["n_links"], row["component_id"]) for row in found] == [(1, 1), (1, 2), (1, 1), (1, 2)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(odd * 2)]
@@ -68,3 +88,41 @@ def test_the_graph_leads_to_nearest_neighbours():
     assert [len(layer) for layer in layers] == [2000, 125, 8]
     _, nodes = hnsw.search(layers, stored, queries, 32)
     assert (nodes[:, 0] == (queries @ stored.T).argmax(axis=1)).mean() >= 0.98
+    assert all(len(set(beam)) == 32 for beam in nodes.tolist())
+
+
+@pytest.fixture(scope="module")
+def unlinked() -> vector_links.Shard:
+    """A shard in which no two vectors link."""
+    return vector_links.build_shard(np.random.default_rng(3).normal(size=(3000, 64)), 0.98)
+
+
+def test_a_beam_audited_by_probes_finds_unseen_links_at_the_threshold(unlinked):
+    probes = vector_links.edge_probes(unlinked)
+    assert (probes.vectors @ unlinked.units.T).max(axis=1) == pytest.approx(0.98005, abs=5e-5)
+    beam, reached = vector_links.audited_beam(unlinked, probes, 1, 0.99)
+    assert 1 < beam <= 64 and reached >= 0.99
+
+    near = unlinked.vectors + np.random.default_rng(4).normal(size=(3000, 64)) * 0.19
+    expected = (vector_links.unit_vectors(near) @ unlinked.units.T >= 0.98).sum()
+    tiles = vector_links.find_links(unlinked, vector_links.Queries(near, np.full(3000, 3000)), beam)
+    assert expected > 1000 and 0.98 * expected <= sum(tile.links.sum() for tile in tiles) <= expected
+
+
+def test_a_node_does_not_link_with_itself(unlinked):
+    own = vector_links.Queries(unlinked.vectors, np.arange(3000))
+    assert not any(tile.links.any() for tile in vector_links.find_links(unlinked, own, 16))
+
+
+def test_a_graph_that_leads_nowhere_gets_the_whole_shard_as_its_beam(unlinked):
+    broken = unlinked._replace(layers=[np.full_like(layer, -1) for layer in unlinked.layers])
+    assert vector_links.audited_beam(broken, vector_links.edge_probes(broken), 16, 0.99) == (3000, 1.0)
+
+
+def test_a_family_wider_than_a_tile_is_counted_whole():
+    family = np.ones(16) + np.random.default_rng(5).normal(size=(2500, 16)) * 0.02
+    shard, copies = vector_links.build_shard(family, 0.98), np.arange(2500) % 3 + 1
+    tally, own = vector_links.Tally(copies), vector_links.Queries(family, np.arange(2500))
+    n_links, partners = tally.add(vector_links.find_links(shard, own, 4), copies)
+    assert (n_links + tally.n_links == copies.sum() - copies).all()
+    assert partners[0] == -1 and not tally.roots[partners[1:]].any()
