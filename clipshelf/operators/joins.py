@@ -1,32 +1,41 @@
 """Many-to-one joins that withstand hot keys."""
 
 from collections.abc import Sequence
-from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, IntegralType, StringType, TimestampType
+
+from clipshelf.operators.skew import JoinKind, plain_lookup, salted_lookup
+
+_SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
+# A salt must come out the same when a task is run again, which sums of floats and collected lists need not.
+_REPEATABLE_TYPES = (IntegralType, StringType, BinaryType, DateType, TimestampType)
+
+
+def _splits_hot_partitions(spark: SparkSession) -> bool:
+    return all(spark.conf.get(setting).lower() == "true" for setting in _SPLITTING_SETTINGS)
+
+
+def _salt_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The quoted names of the columns that may tell a key's rows apart."""
+    names = (field.name for field in rows.schema if isinstance(field.dataType, _REPEATABLE_TYPES))
+    return ["`" + name.replace("`", "``") + "`" for name in names if name not in keys]
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: Literal["left", "inner", "semi", "anti"] = "left",
-    *,
-    nulls_match: bool = False,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind = "left", *, nulls_match: bool = False
 ) -> DataFrame:
     """Join rows, however many share a key, to a table that holds each key once.
 
-    Spark broadcasts the table if it finds it small, and otherwise splits the oversized partitions of
-    ``rows`` at run time. But it only splits when both sides come straight from a shuffle, and a table
-    just aggregated by the same keys does not: a plain join would leave the hot key in one task. A
-    null-safe comparison partitions differently from any aggregate, so it keeps the split available.
+    Spark broadcasts the table if it finds it small, and otherwise splits the oversized partitions of ``rows`` at run
+    time. Where the session has that turned off, the hot keys are counted at once and salted by the rows' other
+    integers, texts and times. Only rows that agree in all of those then stay together.
     """
-    if not nulls_match:
-        table = table.where(" and ".join(f"`{key}` is not null" for key in keys))
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = F.expr(" and ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    if not (_splits_hot_partitions(rows.sparkSession) or rows.isStreaming) and (spread_by := _salt_columns(rows, keys)):
+        return salted_lookup(rows, table, keys, spread_by, how, nulls_match=nulls_match)
+    return plain_lookup(rows, table, keys, how, nulls_match)
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -12,9 +12,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipshelf.operators.joins import lookup
 from clipshelf.operators.pruning import estimated_bytes
 
+JoinKind = Literal["left", "inner", "semi", "anti"]
+
 _BUCKETS_PER_TASK = 64
 
 # A hot key is cut into pieces of a quarter of a task's even share, since some pieces hash to the same task.
@@ -29,17 +30,17 @@ class HotKeys:
     buckets: int
     pieces: Mapping[int, int]
 
-    def pieces_of(self, keys: Sequence[str]) -> Column:
+    def pieces_of(self, keys: Sequence[Column | str]) -> Column:
         """The number of pieces of each row's key: 1 for all but the hot ones."""
         listed = F.expr(f"map({', '.join(f'{bucket}L, {count}' for bucket, count in self.pieces.items())})")
         return F.coalesce(F.try_element_at(listed, _bucket(keys, self.buckets)), F.lit(1))
 
 
-def _bucket(keys: Sequence[str], buckets: int) -> Column:
+def _bucket(keys: Sequence[Column | str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
+def hot_keys(rows: DataFrame, keys: Sequence[Column | str], weight: str | None = None) -> HotKeys:
     """Find every key that would fill over a quarter of a task. A row counts once, or as its ``weight`` says.
 
     Rows are counted in a fixed number of hash buckets, so each task sends a bounded sketch however many keys it
@@ -60,36 +61,52 @@ def _may_be_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def _as_compared(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in types that hold the values of both sides, which must hash a key alike."""
+    return [F.col(field.name).cast(field.dataType) for field in rows.select(*keys).union(table.select(*keys)).schema]
+
+
+def plain_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind, nulls_match: bool) -> DataFrame:
+    """An unsalted join to a table that holds each key once, in a shape that adaptive execution can split.
+
+    It only splits when both sides come straight from a shuffle, and a table just aggregated by the same keys does not.
+    A null-safe comparison partitions differently from any aggregate, so it keeps the split available.
+    """
+    if not nulls_match:
+        table = table.where(" and ".join(f"`{key}` is not null" for key in keys))
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    same_key = F.expr(" and ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
-    how: Literal["left", "inner", "semi", "anti"] = "left",
+    how: JoinKind = "left",
     *,
     nulls_match: bool = False,
     census: DataFrame | None = None,
     weight: str | None = None,
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """``lookup``, with each hot key's rows dealt over many tasks and its one table row copied to them all.
+    """``plain_lookup``, with each hot key's rows dealt over many tasks and its one table row copied to them all.
 
     The salt is a hash of ``spread_by``, columns that vary within a key, so a task that is run again deals alike.
     Finding the hot keys takes a pass over the keys of ``rows``, or of a cheaper ``census`` that has them about as
     often, by its rows or their ``weight``. A table within the session's limit is broadcast instead.
     Spark vastly overestimates the result of a join, so such a table can be ``sized_like`` the rows it was made of.
     """
-    # Both sides must hash a key alike, so they must hold it in the same type.
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
-        raise TypeError(f"the two sides differ in the types of {', '.join(keys)}")
     if _may_be_broadcast(table if sized_like is None else sized_like):
-        return lookup(rows, F.broadcast(table), keys, how, nulls_match=nulls_match)
-    hot = hot_keys(rows if census is None else census, keys, weight)
+        return plain_lookup(rows, F.broadcast(table), keys, how, nulls_match)
+    compared = _as_compared(rows, table, keys)
+    hot = hot_keys(rows if census is None else census, compared, weight)
     if not hot.pieces:
-        return lookup(rows, table, keys, how, nulls_match=nulls_match)
-    pieces = hot.pieces_of(keys)
+        return plain_lookup(rows, table, keys, how, nulls_match)
+    pieces = hot.pieces_of(compared)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     if not nulls_match:
         copied = copied.where(" and ".join(f"`{key}` is not null" for key in keys))
-    return lookup(dealt, copied, [*keys, "_salt"], how, nulls_match=True).drop("_salt")
+    return plain_lookup(dealt, copied, [*keys, "_salt"], how, nulls_match=True).drop("_salt")

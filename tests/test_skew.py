@@ -4,11 +4,14 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from clipshelf.cli import entry_points
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.skew import hot_keys, salted_lookup
-from clipshelf.plans import bundles, search
-from tests.helpers import frame, tuples
+from clipshelf.plans import audits, bundles, groups, search
+from clipshelf.plans.videos import orphans
+from tests.helpers import assert_matches_sql, frame, tuples
 from tests.rows import product, search_page, video
 
 
@@ -37,8 +40,47 @@ def test_only_hot_keys_are_cut_and_in_proportion(spark):
 def test_salting_changes_no_result(spark, how, nulls_match):
     rows = spark.range(900).selectExpr("id", "case id % 4 when 0 then 2 when 1 then null when 2 then 3 else id end key")
     table = spark.range(0, 900, 3).selectExpr("nullif(id, 0) as key", "-id as value")
-    salted = salted_lookup(rows, table, ["key"], ["id"], how, nulls_match=nulls_match)
-    assert tuples(salted) == tuples(lookup(rows, table, ["key"], how, nulls_match=nulls_match))
+    same_key = F.expr("key <=> other" if nulls_match else "key = other")
+    expected = tuples(rows.join(table.toDF("other", "value"), same_key, how).drop("other"))
+    assert tuples(salted_lookup(rows, table, ["key"], ["id"], how, nulls_match=nulls_match)) == expected
+    assert tuples(lookup(rows, table, ["key"], how, nulls_match=nulls_match)) == expected
+
+
+@pytest.mark.parametrize("turned_off", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"])
+def test_any_lookup_is_salted_where_spark_would_not_split_it(spark, configure, turned_off):
+    configure({"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({turned_off: "false"})
+    keys = [(7, None, number)[number % 3] for number in range(3000)]
+    rows = spark.createDataFrame(enumerate(keys), "`row.id` bigint, key int").withColumn("tags", F.expr("map(1, 2)"))
+    found = lookup(rows, spark.range(3000).selectExpr("id as key", "-id as value"), ["key"]).drop("tags")
+    assert tuples(found) == [(number, key, key and -key) for number, key in enumerate(keys)]
+    assert largest_share(found) < 1 / 6
+
+
+def test_a_lookup_runs_nothing_where_spark_splits(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "true"})
+    unreadable = spark.range(9).selectExpr("id", "bigint(raise_error('counted')) as key")
+    assert lookup(unreadable, spark.range(9).toDF("key"), ["key"]).columns == ["id", "key"]
+
+
+def test_bare_keys_and_streams_are_joined_unsalted(spark):
+    table = spark.range(2).selectExpr("id as value", "-id as negated")
+    assert tuples(lookup(spark.range(99).selectExpr("1L as value"), table, ["value"])) == [(1, -1)] * 99
+    assert lookup(spark.readStream.format("rate").load(), table, ["value"]).isStreaming
+
+
+def test_a_shop_and_a_phrase_with_a_third_of_the_catalog_are_spread(spark):
+    products = frame(spark, "products", [product(row, shop=row % 200 if row % 3 else 1) for row in range(3000)])
+    products = products.withColumn("search_phrase", F.col("shop_id").cast("string"))
+    videos = frame(spark, "videos", [video(row, shop=row if row % 3 else 999) for row in range(3000)])
+    assert largest_share(groups.choose_groups(products, "shop_id", 0)) < 1 / 6
+    assert largest_share(audits.phrase_conflicts(products)) < 1 / 6
+    assert largest_share(orphans(videos, products)) < 1 / 6
+
+
+@pytest.mark.parametrize("name", ["catalog_validation", "page_acceptance", "stale_products", "uploaded_line_report"])
+def test_whole_results_stay_the_same(spark, odd_inputs, name):
+    assert_matches_sql(entry_points()[name](spark, odd_inputs), odd_inputs, name)
 
 
 def test_a_shop_with_a_third_of_all_videos_is_spread(spark):
@@ -53,5 +95,5 @@ def test_a_phrase_with_a_third_of_all_searches_is_spread(spark):
     pages = frame(spark, "search_pages", [search_page(number, phrase, "") for number, phrase in enumerate(phrases)])
     owners = search.phrase_owners(frame(spark, "products", map(product, range(3000))))
     results = search.read_results(pages)
-    assert largest_share(lookup(results, owners, search.PHRASE_KEY).where("link is not null")) > 1 / 3
+    assert largest_share(results.join(owners, list(search.PHRASE_KEY)).where("link is not null")) > 1 / 3
     assert largest_share(search.match_results(results, owners, pages).where("link is not null")) < 1 / 6
