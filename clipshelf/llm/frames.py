@@ -1,7 +1,9 @@
 """DataFrame and column helpers that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,10 @@ from clipshelf.operators.lineage import written
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# For each session that is staging rows, how many threads do so, and its own cleanup setting.
+_STAGING: dict[SparkSession, tuple[int, str]] = {}
+_STAGING_LOCK = Lock()
+
 
 def digest_of(value: Column | str) -> Column:
     """The first 128 bits of a string's SHA-256, which stand in for it in shuffles. Null counts as empty."""
@@ -54,18 +60,31 @@ def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
     return lookup(packed(rows, added, **keys), table, list(keys), nulls_match=True).select("row.*", *added)
 
 
+@contextmanager
+def _cleaning_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the cleanup of shuffle files on. Of threads that overlap, the last to leave puts the setting back."""
+    with _STAGING_LOCK:
+        threads, before = _STAGING.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _STAGING[spark] = threads + 1, before
+    try:
+        yield
+    finally:
+        with _STAGING_LOCK:
+            threads, before = _STAGING.pop(spark)
+            if threads > 1:
+                _STAGING[spark] = threads - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and let Spark drop the shuffle files that led to them at once.
 
     Otherwise those files wait for a garbage collection, and several passes over a corpus pile up on disk.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _cleaning_shuffles(rows.sparkSession):
         return written(rows)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def use_small_batches(spark: SparkSession) -> None:
