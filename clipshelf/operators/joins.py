@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DateType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import BinaryType, DataType, DateType, IntegralType, StringType, StructType, TimestampType
 
 from clipshelf.operators.skew import JoinKind, plain_lookup, salted_lookup
 
@@ -18,9 +18,15 @@ def _splits_hot_partitions(spark: SparkSession) -> bool:
     return all(spark.conf.get(setting).lower() == "true" for setting in _SPLITTING_SETTINGS)
 
 
+def _is_repeatable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_repeatable(field.dataType) for field in kind)
+    return isinstance(kind, _REPEATABLE_TYPES)
+
+
 def _salt_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """The quoted names of the columns that may tell a key's rows apart."""
-    names = (field.name for field in rows.schema if isinstance(field.dataType, _REPEATABLE_TYPES))
+    names = (field.name for field in rows.schema if _is_repeatable(field.dataType))
     return ["`" + name.replace("`", "``") + "`" for name in names if name not in keys]
 
 

@@ -57,6 +57,11 @@ def test_any_lookup_is_salted_where_spark_would_not_split_it(spark, configure, t
     assert largest_share(found) < 1 / 6
 
 
+def test_rows_that_differ_only_inside_a_struct_are_spread(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) as key", "'failed' as status", "struct(id) as moment")
+    assert largest_share(lookup(rows, spark.range(3000).toDF("key"), ["key"], "semi")) < 1 / 6
+
+
 def test_a_lookup_runs_nothing_where_spark_splits(spark, configure):
     configure({"spark.sql.adaptive.enabled": "true"})
     unreadable = spark.range(9).selectExpr("id", "bigint(raise_error('counted')) as key")
