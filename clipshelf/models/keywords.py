@@ -4,17 +4,24 @@ Each word of a title votes for the keywords that it has appeared under. The mode
 votes, so it is learned by aggregation and applied by a join, for any number of words and keywords.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipshelf.functions.text import title_words
 from clipshelf.operators.joins import lookup
+from clipshelf.operators.lineage import written
 from clipshelf.operators.picks import first_per_key
 from clipshelf.sources.workspace import Workspace
 
 # Imagined titles under no keyword, which keep a word seen once from looking certain.
 _PRIOR_TITLES = 2
 
+# The weights above which votes are tallied, pass by pass. A word's shares add up to less than one, so it has
+# fewer than 8 votes above the first floor, however many keywords there are. The last pass leaves out no vote.
+_FLOORS = (*(10**9 // votes**2 for votes in (8, 64, 512, 4096)), 0)
+
 
 def _with_wording(products: DataFrame) -> DataFrame:
     """Add the distinct ``words`` of each title, in an order that is the same for titles with the same words."""
@@ -37,15 +44,62 @@ def learn_votes(labelled: DataFrame) -> DataFrame:
     return votes.unionByName(commonest.select("keyword"), allowMissingColumns=True)
 
 
+def _shortlist(wordings: DataFrame, votes: DataFrame, floor: int) -> DataFrame:
+    """The keywords that can still win each wording after the votes above a floor, each with its number of ``rivals``.
+
+    A word gives any other keyword at most its heaviest vote that was left out, its ``slack``. Where the slack of all
+    words could carry a keyword to the top by itself, the wording gets a single row that ``is_open`` instead.
+    """
+    slacks = votes.where(f"weight <= {floor}").groupBy("word").agg(F.max("weight").alias("slack"))
+    heavy = lookup(votes.where(f"weight > {floor}"), slacks, ["word"]).selectExpr(
+        "word", "keyword", "weight", "weight - zeroifnull(slack) as surplus"
+    )
+    words = wordings.selectExpr("wording", "explode(words) as word")
+    tallies = (
+        lookup(words, heavy.unionByName(slacks, allowMissingColumns=True), ["word"], "inner")
+        .repartition("wording")
+        .groupBy("wording", "keyword")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("weight", "surplus", "slack")))
+    )
+    of_wording = Window.partitionBy("wording")
+    return (
+        tallies.withColumns({"lead": F.max("weight").over(of_wording), "all_slack": F.sum("slack").over(of_wording)})
+        .withColumn("is_open", F.expr("all_slack >= lead"))
+        .where("if(is_open, slack > 0, surplus + all_slack >= lead)")
+        .select("wording", "keyword", "is_open", (F.count("*").over(of_wording) - 1).alias("rivals"))
+    )
+
+
+def _winners(wordings: DataFrame, votes: DataFrame) -> DataFrame:
+    """The ``keyword`` with the most weight, the lowest of equals, for each wording in which a word votes.
+
+    A common word votes lightly for nearly every keyword. Such votes are fetched only for the keywords whose
+    race they can decide, so that a title does not meet all keywords.
+    """
+    undecided, shortlists = wordings, []
+    for floor in _FLOORS:
+        shortlists.append(written(_shortlist(undecided, votes, floor)))
+        still_open = shortlists[-1].where("is_open")
+        if still_open.isEmpty():
+            break
+        undecided = wordings.join(still_open, "wording", "semi")
+    listed = reduce(DataFrame.union, shortlists).where("not is_open")
+
+    contested = listed.where("rivals > 0").join(wordings, "wording")
+    wanted = contested.selectExpr("wording", "keyword", "explode(words) as word")
+    fetched = lookup(wanted, votes, ["word", "keyword"], "inner")
+    tallies = fetched.groupBy("wording", "keyword").agg(F.sum("weight").alias("weight"))
+    recounted = first_per_key(tallies, ["wording"], [-F.col("weight"), "keyword"])
+    return listed.where("rivals = 0").select("wording", "keyword").unionByName(recounted.drop("weight"))
+
+
 def predict_keywords(products: DataFrame, votes: DataFrame) -> DataFrame:
     """Add the ``predicted`` keyword: the one with the most weight, or the commonest if no word votes.
 
     Every vote counts. Many catalogs hold the same titles, so each set of words is scored only once.
     """
     worded = _with_wording(products).withColumn("wording", F.unhex(F.md5(F.array_join("words", " "))))
-    words = worded.dropDuplicates(["wording"]).selectExpr("wording", "explode(words) as word")
-    tallies = lookup(words, votes, ["word"], "inner").groupBy("wording", "keyword").agg(F.sum("weight").alias("weight"))
-    winners = first_per_key(tallies, ["wording"], [-F.col("weight"), "keyword"])
+    winners = _winners(written(worded.select("wording", "words").distinct()), votes)
     commonest = votes.where("word is null").select("keyword").scalar()
     predicted = lookup(worded, winners.selectExpr("wording", "keyword as predicted"), ["wording"])
     return predicted.select(*products.columns, F.coalesce("predicted", commonest).alias("predicted"))

@@ -1,13 +1,15 @@
 """Models: quality on held-out rows, no leaks from those rows, and sound output for awkward input."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from clipshelf import Workspace, models
-from clipshelf.models import recommendations, segments
+from clipshelf.models import keywords, recommendations, segments
+from clipshelf.operators.joins import lookup
 from tests.helpers import at, frame, records, run_sql, tuples, write_inputs
 from tests.rows import attempt, clip, product
 
@@ -152,6 +154,40 @@ def test_a_word_votes_however_many_keywords_it_appears_under(report):
     assert predicted == [("commonest",)] * 5 + [("k00",)] * 40
 
 
+def test_a_word_under_every_keyword_does_not_pair_all_titles_with_all_keywords(spark, monkeypatch):
+    titled = [(f"k{number}", f"new item{number}") for number in range(300)]
+    products, joined_rows = frame(spark, "keyword string, title string", titled), []
+
+    def counted_lookup(*arguments):
+        joined = lookup(*arguments)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(keywords, "lookup", counted_lookup)
+    predicted = keywords.predict_keywords(products, keywords.learn_votes(products))
+    assert tuples(predicted, "predicted", "title") == sorted(titled)
+    assert sum(joined_rows) < 20 * len(titled)
+
+
+def test_predictions_equal_a_count_of_every_vote_however_light_or_tied(spark):
+    chance, votes = random.Random(3), defaultdict(dict)
+    for number in range(40):
+        unit = chance.choice([1, 30, 2_000, 100_000, 6_000_000, 50_000_000])
+        votes[f"w{number}"] = {f"k{key}": unit * chance.randint(1, 4) for key in chance.sample(range(20), 8)}
+    titles = [" ".join(chance.sample([*votes, "unseen"], chance.randint(1, 5))) for _ in range(600)] + ["unseen"]
+    model = [(word, *vote) for word in votes for vote in votes[word].items()] + [(None, "commonest", None)]
+
+    def winner(title: str) -> str:
+        tally = sum((Counter(votes[word]) for word in title.split()), Counter())
+        return min(tally, key=lambda keyword: (-tally[keyword], keyword), default="commonest")
+
+    predicted = keywords.predict_keywords(
+        frame(spark, "title string", [(title,) for title in titles]),
+        frame(spark, "word string, keyword string, weight bigint", model),
+    )
+    assert tuples(predicted) == sorted((title, winner(title)) for title in titles)
+
+
 @pytest.mark.parametrize("name", models.__all__)
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_inputs, name):
     assert getattr(models, name)(spark, empty_inputs).isEmpty()
