@@ -38,12 +38,6 @@ def _started_before(moment: str | None) -> Column:
     return F.col("started_at") < parsed.replace(tzinfo=parsed.tzinfo or UTC)
 
 
-def _start_table(data: Workspace, table: Table) -> None:
-    """Take a table into the store with each account's first row of a key."""
-    stored = data.table(table)
-    stored.replace(first_per_key(stored.read(), ["account", table.search_key], table.key))
-
-
 def _keep_offers(data: Workspace, offer_pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The products that some runs keep. Their bad pages and rejected offers join those of earlier calls."""
     with (
@@ -59,16 +53,29 @@ def _keep_offers(data: Workspace, offer_pages: DataFrame, runs: DataFrame) -> Da
     return kept
 
 
-def _add_unknown(data: Workspace, table: Table, arriving: DataFrame, arrival: Sequence[str]) -> DataFrame:
+def _add_unknown(
+    data: Workspace, table: Table, arriving: DataFrame, arrival: Sequence[str], is_first_call: bool
+) -> DataFrame:
     """Append the first row of each key that its account lacks; give the ``run_id`` behind each key's stored row.
 
     Rows that a stopped call has stored already name their run, so they are credited to it and not added again.
+    The first call also takes the table into the store, with each account's first row of a key. It does so in the same
+    write, since every write costs a file per account.
     """
     stored, keys = data.table(table), ["account", table.search_key]
     firsts = written(first_per_key(arriving, keys, arrival))
-    held = written(stored.matching(firsts).select(*keys, "run_id"))
+    if is_first_call:
+        starting = written(first_per_key(stored.read(), keys, table.key))
+        matching = lookup(starting, firsts.select(*keys), keys, "semi", nulls_match=True)
+    else:
+        matching = stored.matching(firsts)
+    held = written(matching.select(*keys, "run_id"))
     unknown = lookup(firsts, held.drop("run_id"), keys, "anti", nulls_match=True)
-    stored.append(unknown.withColumn("is_uploaded", F.lit(False)), *arrival)
+    added = unknown.withColumn("is_uploaded", F.lit(False))
+    if is_first_call:
+        stored.replace(starting.unionByName(stored.with_new_ids(added, *arrival), allowMissingColumns=True))
+    else:
+        stored.append(added, *arrival)
     return unknown.select("run_id").union(held.select("run_id"))
 
 
@@ -108,8 +115,7 @@ def _collect_due(data: Workspace, is_due: Column, call_no: int = 1) -> None:
     if runs.isEmpty():
         return
     last_call = collected.agg(F.zeroifnull(F.max("call_no"))).first()[0]
-    if not last_call:
-        together(data.spark, *(partial(_start_table, data, table) for table in (PRODUCTS, VIDEOS)))
+    add_unknown = partial(_add_unknown, data, is_first_call=not last_call)
 
     is_near = within_range(runs, "run_id")
     offer_pages, search_pages = (
@@ -119,7 +125,7 @@ def _collect_due(data: Workspace, is_due: Column, call_no: int = 1) -> None:
     kept = _keep_offers(data, offer_pages, runs)
     products_added, found = together(
         data.spark,
-        lambda: _add_unknown(data, PRODUCTS, kept, pages.OFFER_POSITION),
+        lambda: add_unknown(PRODUCTS, kept, pages.OFFER_POSITION),
         lambda: _find_videos(data, search_pages, kept),
     )
     counts = _counts_by(
@@ -127,7 +133,7 @@ def _collect_due(data: Workspace, is_due: Column, call_no: int = 1) -> None:
         kept_offers=kept,
         found_videos=found.select("run_id", "video_url").distinct(),
         products_added=products_added,
-        videos_added=_add_unknown(data, VIDEOS, found, ["run_id", "first_request", "link_pos"]),
+        videos_added=add_unknown(VIDEOS, found, ["run_id", "first_request", "link_pos"]),
     )
     ledger.upsert(_ledger_rows(data, runs, counts).withColumn("call_no", F.lit(max(call_no, last_call + 1))))
 

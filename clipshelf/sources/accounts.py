@@ -24,9 +24,17 @@ def in_folders_of(batch: DataFrame) -> Column:
     return among_values(with_folder(batch.select("account")), "folder")
 
 
-def in_account_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def few_folders(batch: DataFrame, most: int) -> list[str] | None:
+    """The folders of a batch's accounts as they are named on disk, unless there are over ``most`` of them."""
+    names = with_folder(batch.select("account").distinct()).select("folder").take(most + 1)
+    return [f"folder={name or '__HIVE_DEFAULT_PARTITION__'}" for (name,) in names] if len(names) <= most else None
+
+
+def in_account_order(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Rows ready to be written by ``folder``, so that an account's follow ``order`` from its first file to its last.
 
     Even ranges keep a small account together and spread a large one over many tasks.
     """
-    return with_folder(rows).repartitionByRange("folder", *order).sortWithinPartitions("folder", *order)
+    named, columns = with_folder(rows), ["folder", *order]
+    ranges = named.repartitionByRange(tasks, *columns) if tasks else named.repartitionByRange(*columns)
+    return ranges.sortWithinPartitions(*columns)

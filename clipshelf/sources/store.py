@@ -9,6 +9,9 @@ The table is its latest snapshot with that snapshot's changes. Snapshot 0 stands
 the store starts from, and holds only changes. Nothing is overwritten or deleted; older ``snapshot=``
 folders are history, to be removed by whoever owns the store.
 
+Listing and opening a folder takes longer than reading a small account's rows. So a version with many small accounts
+holds its rows once more in a few large files, under ``_packed``, for reads that concern more than a few accounts.
+
 A version has one successor. A writer sets its marker only after it has claimed to follow the version that it read,
 so of two that overlap, the later one gets a ``WriteConflict`` and its rows never show.
 """
@@ -17,16 +20,16 @@ from contextlib import suppress
 from functools import reduce
 from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clipshelf.operators.joins import lookup
-from clipshelf.operators.lineage import written
+from clipshelf.operators.lineage import release, written
 from clipshelf.operators.pruning import equality_probes, estimated_bytes, within_range
 from clipshelf.schemas import Table
 from clipshelf.sources import files
-from clipshelf.sources.accounts import in_account_order, in_folders_of, with_folder
+from clipshelf.sources.accounts import few_folders, in_account_order, in_folders_of, with_folder
 from clipshelf.sources.claims import claim, claim_numbered, claimed
 from clipshelf.sources.inputs import empty_table
 
@@ -42,10 +45,17 @@ _WORTH_PROBING_BYTES = 16 << 20
 _ROW_GROUP_ROWS = 100_000
 _FALSE_POSITIVE_RATE = 1e-5
 
-_APPENDER = "appender"
+# Spark lists up to this many folders without a job. A small account's rows are read faster than its folder is opened.
+_FEW_ACCOUNTS = 32
+_SMALL_ACCOUNT_BYTES = 256 << 10
 
-# The columns that a write may have besides the declared ones.
-_EXTRAS = (("removed", "boolean"), ("folder", "string"))
+# What one task writes of many small accounts. By their bytes alone, Spark would give it thousands of files.
+_ACCOUNTS_PER_TASK = 100
+_BYTES_PER_TASK = 16 << 20
+
+_PACKED = "_packed/rows"
+
+_APPENDER = "appender"
 
 
 class WriteConflict(RuntimeError):
@@ -104,7 +114,7 @@ class StoredTable:
         is_wanted = F.lit(True) if keys is None else keys
         if accounts_of is not None:
             is_wanted &= in_folders_of(accounts_of)
-        return self._current(self._every_row(versions).where(is_wanted), versions, is_wanted)
+        return self._current(self._every_row(versions, accounts_of).where(is_wanted), versions, is_wanted, accounts_of)
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """The rows that have the account and the ``search_key`` of a row in a batch. Nulls are equal.
@@ -113,11 +123,12 @@ class StoredTable:
         """
         versions, keys = self._versions(), ["account", self.table.search_key]
         is_wanted = in_folders_of(batch)
-        rows = self._every_row(versions).where(is_wanted)
+        rows = self._every_row(versions, batch).where(is_wanted)
         if estimated_bytes(rows) >= _WORTH_PROBING_BYTES and (probes := equality_probes(batch, self.table.search_key)):
             rows = written(reduce(DataFrame.union, map(rows.where, probes)))
             is_wanted &= within_range(rows, *self.table.key)
-        return lookup(self._current(rows, versions, is_wanted), batch.select(*keys), keys, "semi", nulls_match=True)
+        current = self._current(rows, versions, is_wanted, batch)
+        return lookup(current, batch.select(*keys), keys, "semi", nulls_match=True)
 
     def last_id(self) -> int:
         """A number, at least 0, that no row id exceeds. It is noted down, so that each version is scanned just once."""
@@ -152,8 +163,12 @@ class StoredTable:
 
         Such a change replaces nothing, so a table that is only appended to is read by a plain scan.
         """
+        self._change(self.with_new_ids(rows, *order), _APPENDER)
+
+    def with_new_ids(self, rows: DataFrame, *order: str) -> DataFrame:
+        """Give rows ids above all stored ones, which within an account rise in the given order."""
         new_id = F.monotonically_increasing_id() + (self.last_id() + 1)
-        self._change(in_account_order(rows, order).withColumn(*self.table.key, new_id), _APPENDER)
+        return in_account_order(rows, order).withColumn(*self.table.key, new_id)
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that reading is a plain scan again."""
@@ -195,11 +210,11 @@ class StoredTable:
         rows = empty_table(self.spark, self.table.schema) if self._initial is None else self._initial
         return with_folder(rows) if self.table.account_order else rows
 
-    def _every_row(self, versions: list[str]) -> DataFrame:
+    def _every_row(self, versions: list[str], accounts_of: DataFrame | None = None) -> DataFrame:
         """The rows of all versions, also those that a later one replaces."""
         if not versions:
             return self._starting_rows()
-        rows = self._scan(versions)
+        rows = self._scan(versions, accounts_of)
         return rows.unionByName(self._starting_rows(), allowMissingColumns=True) if _number(versions[0]) else rows
 
     def _replacing(self, versions: list[str]) -> list[str]:
@@ -210,10 +225,13 @@ class StoredTable:
             changes -= set(map(dirname, appenders))
         return sorted(changes)
 
-    def _current(self, rows: DataFrame, versions: list[str], is_wanted: Column) -> DataFrame:
+    def _current(
+        self, rows: DataFrame, versions: list[str], is_wanted: Column, accounts_of: DataFrame | None
+    ) -> DataFrame:
         """Those of some rows that no change has replaced or removed. ``is_wanted`` holds for all their changes."""
         if changes := self._replacing(versions):
-            newest = self._scan(changes).where(is_wanted).groupBy(*self.table.key).agg(F.max("change").alias("newest"))
+            changed = self._scan(changes, accounts_of).where(is_wanted)
+            newest = changed.groupBy(*self.table.key).agg(F.max("change").alias("newest"))
             rows = lookup(rows, newest, self.table.key, nulls_match=True)
             rows = rows.where("zeroifnull(change) >= zeroifnull(newest) and removed is null")
         return self._conform(rows.drop("change"))
@@ -222,24 +240,51 @@ class StoredTable:
         """Exactly the declared columns and any ``extra`` ones; missing ones are null."""
         return rows.to(StructType.fromDDL(self.table.schema + extra)) if self.table.schema else rows
 
-    def _scan(self, versions: list[str]) -> DataFrame:
+    def _scan(self, versions: list[str], accounts_of: DataFrame | None = None) -> DataFrame:
+        """The rows of some versions. Of a packed one, only the folders of a few ``accounts_of`` are ever opened."""
         reader = self.spark.read.option("basePath", dirname(versions[0]))
+        reader = reader.option("parquet.page.verify-checksum.enabled", "true")
         if self.table.schema:
             reader = reader.schema(f"{self.table.schema}, removed boolean, change int, folder string")
-        return reader.parquet(*versions)
+        packed = [version for version in versions if files.exists(self.spark, f"{version}/{_PACKED}")]
+        plain = [version for version in versions if version not in packed]
+        if packed and accounts_of is not None and (names := few_folders(accounts_of, _FEW_ACCOUNTS)) is not None:
+            folders = (f"{version}/{name}" for version in packed for name in names)
+            return reader.parquet(*plain, *(folder for folder in folders if files.exists(self.spark, folder)))
+        layouts = plain, [f"{version}/{_PACKED}" for version in packed]
+        return reduce(DataFrame.unionByName, (reader.parquet(*paths) for paths in layouts if paths))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        """Write one version and commit it. Rows that come from ``in_account_order`` are not sorted again."""
+        """Write one version and commit it."""
         predecessor = self._read_at.pop(self.table.name)
-        rows = self._conform(rows, "".join(f", {name} {kind}" for name, kind in _EXTRAS if name in rows.columns))
-        if self.table.account_order and "folder" not in rows.columns:
-            rows = in_account_order(rows, self.table.account_order)
-        writer = rows.write.partitionBy("folder") if self.table.account_order else rows.write
-        if self.table.search_key:
-            writer = writer.options(**_bloom_filter_options(self.table.search_key))
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").mode("append").parquet(folder)
+        rows = self._conform(rows, ", removed boolean" if "removed" in rows.columns else "")
+        if self.table.account_order:
+            self._write_accounts(rows, folder)
+        else:
+            self._writer(rows).parquet(folder)
         self._commit(folder, predecessor)
 
+    def _write_accounts(self, rows: DataFrame, folder: str) -> None:
+        """Write each account's folder, and pack many small ones. The rows are computed once, so that both agree."""
+        staged = written(rows)
+        try:
+            accounts, size = staged.agg(F.approx_count_distinct("account")).first()[0], estimated_bytes(staged)
+            tasks, options = None, {}
+            if accounts > max(_FEW_ACCOUNTS, size // _SMALL_ACCOUNT_BYTES):
+                self._writer(with_folder(staged)).parquet(f"{folder}/{_PACKED}")
+                cores = self.spark.sparkContext.defaultParallelism
+                tasks = max(cores, accounts // _ACCOUNTS_PER_TASK, size // _BYTES_PER_TASK)
+                # Parquet's pages carry checksums of their own, which spares a second file for each account.
+                options = files.NO_CHECKSUMS
+            ordered = in_account_order(staged, self.table.account_order, tasks)
+            self._writer(ordered).options(**options).partitionBy("folder").parquet(folder)
+        finally:
+            release(staged)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        return writer.options(**_bloom_filter_options(self.table.search_key)) if self.table.search_key else writer
+
     def _commit(self, folder: str, predecessor: str) -> None:
         if self._latest(self._live_versions()) == predecessor:
             succession = f"{predecessor}/_next"

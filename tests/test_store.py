@@ -120,6 +120,25 @@ def test_a_batch_reads_only_the_folders_of_its_accounts(spark, notes):
     assert tuples(notes.read(accounts_of=batch)) == [(1, "é", "d"), (2, "", "b")]
 
 
+def test_many_small_accounts_are_read_from_few_files_and_a_few_from_their_own_folders(spark, notes):
+    values = [(number, f"Shop {number % 50}", "a") for number in range(150)]
+    notes.replace(rows(spark, *values))
+    notes.upsert(rows(spark, *((number, account, "b") for number, account, _ in values[:50])))
+    notes.upsert(rows(spark, values[50]).selectExpr("*", "true as removed"))
+    current = [(number, account, "b" if number < 50 else "a") for number, account, _ in values if number != 50]
+    assert tuples(notes.read()) == current
+    assert sum("/folder=" in path for path in notes.read().inputFiles()) == 1
+    (snapshot,) = Path(notes.location).glob("*/change=000000000")
+    assert tuples(spark.read.parquet(str(snapshot)).drop("folder")) == values
+
+    of_one = notes.read(accounts_of=rows(spark, values[0]))
+    assert tuples(of_one) == [(0, "Shop 0", "b"), (100, "Shop 0", "a")]
+    assert all("/folder=shop-0~" in path for path in of_one.inputFiles())
+    notes.compact()
+    assert tuples(notes.matching(rows(spark, *values))) == current[50:]
+    assert notes.matching(rows(spark, (0, "newcomer", "a"))).isEmpty()
+
+
 def test_only_the_tables_of_a_new_deployment_may_be_missing(spark, tmp_path, store):
     data = Workspace(spark, str(tmp_path), store)
     assert [table.count() for table in data.read_all("products", "videos", "media_files")] == [0, 0, 0]
