@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipshelf.operators.joins import lookup
+from clipshelf.operators.lineage import written
 from clipshelf.operators.ordered import number_sorted
 
 # Up to this many rows per key, Spark applies a rank filter before the shuffle as well as after it.
@@ -34,6 +36,17 @@ def first_per_key(
     return _one_per_key(rows, keys, order, F.min_by, totals)
 
 
+def without_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``first_per_key`` for stored rows of which few share a key.
+
+    Counting digests of the keys finds those few, and only they are sorted by key and compared.
+    """
+    digested = rows.withColumn("_digest", F.xxhash64(*keys))
+    repeated = written(digested.groupBy("_digest").count().where("count > 1").select("_digest"))
+    shared, single = (lookup(digested, repeated, ["_digest"], how).drop("_digest") for how in ("semi", "anti"))
+    return first_per_key(shared, keys, order).unionByName(single)
+
+
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **totals: Column
 ) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Scan filters that a small batch implies for a large table, so that most of the table is never read.
+"""Filters that a batch implies for a large table, so that most of the table is never read, or never compared.
 
 They only save work: each lets through at least the rows that a join with the batch would keep.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipshelf.operators.lineage import written
+
 _HASH_BUCKETS = 1 << 17
 
 # A list of values that is to be part of a plan stays within these.
@@ -33,6 +37,15 @@ def within_range(batch: DataFrame, column: str, margin: int = 0) -> Column:
     return F.col(column).between(*batch.agg(F.min(column) - margin, F.max(column) + margin).first())
 
 
+def sifted_by(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys have the digest of some in a batch, where they must be of the same types.
+
+    Digests can be broadcast for a far larger batch than texts can, and beyond that they sort faster.
+    """
+    digest = F.xxhash64(*keys)
+    return rows.join(written(batch.select(digest.alias("_digest"))), digest == F.col("_digest"), "semi")
+
+
 def equality_probes(batch: DataFrame, column: str) -> list[Column]:
     """Disjoint filters for the batch's texts in a column, which Bloom filters can answer; none if the texts are many.
 

@@ -11,11 +11,14 @@ folders are history, to be removed by whoever owns the store.
 
 Listing and opening a folder takes longer than reading a small account's rows. So a version with many small accounts
 holds its rows once more in a few large files, under ``_packed``, for reads that concern more than a few accounts.
+A series of such changes may be packed only. A *filing* then writes their rows to the accounts' folders in one go. It is
+a version that changes nothing, so only reads of a few accounts open it.
 
 A version has one successor. A writer sets its marker only after it has claimed to follow the version that it read,
 so of two that overlap, the later one gets a ``WriteConflict`` and its rows never show.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
 from functools import reduce
 from posixpath import dirname
@@ -26,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import release, written
-from clipshelf.operators.pruning import equality_probes, estimated_bytes, within_range
+from clipshelf.operators.pruning import equality_probes, estimated_bytes, sifted_by, within_range
 from clipshelf.schemas import Table
 from clipshelf.sources import files
 from clipshelf.sources.accounts import few_folders, in_account_order, in_folders_of, with_folder
@@ -54,8 +57,12 @@ _ACCOUNTS_PER_TASK = 100
 _BYTES_PER_TASK = 16 << 20
 
 _PACKED = "_packed/rows"
+_PACKED_ONLY = "_packed/_only"
 
 _APPENDER = "appender"
+_FILER = "filer"
+
+_MARKS = ("removed", "new_key")
 
 
 class WriteConflict(RuntimeError):
@@ -81,7 +88,7 @@ class StoredTable:
     """One table of a store. It starts as ``initial`` or as empty.
 
     ``read_at`` has, by table, the version that was first read since the last write. Objects that share it act as
-    one writer.
+    one writer. With ``files_later`` set, changes of many small accounts get their folders only from ``file_changes``.
     """
 
     def __init__(
@@ -95,6 +102,7 @@ class StoredTable:
         self.spark = spark
         self.table = table
         self.location = f"{store}/{table.name}"
+        self.files_later = False
         self._initial = initial
         self._read_at = {} if read_at is None else read_at
 
@@ -119,14 +127,19 @@ class StoredTable:
     def matching(self, batch: DataFrame) -> DataFrame:
         """The rows that have the account and the ``search_key`` of a row in a batch. Nulls are equal.
 
-        Of a large table, a small batch reads only the row groups whose Bloom filter knows one of its keys.
+        Of a large table, a small batch reads only the row groups whose Bloom filter knows one of its keys. A large
+        batch sifts the rows by digests of its keys, before any texts are compared.
         """
         versions, keys = self._versions(), ["account", self.table.search_key]
-        is_wanted = in_folders_of(batch)
+        # The initial rows lie in no folders, so working out their folders' names would skip nothing.
+        is_wanted = F.isnull("change") | in_folders_of(batch)
         rows = self._every_row(versions, batch).where(is_wanted)
-        if estimated_bytes(rows) >= _WORTH_PROBING_BYTES and (probes := equality_probes(batch, self.table.search_key)):
-            rows = written(reduce(DataFrame.union, map(rows.where, probes)))
-            is_wanted &= within_range(rows, *self.table.key)
+        if estimated_bytes(rows) >= _WORTH_PROBING_BYTES:
+            if probes := equality_probes(batch, self.table.search_key):
+                rows = written(reduce(DataFrame.union, map(rows.where, probes)))
+                is_wanted &= within_range(rows, *self.table.key)
+            else:
+                rows = sifted_by(rows, batch, keys)
         current = self._current(rows, versions, is_wanted, batch)
         return lookup(current, batch.select(*keys), keys, "semi", nulls_match=True)
 
@@ -154,7 +167,8 @@ class StoredTable:
     def upsert(self, rows: DataFrame) -> None:
         """Put these rows in the place of all rows with the same key. Doing so twice changes nothing.
 
-        A row with ``removed`` set to true only takes its key away.
+        A row with ``removed`` set to true only takes its key away. With ``new_key`` set to true, the writer vouches
+        that the table never had the key, which spares reads the search for rows to replace; write such a row only once.
         """
         self._change(rows, "writer")
 
@@ -175,6 +189,16 @@ class StoredTable:
         if any(_number(version) > 0 for version in self._live_versions()):
             self.replace(self.read())
 
+    def file_changes(self) -> None:
+        """Write the account folders that changes have left for later, with each key's rows as they are now."""
+        versions = self._versions()
+        if unfiled := self._unfiled(versions):
+            rows, latest = self._scan(unfiled), versions[-1]
+            standing = self._unreplaced(rows, versions[versions.index(unfiled[0]) + 1 :], F.lit(True), None)
+            folder = claim_numbered(self.spark, f"{dirname(latest)}/change=", _number(latest), role=_FILER)
+            self._write_folders(self._conform(standing, _MARKS), folder, self._tasks_for_small_accounts(rows))
+            self._commit(folder, self._read_at.pop(self.table.name))
+
     def _change(self, rows: DataFrame, role: str) -> None:
         versions = self._versions()
         if not versions and self._initial is None:
@@ -208,6 +232,7 @@ class StoredTable:
 
     def _starting_rows(self) -> DataFrame:
         rows = empty_table(self.spark, self.table.schema) if self._initial is None else self._initial
+        rows = rows.withColumn("change", F.lit(None).cast("int"))
         return with_folder(rows) if self.table.account_order else rows
 
     def _every_row(self, versions: list[str], accounts_of: DataFrame | None = None) -> DataFrame:
@@ -219,25 +244,42 @@ class StoredTable:
 
     def _replacing(self, versions: list[str]) -> list[str]:
         """The changes that may replace rows of earlier versions."""
-        changes = {version for version in versions if _number(version) > 0}
-        if changes:
-            appenders = files.matches_descending(self.spark, f"{dirname(versions[0])}/change=*/_{_APPENDER}-*")
-            changes -= set(map(dirname, appenders))
-        return sorted(changes)
+        changes = [version for version in versions if _number(version) > 0]
+        return sorted(set(changes) - set(self._written_as(_APPENDER, changes)))
+
+    def _written_as(self, role: str, versions: list[str]) -> list[str]:
+        """Those of some versions whose writer had a role."""
+        if not any(map(_number, versions)):
+            return []
+        owners = files.matches_descending(self.spark, f"{dirname(versions[0])}/change=*/_{role}-*")
+        return sorted(set(versions) & set(map(dirname, owners)))
+
+    def _unfiled(self, versions: list[str]) -> list[str]:
+        """The changes whose rows are in no account folder yet."""
+        filed_to = max(map(_number, self._written_as(_FILER, versions)), default=0)
+        later = (version for version in versions if _number(version) > filed_to)
+        return [version for version in later if files.exists(self.spark, f"{version}/{_PACKED_ONLY}")]
+
+    def _unreplaced(
+        self, rows: DataFrame, versions: list[str], is_wanted: Column, accounts_of: DataFrame | None
+    ) -> DataFrame:
+        """Those of some rows and removals whose key no later one of the versions has."""
+        if not (changes := self._replacing(versions)):
+            return rows
+        changed = self._scan(changes, accounts_of).where(is_wanted).where("new_key is not true")
+        newest = changed.groupBy(*self.table.key).agg(F.max("change").alias("newest"))
+        return lookup(rows, newest, self.table.key, nulls_match=True).where("zeroifnull(change) >= zeroifnull(newest)")
 
     def _current(
         self, rows: DataFrame, versions: list[str], is_wanted: Column, accounts_of: DataFrame | None
     ) -> DataFrame:
         """Those of some rows that no change has replaced or removed. ``is_wanted`` holds for all their changes."""
-        if changes := self._replacing(versions):
-            changed = self._scan(changes, accounts_of).where(is_wanted)
-            newest = changed.groupBy(*self.table.key).agg(F.max("change").alias("newest"))
-            rows = lookup(rows, newest, self.table.key, nulls_match=True)
-            rows = rows.where("zeroifnull(change) >= zeroifnull(newest) and removed is null")
-        return self._conform(rows.drop("change"))
-
-    def _conform(self, rows: DataFrame, extra: str = "") -> DataFrame:
-        """Exactly the declared columns and any ``extra`` ones; missing ones are null."""
+        standing = self._unreplaced(rows, versions, is_wanted, accounts_of)
+        return self._conform((rows if standing is rows else standing.where("removed is null")).drop("change"))
+
+    def _conform(self, rows: DataFrame, marks: Sequence[str] = ()) -> DataFrame:
+        """Exactly the declared columns, null where missing, and those of some ``marks`` that the rows have."""
+        extra = "".join(f", {mark} boolean" for mark in marks if mark in rows.columns)
         return rows.to(StructType.fromDDL(self.table.schema + extra)) if self.table.schema else rows
 
     def _scan(self, versions: list[str], accounts_of: DataFrame | None = None) -> DataFrame:
@@ -245,19 +287,21 @@ class StoredTable:
         reader = self.spark.read.option("basePath", dirname(versions[0]))
         reader = reader.option("parquet.page.verify-checksum.enabled", "true")
         if self.table.schema:
-            reader = reader.schema(f"{self.table.schema}, removed boolean, change int, folder string")
+            reader = reader.schema(f"{self.table.schema}, removed boolean, new_key boolean, change int, folder string")
         packed = [version for version in versions if files.exists(self.spark, f"{version}/{_PACKED}")]
-        plain = [version for version in versions if version not in packed]
-        if packed and accounts_of is not None and (names := few_folders(accounts_of, _FEW_ACCOUNTS)) is not None:
-            folders = (f"{version}/{name}" for version in packed for name in names)
-            return reader.parquet(*plain, *(folder for folder in folders if files.exists(self.spark, folder)))
-        layouts = plain, [f"{version}/{_PACKED}" for version in packed]
-        return reduce(DataFrame.unionByName, (reader.parquet(*paths) for paths in layouts if paths))
+        held_twice = [*packed, *self._written_as(_FILER, versions)] if self.table.account_order else packed
+        plain = [version for version in versions if version not in held_twice]
+        if held_twice and accounts_of is not None and (names := few_folders(accounts_of, _FEW_ACCOUNTS)) is not None:
+            folders = (f"{version}/{name}" for version in held_twice for name in names)
+            plain += [folder for folder in folders if files.exists(self.spark, folder)]
+            packed = self._unfiled(versions)
+        layouts = [paths for paths in (plain, [f"{version}/{_PACKED}" for version in packed]) if paths]
+        return reduce(DataFrame.unionByName, (reader.parquet(*paths) for paths in layouts or [[]]))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         """Write one version and commit it."""
         predecessor = self._read_at.pop(self.table.name)
-        rows = self._conform(rows, ", removed boolean" if "removed" in rows.columns else "")
+        rows = self._conform(rows, _MARKS)
         if self.table.account_order:
             self._write_accounts(rows, folder)
         else:
@@ -268,19 +312,28 @@ class StoredTable:
         """Write each account's folder, and pack many small ones. The rows are computed once, so that both agree."""
         staged = written(rows)
         try:
-            accounts, size = staged.agg(F.approx_count_distinct("account")).first()[0], estimated_bytes(staged)
-            tasks, options = None, {}
-            if accounts > max(_FEW_ACCOUNTS, size // _SMALL_ACCOUNT_BYTES):
+            if tasks := self._tasks_for_small_accounts(staged):
                 self._writer(with_folder(staged)).parquet(f"{folder}/{_PACKED}")
-                cores = self.spark.sparkContext.defaultParallelism
-                tasks = max(cores, accounts // _ACCOUNTS_PER_TASK, size // _BYTES_PER_TASK)
-                # Parquet's pages carry checksums of their own, which spares a second file for each account.
-                options = files.NO_CHECKSUMS
-            ordered = in_account_order(staged, self.table.account_order, tasks)
-            self._writer(ordered).options(**options).partitionBy("folder").parquet(folder)
+            if tasks and self.files_later and _number(folder) > 0:
+                files.touch(self.spark, f"{folder}/{_PACKED_ONLY}")
+            else:
+                self._write_folders(staged, folder, tasks)
         finally:
             release(staged)
 
+    def _tasks_for_small_accounts(self, rows: DataFrame) -> int | None:
+        """How many tasks write the folders of some stored rows, if those belong to many small accounts."""
+        accounts, size = rows.agg(F.approx_count_distinct("account")).first()[0], estimated_bytes(rows)
+        if accounts <= max(_FEW_ACCOUNTS, size // _SMALL_ACCOUNT_BYTES):
+            return None
+        return max(self.spark.sparkContext.defaultParallelism, accounts // _ACCOUNTS_PER_TASK, size // _BYTES_PER_TASK)
+
+    def _write_folders(self, rows: DataFrame, folder: str, tasks: int | None) -> None:
+        # Parquet's pages carry checksums of their own, which spares a second file for each of many small accounts.
+        options = files.NO_CHECKSUMS if tasks else {}
+        ordered = in_account_order(rows, self.table.account_order, tasks)
+        self._writer(ordered).options(**options).partitionBy("folder").parquet(folder)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         return writer.options(**_bloom_filter_options(self.table.search_key)) if self.table.search_key else writer

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipshelf.operators.joins import lookup
-from clipshelf.operators.lineage import cached
+from clipshelf.operators.lineage import cached, written
 from clipshelf.operators.ordered import with_rising_id
 from clipshelf.operators.picks import first_per_key
 from clipshelf.operators.pruning import within_range
@@ -18,7 +18,7 @@ from clipshelf.schemas import PRODUCT_DETAILS, PRODUCTS, REJECTED_OFFERS, SKIPPE
 from clipshelf.settings import DEFAULTS, Settings
 from clipshelf.sources.store import StoredTable
 from clipshelf.sources.workspace import Workspace
-from clipshelf.streaming.runner import read_log, run_stream
+from clipshelf.streaming.runner import account_target, read_log, run_stream
 
 
 @dataclass
@@ -36,16 +36,18 @@ class FirstArrivals:
     def merge(self, firsts: DataFrame) -> None:
         """Of each key's first row in a batch, write those that are new or that correct a stored one."""
         (row_id,) = self.target.table.key
-        with cached(firsts):
-            compared = lookup(firsts, self._held(firsts), self.keys, nulls_match=True)
-            changes = compared.where(f"{row_id} is null or {self.source} < held_source")
-            numbered = with_rising_id(changes, [self.source, *self.keys], "new_id", above=self.target.last_id())
-            placed = {
-                row_id: F.coalesce(row_id, "new_id"),
-                "is_uploaded": F.expr(f"if({row_id} is null, false, is_uploaded)"),
-                "streamed": F.lit(True),
-            }
-            self.target.upsert(numbered.withColumns(placed))
+        firsts = written(firsts)
+        # Once written, the held rows are known to be few if they are, and the batch is not shuffled to meet them.
+        compared = lookup(firsts, written(self._held(firsts)), self.keys, nulls_match=True)
+        changes = compared.where(f"{row_id} is null or {self.source} < held_source")
+        numbered = with_rising_id(changes, [self.source, *self.keys], "new_id", above=self.target.last_id())
+        placed = {
+            row_id: F.coalesce(row_id, "new_id"),
+            "is_uploaded": F.expr(f"if({row_id} is null, false, is_uploaded)"),
+            "streamed": F.lit(True),
+            "new_key": F.isnull(row_id),
+        }
+        self.target.upsert(numbered.withColumns(placed))
 
     def _held(self, firsts: DataFrame) -> DataFrame:
         """The first stored row of each arriving key: its ``held_source`` and the columns that do not arrive."""
@@ -63,16 +65,17 @@ def stream_collect_products(
     The other offers go to ``rejected_offers`` if they break a rule.
     """
     data = Workspace(spark, inputs, store, settings)
-    catalog, rejections = data.table(PRODUCTS), data.table(REJECTED_OFFERS)
-    arrivals = FirstArrivals(catalog, CATALOG_KEY, "offer_id")
+    rejections = data.table(REJECTED_OFFERS)
 
     def absorb(batch: DataFrame) -> None:
         parsed = offers.parse_offers(batch)
         rejections.upsert(offers.rejected(parsed, settings.eligibility).distinct())
         runs = data.read("collect_runs").where(within_range(batch, "run_id"))
-        arrivals.merge(offers.first_products(parsed, runs, settings.eligibility))
+        firsts = offers.first_products(parsed, runs, settings.eligibility)
+        FirstArrivals(catalog, CATALOG_KEY, "offer_id").merge(firsts)
 
-    run_stream(data, "collect_products", read_log(data, "offers"), absorb)
+    with account_target(data, PRODUCTS) as catalog:
+        run_stream(data, "collect_products", read_log(data, "offers"), absorb)
     return catalog.read().where("streamed and origin is null").select(*CATALOG_KEY, "offer_id", *PRODUCT_DETAILS)
 
 
@@ -85,14 +88,15 @@ def stream_collect_videos(
     ``skipped_searches``.
     """
     data = Workspace(spark, inputs, store, settings)
-    lists, skipped = data.table(VIDEOS), data.table(SKIPPED_SEARCHES)
-    arrivals = FirstArrivals(lists, VIDEO_KEY, "request_id")
+    skipped = data.table(SKIPPED_SEARCHES)
 
     def absorb(batch: DataFrame) -> None:
         owners = search.phrase_owners(data.table(PRODUCTS).read(accounts_of=batch))
         with cached(search.match_results(search.read_results(batch, settings.sites), owners, batch)) as matched:
             skipped.upsert(matched.where("reason is not null"))
-            arrivals.merge(first_per_key(search.found_videos(matched), VIDEO_KEY, ["request_id"]))
+            firsts = first_per_key(search.found_videos(matched), VIDEO_KEY, ["request_id"])
+            FirstArrivals(lists, VIDEO_KEY, "request_id").merge(firsts)
 
-    run_stream(data, "collect_videos", read_log(data, "search_pages"), absorb)
+    with account_target(data, VIDEOS) as lists:
+        run_stream(data, "collect_videos", read_log(data, "search_pages"), absorb)
     return lists.read().where("streamed").select(*VIDEO_KEY, "request_id", "search_phrase", "link")

@@ -15,7 +15,7 @@ from clipshelf.settings import DEFAULTS, Settings
 from clipshelf.sources.journal import Journal, parts_of
 from clipshelf.sources.store import StoredTable
 from clipshelf.sources.workspace import Workspace
-from clipshelf.streaming.runner import read_log, run_stream
+from clipshelf.streaming.runner import account_target, read_log, run_stream
 
 # A longer pause between the starts of two attempts ends a session.
 SESSION_GAP = timedelta(minutes=30)
@@ -40,14 +40,15 @@ def stream_mark_uploaded(
     Uploads of videos that are in no list go to ``unmatched_uploads``.
     """
     data = Workspace(spark, inputs, store, settings)
-    lists, unmatched = data.table(VIDEOS), data.table(UNMATCHED_UPLOADS)
+    unmatched = data.table(UNMATCHED_UPLOADS)
 
     def absorb(batch: DataFrame) -> None:
         with cached(outcomes.uploaded_rows(lists.read(accounts_of=batch), batch)) as uploaded:
             unmatched.upsert(outcomes.unmatched_uploads(batch, uploaded))
             lists.upsert(outcomes.flag_updates(uploaded, streamed=True))
 
-    run_stream(data, "mark_uploaded", outcomes.uploads(read_log(data, "publish_attempts")), absorb)
+    with account_target(data, VIDEOS) as lists:
+        run_stream(data, "mark_uploaded", outcomes.uploads(read_log(data, "publish_attempts")), absorb)
     return lists.read().where("flag_streamed").select("video_row", *VIDEO_KEY, "attempt_id", "uploaded_at")
 
 

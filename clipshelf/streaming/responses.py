@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clipshelf.operators.concurrency import together
 from clipshelf.operators.joins import lookup
 from clipshelf.operators.lineage import cached, written
-from clipshelf.operators.picks import first_per_key
+from clipshelf.operators.picks import first_per_key, without_repeats
 from clipshelf.operators.pruning import within_range
 from clipshelf.plans import catalog, frontiers, pages
 from clipshelf.plans.catalog import CATALOG_KEY
@@ -22,9 +22,10 @@ from clipshelf.schemas import (
 )
 from clipshelf.settings import DEFAULTS, Settings
 from clipshelf.sources.landing import split_readable, watch_landing
+from clipshelf.sources.store import StoredTable
 from clipshelf.sources.workspace import Workspace
 from clipshelf.streaming.collect import FirstArrivals
-from clipshelf.streaming.runner import run_stream
+from clipshelf.streaming.runner import account_target, run_stream
 
 
 def _with_runs(statuses: DataFrame, runs: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def _with_runs(statuses: DataFrame, runs: DataFrame) -> DataFrame:
     return lookup(statuses, catalog.run_arguments(runs), ["run_id"]).withColumn("status", status)
 
 
-def _absorb_pages(data: Workspace, arrived: DataFrame) -> None:
+def _absorb_pages(data: Workspace, products: StoredTable, arrived: DataFrame) -> None:
     """Take in one batch of pages.
 
     What the pages give is written first, then the frontiers move, and last the waiting pages change. Wherever a stop
@@ -42,13 +43,14 @@ def _absorb_pages(data: Workspace, arrived: DataFrame) -> None:
     is_near = within_range(arrived, "run_id")
     progress, held = data.table(SEARCH_FRONTIERS), data.table(WAITING_PAGES)
     touched = arrived.select(*pages.SEARCH_KEY).distinct()
-    waiting = lookup(held.read(keys=is_near), touched, pages.SEARCH_KEY, "semi")
+    waiting = written(lookup(held.read(keys=is_near), touched, pages.SEARCH_KEY, "semi"))
     summaries = frontiers.with_frontiers(arrived, waiting, progress.read(keys=is_near))
     advanced = written(frontiers.advance(summaries))
     statuses = _with_runs(frontiers.changed_statuses(summaries, advanced), data.read("collect_runs").where(is_near))
 
+    # Every step that reads a cache carries the plan behind it, so that plan is kept short.
     with (
-        cached(pages.decode_pages(waiting.unionByName(arrived), statuses)) as decoded,
+        cached(pages.decode_pages(waiting.unionByName(arrived), written(statuses))) as decoded,
         cached(catalog.offers_of_runs(decoded, data.settings.eligibility)) as judged,
     ):
         kept = catalog.kept_products(judged.where("not (headed and has_kept)"))
@@ -56,7 +58,7 @@ def _absorb_pages(data: Workspace, arrived: DataFrame) -> None:
         unusable = pages.unaccepted_pages(decoded.where("status not in ('waiting', 'done')"))
         together(
             data.spark,
-            lambda: FirstArrivals(data.table(PRODUCTS), CATALOG_KEY, "origin").merge(firsts),
+            lambda: FirstArrivals(products, CATALOG_KEY, "origin").merge(firsts),
             lambda: data.table(REJECTED_LISTINGS).upsert(judged.where("size(reasons) > 0")),
             lambda: data.table(QUARANTINED_PAGES).upsert(unusable),
         )
@@ -92,10 +94,11 @@ def stream_collect_responses(
         arrived, unreadable = split_readable(written(batch, spark))
         if not unreadable.isEmpty():
             data.table(UNREADABLE_LINES).upsert(unreadable.selectExpr("sha2(body, 256) as digest", "body").distinct())
-        _absorb_pages(data, arrived)
+        _absorb_pages(data, products, arrived)
 
     responses = watch_landing(spark, landing, settings.streams.files_per_batch)
-    run_stream(data, "collect_responses", responses, absorb, checkpoint=checkpoint)
-    return first_per_key(data.table(PRODUCTS).read(), CATALOG_KEY, PRODUCTS.key).selectExpr(
+    with account_target(data, PRODUCTS) as products:
+        run_stream(data, "collect_responses", responses, absorb, checkpoint=checkpoint)
+    return without_repeats(products.read(), CATALOG_KEY, PRODUCTS.key).selectExpr(
         *CATALOG_KEY, *PRODUCT_DETAILS, "is_uploaded", "origin is not null as is_new", "origin.*"
     )

@@ -1,6 +1,7 @@
 """Reading logs as streams, and running a stream into the store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
 from typing import Literal
 from zlib import crc32
@@ -8,9 +9,10 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 
 from clipshelf.operators.lineage import recording_writes, release
-from clipshelf.schemas import INPUTS, LOG_KEYS
+from clipshelf.schemas import INPUTS, LOG_KEYS, Table
 from clipshelf.sources import files
 from clipshelf.sources.inputs import input_path
+from clipshelf.sources.store import StoredTable
 from clipshelf.sources.workspace import Workspace
 
 _ARCHIVE_BATCHES = 3
@@ -49,6 +51,21 @@ def read_log(data: Workspace, name: str, schema: str | None = None) -> DataFrame
     return data.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+@contextmanager
+def account_target(data: Workspace, table: Table) -> Iterator[StoredTable]:
+    """A table with a folder per account, for the stream that runs within the block to write to.
+
+    A file for each account in each batch would cost accounts times batches. So many small accounts get theirs once,
+    when the stream ends, together with any that a stopped run still owes. A stream that has no end files each batch.
+    """
+    target = data.table(table)
+    target.files_later = not data.settings.streams.interval
+    if not target.files_later:
+        data.retrying(target.file_changes)
+    yield target
+    data.retrying(target.file_changes)
+
+
 def run_stream(
     data: Workspace,
     name: str,

@@ -12,7 +12,7 @@ from clipshelf.operators import lineage, ordered
 from clipshelf.operators.expand import repeat_rows
 from clipshelf.operators.joins import flag_matches, lookup
 from clipshelf.operators.merge import merge_counts, merge_keep_first
-from clipshelf.operators.picks import first_per_key, last_per_key, top_per_key
+from clipshelf.operators.picks import first_per_key, last_per_key, top_per_key, without_repeats
 from tests.helpers import at, frame, records, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -142,6 +142,14 @@ def test_merge_keeps_stored_rows_then_first_arrivals(spark):
     assert records(merge_counts(merged)) == [{"existing_rows": 2, "new_rows": 5, "merged_rows": 7, "distinct_rows": 3}]
 
 
+def test_repeats_are_dropped_exactly_even_where_digests_collide(spark):
+    # Spark's hashes pass over nulls, so the first two keys share a digest.
+    firsts = [("a", None, 1), (None, "a", 2), (None, None, 3), ("a", "b", 4), ("a", "c", 5)]
+    rows = frame(spark, "x string, y string, id int", [(None, None, 7), ("a", "b", 6), *firsts, ("a", "b", 4)])
+    kept = without_repeats(rows, ["x", "y"], ["id"])
+    assert tuples(kept, "id", "x", "y") == [(number, x, y) for x, y, number in firsts]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = lineage.shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in lineage.written(spark.range(3)).inputFiles())

@@ -139,6 +139,35 @@ def test_many_small_accounts_are_read_from_few_files_and_a_few_from_their_own_fo
     assert notes.matching(rows(spark, (0, "newcomer", "a"))).isEmpty()
 
 
+def test_changes_read_the_same_before_and_after_they_are_filed(spark, store, notes):
+    def of_all_accounts(start: int, note: str):
+        return rows(spark, *((start + shop, f"shop{shop}", note) for shop in range(40)))
+
+    def assert_current() -> None:
+        of_one = [(40, "shop0", "corrected"), (80, "shop0", "edited")]
+        assert tuples(notes.read(accounts_of=rows(spark, of_one[0]))) == of_one
+        everything = tuples(notes.read())
+        assert len(everything) == 119 and [row for row in everything if row[1] == "shop0"] == of_one
+        assert notes.last_id() == 119
+
+    notes.files_later = True
+    notes.replace(of_all_accounts(0, "stored"))
+    notes.upsert(of_all_accounts(40, "added").union(of_all_accounts(80, "added")).selectExpr("*", "true as new_key"))
+    StoredTable(spark, store, NOTES).upsert(rows(spark, (80, "shop0", "edited")))
+    removal = rows(spark, (0, "shop0", None)).selectExpr("*", "true as removed")
+    notes.upsert(of_all_accounts(40, "corrected").unionByName(removal, allowMissingColumns=True))
+    assert len(list(Path(notes.location).glob("*/*/folder=shop1"))) == 1
+    assert_current()
+
+    notes.file_changes()
+    notes.file_changes()
+    assert len(list(Path(notes.location).glob("*/*/folder=shop1"))) == 2
+    assert_current()
+    of_other = notes.read(accounts_of=rows(spark, (0, "shop1", None)))
+    assert tuples(of_other, "id", "note") == [(1, "stored"), (41, "corrected"), (81, "added")]
+    assert all("/folder=" in path for path in of_other.inputFiles())
+
+
 def test_only_the_tables_of_a_new_deployment_may_be_missing(spark, tmp_path, store):
     data = Workspace(spark, str(tmp_path), store)
     assert [table.count() for table in data.read_all("products", "videos", "media_files")] == [0, 0, 0]

@@ -141,3 +141,18 @@ def test_a_late_search_corrects_a_video_without_clearing_its_flag(spark, tmp_pat
     assert stored == [(clip(1), None, False), (clip(7), "Acme mug 1", True)]
     assert tuples(data.read("skipped_searches"), "request_id", "reason") == [(21, "captcha")]
     assert tuples(data.read("unmatched_uploads"), "attempt_id") == [(2,)]
+
+
+@pytest.mark.parametrize("name, table", [("stream_collect_products", "products"), ("stream_mark_uploaded", "videos")])
+def test_three_batches_give_each_of_many_accounts_one_file(spark, tmp_path, store, name, table):
+    owners = {number: {"account": f"shop{number % 40}"} for number in range(120)}
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        collect_runs=[],
+        offers=[offer(number, number) | owner for number, owner in owners.items()],
+        videos=[video(number, **owner) for number, owner in owners.items()],
+        publish_attempts=[attempt(number, clip(number), **owner) for number, owner in owners.items()],
+    )
+    assert getattr(streaming, name)(spark, inputs, store).count() == 120
+    paths = Path(store, table).glob("*/*/folder=*/*.parquet")
+    assert [pq.ParquetFile(path).metadata.num_rows for path in paths] == [3] * 40
